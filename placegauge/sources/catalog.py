@@ -1,0 +1,34 @@
+"""The indicator catalog: which series feeds which column, and what the column means for the index."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from placegauge.sources.tables import fetch_small, read_table
+
+MAX_INDICATORS = 10_000
+
+
+class CatalogEntry(NamedTuple):
+    """One indicator. ``direction`` is 1 if higher is better, -1 if lower is, and 0 outside the index."""
+
+    indicator: str
+    ordinal: int
+    source_table: str
+    series_code: str
+    pillar: str
+    direction: int
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> list[CatalogEntry]:
+    """The catalog in column order."""
+    rows = fetch_small(read_table(spark, data_dir, "indicator_catalog"), MAX_INDICATORS, "the catalog")
+    return sorted((CatalogEntry(**row) for row in rows.to_pylist()), key=lambda entry: entry.ordinal)
+
+
+def series_of(catalog: Iterable[CatalogEntry], source_table: str) -> dict[str, str]:
+    """The indicator that each series code of a source stands for."""
+    return {entry.series_code: entry.indicator for entry in catalog if entry.source_table == source_table}

@@ -1,0 +1,57 @@
+"""Small file operations on whatever file system the session reaches: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file. It gets its name only when complete, so no reader sees half of it."""
+    system, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

@@ -1,0 +1,56 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from placegauge.sources import files
+from placegauge.sources.tables import write_parquet
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            folder = tempfile.mkdtemp(prefix="placegauge-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/placegauge-{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage. The cheaper choice when they are next read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table once, as Parquet that lasts until the application ends.
+
+    The better choice when later steps read only some columns, or join it: the planner then knows its size.
+    """
+    spark = table.sparkSession
+    folder = fresh_path(spark, "scratch")
+    files.make_temporary_folder(spark, folder)
+    write_parquet(table, f"{folder}/rows")
+    return spark.read.schema(table.schema).parquet(f"{folder}/rows")

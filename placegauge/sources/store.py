@@ -1,0 +1,126 @@
+"""The folder in which jobs keep their tables, models and reports.
+
+Nothing is changed in place. Each write goes to a new folder ``<root>/<name>/<number>-<kind>`` and counts once
+its manifest exists, so a stopped job leaves the previous table readable and can simply be repeated, and a
+table can be rewritten from itself. A name has one writer at a time. The store never deletes anything;
+``Store.superseded`` lists what a retention policy may expire.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from placegauge.sources import files
+from placegauge.sources.scratch import fresh_path
+from placegauge.sources.tables import MissingTable, write_parquet
+
+log = logging.getLogger(__name__)
+
+MANIFEST = "_manifest.json"
+FULL = "full"
+CHANGES = "changes"
+
+# Readers merge at most this many sets of changes; the next upsert folds them into a full version.
+MAX_PENDING_CHANGES = 8
+
+
+def _kind(version: str) -> str:
+    return version.rpartition("/")[2].partition("-")[2]
+
+
+def _replaced(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.join(changes, list(keys), "left_anti").unionByName(changes).select(*table.columns)
+
+
+class Store:
+    """Named, versioned results under one root. Without a root, a new one in the shared folder is taken."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else fresh_path(spark, "results")
+
+    def has(self, name: str) -> bool:
+        """Whether a write under this name has finished."""
+        return bool(self._versions(name))
+
+    def path(self, name: str) -> str:
+        """The folder of the newest finished version."""
+        return self._current(name)[-1]
+
+    def notes(self, name: str) -> dict[str, Any]:
+        """What was noted with the newest finished version."""
+        return files.read_json(self.spark, f"{self.path(name)}/{MANIFEST}")
+
+    @contextmanager
+    def new_version(self, name: str, kind: str = FULL, /, **notes: Any) -> Iterator[str]:
+        """A folder to write into. It becomes the newest version if the block ends without an error."""
+        started = files.matching(self.spark, f"{self.root}/{name}/[0-9]*-*")
+        number = int(started[-1].rpartition("/")[2].partition("-")[0]) + 1 if started else 1
+        folder = f"{self.root}/{name}/{number:08d}-{kind}"
+        yield folder
+        files.write_json(self.spark, f"{folder}/{MANIFEST}", notes)
+        log.debug("wrote %s", folder)
+
+    def report(self, name: str, /, **notes: Any) -> None:
+        """Log a few figures or settings and keep them for ``notes``."""
+        with self.new_version(name, **notes):
+            log.info("%s: %s", name, notes)
+
+    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+        """Replace a table, and return it as stored."""
+        with self.new_version(name, schema=table.schema.jsonValue(), **notes) as folder:
+            write_parquet(table, folder, partition_by)
+        return self.spark.read.schema(table.schema).parquet(folder)
+
+    def append(self, name: str, rows: DataFrame, part: int | str) -> None:
+        """Add rows to a table that consists of parts. A part that is added again still counts once."""
+        with self.new_version(name, f"part-{part}", schema=rows.schema.jsonValue()) as folder:
+            write_parquet(rows, folder)
+
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or insert whole rows by their unique, non-null keys, as a rule writing only those rows."""
+        if not self.has(name):
+            self.write(name, changes)
+            return
+        with self.new_version(name, CHANGES, schema=changes.schema.jsonValue(), keys=list(keys)) as folder:
+            write_parquet(changes, folder)
+        if len(self._current(name)) > 1 + MAX_PENDING_CHANGES:
+            self.write(name, self.read(name))
+
+    def read(self, name: str) -> DataFrame:
+        """A table as its finished writes leave it. Later writes don't affect the returned frame."""
+        current = self._current(name)
+        notes = files.read_json(self.spark, f"{current[-1]}/{MANIFEST}")
+        reader = self.spark.read.schema(StructType.fromJson(notes["schema"]))
+        if _kind(current[-1]) != CHANGES:
+            return reader.parquet(*current)
+        changes = reader.parquet(*current[1:])
+        if len(current) > 2:
+            newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
+            changes = changes.groupBy(*notes["keys"]).agg(newest.alias("newest")).select("newest.*")
+        return _replaced(reader.parquet(current[0]), changes, notes["keys"])
+
+    def superseded(self, name: str) -> list[str]:
+        """The finished versions that ``read`` no longer needs."""
+        return sorted(set(self._versions(name)) - set(self._current(name)))
+
+    def _versions(self, name: str) -> list[str]:
+        manifests = files.matching(self.spark, f"{self.root}/{name}/*/{MANIFEST}")
+        return [manifest.removesuffix(f"/{MANIFEST}") for manifest in manifests]
+
+    def _current(self, name: str) -> list[str]:
+        """The last full version with the changes after it, or the last write of every part."""
+        versions = self._versions(name)
+        if not versions:
+            raise MissingTable(f"{name} hasn't been written under {self.root}; run the job that makes it")
+        full = [position for position, version in enumerate(versions) if _kind(version) == FULL]
+        if full:
+            return versions[full[-1] :]
+        return sorted({_kind(version): version for version in versions}.values())
