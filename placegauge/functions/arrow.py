@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,3 +20,29 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per row of the matrix."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def distinct_columns(bits: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows of a boolean matrix: the position of one column of each kind, and every column's kind."""
+    kinds = np.zeros(len(bits[0]), np.int64)
+    # A kind takes at most 31 bits of a key, which leaves 32 for the next rows.
+    for start in range(0, len(bits), 32):
+        for row in bits[start : start + 32]:
+            kinds += kinds
+            kinds += row
+        kinds = pa.array(kinds).dictionary_encode().indices.to_numpy().astype(np.int64)
+    chosen = np.empty(kinds.max(initial=-1) + 1, np.int64)
+    chosen[kinds] = np.arange(len(kinds))
+    return chosen, kinds
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with successive batches joined until they reach this size."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from placegauge.functions.arrow import as_matrix
+from placegauge.functions.arrow import as_matrix, in_blocks
 from placegauge.functions.numbers import settled
 from placegauge.functions.templates import as_rows, quoted, string
 from placegauge.models.shapley import TreeGame
@@ -23,8 +23,8 @@ SHAP = "shap_"
 # Attributions that miss their prediction by this much point to a damaged model.
 ADDITIVITY_LIMIT = 0.1
 
-# Rows are explained in blocks whose working arrays stay in the processor's cache.
-_ROWS_PER_BLOCK = 2500
+# The more rows are explained together, the more of them turn alike. This many take about 100 MB.
+_ROWS_PER_BLOCK = 30_000
 
 
 def tree_attributions(
@@ -38,13 +38,11 @@ def tree_attributions(
 
     def explain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         games = [TreeGame(tree) for tree in ensemble.trees]
-        for batch in batches:
+        for batch in in_blocks(batches, _ROWS_PER_BLOCK):
             values = as_matrix(batch, ensemble.features)
             shares = np.zeros_like(values)
-            for start in range(0, batch.num_rows, _ROWS_PER_BLOCK):
-                block = slice(start, start + _ROWS_PER_BLOCK)
-                for game in games:
-                    game.add_to(shares[:, block], values[:, block])
+            for game in games:
+                game.add_to(shares, values)
             used, unused = dict(zip(ensemble.features, shares, strict=True)), np.zeros(batch.num_rows)
             results = [*(used.get(name, unused) for name in features), unused + ensemble.base_value]
             columns = [*batch.select(keep).columns, *results, ensemble.predict(values)]

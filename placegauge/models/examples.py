@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,14 +15,14 @@ from placegauge.functions.templates import number, quoted
 from placegauge.operators.quality import QualityError
 from placegauge.settings import Training
 from placegauge.sources.schemas import KEYS
-from placegauge.sources.scratch import shared_folder
+from placegauge.sources.scratch import checkpoint
 
 # MLlib trees take no nulls. This stand-in lies below every real value, so a tree can split nulls off, no
 # statistic of other rows leaks in, and a null simply goes left at every split.
 NULL_STAND_IN = -1e300
 
 # A fit is hundreds of short jobs, so a partition should be worth its task and still fit in memory.
-MIN_PARTITION_ROWS = 20_000
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 250_000
 
 FOLD_AUDIT_SCHEMA = """
@@ -105,7 +104,7 @@ def audit_folds(folds: Sequence[Fold], rows_per_year: Mapping[int, int]) -> list
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The training examples as cached vectors, with their folds. It holds nothing of the test years."""
+    """The training examples as stored vectors, with their folds. It holds nothing of the test years."""
 
     rows: DataFrame
     features: Sequence[str]
@@ -119,9 +118,8 @@ class TrainingSet:
         return self.folds
 
 
-@contextmanager
-def training_set(matrix: DataFrame, features: Sequence[str], training: Training) -> Iterator[TrainingSet]:
-    """Cache the training rows of a stored ``training_matrix`` for as long as the block fits models."""
+def training_set(matrix: DataFrame, features: Sequence[str], training: Training) -> TrainingSet:
+    """Prepare the training rows of a stored ``training_matrix`` once, for any number of fits."""
     spark = matrix.sparkSession
     rows_per_year = training_rows_per_year(matrix)
     if not rows_per_year:
@@ -132,19 +130,12 @@ def training_set(matrix: DataFrame, features: Sequence[str], training: Training)
 
     count = sum(rows_per_year.values())
     busy_cores = min(math.ceil(count / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
-    # MLlib samples by position within partitions. A fixed layout makes the seed reproduce the model, and
-    # lets a lost executor's partitions be rebuilt exactly as they were.
-    rows = (
+    # MLlib samples by position within partitions. A fixed, checkpointed layout makes the seed reproduce the
+    # model, and gives a lost executor's successor the very same rows.
+    rows = checkpoint(
         matrix.where(F.col("split") == "train")
         .repartition(max(busy_cores, math.ceil(count / MAX_PARTITION_ROWS)), "geo")
         .sortWithinPartitions(*KEYS)
         .select(*KEYS, "label", feature_vector(features))
-        .persist()
     )
-    # Boosting cuts its growing lineage with checkpoints once the session has a folder for them.
-    shared_folder(spark)
-    try:
-        rows.count()
-        yield TrainingSet(rows, features, folds, training.seed)
-    finally:
-        rows.unpersist()
+    return TrainingSet(rows, features, folds, training.seed)

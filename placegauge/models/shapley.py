@@ -9,12 +9,19 @@ of what knowing that feature adds to the product (Owen 1972).
 The integrand is a polynomial of a degree below the tree's depth, so a few Gauss-Legendre points integrate it
 exactly. Products are built on the way down and summed on the way up, which visits every node once, as in the
 linear algorithm of Yu et al. (2022).
+
+What happens below a node depends only on a row's turns on the way there and beneath it. In a small subtree
+most rows agree in those with many others, so only one row of each kind goes through it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from typing import NamedTuple
+
 import numpy as np
 
+from placegauge.functions.arrow import distinct_columns
 from placegauge.models.trees import Tree
 
 # A row's relation to a branch: it left the path at an earlier split on the same feature, leaves it here, or
@@ -22,6 +29,21 @@ from placegauge.models.trees import Tree
 _FOLLOWS_BEFORE = np.array([0.0, 1.0, 1.0])
 _FOLLOWS_AFTER = np.array([0.0, 0.0, 1.0])
 
+# Rows are merged on entering a subtree with at most this many splits.
+_SMALL_SUBTREE = 24
+
+# The attributions of some rows, by feature.
+_Credits = np.ndarray | dict[int, np.ndarray]
+
+
+class _Rows(NamedTuple):
+    """Rows on their way down: which they are, their turns so far, ``follows`` by feature, product by point."""
+
+    selection: np.ndarray | slice
+    turns: list[np.ndarray]
+    follows: dict[int, np.ndarray]
+    product: np.ndarray
+
 
 def _cover_shares(tree: Tree) -> tuple[np.ndarray, np.ndarray, int]:
     """The split feature's ``share`` before and after the branch to each node; the most features on a path."""
@@ -55,24 +77,42 @@ class TreeGame:
 
     def add_to(self, attributions: np.ndarray, values: np.ndarray) -> None:
         """Add this tree's Shapley values for ``values``; both are matrices of features by rows."""
-        tree = self.tree
-
-        def descend(node: int, product: np.ndarray | float, following: dict[int, np.ndarray]) -> np.ndarray:
-            feature = tree.feature[node]
-            followed = following.get(feature, True)
-            turns_left = tree.goes_left(node, values[feature])
-            worths = []
-            for child, turns_here in ((tree.left[node], turns_left), (tree.right[node], ~turns_left)):
-                follows = followed & turns_here
-                relation = np.add(followed, follows, dtype=np.intp)
-                worth = self.factor[child].take(relation, axis=1)
-                worth *= product
-                if not self.is_leaf[child]:
-                    worth = descend(child, worth, {**following, feature: follows})
-                credit = self.credit[child].take(relation, axis=1)
-                attributions[feature] += np.einsum("pr,pr->r", worth, credit)
-                worths.append(worth)
-            return np.add(*worths, out=worths[0])
-
-        if not self.is_leaf[tree.root]:
-            descend(tree.root, 1.0, {})
+        product = np.ones((self.factor.shape[1], values.shape[1]))
+        self._descend(self.tree.root, values, _Rows(slice(None), [], {}, product), attributions)
+
+    def _splits_from(self, node: int) -> list[int]:
+        if self.is_leaf[node]:
+            return []
+        return [node, *self._splits_from(self.tree.left[node]), *self._splits_from(self.tree.right[node])]
+
+    def _descend(self, node: int, values: np.ndarray, rows: _Rows, credits: _Credits) -> np.ndarray:
+        """The worth of the leaves below a node, by point and row. Credits the features of its splits."""
+        if self.is_leaf[node]:
+            return rows.product
+        is_merged = not isinstance(rows.selection, slice)
+        if is_merged or len(splits := self._splits_from(node)) > _SMALL_SUBTREE:
+            return self._split(node, values, rows, credits)
+
+        turns = [self.tree.goes_left(split, values[self.tree.feature[split]]) for split in splits]
+        chosen, kind = distinct_columns([*rows.turns, *turns])
+        follows = {feature: following[chosen] for feature, following in rows.follows.items()}
+        merged = _Rows(chosen, [], follows, rows.product.take(chosen, axis=1))
+        merged_credits = defaultdict(float)
+        worth = self._split(node, values, merged, merged_credits)
+        for feature, credit in merged_credits.items():
+            credits[feature] += credit.take(kind)
+        return worth.take(kind, axis=1)
+
+    def _split(self, node: int, values: np.ndarray, rows: _Rows, credits: _Credits) -> np.ndarray:
+        feature = self.tree.feature[node]
+        turns_left = self.tree.goes_left(node, values[feature][rows.selection])
+        followed, turns, worths = rows.follows.get(feature, True), [*rows.turns, turns_left], []
+        for child, turns_here in ((self.tree.left[node], turns_left), (self.tree.right[node], ~turns_left)):
+            follows = followed & turns_here
+            relation = np.add(followed, follows, dtype=np.intp)
+            product = self.factor[child].take(relation, axis=1)
+            product *= rows.product
+            branch = _Rows(rows.selection, turns, rows.follows | {feature: follows}, product)
+            worths.append(self._descend(child, values, branch, credits))
+            credits[feature] += np.einsum("pr,pr->r", worths[-1], self.credit[child].take(relation, axis=1))
+        return np.add(*worths)

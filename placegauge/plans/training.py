@@ -6,8 +6,6 @@ shows that a model describes how a score arises; it is no measure of forecasting
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +44,15 @@ def _matrix(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
     return labelled_matrix(feature_rows(spark, data_dir, settings), data_dir, settings)
 
 
-def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> AbstractContextManager[TrainingSet]:
+def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> TrainingSet:
     return training_set(materialize(_matrix(spark, data_dir, settings)), FEATURES.names, settings.training)
 
 
 def store_selected_model(store: Store, matrix: DataFrame, settings: Settings) -> DataFrame:
     """Train on a stored matrix, replace the selected model, record the run, and return all metrics."""
     learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
-    with training_set(matrix, FEATURES.names, settings.training) as examples:
-        model, metrics = train_and_select(matrix, examples, learners, settings.training)
+    examples = training_set(matrix, FEATURES.names, settings.training)
+    model, metrics = train_and_select(matrix, examples, learners, settings.training)
     model.save(store, SELECTED_MODEL)
     record_run(store, metrics, learners, settings.training)
     return metrics
@@ -82,8 +80,8 @@ def cross_validate_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A forest's error on later years, from a new fit on each fold, beside that of predicting the mean."""
-    with _examples(spark, data_dir, settings) as examples:
-        return cross_validate(examples, stored_settings(Store(spark, out_dir), Forest))
+    examples = _examples(spark, data_dir, settings)
+    return cross_validate(examples, stored_settings(Store(spark, out_dir), Forest))
 
 
 @job
@@ -91,8 +89,8 @@ def tune_boosted_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Search the settings of boosted trees on the last fold, store the best, and list the trials."""
-    with _examples(spark, data_dir, settings) as examples:
-        return tune_boosting(examples, settings.search, Store(spark, out_dir))
+    examples = _examples(spark, data_dir, settings)
+    return tune_boosting(examples, settings.search, Store(spark, out_dir))
 
 
 @job
@@ -100,15 +98,15 @@ def tune_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Search the forest's settings over all folds, store the best, and list the trials."""
-    with _examples(spark, data_dir, settings) as examples:
-        return tune_forest(examples, settings.search, Store(spark, out_dir))
+    examples = _examples(spark, data_dir, settings)
+    return tune_forest(examples, settings.search, Store(spark, out_dir))
 
 
 def _fit_one(kind: type[Learner], store: Store, data_dir: str, settings: Settings) -> DataFrame:
     """Fit and store one kind of model. Predictions come from the reloaded copy, as users will get it."""
     matrix = materialize(_matrix(store.spark, data_dir, settings))
-    with training_set(matrix, FEATURES.names, settings.training) as examples:
-        member = stored_settings(store, kind).estimator(examples.seed).fit(examples.rows)
+    examples = training_set(matrix, FEATURES.names, settings.training)
+    member = stored_settings(store, kind).estimator(examples.seed).fit(examples.rows)
     Model.single(kind.name, FEATURES.names, member).save(store, f"{kind.name}_model")
     predictions = Model.load(store, f"{kind.name}_model").predict(matrix, [*KEYS, "split", "label"])
     return predictions.drop(f"{kind.name}_prediction")
@@ -138,8 +136,8 @@ def fit_stacked_ensemble(
     store = Store(spark, out_dir)
     learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
     matrix = materialize(_matrix(spark, data_dir, settings))
-    with training_set(matrix, FEATURES.names, settings.training) as examples:
-        model, out_of_fold = fit_stack(examples, learners)
+    examples = training_set(matrix, FEATURES.names, settings.training)
+    model, out_of_fold = fit_stack(examples, learners)
     blended = out_of_fold.withColumns({"prediction": model.blend, "role": F.lit("blend")})
     test_rows = matrix.where(F.col("split") == "test").withColumnRenamed("split", "role")
     return model.predict(test_rows, [*KEYS, "role", "label"]).unionByName(blended)
