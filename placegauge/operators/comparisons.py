@@ -34,7 +34,9 @@ BOOST_ENDS_AT_USD = 1800
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """``request_id`` and the given columns, once per request and with place codes upper-cased."""
     wanted = (F.upper(name).alias(name) if name in ("geo_a", "geo_b") else name for name in columns)
-    return requests.select("request_id", *wanted).distinct()
+    rows = requests.select("request_id", *wanted)
+    # Repeats are exact copies. Hashing whole rows is the faster way, but a stream would have to remember them.
+    return rows.dropDuplicates(["request_id"]) if rows.isStreaming else rows.distinct()
 
 
 def requested_pairs(requests: DataFrame, *columns: str) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placegauge.session import shuffle_partitions
+
 # Keys beyond the most frequent 200 hold under 0.5% of the rows each; adaptive execution deals with those.
 MAX_HOT_KEYS = 200
 MIN_HOT_ROWS = 100
 
+# Salts are hashed to partitions, so it takes several for each partition to load them evenly.
+SALTS_PER_PARTITION = 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate of the table is within the session's broadcast threshold."""
@@ -18,9 +24,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, fingerprint: Column) -> list[int]:
+def _salt_count(rows: DataFrame, fingerprint: Column) -> Column:
+    """How many salts a key has: the most frequent keys share a fixed number by their rows, others have one."""
     counts = rows.groupBy(fingerprint.alias("key")).count().where(F.col("count") >= MIN_HOT_ROWS)
-    return [hot.key for hot in counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
+    hot = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS))
+    if not hot:
+        return F.lit(1)
+    rows_per_salt = sum(hot.values()) / (SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = ", ".join(f"{key}L, {math.ceil(count / rows_per_salt)}" for key, count in hot.items())
+    return F.when(fingerprint.isin(list(hot)), F.expr(f"map({salts})")[fingerprint]).otherwise(1)
 
 
 def lookup(
@@ -29,7 +41,7 @@ def lookup(
     """A left or inner equi-join in which no task receives all rows of a frequent key.
 
     A table that passes the size check is broadcast. Otherwise the rows of the most frequent keys, null among
-    them, are salted over all shuffle partitions, and only those keys' entries in ``table`` are copied to each.
+    them, are salted over the shuffle partitions, and only those keys' entries in ``table`` are copied.
     ``counted`` may name a frame with the same keys as ``rows`` that is cheaper to count them on.
     """
     if how not in ("left", "inner"):
@@ -38,15 +50,10 @@ def lookup(
         return rows.join(table, list(on), how)
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
-    hot = _hot_keys(rows if counted is None else counted, fingerprint)
-    if not hot:
-        return rows.join(table, list(on), how)
-
-    is_hot = fingerprint.isin(hot)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salt_count(rows if counted is None else counted, fingerprint)
     # The salt derives from the row's content, so a retried task sends each row where it went before.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

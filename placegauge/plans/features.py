@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from placegauge.jobs import job
 from placegauge.operators.features import FEATURES, derive_features, dummy_levels, one_hot, pack_indicators
 from placegauge.operators.index import IndexSpec, add_scores, attach_scores
-from placegauge.operators.lookups import attach_names, lookup
-from placegauge.operators.panel import dense_grid, filter_scope, panel_places, stack
+from placegauge.operators.lookups import attach_names, fits_broadcast
+from placegauge.operators.panel import collapse_duplicates, dense_grid, filter_scope, panel_places, stack
 from placegauge.operators.quality import QualityReport, check_keys, check_values, schema_problems
 from placegauge.plans.index import SCORES, index_spec, store_scores
 from placegauge.plans.panel import (
@@ -127,7 +127,10 @@ def refresh_features(
     if "target_score" in store.read(FEATURE_TABLE).columns:
         raise ValueError("the stored features are scored, and a new extreme rescales them all; rebuild them")
     affected = materialize(panel_places(stack(rows.select("geo") for rows in arrivals), grid))
-    history = {name: lookup(rows, affected, ["geo"], how="inner") for name, rows in extracts.items()}
+    if not fits_broadcast(affected):
+        # The join will shuffle, so a place with very many rows is first reduced to one per year.
+        extracts = {name: collapse_duplicates(rows, grid) for name, rows in extracts.items()}
+    history = {name: rows.join(affected, "geo", "left_semi") for name, rows in extracts.items()}
     store.upsert(FEATURE_TABLE, derive_features(filled_panel(history, grid)), KEYS)
     flagged = store.read(FEATURE_TABLE).join(affected.withColumn("refreshed", F.lit(True)), "geo", "left")
     return flagged.selectExpr(*KEYS, "refreshed IS NOT NULL AS refreshed", *FEATURES.names)

@@ -100,9 +100,8 @@ def stream_request_verdicts(
     store, fits = Store(spark, out_dir), stored_fits(spark, data_dir)
     requests = read_stream(spark, data_dir, "compare_requests", settings.files_per_batch)
 
-    def answer(new_requests: DataFrame, batch: int) -> None:
-        pairs = checkpoint(requested_pairs(new_requests, "requested_at", "persona"))
-        store.append(VERDICTS, recommend(pairs, fits), part=batch)
+    def answer(new_pairs: DataFrame, batch: int) -> None:
+        store.append(VERDICTS, recommend(checkpoint(new_pairs), fits), part=batch)
 
-    drain(requests.dropDuplicates(["request_id"]), store, VERDICTS, answer)
+    drain(requested_pairs(requests, "requested_at", "persona"), store, VERDICTS, answer)
     return kept_table(store, VERDICTS, VERDICT_SCHEMA)
