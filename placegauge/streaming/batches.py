@@ -12,8 +12,15 @@ from placegauge.sources.schemas import SCHEMAS
 from placegauge.sources.store import Store
 from placegauge.sources.tables import small_table
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state grows with the keys and would outgrow the executors' heaps, so it is kept in
+# RocksDB. A batch then uploads only its changes, and needn't look a key up just to count the rows.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -24,19 +31,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started here keep their state in RocksDB, unless the session has chosen otherwise.
-
-    Without a watermark, state grows with the keys and would outgrow the executors' heaps.
-    """
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream started in this block takes those of ``STATE_DEFAULTS`` that the session hasn't set itself."""
+    added = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for key in added:
+            spark.conf.unset(key)
 
 
 def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -50,7 +54,7 @@ def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFram
         .trigger(availableNow=True)
         .foreachBatch(handle)
     )
-    with _state_on_disk(store.spark):
+    with _state_defaults(store.spark):
         query = writer.start()
     try:
         query.awaitTermination()
