@@ -14,7 +14,7 @@ from placegauge import plans, streaming
 from placegauge.jobs import JOBS
 from placegauge.session import create_session
 from placegauge.settings import Settings
-from placegauge.sources.tables import write_parquet
+from placegauge.storage.tables import write_parquet
 
 
 def _moment(text: str) -> datetime:

@@ -16,7 +16,7 @@ from placegauge.functions.templates import as_rows, quoted, string
 from placegauge.models.shapley import TreeGame
 from placegauge.models.trees import Ensemble, model_inputs
 from placegauge.operators.quality import require
-from placegauge.sources.schemas import KEYS
+from placegauge.schemas import KEYS
 
 SHAP = "shap_"
 

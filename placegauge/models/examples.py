@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from placegauge.functions.templates import number, quoted
 from placegauge.operators.quality import QualityError
+from placegauge.schemas import KEYS
 from placegauge.settings import Training
-from placegauge.sources.schemas import KEYS
-from placegauge.sources.scratch import checkpoint
+from placegauge.storage.scratch import checkpoint
 
 # MLlib trees take no nulls. This stand-in lies below every real value, so a tree can split nulls off, no
 # statistic of other rows leaks in, and a null simply goes left at every split.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placegauge.functions.templates import number, string
 from placegauge.models.examples import feature_vector
 from placegauge.models.learners import LEARNERS, Boosting, Fitted
-from placegauge.sources.store import Store
+from placegauge.storage.store import Store
 
 # The part of MLlib's saved tree data that describes the nodes.
 _SAVED_NODES = """

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from placegauge.functions.arrow import as_matrix
 from placegauge.functions.templates import quoted
-from placegauge.sources.schemas import KEYS, keyed_schema
-from placegauge.sources.tables import fetch_small
+from placegauge.schemas import KEYS, keyed_schema
+from placegauge.storage.tables import fetch_small
 
 # A model goes to every task, so its size is checked. This many nodes take about 100 MB.
 MAX_NODES = 2_000_000
@@ -79,7 +79,7 @@ class Ensemble:
     def from_nodes(cls, nodes: pa.Table) -> Ensemble:
         """From the rows of a node table, in any order."""
         if not nodes.num_rows:
-            raise ValueError("the model has no trees")
+            raise ValueError("the model is missing or has no trees")
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_id", "ascending")])
         features = pc.unique(nodes.filter(~pc.field("is_leaf"))["feature"]).sort()
         numbered = pc.index_in(nodes["feature"], features).fill_null(0)

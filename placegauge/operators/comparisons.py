@@ -19,7 +19,7 @@ from placegauge.operators.lookups import lookup
 from placegauge.operators.profiles import ALL_SPOT_TYPES, DEFAULT_READINESS, listed_spots, quick_facts, record
 from placegauge.operators.ranking import latest_snapshot
 from placegauge.operators.scenarios import weighted_mean
-from placegauge.sources.scratch import materialize
+from placegauge.storage.scratch import materialize
 
 SIDES = ("a", "b")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placegauge.functions.templates import for_each, named, quoted
 from placegauge.operators.filling import SERIES
 from placegauge.operators.ranking import rank_rows
-from placegauge.sources.schemas import INDICATORS, KEYS
+from placegauge.schemas import INDICATORS, KEYS
 
 # Indicators whose yearly rate of change is a feature.
 RATE_INDICATORS = (

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from placegauge.functions.numbers import clip
 from placegauge.functions.templates import as_rows, for_each, named, number, quoted, string
 from placegauge.operators.lookups import lookup
-from placegauge.sources.catalog import CatalogEntry
-from placegauge.sources.schemas import KEYS
-from placegauge.sources.scratch import materialize
+from placegauge.schemas import KEYS, CatalogEntry
+from placegauge.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegauge.functions.templates import FINITE, for_each, named, quoted, string
+from placegauge.schemas import KEYS
 from placegauge.settings import Grid
-from placegauge.sources.schemas import KEYS
-from placegauge.sources.tables import measure_columns
+from placegauge.storage.tables import measure_columns
 
 
 def has_code(grid: Grid) -> Column:

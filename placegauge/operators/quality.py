@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from placegauge.functions.numbers import TOLERANCE
 from placegauge.functions.templates import for_each, quoted
 from placegauge.operators.panel import has_code, in_years
+from placegauge.schemas import KEYS
 from placegauge.settings import Grid
-from placegauge.sources.schemas import KEYS
-from placegauge.sources.tables import measure_columns, small_table
+from placegauge.storage.tables import measure_columns, small_table
 
 log = logging.getLogger(__name__)
 

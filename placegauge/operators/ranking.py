@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placegauge.functions.templates import number
 from placegauge.operators.lookups import lookup
-from placegauge.sources.scratch import checkpoint, materialize
+from placegauge.storage.scratch import checkpoint, materialize
 
 # Approximate ranks place a score among 2^8 equally filled bands of its year.
 _BAND_BITS = 8

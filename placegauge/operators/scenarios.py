@@ -12,7 +12,7 @@ from placegauge.functions.templates import as_rows, named, number, quoted, strin
 from placegauge.operators.index import NEUTRAL, pillar_columns
 from placegauge.operators.medians import approximate_medians, exact_medians
 from placegauge.operators.ranking import best_first, rank_rows
-from placegauge.sources.schemas import KEYS
+from placegauge.schemas import KEYS
 
 BASE_SCENARIO = "default"
 

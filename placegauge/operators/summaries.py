@@ -11,9 +11,9 @@ from placegauge.functions.templates import FINITE, as_rows, for_each, named, quo
 from placegauge.operators.lookups import attach_names
 from placegauge.operators.panel import on_grid, stack
 from placegauge.operators.ranking import rank_rows
+from placegauge.schemas import KEYS
 from placegauge.settings import Grid
-from placegauge.sources.schemas import KEYS
-from placegauge.sources.tables import measure_columns, small_table
+from placegauge.storage.tables import measure_columns, small_table
 
 # 2^14 registers put the standard error of a distinct count under 1%.
 DISTINCT_SKETCH_BITS = 14

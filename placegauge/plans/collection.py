@@ -15,11 +15,7 @@ from placegauge.jobs import job
 from placegauge.operators.lookups import present_in
 from placegauge.operators.panel import filter_coverage, filter_scope, merge_indicators
 from placegauge.operators.summaries import describe_tables
-from placegauge.session import side_by_side
-from placegauge.settings import DEFAULTS, Settings
-from placegauge.sources import pages, workbooks
-from placegauge.sources.catalog import read_catalog, series_of
-from placegauge.sources.schemas import (
+from placegauge.schemas import (
     DEV_INDICATORS,
     EPI_INDICATORS,
     HDI_INDICATORS,
@@ -28,9 +24,13 @@ from placegauge.sources.schemas import (
     PRIMARY,
     keyed_schema,
 )
-from placegauge.sources.scratch import checkpoint
-from placegauge.sources.store import Store
-from placegauge.sources.tables import MissingTable, read_or_empty, read_table, small_table
+from placegauge.session import side_by_side
+from placegauge.settings import DEFAULTS, Settings
+from placegauge.sources import pages, workbooks
+from placegauge.sources.inputs import read_catalog, read_or_empty, read_table, series_of
+from placegauge.storage.scratch import checkpoint
+from placegauge.storage.store import Store
+from placegauge.storage.tables import MissingTable, small_table
 
 log = logging.getLogger(__name__)
 

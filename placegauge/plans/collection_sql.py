@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from placegauge.functions.statements import ON_GRID, each, finite_number, trimmed
-from placegauge.sources.schemas import DEV_INDICATORS, HEALTH_INDICATORS
+from placegauge.schemas import DEV_INDICATORS, HEALTH_INDICATORS
 
 _PAGES = """
 SELECT *, CASE WHEN json_type(listed) = 'ARRAY' THEN json_extract(listed, '$[*]') END AS records

@@ -13,12 +13,12 @@ from placegauge.operators.panel import collapse_duplicates, revised_rows, stack
 from placegauge.operators.quality import QualityReport, key_violation_counts, key_violations, schema_problems
 from placegauge.operators.summaries import sketch, summarize
 from placegauge.plans.collection import collect_dev_indicators
+from placegauge.schemas import DEV_INDICATORS, EXTRACTS, KEYS, PRIMARY
 from placegauge.session import side_by_side
 from placegauge.settings import DEFAULTS, Settings
 from placegauge.sources.csv_files import coerce_numeric, read_delivery
-from placegauge.sources.schemas import DEV_INDICATORS, EXTRACTS, KEYS, PRIMARY
-from placegauge.sources.store import Store
-from placegauge.sources.tables import read_extracts, read_or_empty, read_table, stored_columns
+from placegauge.sources.inputs import read_extracts, read_or_empty, read_table, stored_columns
+from placegauge.storage.store import Store
 
 LOADED_PRIMARY = "loaded_dev"
 REVISED_PRIMARY = "revised_dev"

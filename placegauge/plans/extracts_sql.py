@@ -3,7 +3,7 @@
 from placegauge.functions.statements import ON_GRID, each
 from placegauge.plans.collection_sql import COLLECTED_DEV
 from placegauge.plans.panel_sql import KEY_MEANS
-from placegauge.sources.schemas import DEV_INDICATORS, EXTRACTS, PRIMARY
+from placegauge.schemas import DEV_INDICATORS, EXTRACTS, PRIMARY
 
 REVISED_SOURCE = f"""
 SELECT geo, year, if(delivery.geo IS NULL, 'stored', if(kept.geo IS NULL, 'inserted', 'merged')) AS origin,

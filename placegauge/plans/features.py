@@ -19,19 +19,20 @@ from placegauge.plans.index import SCORES, index_spec, store_scores
 from placegauge.plans.panel import (
     IMPUTED_PANEL,
     RAW_PANEL,
+    current_panel,
     fill_panel_gaps,
     filled_panel,
     harmonize_panel,
     store_imputed_panel,
 )
 from placegauge.plans.runs import run_stages
+from placegauge.schemas import INDICATORS, KEYS, PRIMARY
 from placegauge.session import side_by_side
 from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources.csv_files import read_csv, write_csv
-from placegauge.sources.schemas import INDICATORS, KEYS, PRIMARY
-from placegauge.sources.scratch import materialize
-from placegauge.sources.store import Store
-from placegauge.sources.tables import read_extracts, read_or_empty, read_table
+from placegauge.sources.inputs import read_extracts, read_or_empty, read_table
+from placegauge.storage.scratch import materialize
+from placegauge.storage.store import Store, stored_or
 
 FEATURE_TABLE = "features"
 FEATURE_EXPORT = "feature_export"
@@ -45,24 +46,35 @@ STAGE_COLUMNS = {
 }
 
 
-def feature_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The keys and all features as plain columns, straight from the extracts."""
+def _fresh_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return derive_features(fill_panel_gaps(spark, data_dir, settings))
 
 
+def feature_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The keys and all features as plain columns: an earlier run's, else those of the extracts."""
+    fresh = partial(_fresh_features, spark, data_dir, settings)
+    return stored_or(spark, settings.results_dir, FEATURE_TABLE, fresh).selectExpr(*KEYS, *FEATURES.names)
+
+
 def scored_panel(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, IndexSpec]:
-    """The filled panel with its scores, cheap to read repeatedly, and the index that it was scored by."""
+    """The ``current_panel`` with its scores, cheap to read repeatedly, and the index that it was scored by."""
     spec = index_spec(spark, data_dir, settings)
-    return add_scores(materialize(fill_panel_gaps(spark, data_dir, settings)), spec), spec
+    return add_scores(materialize(current_panel(spark, data_dir, settings)), spec), spec
 
 
-def store_scored_features(store: Store, scored: DataFrame, spec: IndexSpec) -> None:
-    """Replace the scored feature table, and beside it the score table, which also has the warm-up years."""
+def store_scored_features(store: Store, panel: DataFrame, data_dir: str, settings: Settings) -> None:
+    """From a stored panel, replace the scored feature table and the score table, which has all years."""
+    spec = index_spec(store.spark, data_dir, settings)
+    scored = add_scores(panel, spec)
     features = partial(store.write, FEATURE_TABLE, derive_features(scored, keep=spec.score_columns))
     scores = partial(store_scores, store, scored.select(*KEYS, *spec.score_columns))
     side_by_side(store.spark, [features, scores])
 
 
+def _store_from_extracts(store: Store, data_dir: str, settings: Settings) -> None:
+    store_scored_features(store, materialize(fill_panel_gaps(store.spark, data_dir, settings)), data_dir, settings)
+
+
 def rescore_features(store: Store) -> DataFrame:
     """Merge the stored scores into the stored feature table, in place of any that it has."""
     return store.write(FEATURE_TABLE, attach_scores(store.read(FEATURE_TABLE), store.read(SCORES)))
@@ -73,7 +85,7 @@ def engineer_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store lags, rates of change, interactions and a trend for every place and year after the warm-up."""
-    features = feature_rows(spark, data_dir, settings)
+    features = _fresh_features(spark, data_dir, settings)
     return pack_indicators(Store(spark, out_dir).write(FEATURE_TABLE, features))
 
 
@@ -83,16 +95,10 @@ def build_feature_store(
 ) -> DataFrame:
     """Store the scored feature table and the score table, and merge the stored scores in so both agree."""
     store = Store(spark, out_dir)
-    store_scored_features(store, *scored_panel(spark, data_dir, settings))
+    _store_from_extracts(store, data_dir, settings)
     return pack_indicators(rescore_features(store))
 
 
-def score_imputed_panel(store: Store, data_dir: str, settings: Settings) -> None:
-    """From the stored imputed panel to the stored scores and scored features."""
-    spec = index_spec(store.spark, data_dir, settings)
-    store_scored_features(store, add_scores(store.read(IMPUTED_PANEL), spec), spec)
-
-
 @job
 def build_imputed_index(
     spark: SparkSession,
@@ -109,7 +115,7 @@ def build_imputed_index(
     stages = {
         "harmonize": lambda: harmonize_panel(spark, data_dir, store.root, settings),
         "impute": lambda: store_imputed_panel(store, store.read(RAW_PANEL)),
-        "score": lambda: score_imputed_panel(store, data_dir, settings),
+        "score": lambda: store_scored_features(store, store.read(IMPUTED_PANEL), data_dir, settings),
     }
     run_stages(store, "build_imputed_index", stages, (data_dir, settings), start_at)
     estimates = store.read(IMPUTED_PANEL).selectExpr(*KEYS, "bit_count(estimated_mask) AS estimated_cells")
@@ -165,7 +171,7 @@ def feature_store_report(store: Store, settings: Settings, tables: Sequence[str]
 def ensure_feature_store(store: Store, data_dir: str, settings: Settings) -> None:
     """Build the scored feature table unless one is stored."""
     if not (store.has(FEATURE_TABLE) and "target_score" in store.read(FEATURE_TABLE).columns):
-        store_scored_features(store, *scored_panel(store.spark, data_dir, settings))
+        _store_from_extracts(store, data_dir, settings)
 
 
 @job

@@ -6,7 +6,7 @@ from placegauge.functions.statements import DISPLAY_NAME, each
 from placegauge.operators.features import FEATURES, RATE_INDICATORS
 from placegauge.plans.index_sql import INDEX_SCORES, PILLAR_COLUMNS
 from placegauge.plans.panel_sql import FILLED_PANEL
-from placegauge.sources.schemas import INDICATORS
+from placegauge.schemas import INDICATORS
 
 FEATURE_ROWS = f"""
 SELECT *, {each(RATE_INDICATORS, "coalesce(({0} - {0}_lag1) / nullif({0}_lag1, 0), 0) AS {0}_roc")},

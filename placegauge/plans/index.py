@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,12 @@ from placegauge.operators.scenarios import (
 )
 from placegauge.operators.summaries import score_summary
 from placegauge.plans.collection import collect_geo_registry
-from placegauge.plans.panel import fill_panel_gaps, filled_panel
+from placegauge.plans.panel import current_panel, filled_panel
+from placegauge.schemas import INDICATORS, KEYS
 from placegauge.settings import DEFAULTS, Grid, Settings
-from placegauge.sources.catalog import read_catalog
-from placegauge.sources.schemas import INDICATORS, KEYS
-from placegauge.sources.scratch import materialize
-from placegauge.sources.store import Store
-from placegauge.sources.tables import read_extracts, read_or_empty
+from placegauge.sources.inputs import read_catalog, read_extracts, read_or_empty, read_table
+from placegauge.storage.scratch import materialize
+from placegauge.storage.store import Store, stored_or
 
 log = logging.getLogger(__name__)
 
@@ -43,19 +43,19 @@ def index_spec(spark: SparkSession, data_dir: str, settings: Settings) -> IndexS
     return IndexSpec.from_catalog(read_catalog(spark, data_dir), settings.weights, INDICATORS)
 
 
-def _index_inputs(extracts: Mapping[str, DataFrame], spec: IndexSpec, grid: Grid) -> DataFrame:
-    return materialize(filled_panel(extracts, grid).select(*KEYS, *spec.indicators))
-
-
 def score_extracts(extracts: Mapping[str, DataFrame], spec: IndexSpec, grid: Grid) -> DataFrame:
     """The index and its pillars for every place and year. The sources are read once."""
-    return add_scores(_index_inputs(extracts, spec, grid), spec).select(*KEYS, *spec.score_columns)
+    panel = materialize(filled_panel(extracts, grid).select(*KEYS, *spec.indicators))
+    return add_scores(panel, spec).select(*KEYS, *spec.score_columns)
+
+
+def _fresh_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return score_extracts(read_extracts(spark, data_dir), index_spec(spark, data_dir, settings), settings.grid)
 
 
 def index_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The rows of ``build_index_scores``, without storing them."""
-    spec = index_spec(spark, data_dir, settings)
-    return score_extracts(read_extracts(spark, data_dir), spec, settings.grid)
+    """The index that questions are answered from: an earlier run's, else that of the extracts."""
+    return stored_or(spark, settings.results_dir, SCORES, partial(_fresh_scores, spark, data_dir, settings))
 
 
 def store_scores(store: Store, scores: DataFrame) -> DataFrame:
@@ -70,6 +70,14 @@ def published_years(grid: Grid) -> tuple[int, int]:
     return grid.first_year + FEATURES.warmup_years, grid.last_year
 
 
+def published_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The scores that the dashboard shows: an earlier run's index, else the table ``score_labels``."""
+    if settings.results_dir is None:
+        return read_table(spark, data_dir, "score_labels")
+    scores = Store(spark, settings.results_dir).read(SCORES)
+    return filter_scope(scores, years=published_years(settings.grid)).select(*KEYS, "target_score")
+
+
 def published_pillars(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """A stored table of the pillars in the ``published_years``."""
     scores = index_scores(spark, data_dir, settings).drop("target_score")
@@ -91,7 +99,7 @@ def build_index_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the weighted 0-100 index and its pillars for every place and year."""
-    return store_scores(Store(spark, out_dir), index_scores(spark, data_dir, settings))
+    return store_scores(Store(spark, out_dir), _fresh_scores(spark, data_dir, settings))
 
 
 @job
@@ -104,7 +112,8 @@ def summarize_index_scores(spark: SparkSession, data_dir: str, settings: Setting
 def index_contributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every score split exactly into the points that each indicator adds, against that indicator's mean."""
     spec = index_spec(spark, data_dir, settings)
-    return indicator_contributions(_index_inputs(read_extracts(spark, data_dir), spec, settings.grid), spec)
+    panel = current_panel(spark, data_dir, settings).select(*KEYS, *spec.indicators)
+    return indicator_contributions(materialize(panel), spec)
 
 
 @job
@@ -131,7 +140,7 @@ def rank_within_regions(spark: SparkSession, data_dir: str, settings: Settings =
     """Places ranked against their regional peers, on an index that is scaled within each region alone."""
     spec = index_spec(spark, data_dir, settings)
     regions = collect_geo_registry(spark, data_dir, settings).where(F.col("region_id").isNotNull())
-    panel = fill_panel_gaps(spark, data_dir, settings).join(regions, "geo")
+    panel = current_panel(spark, data_dir, settings).join(regions, "geo")
     scored = add_scores(materialize(panel.select(*KEYS, "region_id", *spec.indicators)), spec, "region_id")
     latest = scored.where(F.col("year") == settings.grid.last_year).select("geo", "region_id", "target_score")
     return rank_rows(latest, best_first(settled("target_score")), by=["region_id"], total="ranked_places")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from placegauge.operators.imputation import impute_iterative
 from placegauge.operators.panel import harmonize, panel_places
 from placegauge.operators.quality import require
 from placegauge.operators.summaries import null_share
+from placegauge.schemas import INDICATORS, KEYS, PRIMARY
 from placegauge.settings import DEFAULTS, Grid, Settings
-from placegauge.sources.schemas import INDICATORS, KEYS, PRIMARY
-from placegauge.sources.scratch import materialize
-from placegauge.sources.store import Store
-from placegauge.sources.tables import read_extracts
+from placegauge.sources.inputs import read_extracts
+from placegauge.storage.scratch import materialize
+from placegauge.storage.store import Store, stored_or
 
 RAW_PANEL = "raw_panel"
 IMPUTED_PANEL = "imputed_panel"
@@ -35,6 +36,12 @@ def filled_panel(extracts: Mapping[str, DataFrame], grid: Grid) -> DataFrame:
     return clip_non_negative(fill_gaps(raw_panel(extracts, grid), INDICATORS), INDICATORS)
 
 
+def current_panel(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The panel that questions are answered from: an earlier run's imputed one, else the filled one."""
+    filled = partial(fill_panel_gaps, spark, data_dir, settings)
+    return stored_or(spark, settings.results_dir, IMPUTED_PANEL, filled).select(*KEYS, *INDICATORS)
+
+
 def store_raw_panel(store: Store, panel: DataFrame) -> DataFrame:
     """Replace the stored raw panel and report how much of it is null."""
     stored = store.write(RAW_PANEL, panel)

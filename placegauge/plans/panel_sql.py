@@ -1,7 +1,7 @@
 """What the panel jobs return, as DuckDB SQL."""
 
 from placegauge.functions.statements import ON_GRID, each
-from placegauge.sources.schemas import EXTRACTS, INDICATORS
+from placegauge.schemas import EXTRACTS, INDICATORS
 
 KEY_MEANS = {
     table: f"""

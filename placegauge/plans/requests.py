@@ -9,10 +9,10 @@ from placegauge.operators import comparisons
 from placegauge.operators.routes import better_route, routes_between
 from placegauge.operators.scenarios import complete_pillars
 from placegauge.operators.trends import forecast_panel, future_rows
-from placegauge.plans.index import index_scores, published_pillars, published_years, standings
+from placegauge.plans.index import index_scores, published_pillars, published_scores, published_years, standings
 from placegauge.plans.travel import enrich_routes
 from placegauge.settings import DEFAULTS, Settings
-from placegauge.sources.tables import read_table
+from placegauge.sources.inputs import read_table
 
 
 def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -23,10 +23,10 @@ def _pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return comparisons.requested_pairs(read_table(spark, data_dir, "compare_requests"), *columns)
 
 
-def stored_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_fits(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """How well each place suits each persona, from the published scores and the profiles."""
     profiles = read_table(spark, data_dir, "geo_profiles")
-    return comparisons.persona_fits(read_table(spark, data_dir, "score_labels"), profiles)
+    return comparisons.persona_fits(published_scores(spark, data_dir, settings), profiles)
 
 
 @job
@@ -37,16 +37,16 @@ def compare_places(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 @job
-def compare_score_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_score_histories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both places' published scores in every requested year, and the gap between them."""
     pairs = _pairs(spark, data_dir, "year_from", "year_to")
-    return comparisons.compare_histories(pairs, read_table(spark, data_dir, "score_labels"))
+    return comparisons.compare_histories(pairs, published_scores(spark, data_dir, settings))
 
 
 @job
 def compare_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both places' banded forecasts in every future year, and which of them is expected to lead."""
-    scores = read_table(spark, data_dir, "score_labels")
+    scores = published_scores(spark, data_dir, settings)
     future = future_rows(forecast_panel(scores, settings.forecast), scores)
     return comparisons.compare_outlooks(_pairs(spark, data_dir), future)
 
@@ -66,9 +66,9 @@ def rescore_requests(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 @job
-def recommend_by_persona(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_by_persona(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which place suits the requester's persona better, by score, readiness to move and budget."""
-    return comparisons.recommend(_pairs(spark, data_dir, "persona"), stored_fits(spark, data_dir))
+    return comparisons.recommend(_pairs(spark, data_dir, "persona"), stored_fits(spark, data_dir, settings))
 
 
 @job

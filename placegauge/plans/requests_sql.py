@@ -4,13 +4,7 @@ from __future__ import annotations
 
 from placegauge.functions.statements import PILLARS, each, exact
 from placegauge.plans.forecasting_sql import LATEST_YEAR
-from placegauge.plans.index_sql import (
-    COMPLETED_PILLARS,
-    DEFAULT_WEIGHTS,
-    PILLAR_NAMES,
-    STANDINGS,
-    WEIGHTED_MEAN,
-)
+from placegauge.plans.index_sql import COMPLETED_PILLARS, DEFAULT_WEIGHTS, PILLAR_NAMES, STANDINGS, WEIGHTED_MEAN
 from placegauge.plans.travel_sql import COST_CATEGORIES, PERSONA_BUDGETS, PRICED_ROUTES, READINESS, SPOTS
 
 _REQUESTS = "SELECT DISTINCT * REPLACE (upper(geo_a) AS geo_a, upper(geo_b) AS geo_b) FROM compare_requests"

@@ -25,18 +25,19 @@ from placegauge.models.training import fit_stack, record_run, train_and_select
 from placegauge.models.tuning import cross_validate, tune_boosting, tune_forest
 from placegauge.operators.features import FEATURES, pack_indicators
 from placegauge.plans.features import feature_rows
+from placegauge.plans.index import published_scores
+from placegauge.schemas import KEYS
 from placegauge.settings import DEFAULTS, Settings
-from placegauge.sources.schemas import KEYS
-from placegauge.sources.scratch import materialize
-from placegauge.sources.store import Store
-from placegauge.sources.tables import read_table, small_table
+from placegauge.storage.scratch import materialize
+from placegauge.storage.store import Store
+from placegauge.storage.tables import small_table
 
 SELECTED_MODEL = "model"
 
 
 def labelled_matrix(features: DataFrame, data_dir: str, settings: Settings) -> DataFrame:
     """The feature rows that have a published score, as a training matrix."""
-    labels = read_table(features.sparkSession, data_dir, "score_labels")
+    labels = published_scores(features.sparkSession, data_dir, settings)
     return training_matrix(features.join(labels, list(KEYS)), FEATURES.names, settings.training)
 
 

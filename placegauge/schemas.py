@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 KEYS = ("geo", "year")
 
@@ -37,6 +38,17 @@ EXTRACTS = {
 }
 
 
+class CatalogEntry(NamedTuple):
+    """A row of the catalog. ``direction`` is 1 if higher is better, -1 if lower is, and 0 outside the index."""
+
+    indicator: str
+    ordinal: int
+    source_table: str
+    series_code: str
+    pillar: str
+    direction: int
+
+
 def keyed_schema(indicators: Iterable[str]) -> str:
     """The schema of a table with a place, a year and these indicators."""
     return ", ".join(["geo string", "year int", *(f"{name} double" for name in indicators)])

@@ -107,6 +107,9 @@ class Settings:
     ``scope`` limits collection to the listed places. ``min_years`` is the coverage a place needs to be
     collected, and ``min_places`` the size a feature table needs to be trained on. ``expected_leaders`` are
     the places that may lead the index without a warning. ``files_per_batch`` bounds a stream's batches.
+
+    ``results_dir`` names the store of an earlier run. Jobs that answer questions then take the panel, scores,
+    features, model and attributions that it has, instead of going back to the input tables for them.
     """
 
     grid: Grid = Grid()
@@ -120,6 +123,7 @@ class Settings:
     min_places: int = 50
     expected_leaders: tuple[str, ...] = ()
     files_per_batch: int = 1000
+    results_dir: str | None = None
 
     def __post_init__(self) -> None:
         total = sum(self.weights.values())

@@ -1 +1 @@
-"""Readers for the input tables, landed pages, workbooks and CSV files, and the store for results."""
+"""Readers for the input tables, landed JSON pages, workbook rows and CSV files."""

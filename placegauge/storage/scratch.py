@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placegauge.sources import files
-from placegauge.sources.tables import write_parquet
+from placegauge.storage import files
+from placegauge.storage.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -9,7 +9,7 @@ table can be rewritten from itself. A name has one writer at a time. The store n
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placegauge.sources import files
-from placegauge.sources.scratch import fresh_path
-from placegauge.sources.tables import MissingTable, write_parquet
+from placegauge.storage import files
+from placegauge.storage.scratch import fresh_path
+from placegauge.storage.tables import MissingTable, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -124,3 +124,8 @@ class Store:
         if full:
             return versions[full[-1] :]
         return sorted({_kind(version): version for version in versions}.values())
+
+
+def stored_or(spark: SparkSession, root: str | None, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table from the store at ``root`` if one is given and has it, else as computed."""
+    return Store(spark, root).read(name) if root and Store(spark, root).has(name) else compute()

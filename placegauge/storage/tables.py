@@ -1,4 +1,4 @@
-"""Reading and writing Parquet tables, and moving small tables of a checked size in and out of Spark."""
+"""Writing Parquet tables, and moving small tables of a checked size in and out of Spark."""
 
 from __future__ import annotations
 
@@ -9,48 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from placegauge.sources import files
-from placegauge.sources.schemas import EXTRACTS, SCHEMAS
-
 
 class MissingTable(FileNotFoundError):
     """A table that a job can't do without isn't there."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies, as one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the input table exists."""
-    return files.exists(spark, table_path(data_dir, name))
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    if not has_table(spark, data_dir, name):
-        raise MissingTable(f"the table {name} is missing: nothing found at {table_path(data_dir, name)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An optional input table; without it, no rows in the same columns."""
-    if has_table(spark, data_dir, name):
-        return read_table(spark, data_dir, name)
-    return small_table(spark, [], SCHEMAS[name])
-
-
-def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The stored source extracts, by table name."""
-    return {name: read_table(spark, data_dir, name) for name in EXTRACTS}
-
-
-def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str] | None:
-    """The columns that an input table really has, or None if it is missing."""
-    return spark.read.parquet(table_path(data_dir, name)).columns if has_table(spark, data_dir, name) else None
-
-
 def measure_columns(table: DataFrame) -> list[str]:
     """The table's floating-point columns."""
     return [column.name for column in table.schema if isinstance(column.dataType, DoubleType)]

@@ -8,9 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from placegauge.sources.schemas import SCHEMAS
-from placegauge.sources.store import Store
-from placegauge.sources.tables import small_table
+from placegauge.schemas import SCHEMAS
+from placegauge.storage.store import Store
+from placegauge.storage.tables import small_table
 
 # Without a watermark, state grows with the keys and would outgrow the executors' heaps, so it is kept in
 # RocksDB. A batch then uploads only its changes, and needn't look a key up just to count the rows.

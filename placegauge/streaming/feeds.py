@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegauge.functions.templates import FINITE, for_each
 from placegauge.jobs import job
 from placegauge.operators.comparisons import recommend, requested_pairs
-from placegauge.operators.panel import on_grid
+from placegauge.operators.panel import collapse_duplicates, on_grid
 from placegauge.operators.quality import key_violation_counts
 from placegauge.plans.index import SCORES, index_spec, score_extracts
 from placegauge.plans.requests import stored_fits
+from placegauge.schemas import EXTRACTS, HEALTH_INDICATORS, KEYS, PRIMARY, keyed_schema
 from placegauge.settings import DEFAULTS, Settings
-from placegauge.sources.catalog import read_catalog, series_of
+from placegauge.sources.inputs import read_catalog, read_table, series_of
 from placegauge.sources.pages import newest_values, read_indicator_records
-from placegauge.sources.schemas import EXTRACTS, HEALTH_INDICATORS, KEYS, PRIMARY, keyed_schema
-from placegauge.sources.scratch import checkpoint
-from placegauge.sources.store import Store
-from placegauge.sources.tables import read_table
+from placegauge.storage.scratch import checkpoint, materialize
+from placegauge.storage.store import Store
 from placegauge.streaming.batches import drain, keep_current, kept_table, read_stream
 
 LANDED_PRIMARY = "landed_dev"
@@ -81,11 +82,16 @@ def stream_index_refresh(
     One new extreme rescales the history of every place, so scores are always replaced as a whole.
     """
     store, spec = Store(spark, out_dir), index_spec(spark, data_dir, settings)
-    others = {name: read_table(spark, data_dir, name) for name in EXTRACTS if name != PRIMARY}
+
+    @cache
+    def others() -> dict[str, DataFrame]:
+        """The static sources, reduced to one row per key once for all batches."""
+        static = {name: read_table(spark, data_dir, name) for name in EXTRACTS if name != PRIMARY}
+        return {name: materialize(collapse_duplicates(rows, settings.grid)) for name, rows in static.items()}
 
     def republish(rows: DataFrame, batch: int) -> None:
         store.append(LANDED_PRIMARY, rows, part=batch)
-        extracts = {PRIMARY: store.read(LANDED_PRIMARY), **others}
+        extracts = {PRIMARY: store.read(LANDED_PRIMARY), **others()}
         store.write(SCORES, score_extracts(extracts, spec, settings.grid))
 
     drain(read_stream(spark, data_dir, PRIMARY, settings.files_per_batch), store, LANDED_PRIMARY, republish)
@@ -97,7 +103,7 @@ def stream_request_verdicts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recommend a place for each arriving request, once, however often and late the request is delivered."""
-    store, fits = Store(spark, out_dir), stored_fits(spark, data_dir)
+    store, fits = Store(spark, out_dir), stored_fits(spark, data_dir, settings)
     requests = read_stream(spark, data_dir, "compare_requests", settings.files_per_batch)
 
     def answer(new_pairs: DataFrame, batch: int) -> None:

@@ -5,7 +5,7 @@ The newest indicator values and the index equal those of the batch jobs, whose s
 
 from placegauge.functions.statements import ON_GRID, each
 from placegauge.plans.requests_sql import RECOMMENDATIONS
-from placegauge.sources.schemas import HEALTH_INDICATORS
+from placegauge.schemas import HEALTH_INDICATORS
 
 HEALTH_MEANS = f"""
 SELECT geo, year, {each(HEALTH_INDICATORS, "avg({0}) FILTER (isfinite({0})) AS {0}")},

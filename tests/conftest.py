@@ -5,7 +5,7 @@ import os
 import pytest
 
 from placegauge.session import create_session
-from placegauge.sources.store import Store
+from placegauge.storage.store import Store
 
 
 @pytest.fixture(scope="session")

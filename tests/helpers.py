@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placegauge.sources.schemas import SCHEMAS
+from placegauge.schemas import SCHEMAS
 
 
 def query(data_dir, statement):

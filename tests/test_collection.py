@@ -8,10 +8,10 @@ from placegauge.plans import extracts
 from placegauge.plans.collection import COLLECTED_SCHEMAS, collect_all_sources, collected
 from placegauge.plans.collection_sql import COLLECTED_DEV, COLLECTED_TABLES, INDICATOR_RECORDS
 from placegauge.plans.extracts_sql import REVISED_SOURCE
+from placegauge.schemas import DEV_INDICATORS, EXTRACTS
 from placegauge.settings import Settings
 from placegauge.sources.csv_files import read_csv, write_csv
-from placegauge.sources.schemas import DEV_INDICATORS, EXTRACTS
-from placegauge.sources.tables import small_table
+from placegauge.storage.tables import small_table
 from tests.helpers import arrow_input, assert_matches_sql, input_folder, query, rows_of
 
 

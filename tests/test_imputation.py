@@ -6,8 +6,8 @@ import pytest
 from placegauge.operators.imputation import impute_iterative
 from placegauge.plans.panel import impute_panel
 from placegauge.plans.panel_sql import CELL_ORIGINS, FILLED_PANEL
-from placegauge.sources.schemas import INDICATORS
-from placegauge.sources.tables import small_table
+from placegauge.schemas import INDICATORS
+from placegauge.storage.tables import small_table
 from tests.helpers import assert_matches_sql, query
 
 

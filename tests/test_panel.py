@@ -16,9 +16,9 @@ from placegauge.operators.quality import check_keys, check_values
 from placegauge.plans import features
 from placegauge.plans.features_sql import PACKED_FEATURES
 from placegauge.plans.panel import harmonize_panel
+from placegauge.schemas import EXTRACTS, keyed_schema
 from placegauge.settings import Grid
-from placegauge.sources.schemas import EXTRACTS, keyed_schema
-from placegauge.sources.tables import small_table
+from placegauge.storage.tables import small_table
 from tests.helpers import as_if_large, assert_matches_sql, input_folder, rows_of, sample_table
 
 GRID = Grid(2000, 2002, code_length=3)

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from placegauge.sources.scratch import checkpoint, materialize, shared_folder
-from placegauge.sources.store import MAX_PENDING_CHANGES, Store
-from placegauge.sources.tables import MissingTable, fetch_small, read_or_empty, read_table, small_table
+from placegauge.sources.inputs import read_or_empty, read_table
+from placegauge.storage.scratch import checkpoint, materialize, shared_folder
+from placegauge.storage.store import MAX_PENDING_CHANGES, Store
+from placegauge.storage.tables import MissingTable, fetch_small, small_table
 from tests.helpers import rows_of
 
 

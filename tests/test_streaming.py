@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from placegauge.plans.collection_sql import NEWEST_VALUES
 from placegauge.plans.index_sql import INDEX_SCORES
 from placegauge.settings import Settings
-from placegauge.sources.store import Store
+from placegauge.storage.store import Store
 from placegauge.streaming import feeds, feeds_sql
 from tests.helpers import assert_matches_sql, input_folder, sample_table
 

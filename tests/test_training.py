@@ -18,9 +18,9 @@ from placegauge.plans import training
 from placegauge.plans.explanation import ATTRIBUTIONS, explain_trained_model
 from placegauge.plans.features import feature_rows
 from placegauge.plans.training_sql import FOLD_AUDIT, TRAINING_MATRIX
+from placegauge.schemas import KEYS
 from placegauge.settings import DEFAULTS, FULL_SEARCH, Search, Settings, Training
-from placegauge.sources.schemas import KEYS
-from placegauge.sources.tables import small_table
+from placegauge.storage.tables import small_table
 from tests.helpers import assert_matches_sql, assert_same_table, input_folder, query, rows_of, sample_table
 
 EXAMPLES = f"SELECT geo, year, split, label FROM ({TRAINING_MATRIX})"
