@@ -48,7 +48,7 @@ def tree_attributions(
             columns = [*batch.select(keep).columns, *results, ensemble.predict(values)]
             yield pa.record_batch(columns, names=[*keep, *outputs])
 
-    added = [StructField(name, DoubleType()) for name in outputs]
+    added = [StructField(name, DoubleType(), nullable=False) for name in outputs]
     schema = StructType([*(table.schema[name] for name in keep), *added])
     return model_inputs(table, ensemble, keep).mapInArrow(explain, schema)
 

@@ -52,7 +52,8 @@ def lookup(
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
     salts = _salt_count(rows if counted is None else counted, fingerprint)
     # The salt derives from the row's content, so a retried task sends each row where it went before.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -1,8 +1,9 @@
-"""Data quality checks, as aggregates that share one pass over a table and end in a single verdict."""
+"""Data quality checks, as aggregates over whole tables that end in a single verdict."""
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegauge.functions.numbers import TOLERANCE
-from placegauge.functions.templates import for_each, quoted
+from placegauge.functions.templates import for_each, number, quoted
 from placegauge.operators.panel import has_code, in_years
 from placegauge.schemas import KEYS
 from placegauge.settings import Grid
@@ -81,22 +82,18 @@ def rejected_rows(source: DataFrame, grid: Grid) -> DataFrame:
     return failing.withColumn("failed_checks", F.array_compact(names))
 
 
+def _infinite_cells(table: DataFrame) -> int:
+    measures, infinity = ", ".join(map(quoted, measure_columns(table))), number(math.inf)
+    return table.selectExpr(f"explode(array({measures})) AS cell").where(f"abs(cell) = {infinity}").count()
+
+
 def check_values(table: DataFrame, indicators: Sequence[str]) -> dict[str, int]:
     """Count a scored table's empty columns, infinite cells, null indicator cells and scores outside 0-100."""
-    measures = ", ".join(map(quoted, measure_columns(table)))
-    infinity = "double('inf')"
-    # Two comparisons clear nearly every row; only the rest have their cells counted one by one.
-    suspect = f"greatest(0D, {measures}) >= {infinity} OR least(0D, {measures}) = -{infinity}"
-    infinite = f"if({suspect}, size(filter(array({measures}), value -> abs(value) = {infinity})), 0)"
-    counts = table.agg(
-        F.count("*").alias("_rows"),
-        F.expr(f"coalesce(sum({infinite}), 0) AS _infinite"),
-        F.count_if(F.col("target_score").between(-TOLERANCE, 100 + TOLERANCE)).alias("_in_range"),
-        *for_each(table.columns, "count({c})"),
-    ).first()
+    in_range = F.count_if(F.col("target_score").between(-TOLERANCE, 100 + TOLERANCE)).alias("_in_range")
+    counts = table.agg(F.count("*").alias("_rows"), in_range, *for_each(table.columns, "count({c})")).first()
     return {
         "empty_columns": sum(counts[name] == 0 for name in table.columns),
-        "infinite_values": counts["_infinite"],
+        "infinite_values": _infinite_cells(table),
         "null_indicators": sum(counts["_rows"] - counts[name] for name in indicators),
         "score_range": counts["_rows"] - counts["_in_range"],
     }

@@ -23,13 +23,25 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return files.exists(spark, table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
+def _require_table(spark: SparkSession, data_dir: str, name: str) -> None:
     if not has_table(spark, data_dir, name):
         raise MissingTable(f"the table {name} is missing: nothing found at {table_path(data_dir, name)}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, read with its declared schema."""
+    _require_table(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """An input table as a stream of its files, read with its declared schema."""
+    _require_table(spark, data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # A plain path has to be a folder. As a pattern, it also matches a table that is a single file.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An optional input table; without it, no rows in the same columns."""
     if has_table(spark, data_dir, name):

@@ -1,4 +1,4 @@
-"""Reading an input table as a stream, and working it off in batches that survive a stop."""
+"""Working a stream off in batches that survive a stop."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from placegauge.schemas import SCHEMAS
 from placegauge.storage.store import Store
 from placegauge.storage.tables import small_table
 
@@ -23,13 +22,6 @@ STATE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """An input table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a folder. As a pattern, it also matches a table that is a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream started in this block takes those of ``STATE_DEFAULTS`` that the session hasn't set itself."""

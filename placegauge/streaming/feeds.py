@@ -16,11 +16,11 @@ from placegauge.plans.index import SCORES, index_spec, score_extracts
 from placegauge.plans.requests import stored_fits
 from placegauge.schemas import EXTRACTS, HEALTH_INDICATORS, KEYS, PRIMARY, keyed_schema
 from placegauge.settings import DEFAULTS, Settings
-from placegauge.sources.inputs import read_catalog, read_table, series_of
+from placegauge.sources.inputs import read_catalog, read_stream, read_table, series_of
 from placegauge.sources.pages import newest_values, read_indicator_records
 from placegauge.storage.scratch import checkpoint, materialize
 from placegauge.storage.store import Store
-from placegauge.streaming.batches import drain, keep_current, kept_table, read_stream
+from placegauge.streaming.batches import drain, keep_current, kept_table
 
 LANDED_PRIMARY = "landed_dev"
 VERDICTS = "request_verdicts"

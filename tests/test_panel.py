@@ -1,5 +1,6 @@
 """Aligning sources on the grid, filling gaps and deriving features."""
 
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -89,9 +90,10 @@ def test_refreshing_late_places_equals_a_rebuild_and_can_be_repeated(spark, data
     extracts = {name: sample_table(data_dir, name) for name in EXTRACTS}
     earlier = {name: rows.filter(pc.field("loaded_at") < since) for name, rows in extracts.items()}
     features.engineer_features(spark, input_folder(tmp_path / "earlier", **earlier), store.root)
-    for _ in range(2):
-        table = features.refresh_features_since(spark, data_dir, store.root, since)
-        assert_matches_sql(table.drop("refreshed"), data_dir, PACKED_FEATURES)
+    for planning in (nullcontext(), as_if_large(spark)):
+        with planning:
+            table = features.refresh_features_since(spark, data_dir, store.root, since)
+            assert_matches_sql(table.drop("refreshed"), data_dir, PACKED_FEATURES)
 
     late = [rows.filter(pc.field("loaded_at") >= since)["geo"].to_pylist() for rows in extracts.values()]
     flags = dict(rows_of(table, "geo", "refreshed"))

@@ -12,6 +12,7 @@ from placegauge.plans.collection_sql import NEWEST_VALUES
 from placegauge.plans.index_sql import INDEX_SCORES
 from placegauge.settings import Settings
 from placegauge.storage.store import Store
+from placegauge.storage.tables import MissingTable
 from placegauge.streaming import feeds, feeds_sql
 from tests.helpers import assert_matches_sql, input_folder, sample_table
 
@@ -33,11 +34,13 @@ def test_shuffled_arrivals_and_a_stop_after_a_write(spark, data_dir, store, tmp_
     arrivals = np.array_split(np.random.default_rng(9).permutation(rows.num_rows), 3)
     arriving_dir = input_folder(tmp_path / "in", data_dir, **{name: None})
     folder = Path(arriving_dir, f"{name}.parquet")
-    folder.mkdir()
 
     def run():
         return stream(spark, arriving_dir, store.root, Settings(files_per_batch=1))
 
+    with pytest.raises(MissingTable, match=name):
+        run()
+    folder.mkdir()
     before_any = run()
     assert before_any.isEmpty()
     pq.write_table(rows.take(arrivals[0]), folder / "first.parquet")
