@@ -8,13 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from placegauge.functions.arrow import as_matrix, in_blocks
 from placegauge.functions.numbers import settled
 from placegauge.functions.templates import as_rows, quoted, string
 from placegauge.models.shapley import TreeGame
-from placegauge.models.trees import Ensemble, model_inputs
+from placegauge.models.trees import Ensemble, map_features
 from placegauge.operators.quality import require
 from placegauge.schemas import KEYS
 
@@ -48,9 +47,7 @@ def tree_attributions(
             columns = [*batch.select(keep).columns, *results, ensemble.predict(values)]
             yield pa.record_batch(columns, names=[*keep, *outputs])
 
-    added = [StructField(name, DoubleType(), nullable=False) for name in outputs]
-    schema = StructType([*(table.schema[name] for name in keep), *added])
-    return model_inputs(table, ensemble, keep).mapInArrow(explain, schema)
+    return map_features(table, ensemble, explain, keep, outputs)
 
 
 def explained_score(features: Sequence[str]) -> Column:

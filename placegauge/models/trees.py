@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from placegauge.functions.arrow import as_matrix
 from placegauge.functions.templates import quoted
-from placegauge.schemas import KEYS, keyed_schema
+from placegauge.schemas import KEYS
 from placegauge.storage.tables import fetch_small
 
 # A model goes to every task, so its size is checked. This many nodes take about 100 MB.
 MAX_NODES = 2_000_000
 
+BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -103,15 +106,22 @@ def load_ensemble(nodes: DataFrame) -> Ensemble:
     return Ensemble.from_nodes(fetch_small(nodes, MAX_NODES, "the model"))
 
 
-def model_inputs(table: DataFrame, ensemble: Ensemble, keep: Sequence[str] = KEYS) -> DataFrame:
-    """The ``keep`` columns and the features that the model uses, which are matched by name."""
+def map_features(
+    table: DataFrame, ensemble: Ensemble, function: BatchFunction, keep: Sequence[str], outputs: Sequence[str]
+) -> DataFrame:
+    """Run a function from batches of ``keep`` and the model's features to batches of ``keep`` and ``outputs``.
+
+    Features are matched by name, and only those that the model uses leave the JVM.
+    """
     if missing := sorted(set(ensemble.features) - set(table.columns)):
         raise ValueError(f"the model needs features that the table lacks: {', '.join(missing)}")
-    return table.selectExpr(*map(quoted, dict.fromkeys([*keep, *ensemble.features])))
+    added = [StructField(name, DoubleType(), nullable=False) for name in outputs]
+    inputs = table.selectExpr(*map(quoted, dict.fromkeys([*keep, *ensemble.features])))
+    return inputs.mapInArrow(function, StructType([*(table.schema[name] for name in keep), *added]))
 
 
-def predict_scores(features: DataFrame, ensemble: Ensemble) -> DataFrame:
-    """Keys and ``predicted_score`` of every row.
+def predict_scores(features: DataFrame, ensemble: Ensemble, keep: Sequence[str] = KEYS) -> DataFrame:
+    """The ``keep`` columns and ``predicted_score`` of every row.
 
     As one SQL expression, even a small ensemble outgrows the methods that the JVM compiles. So batches of
     rows descend each tree together instead.
@@ -120,6 +130,6 @@ def predict_scores(features: DataFrame, ensemble: Ensemble) -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = ensemble.predict(as_matrix(batch, ensemble.features))
-            yield batch.select(KEYS).append_column("predicted_score", pa.array(scores))
+            yield batch.select(keep).append_column("predicted_score", pa.array(scores))
 
-    return model_inputs(features, ensemble).mapInArrow(predict, keyed_schema(["predicted_score"]))
+    return map_features(features, ensemble, predict, keep, ["predicted_score"])

@@ -20,15 +20,16 @@ from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources.inputs import read_extracts
 from placegauge.storage.scratch import materialize
 from placegauge.storage.store import Store, stored_or
+from placegauge.storage.tables import measure_columns
 
 RAW_PANEL = "raw_panel"
 IMPUTED_PANEL = "imputed_panel"
 
 
 def raw_panel(extracts: Mapping[str, DataFrame], grid: Grid, ordered: bool = False) -> DataFrame:
-    """The extracts on the grid of the primary one's places."""
-    places = panel_places(extracts[PRIMARY], grid)
-    return harmonize(places, extracts.values(), INDICATORS, grid, ordered=ordered)
+    """The extracts on the grid of the primary one's places: the indicators, then any other measures."""
+    measures = dict.fromkeys([*INDICATORS, *(name for rows in extracts.values() for name in measure_columns(rows))])
+    return harmonize(panel_places(extracts[PRIMARY], grid), extracts.values(), list(measures), grid, ordered=ordered)
 
 
 def filled_panel(extracts: Mapping[str, DataFrame], grid: Grid) -> DataFrame:

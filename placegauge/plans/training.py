@@ -23,30 +23,40 @@ from placegauge.models.fitted import Model
 from placegauge.models.learners import LEARNERS, Boosting, Forest, Learner, stored_settings
 from placegauge.models.training import fit_stack, record_run, train_and_select
 from placegauge.models.tuning import cross_validate, tune_boosting, tune_forest
-from placegauge.operators.features import FEATURES, pack_indicators
-from placegauge.plans.features import feature_rows
+from placegauge.operators.features import FEATURES, derive_features, pack_indicators
+from placegauge.plans.features import FEATURE_TABLE
 from placegauge.plans.index import published_scores
+from placegauge.plans.panel import filled_panel
 from placegauge.schemas import KEYS
 from placegauge.settings import DEFAULTS, Settings
+from placegauge.sources.inputs import read_extracts
 from placegauge.storage.scratch import materialize
-from placegauge.storage.store import Store
+from placegauge.storage.store import Store, stored_or
 from placegauge.storage.tables import small_table
 
 SELECTED_MODEL = "model"
 
 
-def labelled_matrix(features: DataFrame, data_dir: str, settings: Settings) -> DataFrame:
-    """The feature rows that have a published score, as a training matrix."""
-    labels = published_scores(features.sparkSession, data_dir, settings)
-    return training_matrix(features.join(labels, list(KEYS)), FEATURES.names, settings.training)
+def labelled_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Every feature row with its published ``target_score``, or null.
+
+    The labels enter the panel like one more source. Joining them later would shuffle the wide rows again.
+    """
+
+    def from_inputs() -> DataFrame:
+        sources = {**read_extracts(spark, data_dir), "labels": published_scores(spark, data_dir, settings)}
+        return derive_features(filled_panel(sources, settings.grid), keep=["target_score"])
 
+    return stored_or(spark, settings.results_dir, FEATURE_TABLE, from_inputs)
 
-def _matrix(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return labelled_matrix(feature_rows(spark, data_dir, settings), data_dir, settings)
+
+def labelled_matrix(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The feature rows that have a published score, as a training matrix."""
+    return training_matrix(labelled_features(spark, data_dir, settings), FEATURES.names, settings.training)
 
 
 def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> TrainingSet:
-    return training_set(materialize(_matrix(spark, data_dir, settings)), FEATURES.names, settings.training)
+    return training_set(materialize(labelled_matrix(spark, data_dir, settings)), FEATURES.names, settings.training)
 
 
 def store_selected_model(store: Store, matrix: DataFrame, settings: Settings) -> DataFrame:
@@ -65,13 +75,13 @@ def split_training_matrix(
 ) -> DataFrame:
     """The labelled examples, split by year into training and test sets; stores their features' order."""
     Store(spark, out_dir).report("feature_list", features=FEATURES.names)
-    return pack_indicators(_matrix(spark, data_dir, settings))
+    return pack_indicators(labelled_matrix(spark, data_dir, settings))
 
 
 @job
 def audit_expanding_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The years and sizes of the validation folds, as proof that none trains on its own future."""
-    rows_per_year = training_rows_per_year(_matrix(spark, data_dir, settings))
+    rows_per_year = training_rows_per_year(labelled_matrix(spark, data_dir, settings))
     folds = expanding_folds(list(rows_per_year), settings.training.folds)
     return small_table(spark, audit_folds(folds, rows_per_year), FOLD_AUDIT_SCHEMA)
 
@@ -105,7 +115,7 @@ def tune_random_forest(
 
 def _fit_one(kind: type[Learner], store: Store, data_dir: str, settings: Settings) -> DataFrame:
     """Fit and store one kind of model. Predictions come from the reloaded copy, as users will get it."""
-    matrix = materialize(_matrix(store.spark, data_dir, settings))
+    matrix = materialize(labelled_matrix(store.spark, data_dir, settings))
     examples = training_set(matrix, FEATURES.names, settings.training)
     member = stored_settings(store, kind).estimator(examples.seed).fit(examples.rows)
     Model.single(kind.name, FEATURES.names, member).save(store, f"{kind.name}_model")
@@ -136,7 +146,7 @@ def fit_stacked_ensemble(
     """Blend both models by a ridge regression on out-of-fold predictions; lists those and the test rows."""
     store = Store(spark, out_dir)
     learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
-    matrix = materialize(_matrix(spark, data_dir, settings))
+    matrix = materialize(labelled_matrix(spark, data_dir, settings))
     examples = training_set(matrix, FEATURES.names, settings.training)
     model, out_of_fold = fit_stack(examples, learners)
     blended = out_of_fold.withColumns({"prediction": model.blend, "role": F.lit("blend")})
@@ -149,5 +159,5 @@ def train_and_select_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit both models, and a stack if they are weak; store the best, record the run, and list all metrics."""
-    matrix = materialize(_matrix(spark, data_dir, settings))
+    matrix = materialize(labelled_matrix(spark, data_dir, settings))
     return store_selected_model(Store(spark, out_dir), matrix, settings)

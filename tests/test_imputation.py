@@ -62,7 +62,8 @@ def test_estimates_equal_those_made_on_the_rows(spark, scales):
     np.testing.assert_array_equal(result[~np.isnan(values)], values[~np.isnan(values)])
 
 
-def test_matrices_that_stay_in_spark_give_the_same_estimates(spark):
+def test_matrices_that_stay_in_spark_give_the_same_estimates(spark, monkeypatch):
+    monkeypatch.setattr("placegauge.operators.imputation._PATTERNS_PER_TASK", 3)
     values = correlated((1, 1, 1, 1))
     result, _ = imputed(spark, values, max_sweeps=3, max_local_bytes=0)
     np.testing.assert_allclose(result, chained_on_rows(values, 3), rtol=1e-7)

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from placegauge.plans import dashboard, explanation, features, forecasting, travel
+from placegauge.operators.trends import forecast_panel
+from placegauge.plans import dashboard, explanation, features, forecasting, training, travel
 from placegauge.settings import DEFAULTS
+from placegauge.sources.inputs import read_table
 from tests.helpers import as_if_large
 
 
@@ -33,6 +35,15 @@ def test_features_need_one_shuffle_of_the_panel_and_no_join(spark, data_dir, pla
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_labels_reach_the_features_without_a_join(spark, data_dir, plan_of):
+    assert "Join" not in plan_of(training.labelled_matrix(spark, data_dir, DEFAULTS))
+
+
+def test_bands_are_computed_once_per_place(spark, data_dir, plan_of):
+    plan = plan_of(forecast_panel(read_table(spark, data_dir, "score_labels"), DEFAULTS.forecast))
+    assert shuffle_keys(plan) == ["geo"] and plan.count("ArrowEvalPython") == 1
+
+
 def test_explaining_adds_no_shuffle_of_feature_rows(spark, data_dir, plan_of):
     inputs = shuffle_keys(plan_of(features.feature_rows(spark, data_dir, DEFAULTS)))
     assert shuffle_keys(plan_of(explanation.global_feature_importance(spark, data_dir))) == inputs
