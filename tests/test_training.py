@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Row
 
 from placegauge.models.attribution import explained_score
-from placegauge.models.examples import expanding_folds
+from placegauge.models.examples import expanding_folds, training_set
 from placegauge.models.fitted import Model
 from placegauge.models.learners import Boosting, Forest, store_settings, stored_settings
 from placegauge.models.metrics import regression_metrics, release_gates
 from placegauge.models.training import best_on_test
-from placegauge.models.tuning import draw_trials
+from placegauge.models.tuning import draw_trials, early_stopped_rmse, stalls_at
+from placegauge.operators.features import FEATURES
 from placegauge.plans import training
 from placegauge.plans.explanation import ATTRIBUTIONS, explain_trained_model
 from placegauge.plans.features import feature_rows
@@ -106,6 +107,19 @@ def test_cross_validation_and_tuning_beat_the_mean_and_store_the_best(spark, dat
         assert asdict(stored_settings(store, kind)).items() <= best.asDict().items()
 
 
+def test_boosting_stalls_only_after_enough_trees_without_gain():
+    errors = [5, 4, 4.5, 4, 3, 3.1, 3.2, 3.3, 1]
+    assert [stalls_at(errors, patience) for patience in (1, 2, 3, 4)] == [1, 1, 4, None]
+
+
+def test_boosting_that_keeps_gaining_is_fitted_to_its_last_tree(spark, data_dir):
+    examples = training_set(training.labelled_matrix(spark, data_dir, DEFAULTS), FEATURES.names, Training())
+    learner, fold = Boosting(trees=5, max_depth=2, learning_rate=0.1, row_share=0.8), examples.folds[-1]
+    model = learner.estimator(examples.seed).fit(fold.train(examples.rows))
+    errors = model.transform(fold.valid(examples.rows)).selectExpr("sqrt(avg(pow(label - prediction, 2)))")
+    assert early_stopped_rmse(examples, learner, fold, patience=1) == pytest.approx(errors.first()[0])
+
+
 @pytest.fixture
 def small_models(store):
     """A store whose tuned settings make quick, weak models."""
