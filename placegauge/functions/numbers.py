@@ -54,7 +54,7 @@ def total(*terms: Column) -> Column:
 def settled(value: Column | str) -> Column:
     """The value at six decimals, so that floating-point noise can't decide an order.
 
-    Sorts evaluate this in every comparison, where ``round`` would take its detour through decimal text.
+    Sorts evaluate this in every comparison, where Spark's own rounding would go by way of decimal text.
     """
     return F.rint((F.col(value) if isinstance(value, str) else value) * 1e6) / 1e6
 

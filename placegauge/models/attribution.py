@@ -36,12 +36,11 @@ def tree_attributions(
     outputs = [*(SHAP + name for name in features), "base_value", "predicted_score"]
 
     def explain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        games = [TreeGame(tree) for tree in ensemble.trees]
         for batch in in_blocks(batches, _ROWS_PER_BLOCK):
             values = as_matrix(batch, ensemble.features)
             shares = np.zeros_like(values)
-            for game in games:
-                game.add_to(shares, values)
+            for tree in ensemble.trees:
+                TreeGame(tree).add_to(shares, values)
             used, unused = dict(zip(ensemble.features, shares, strict=True)), np.zeros(batch.num_rows)
             results = [*(used.get(name, unused) for name in features), unused + ensemble.base_value]
             columns = [*batch.select(keep).columns, *results, ensemble.predict(values)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from placegauge.schemas import EXTRACTS, SCHEMAS, CatalogEntry
 from placegauge.storage import files
 from placegauge.storage.tables import MissingTable, fetch_small, small_table
 
+log = logging.getLogger(__name__)
+
 MAX_INDICATORS = 10_000
 
 
@@ -46,6 +49,7 @@ def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An optional input table; without it, no rows in the same columns."""
     if has_table(spark, data_dir, name):
         return read_table(spark, data_dir, name)
+    log.warning("the table %s is missing and reads as empty", name)
     return small_table(spark, [], SCHEMAS[name])
 
 

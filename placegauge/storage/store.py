@@ -66,7 +66,7 @@ class Store:
         folder = f"{self.root}/{name}/{number:08d}-{kind}"
         yield folder
         files.write_json(self.spark, f"{folder}/{MANIFEST}", notes)
-        log.debug("wrote %s", folder)
+        log.info("wrote %s", folder)
 
     def report(self, name: str, /, **notes: Any) -> None:
         """Log a few figures or settings and keep them for ``notes``."""
@@ -128,4 +128,8 @@ class Store:
 
 def stored_or(spark: SparkSession, root: str | None, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The table from the store at ``root`` if one is given and has it, else as computed."""
-    return Store(spark, root).read(name) if root and Store(spark, root).has(name) else compute()
+    if root and Store(spark, root).has(name):
+        return Store(spark, root).read(name)
+    if root:
+        log.warning("%s has no table %s, so it is computed from the inputs", root, name)
+    return compute()
