@@ -34,8 +34,9 @@ class QualityReport:
     @classmethod
     def of(cls, spark: SparkSession, rows: Sequence[tuple], schema: str, problems: Iterable[str]) -> QualityReport:
         """A report from rows that end in whether they passed, and from problems found otherwise."""
-        failed = [" ".join(map(str, row[:-1])) for row in rows if not row[-1]]
-        return cls(small_table(spark, rows, schema), [*problems, *failed])
+        checks = small_table(spark, rows, schema)
+        failed = [", ".join(map("{}={}".format, checks.columns, row[:-1])) for row in rows if not row[-1]]
+        return cls(checks, [*problems, *failed])
 
     @property
     def passed(self) -> bool:
