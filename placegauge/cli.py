@@ -12,6 +12,7 @@ from importlib import import_module
 
 from placegauge import plans, streaming
 from placegauge.jobs import JOBS
+from placegauge.schemas import EXTRACTS
 from placegauge.session import create_session
 from placegauge.settings import Settings
 from placegauge.storage.tables import write_parquet
@@ -32,6 +33,7 @@ OPTIONS = {
     "places": {"nargs": "+", "help": "codes of the selected places"},
     "since": {"type": _moment, "help": "ISO date or time, in UTC unless it names an offset"},
     "optional": {"nargs": "+", "help": "further folders, which may be missing"},
+    "extract": {"choices": list(EXTRACTS), "help": "which extract was delivered; by default the primary one"},
     "multiline": {"action": "store_true", "help": "allow line breaks within fields"},
     "strict": {"action": "store_true", "help": "end with an error unless every check passes"},
 }

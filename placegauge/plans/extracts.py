@@ -20,7 +20,6 @@ from placegauge.sources.csv_files import coerce_numeric, read_delivery
 from placegauge.sources.inputs import read_extracts, read_or_empty, read_table, stored_columns
 from placegauge.storage.store import Store
 
-LOADED_PRIMARY = "loaded_dev"
 REVISED_PRIMARY = "revised_dev"
 
 REQUIRED_COLUMNS = {
@@ -36,19 +35,20 @@ def load_csv_delivery(
     out_dir: str | None = None,
     optional: Sequence[str] = (),
     multiline: bool = False,
+    extract: str = PRIMARY,
 ) -> DataFrame:
-    """Store a primary extract that was delivered as the CSV files in ``data_dir`` as a typed table.
+    """Store an extract that was delivered as the CSV files in ``data_dir`` as a typed table.
 
     ``optional`` names further folders, which may be missing. Rows without a whole-number year are dropped and
     counted; all others stay as they are, since later jobs decide what belongs on the grid.
     """
     store, seen = Store(spark, out_dir), Observation()
-    delivery = read_delivery(spark, DEV_INDICATORS, data_dir, optional, multiline)
-    typed = coerce_numeric(delivery, DEV_INDICATORS)
+    delivery = read_delivery(spark, EXTRACTS[extract], data_dir, optional, multiline)
+    typed = coerce_numeric(delivery, EXTRACTS[extract])
     counted = typed.observe(seen, F.expr("count(*) AS rows_read"), F.expr("count(year) AS rows_kept"))
-    table = store.write(LOADED_PRIMARY, counted.where(F.col("year").isNotNull()))
+    table = store.write(f"loaded_{extract}", counted.where(F.col("year").isNotNull()))
     dropped = seen.get["rows_read"] - seen.get["rows_kept"]
-    store.report(f"{LOADED_PRIMARY}_report", **seen.get, dropped_for_year=dropped)
+    store.report(f"loaded_{extract}_report", **seen.get, dropped_for_year=dropped)
     return table
 
 

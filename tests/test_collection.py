@@ -1,6 +1,7 @@
 """The collection job as a whole, and the jobs that load, revise and check the extracts."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from placegauge.operators.panel import filter_coverage
 from placegauge.operators.quality import QualityError
@@ -8,7 +9,7 @@ from placegauge.plans import extracts
 from placegauge.plans.collection import COLLECTED_SCHEMAS, collect_all_sources, collected
 from placegauge.plans.collection_sql import COLLECTED_DEV, COLLECTED_TABLES, INDICATOR_RECORDS
 from placegauge.plans.extracts_sql import REVISED_SOURCE
-from placegauge.schemas import DEV_INDICATORS, EXTRACTS
+from placegauge.schemas import DEV_INDICATORS, EXTRACTS, HEALTH_INDICATORS
 from placegauge.settings import Settings
 from placegauge.sources.csv_files import read_csv, write_csv
 from placegauge.storage.tables import small_table
@@ -69,7 +70,16 @@ def test_a_csv_delivery_is_typed_and_its_dropped_rows_are_counted(spark, store,
         ("CCCCCC", 2022, None),
         (None, 1850, None),
     ]
-    assert store.notes("loaded_dev_report")["dropped_for_year"] == 2
+    assert store.notes("loaded_dev_indicators_report")["dropped_for_year"] == 2
+
+
+def test_a_delivery_must_have_the_header_of_its_extract(spark, store, tmp_path):
+    path = tmp_path / "health.csv"
+    path.write_text(",".join(["geo", "year", *HEALTH_INDICATORS]) + "\nAAAAAA,2020,1,2,3\n")
+    loaded = extracts.load_csv_delivery(spark, str(path), store.root, extract="health_indicators")
+    assert rows_of(loaded) == [("AAAAAA", 2020, 1.0, 2.0, 3.0)]
+    with pytest.raises(Py4JJavaError, match="header"):
+        extracts.load_csv_delivery(spark, str(path), store.root)
 
 
 def test_exported_text_and_numbers_read_back_exactly(spark, tmp_path):
