@@ -43,14 +43,19 @@ def index_spec(spark: SparkSession, data_dir: str, settings: Settings) -> IndexS
     return IndexSpec.from_catalog(read_catalog(spark, data_dir), settings.weights, INDICATORS)
 
 
-def score_extracts(extracts: Mapping[str, DataFrame], spec: IndexSpec, grid: Grid) -> DataFrame:
-    """The index and its pillars for every place and year. The sources are read once."""
-    panel = materialize(filled_panel(extracts, grid).select(*KEYS, *spec.indicators))
+def index_inputs(extracts: Mapping[str, DataFrame], spec: IndexSpec, grid: Grid) -> DataFrame:
+    """The columns of the filled panel that the index needs."""
+    return filled_panel(extracts, grid).select(*KEYS, *spec.indicators)
+
+
+def score_table(panel: DataFrame, spec: IndexSpec) -> DataFrame:
+    """The keys, the index and its pillars for every row of a stored panel."""
     return add_scores(panel, spec).select(*KEYS, *spec.score_columns)
 
 
 def _fresh_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return score_extracts(read_extracts(spark, data_dir), index_spec(spark, data_dir, settings), settings.grid)
+    spec = index_spec(spark, data_dir, settings)
+    return score_table(materialize(index_inputs(read_extracts(spark, data_dir), spec, settings.grid)), spec)
 
 
 def index_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -18,7 +18,7 @@ from placegauge.operators.summaries import null_share
 from placegauge.schemas import INDICATORS, KEYS, PRIMARY
 from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources.inputs import read_extracts
-from placegauge.storage.scratch import materialize
+from placegauge.storage.scratch import materialized
 from placegauge.storage.store import Store, stored_or
 from placegauge.storage.tables import measure_columns
 
@@ -57,12 +57,12 @@ def store_imputed_panel(store: Store, panel: DataFrame) -> DataFrame:
     indicator was missing in the sources, and whether it was still missing after carrying.
     """
     carried = fill_gaps(panel.withColumn("unobserved_mask", null_mask(INDICATORS)), INDICATORS)
-    marked = materialize(carried.withColumn("estimated_mask", null_mask(INDICATORS)))
-    imputed, complete = impute_iterative(marked, INDICATORS)
-    # Null, NaN and infinity all survive a sum.
-    is_complete = F.expr(f"abs({' + '.join(['0D', *map(quoted, complete)])}) < double('inf')")
-    verified = require(imputed, is_complete, "imputation left a cell without a value")
-    return store.write(IMPUTED_PANEL, clip_non_negative(verified, INDICATORS))
+    with materialized(carried.withColumn("estimated_mask", null_mask(INDICATORS))) as marked:
+        imputed, complete = impute_iterative(marked, INDICATORS)
+        # Null, NaN and infinity all survive a sum.
+        is_complete = F.expr(f"abs({' + '.join(['0D', *map(quoted, complete)])}) < double('inf')")
+        verified = require(imputed, is_complete, "imputation left a cell without a value")
+        return store.write(IMPUTED_PANEL, clip_non_negative(verified, INDICATORS))
 
 
 @job

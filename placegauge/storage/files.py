@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -48,10 +50,13 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], object]]:
+    """A new, uniquely named folder within ``parent``, and a function that removes it again.
+
+    At the latest, it is removed when the application ends.
+    """
+    folder = f"{parent}/placegauge-scratch-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder, lambda: system.delete(location, True)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,24 +34,32 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/placegauge-{purpose}-{uuid.uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. The cheaper choice when they are next read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def _write_scratch(table: DataFrame) -> tuple[DataFrame, Callable[[], object]]:
+    spark = table.sparkSession
+    folder, discard = files.make_temporary_folder(spark, shared_folder(spark))
+    write_parquet(table, f"{folder}/rows")
+    return spark.read.schema(table.schema).parquet(f"{folder}/rows"), discard
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, as Parquet that lasts until the application ends.
 
     The better choice when later steps read only some columns, or join it: the planner then knows its size.
     """
-    spark = table.sparkSession
-    folder = fresh_path(spark, "scratch")
-    files.make_temporary_folder(spark, folder)
-    write_parquet(table, f"{folder}/rows")
-    return spark.read.schema(table.schema).parquet(f"{folder}/rows")
+    return _write_scratch(table)[0]
+
+
+@contextmanager
+def materialized(table: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block only, so that a step that runs again and again leaves nothing behind."""
+    stored, discard = _write_scratch(table)
+    try:
+        yield stored
+    finally:
+        discard()

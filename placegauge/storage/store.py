@@ -9,6 +9,7 @@ table can be rewritten from itself. A name has one writer at a time. The store n
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placegauge.storage import files
-from placegauge.storage.scratch import fresh_path
+from placegauge.storage.scratch import shared_folder
 from placegauge.storage.tables import MissingTable, write_parquet
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_path(spark, "results")
+        self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/placegauge-results-{uuid.uuid4().hex}"
 
     def has(self, name: str) -> bool:
         """Whether a write under this name has finished."""

@@ -12,13 +12,13 @@ from placegauge.jobs import job
 from placegauge.operators.comparisons import recommend, requested_pairs
 from placegauge.operators.panel import collapse_duplicates, on_grid
 from placegauge.operators.quality import key_violation_counts
-from placegauge.plans.index import SCORES, index_spec, score_extracts
+from placegauge.plans.index import SCORES, index_inputs, index_spec, score_table
 from placegauge.plans.requests import stored_fits
 from placegauge.schemas import EXTRACTS, HEALTH_INDICATORS, KEYS, PRIMARY, keyed_schema
 from placegauge.settings import DEFAULTS, Settings
 from placegauge.sources.inputs import read_catalog, read_stream, read_table, series_of
 from placegauge.sources.pages import newest_values, read_indicator_records
-from placegauge.storage.scratch import checkpoint, materialize
+from placegauge.storage.scratch import checkpoint, materialize, materialized
 from placegauge.storage.store import Store
 from placegauge.streaming.batches import drain, keep_current, kept_table
 
@@ -92,7 +92,8 @@ def stream_index_refresh(
     def republish(rows: DataFrame, batch: int) -> None:
         store.append(LANDED_PRIMARY, rows, part=batch)
         extracts = {PRIMARY: store.read(LANDED_PRIMARY), **others()}
-        store.write(SCORES, score_extracts(extracts, spec, settings.grid))
+        with materialized(index_inputs(extracts, spec, settings.grid)) as panel:
+            store.write(SCORES, score_table(panel, spec))
 
     drain(read_stream(spark, data_dir, PRIMARY, settings.files_per_batch), store, LANDED_PRIMARY, republish)
     return kept_table(store, SCORES, keyed_schema(spec.score_columns))

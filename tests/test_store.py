@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from placegauge.sources.inputs import read_or_empty, read_table
-from placegauge.storage.scratch import checkpoint, materialize, shared_folder
+from placegauge.storage import files
+from placegauge.storage.scratch import checkpoint, materialize, materialized, shared_folder
 from placegauge.storage.store import MAX_PENDING_CHANGES, Store
 from placegauge.storage.tables import MissingTable, fetch_small, small_table
 from tests.helpers import rows_of
@@ -87,6 +88,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_table_for_one_block_takes_only_its_own_files_with_it(spark):
+    lasting = materialize(spark.range(2))
+    with materialized(spark.range(3)) as table:
+        assert table.count() == 3
+    assert not any(files.exists(spark, path) for path in table.inputFiles())
+    assert lasting.count() == 2
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
