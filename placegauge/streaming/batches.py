@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -46,7 +49,7 @@ def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFram
         .trigger(availableNow=True)
         .foreachBatch(handle)
     )
-    with _state_defaults(store.spark):
+    with _starting, _state_defaults(store.spark):
         query = writer.start()
     try:
         query.awaitTermination()
