@@ -6,7 +6,7 @@ Both directions are one scan without a shuffle. Each worker merges a word once,
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +16,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placegauge.llm.texts import over_texts, per_worker, stretches
+from placegauge.llm.texts import limit_batches, over_texts, per_worker
 from placegauge.llm.tokenizing import CHUNK_BYTES, WordCache
 
 # The split pattern that the public 50k byte-level vocabularies were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _UNRANKED = 1 << 24
-_DECODED_IDS = 1 << 20
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -125,7 +124,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, decod
         return pa.record_batch(columns).to_struct_array()
 
     fields = "ids array<int>, decoded binary" if decode else "ids array<int>"
-    return docs.select("doc_id", over_texts(kernel, fields, CHUNK_BYTES).alias("coded")).select("doc_id", "coded.*")
+    coded = over_texts(docs, kernel, fields, CHUNK_BYTES)
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -134,11 +134,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They are UTF-8 if the ids are those of a whole text, and null if an id is null or not in the vocabulary.
     """
     codec = _shared_codec(encoded.sparkSession, ranks_path)
+    limit_batches(encoded.sparkSession)
 
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for rows in stretches(np.diff(lists.offsets), _DECODED_IDS):
-                yield codec().decode(lists[rows])
+    def decoded(ids: pa.Array) -> pa.Array:
+        return codec().decode(ids)
 
     return encoded.withColumn("decoded", decoded("ids"))

@@ -43,8 +43,9 @@ def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
         kmers = Kmers.of(texts, likeness.words)
         return pa.StructArray.from_arrays([kmers.lengths, as_lists(sketch(kmers, likeness))], ["kmers", "sketches"])
 
-    sketched = docs.select("doc_id", blob_id(), over_texts(kernel, "kmers long, sketches array<long>").alias("of"))
-    return sketched.select("doc_id", "blob", "of.*", F.monotonically_increasing_id().alias("serial"))
+    sampled = over_texts(docs, kernel, "kmers long, sketches array<long>")
+    rows = docs.select("doc_id", blob_id(), sampled.alias("sampled"))
+    return rows.select("doc_id", "blob", "sampled.*", F.monotonically_increasing_id().alias("serial"))
 
 
 def _groups(entries: DataFrame, keep: Keep) -> DataFrame:
@@ -120,7 +121,7 @@ def _rarest_kmers(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame
         kmers = Kmers.of(chunk, likeness.words)
         return pa.ListArray.from_arrays(kmers.offsets, kmers.labelled().view(np.int64))
 
-    listed = keep(texts.select("node", "class", over_texts(kernel, "array<long>").alias("kmers")))
+    listed = keep(texts.select("node", "class", over_texts(texts, kernel, "array<long>").alias("kmers")))
     needed = F.ceil(F.size("kmers") * likeness.similarity - 1e-6).alias("needed")
     entries = listed.select("node", "class", needed, "kmers").withColumn("bucket", F.explode("kmers")).drop("kmers")
     shared = keep(entries.groupBy("bucket").count().where("count > 1"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegauge.llm.dimension_scan import Space, Vectors, best_per_query, scan_block, squared_distances
-from placegauge.llm.texts import offsets_of, run_positions, stretches
+from placegauge.llm.texts import map_batches, offsets_of, run_positions, stretches
 from placegauge.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -176,7 +176,7 @@ def _scan_lists(index: Index, queries: DataFrame, probed: slice, count: int, sig
     # Each block is followed by its bundles, which stream past it.
     rows = index.blocks.unionByName(_requests(index, queries, probed), allowMissingColumns=True)
     ordered = rows.repartition("list", "block").sortWithinPartitions("list", "block", F.isnotnull("queries"))
-    return ordered.mapInArrow(scan, _HITS)
+    return map_batches(ordered, scan, _HITS)
 
 
 def _best(hits: DataFrame, count: int) -> DataFrame:
@@ -206,7 +206,7 @@ def probes_for_recall(index: Index, queries: DataFrame, count: int, recall: floa
                 best = [values[kept] for values in best]
         yield pa.record_batch(best, ["query", "vec_id", "score", "list"])
 
-    truth = _best(index.blocks.mapInArrow(brute_force, "query long, vec_id long, score double, list long"), count)
+    truth = _best(map_batches(index.blocks, brute_force, "query long, vec_id long, score double, list long"), count)
     truth = truth.select("query", "list").toArrow()
     if not truth.num_rows:
         return len(index.centroids)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placegauge.llm.blobs import whole_row
-from placegauge.llm.texts import binary_array, in_chunks, run_positions, whole_text
+from placegauge.llm.texts import binary_array, in_chunks, map_batches, run_positions, whole_text
 from placegauge.llm.tokenizing import CHUNK_BYTES, shared_tokenizer
 from placegauge.operators.ranking import rank_rows
 from placegauge.storage.scratch import materialize
@@ -101,7 +101,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
             columns = [batch["doc_id"].take(owner), start, np.diff(bounds), tokens[owner], binary_array(ids, bounds)]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, _PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -100,7 +100,7 @@ def count_statistics(texts: pa.Array) -> pa.StructArray:
 
 def _measured(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The carried columns beside the structs ``counts`` and ``features``."""
-    counts = over_texts(count_statistics, ", ".join(f"{name} long" for name in COUNTS))
+    counts = over_texts(docs, count_statistics, ", ".join(f"{name} long" for name in COUNTS))
     ratios = [
         F.coalesce(F.try_divide(f"counts.{part}", f"counts.{whole}"), F.lit(0.0)).alias(name)
         for name, (part, whole) in RATIOS.items()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegauge.llm.blobs import blob_id, one_of_each, whole_row
-from placegauge.llm.texts import in_chunks, whole_text
+from placegauge.llm.texts import in_chunks, map_batches, whole_text
 from placegauge.operators.lookups import lookup
 from placegauge.storage.scratch import materialize, materialized
 from placegauge.storage.store import Store
@@ -125,7 +125,7 @@ def _with_findings(versions: DataFrame, row: Column, store: Store, rules: Sequen
     with materialized(versions.select(blob_id())) as blobs, materialized(_unseen(blobs, store, rules)) as unseen:
         if not (store.has(LEDGER) and unseen.isEmpty()):
             texts = one_of_each(versions.select(blob_id(), whole_text().alias("text")), unseen, "blob")
-            store.append(LEDGER, texts.mapInArrow(scan, _SCANS), uuid.uuid4().hex)
+            store.append(LEDGER, map_batches(texts, scan, _SCANS), uuid.uuid4().hex)
         rows = versions.select(blob_id(), row.alias("row"))
         joined = lookup(rows, materialize(_findings(store, rules)), ["blob"], counted=blobs)
     return joined.select("row", F.coalesce("findings", F.array()).alias("findings"))

@@ -9,11 +9,13 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Tool = TypeVar("Tool")
 
+# A task receives rows in batches of the first size, and works on chunks of the second.
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 2 << 20
 
 
@@ -41,8 +43,28 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK
             yield batch[rows]
 
 
-def over_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES) -> Column:
-    """A column that ``kernel`` computes from arrays of whole texts. The other columns never leave the JVM."""
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on an Arrow batch to ``BATCH_BYTES``. It stays so, as plans run later.
+
+    A batch is copied several times on its way to Python, and the default one of texts fills a small executor.
+    """
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def over_texts(
+    docs: DataFrame, kernel: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES
+) -> Column:
+    """A column for ``docs`` that ``kernel`` computes from arrays of whole texts. Other columns stay in the JVM."""
+    limit_batches(docs.sparkSession)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

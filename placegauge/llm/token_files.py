@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegauge.llm.task_files import MANIFEST, claim_folder, create_file, full_address, open_file, partition_file
-from placegauge.llm.texts import binary_array, byte_view, in_chunks, offsets_of, whole_text
+from placegauge.llm.texts import binary_array, byte_view, in_chunks, map_batches, offsets_of, whole_text
 from placegauge.llm.tokenizing import CHUNK_BYTES, largest_id, shared_tokenizer
 from placegauge.storage import files
 from placegauge.storage.scratch import materialized
@@ -86,7 +86,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, kind: np.dtype
             yield batch.drop_columns("text").append_column("ids", binary_array(ids.astype(kind), offsets))
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn("tie", F.xxhash64("text"))
-    tokens = texts.mapInArrow(tokenize, "doc_id long, tie long, ids binary")
+    tokens = map_batches(texts, tokenize, "doc_id long, tie long, ids binary")
     return tokens.withColumn("serial", F.monotonically_increasing_id())
 
 
@@ -99,7 +99,7 @@ def _ids_by_frequency(tokens: DataFrame, kind: np.dtype, vocabulary: int) -> lis
             counts += np.bincount(byte_view(batch["ids"])[0].view(kind), minlength=vocabulary)
         yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
-    uses = tokens.select("ids").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
+    uses = map_batches(tokens.select("ids"), count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
     return uses.toArrow().sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_pylist()
 
 
@@ -121,7 +121,7 @@ def _write_in_order(tokens: DataFrame, folder: str, kind: np.dtype, rank_of: np.
 
     order = [F.asc_nulls_last("doc_id"), F.asc("tie"), F.asc("serial")]
     ranges = tokens.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
-    written = ranges.mapInArrow(write, "name string, documents long, tokens long").toArrow().sort_by("name")
+    written = map_batches(ranges, write, "name string, documents long, tokens long").toArrow().sort_by("name")
     return written.append_column("start", pa.array(offsets_of(written["tokens"].to_numpy())[:-1])).to_pylist()
 
 

@@ -102,7 +102,7 @@ def weigh_windows(texts: pa.Array, dictionaries: Dictionaries) -> pa.StructArray
 
 def gather_evidence(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """``doc_id, blob, windows, evidence`` for every row, in one scan without a shuffle."""
-    weighed = over_texts(lambda texts: weigh_windows(texts, dictionaries), "windows long, evidence array<long>")
+    weighed = over_texts(docs, lambda texts: weigh_windows(texts, dictionaries), "windows long, evidence array<long>")
     return docs.select("doc_id", blob_id(), weighed.alias("weighed")).select("doc_id", "blob", "weighed.*")
 
 

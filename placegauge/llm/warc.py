@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from placegauge.llm.task_files import MANIFEST, claim_folder, create_file, open_file, partition_file
-from placegauge.llm.texts import CHUNK_BYTES, in_chunks
+from placegauge.llm.texts import CHUNK_BYTES, in_chunks, map_batches
 from placegauge.operators.lookups import lookup
 from placegauge.storage import files
 from placegauge.storage.scratch import materialize, materialized
@@ -137,7 +137,7 @@ def write_archives(
             .withColumn("payload", F.when(F.col("is_revisit"), F.lit(b"")).otherwise(F.col("payload")))
             .drop("original")
         )
-        counts = records.mapInArrow(write, "records long, revisits long")
+        counts = map_batches(records, write, "records long, revisits long")
         totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns)).first()
     files.write_json(spark, f"{folder}/{MANIFEST}", totals.asDict())
     return totals.asDict()
