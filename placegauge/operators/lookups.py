@@ -24,10 +24,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salt_count(rows: DataFrame, fingerprint: Column) -> Column:
+def _salt_count(rows: DataFrame, fingerprint: Column, weight: Column) -> Column:
     """How many salts a key has: the most frequent keys share a fixed number by their rows, others have one."""
-    counts = rows.groupBy(fingerprint.alias("key")).count().where(F.col("count") >= MIN_HOT_ROWS)
-    hot = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS))
+    counts = rows.groupBy(fingerprint.alias("key")).agg(F.sum(weight).alias("count"))
+    hot = dict(counts.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS))
     if not hot:
         return F.lit(1)
     rows_per_salt = sum(hot.values()) / (SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
@@ -36,13 +36,19 @@ def _salt_count(rows: DataFrame, fingerprint: Column) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", counted: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    counted: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """A left or inner equi-join in which no task receives all rows of a frequent key.
 
     A table that passes the size check is broadcast. Otherwise the rows of the most frequent keys, null among
     them, are salted over the shuffle partitions, and only those keys' entries in ``table`` are copied.
-    ``counted`` may name a frame with the same keys as ``rows`` that is cheaper to count them on.
+    ``counted`` may name a frame with the same keys as ``rows`` that is cheaper to count them on, and ``weight``
+    a column of it that says for how many rows each of its own stands.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how}")
@@ -50,7 +56,7 @@ def lookup(
         return rows.join(table, list(on), how)
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
-    salts = _salt_count(rows if counted is None else counted, fingerprint)
+    salts = _salt_count(rows if counted is None else counted, fingerprint, F.col(weight) if weight else F.lit(1))
     # The salt derives from the row's content, so a retried task sends each row where it went before.
     hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
