@@ -92,7 +92,7 @@ def _probe_order(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) -> Index:
-    """Store every vector in the list of its nearest centroid; a list has as many blocks as it needs.
+    """Store every vector in the list of its nearest centroid, in blocks of at most twice a mean list.
 
     There are about √n lists. Their centroids are fitted on at most ``sample_rows`` vectors, of which each list
     gets 16 at least; that bounds what is collected and what is sent to every task.
@@ -116,9 +116,10 @@ def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) ->
 
     listed = vectors.withColumns({"list": nearest_list("embedding"), "serial": F.monotonically_increasing_id()})
     with materialized(listed) as stored:
+        block_rows = min(BLOCK_ROWS, 2 * rows / len(centroids))
         blocks_per_list = np.zeros(len(centroids), np.int64)
         for number, size in stored.groupBy("list").count().collect():
-            blocks_per_list[number] = math.ceil(size / BLOCK_ROWS)
+            blocks_per_list[number] = math.ceil(size / block_rows)
         block = F.expr(f"pmod(xxhash64(serial), array({', '.join(map(str, blocks_per_list))})[list])")
         kind = dict(vectors.dtypes)["embedding"]
         layout = f"list long, block long, ids array<long>, originals {kind}, columns array<binary>"
