@@ -48,11 +48,16 @@ def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return rows.select("doc_id", "blob", "sampled.*", F.monotonically_increasing_id().alias("serial"))
 
 
-def _groups(entries: DataFrame, keep: Keep) -> DataFrame:
-    """``group, node`` from ``bucket, node, class``. Buckets with a single class have nothing to settle."""
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.min("class") != F.max("class"))
-    mixed = keep(buckets.toDF("bucket", "group", "is_mixed").where("is_mixed").drop("is_mixed"))
-    return lookup(entries.drop("class"), mixed, ["bucket"], "inner").select("group", "node").distinct()
+def _groups(entries: DataFrame, is_open: Column, keep: Keep) -> DataFrame:
+    """``group, node`` from ``bucket, node``, for the buckets in which the aggregate ``is_open`` finds work."""
+    facts = F.min("node").alias("group"), F.count("*").alias("size"), is_open.alias("is_open")
+    buckets = keep(entries.groupBy("bucket").agg(*facts).where("is_open").drop("is_open"))
+    members = lookup(entries.select("bucket", "node"), buckets, ["bucket"], "inner", counted=buckets, weight="size")
+    return members.select("group", "node").distinct()
+
+
+def _has_several_classes() -> Column:
+    return F.min("class") != F.max("class")
 
 
 def _block(blocks: Column, salt: int = 0) -> Column:
@@ -89,7 +94,7 @@ def _exhaustive_tiles(members: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def _merge_in_tiles(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _merge_in_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """``node, component`` for the classes that near duplicates within the tiles connect."""
 
     def settle(tile: pa.Table) -> pa.Table:
@@ -98,16 +103,16 @@ def _merge_in_tiles(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         links = np.array([*connect(kmers, sketches, tile["class"].to_numpy(), likeness)], np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "other": links[:, 1]})
 
-    filled = tiles.join(texts, "node").select("group", "tile", "class", "sketches", "text")
-    return connected_components(filled.groupBy("group", "tile").applyInArrow(settle, "node long, other long"))
+    by_tile = tiles.select("group", "tile", "class", "sketches", "text").groupBy("group", "tile")
+    return connected_components(by_tile.applyInArrow(settle, "node long, other long"))
 
 
-def _unsettled(tiles: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
+def _unsettled(crowded: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
     """``node, class`` of the members of crowded groups that still have several classes."""
-    crowded = tiles.where("is_crowded").join(components, "node", "left")
-    crowded = keep(crowded.select("group", "node", F.coalesce("component", "node").alias("class")))
-    mixed = crowded.groupBy("group").agg((F.min("class") != F.max("class")).alias("is_mixed")).where("is_mixed")
-    return lookup(crowded, keep(mixed), ["group"], "inner").select("node", "class").distinct()
+    members = crowded.join(components, "node", "left")
+    members = keep(members.select("group", "node", F.coalesce("component", "node").alias("class")))
+    mixed = members.groupBy("group").agg(_has_several_classes().alias("is_mixed")).where("is_mixed")
+    return lookup(members, keep(mixed), ["group"], "inner").select("node", "class").distinct()
 
 
 def _rarest_kmers(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
@@ -126,27 +131,28 @@ def _rarest_kmers(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame
     entries = listed.select("node", "class", needed, "kmers").withColumn("bucket", F.explode("kmers")).drop("kmers")
     shared = keep(entries.groupBy("bucket").count().where("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    ranked = lookup(entries, shared, ["bucket"], "inner").withColumn("rank", F.row_number().over(commonest_first))
+    counted = lookup(entries, shared, ["bucket"], "inner", counted=shared, weight="count")
+    ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
     return keep(ranked.where("rank >= needed").select("bucket", "node", "class"))
 
 
 def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_texts: int, keep: Keep) -> DataFrame:
     """``node, component`` for the distinct texts that have a near duplicate."""
-    entries = nodes.select(F.explode("sketches").alias("bucket"), "node", F.col("node").alias("class"))
-    members = keep(_groups(entries, keep))
-    wanted = keep(nodes.join(members, "node", "left_semi").select("blob", "node", "kmers", "sketches"))
-    texts = keep(one_of_each(docs.select(blob_id(), whole_text().alias("text")), wanted, "blob"))
-    loads = wanted.select("node", F.greatest(F.lit(1 / block_texts), F.col("kmers") / BLOCK_KMERS).alias("load"))
-
-    tiles = keep(_random_tiles(keep(members.join(loads, "node")), keep))
-    components = _merge_in_tiles(tiles.withColumn("class", F.col("node")), texts, likeness)
-    if tiles.where("is_crowded").isEmpty():
+    load = F.greatest(F.lit(1 / block_texts), F.col("kmers") / BLOCK_KMERS).alias("load")
+    members = keep(_groups(nodes.select(F.explode("sketches").alias("bucket"), "node"), F.count("*") > 1, keep))
+    candidates = keep(nodes.join(members, "node", "left_semi").select("node", "blob", "sketches", load))
+    places = _random_tiles(keep(members.join(candidates.select("node", "load"), "node")), keep)
+    contents = docs.select(blob_id(), whole_text().alias("text"))
+    tiles = keep(one_of_each(contents, keep(places.join(candidates, "node")), "blob"))
+    components = _merge_in_tiles(tiles.withColumn("class", F.col("node")), likeness)
+    if (crowded := tiles.where("is_crowded")).isEmpty():
         return components
 
-    unsettled = keep(_unsettled(tiles, components, keep))
-    members = _groups(_rarest_kmers(texts.join(unsettled, "node"), likeness, keep), keep)
-    tiles = _exhaustive_tiles(keep(members.join(unsettled, "node").join(loads, "node")), keep)
-    return follow(components, _merge_in_tiles(tiles, texts, likeness))
+    unsettled = keep(_unsettled(crowded, components, keep))
+    texts = keep(one_of_each(crowded.select("node", "load", "sketches", "text"), unsettled, "node"))
+    members = _groups(_rarest_kmers(texts, likeness, keep), _has_several_classes(), keep)
+    places = _exhaustive_tiles(keep(members.join(texts.select("node", "class", "load"), "node")), keep)
+    return follow(components, _merge_in_tiles(places.join(texts.drop("class"), "node"), likeness))
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
