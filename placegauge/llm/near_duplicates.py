@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from placegauge.functions.arrow import as_lists
 from placegauge.llm.blobs import blob_id, one_of_each, whole_row
 from placegauge.llm.components import connected_components, follow
-from placegauge.llm.order_minhash import Kmers, Likeness, connect, sketch
+from placegauge.llm.order_minhash import Kmers, Likeness, connect, sketch, skip_commonest
 from placegauge.llm.texts import over_texts, whole_text
 from placegauge.operators.lookups import lookup
 from placegauge.storage.scratch import materialize, materialized
@@ -37,6 +37,9 @@ Keep = Callable[[DataFrame], DataFrame]
 BLOCK_TEXTS = 128
 BLOCK_KMERS = 1 << 19
 
+# So many of the most frequent k-mers are sent to every task. The number has no bearing on the result.
+HOT_KMERS = 10_000
+
 
 def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
     def kernel(texts: pa.Array) -> pa.StructArray:
@@ -119,21 +122,23 @@ def _rarest_kmers(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame
     """``bucket, node, class``, where near duplicates among the texts are sure to share a bucket.
 
     This is prefix filtering (Chaudhuri et al., 2006). A text shares at least ``similarity`` of its k-mers with a
-    near duplicate, so their rarest common k-mer has that many k-mers of either text at or after it.
+    near duplicate, so it can skip one fewer than that of its commonest. Tasks skip the hottest k-mers at once,
+    and only the others are shuffled to be ranked.
     """
 
-    def kernel(chunk: pa.Array) -> pa.ListArray:
-        kmers = Kmers.of(chunk, likeness.words)
-        return pa.ListArray.from_arrays(kmers.offsets, kmers.labelled().view(np.int64))
-
-    listed = keep(texts.select("node", "class", over_texts(texts, kernel, "array<long>").alias("kmers")))
-    needed = F.ceil(F.size("kmers") * likeness.similarity - 1e-6).alias("needed")
-    entries = listed.select("node", "class", needed, "kmers").withColumn("bucket", F.explode("kmers")).drop("kmers")
-    shared = keep(entries.groupBy("bucket").count().where("count > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    counted = lookup(entries, shared, ["bucket"], "inner", counted=shared, weight="count")
-    ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
-    return keep(ranked.where("rank >= needed").select("bucket", "node", "class"))
+    def unskipped(hottest: pa.Array) -> DataFrame:
+        def kernel(chunk: pa.Array) -> pa.StructArray:
+            return skip_commonest(Kmers.of(chunk, likeness.words), hottest, likeness.similarity)
+
+        rest = texts.select("node", "class", over_texts(texts, kernel, "kmers array<long>, spare long").alias("rest"))
+        return rest.select("node", "class", "rest.*").withColumn("kmer", F.explode("kmers")).drop("kmers")
+
+    order = F.desc("count"), F.asc("kmer")
+    shared = keep(unskipped(pa.array([], pa.int64())).groupBy("kmer").count().where("count > 1"))
+    entries = unskipped(shared.orderBy(*order).limit(HOT_KMERS).toArrow()["kmer"].combine_chunks())
+    counted = lookup(entries, shared, ["kmer"], "inner", counted=shared, weight="count")
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(*order)))
+    return keep(ranked.where("rank > spare").selectExpr("kmer AS bucket", "node", "class"))
 
 
 def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_texts: int, keep: Keep) -> DataFrame:

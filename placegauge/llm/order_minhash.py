@@ -123,6 +123,21 @@ def sketch(kmers: Kmers, likeness: Likeness) -> np.ndarray:
     return np.stack(sketches, axis=1).view(np.int64)
 
 
+def skip_commonest(kmers: Kmers, commonest: pa.Array, similarity: float) -> pa.StructArray:
+    """Each text's labelled ``kmers`` without the first of ``commonest``, and how many more it could ``spare``.
+
+    A text can spare one fewer than it must share with a near duplicate.
+    """
+    labelled, owner = kmers.labelled().view(np.int64), kmers.owner
+    ranks = pc.index_in(labelled, value_set=commonest).fill_null(len(commonest)).to_numpy()
+    order = np.lexsort((ranks, owner))
+    spare = np.ceil(kmers.lengths * similarity - _ROUNDING).astype(np.int64) - 1
+    is_skipped = (ranks[order] < len(commonest)) & (run_positions(owner) < spare[owner])
+    skipped = np.bincount(owner[is_skipped], minlength=len(spare))
+    rest = pa.ListArray.from_arrays(offsets_of(kmers.lengths - skipped), labelled[order][~is_skipped])
+    return pa.StructArray.from_arrays([rest, spare - skipped], ["kmers", "spare"])
+
+
 def banded_matches(rows: np.ndarray, columns: np.ndarray, slack: int) -> int:
     """The most symbols that an alignment matches within ``slack`` diagonals of those from corner to corner.
 

@@ -83,8 +83,9 @@ def hard_corpus():
 
 
 @pytest.mark.parametrize("block_texts", [128, 3])
-def test_classes_equal_those_of_all_pairs_however_groups_are_split(spark, block_texts):
+def test_classes_equal_those_of_all_pairs_however_groups_are_split(spark, monkeypatch, block_texts):
     texts = hard_corpus()
+    monkeypatch.setattr(near_duplicates, "HOT_KMERS", 150)
     with as_if_large(spark):
         found = find_near_duplicates(documents(spark, enumerate(texts)), block_texts=block_texts)
         assert rows_of(found, "doc_id", "class_id") == plain_classes(texts)
