@@ -21,7 +21,9 @@ from placegauge.storage.scratch import checkpoint
 # statistic of other rows leaks in, and a null simply goes left at every split.
 NULL_STAND_IN = -1e300
 
-# A fit is hundreds of short jobs, so a partition should be worth its task and still fit in memory.
+# A fit is hundreds of short jobs, so a partition should be worth its task and still fit in memory. Partitions
+# stay small until there are so many, and then grow. Their number shapes the model, so no cluster has a say in it.
+SMALL_PARTITIONS = 64
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 250_000
 
@@ -120,7 +122,6 @@ class TrainingSet:
 
 def training_set(matrix: DataFrame, features: Sequence[str], training: Training) -> TrainingSet:
     """Prepare the training rows of a stored ``training_matrix`` once, for any number of fits."""
-    spark = matrix.sparkSession
     rows_per_year = training_rows_per_year(matrix)
     if not rows_per_year:
         raise QualityError(f"there is no labelled row up to {training.train_end} to train on")
@@ -129,12 +130,12 @@ def training_set(matrix: DataFrame, features: Sequence[str], training: Training)
         raise QualityError("a fold would train on years that it validates on, or on later ones")
 
     count = sum(rows_per_year.values())
-    busy_cores = min(math.ceil(count / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
+    small_partitions = min(math.ceil(count / MIN_PARTITION_ROWS), SMALL_PARTITIONS)
     # MLlib samples by position within partitions. A fixed, checkpointed layout makes the seed reproduce the
     # model, and gives a lost executor's successor the very same rows.
     rows = checkpoint(
         matrix.where(F.col("split") == "train")
-        .repartition(max(busy_cores, math.ceil(count / MAX_PARTITION_ROWS)), "geo")
+        .repartition(max(small_partitions, math.ceil(count / MAX_PARTITION_ROWS)), "geo")
         .sortWithinPartitions(*KEYS)
         .select(*KEYS, "label", feature_vector(features))
     )
