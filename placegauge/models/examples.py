@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -119,6 +120,15 @@ class TrainingSet:
             raise QualityError("there are too few training years to form validation folds")
         return self.folds
 
+    @contextmanager
+    def cached(self) -> Iterator[TrainingSet]:
+        """The same set, held in the executors' memory for a block of many fits."""
+        self.rows.persist()
+        try:
+            yield self
+        finally:
+            self.rows.unpersist()
+
 
 def training_set(matrix: DataFrame, features: Sequence[str], training: Training) -> TrainingSet:
     """Prepare the training rows of a stored ``training_matrix`` once, for any number of fits."""

@@ -30,7 +30,7 @@ from placegauge.plans.panel import filled_panel
 from placegauge.schemas import KEYS
 from placegauge.settings import DEFAULTS, Settings
 from placegauge.sources.inputs import read_extracts
-from placegauge.storage.scratch import materialize
+from placegauge.storage.scratch import materialize, materialized
 from placegauge.storage.store import Store, stored_or
 from placegauge.storage.tables import small_table
 
@@ -56,7 +56,8 @@ def labelled_matrix(spark: SparkSession, data_dir: str, settings: Settings) -> D
 
 
 def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> TrainingSet:
-    return training_set(materialize(labelled_matrix(spark, data_dir, settings)), FEATURES.names, settings.training)
+    with materialized(labelled_matrix(spark, data_dir, settings).where(F.col("split") == "train")) as matrix:
+        return training_set(matrix, FEATURES.names, settings.training)
 
 
 def store_selected_model(store: Store, matrix: DataFrame, settings: Settings) -> DataFrame:
@@ -100,8 +101,8 @@ def tune_boosted_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Search the settings of boosted trees on the last fold, store the best, and list the trials."""
-    examples = _examples(spark, data_dir, settings)
-    return tune_boosting(examples, settings.search, Store(spark, out_dir))
+    with _examples(spark, data_dir, settings).cached() as examples:
+        return tune_boosting(examples, settings.search, Store(spark, out_dir))
 
 
 @job
@@ -109,8 +110,8 @@ def tune_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Search the forest's settings over all folds, store the best, and list the trials."""
-    examples = _examples(spark, data_dir, settings)
-    return tune_forest(examples, settings.search, Store(spark, out_dir))
+    with _examples(spark, data_dir, settings).cached() as examples:
+        return tune_forest(examples, settings.search, Store(spark, out_dir))
 
 
 def _fit_one(kind: type[Learner], store: Store, data_dir: str, settings: Settings) -> DataFrame:

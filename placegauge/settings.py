@@ -66,20 +66,27 @@ class Training:
 
 @dataclass(frozen=True)
 class Search:
-    """The tuning budget: numbers of trials and ranges of tree counts. The default is a quick search."""
-
-    boosting_trials: int = 3
-    boosting_trees: tuple[int, int] = (8, 16)
-    forest_trials: int = 3
-    forest_trees: tuple[int, int] = (5, 10)
+    """The numbers of tuning trials, and the ranges, with both ends, that their settings are drawn from."""
+
+    boosting_trials: int = 100
+    boosting_trees: tuple[int, int] = (100, 1000)
+    forest_trials: int = 50
+    forest_trees: tuple[int, int] = (100, 500)
+    boosting_depth: tuple[int, int] = (2, 8)
+    boosting_leaf_rows: tuple[int, int] = (1, 10)
+    learning_rate: tuple[float, float] = (0.01, 0.3)
+    row_share: tuple[float, float] = (0.5, 1.0)
+    feature_share: tuple[float, float] = (0.5, 1.0)
+    forest_depth: tuple[int, int] = (3, 15)
+    forest_leaf_rows: tuple[int, int] = (1, 10)
+    max_features: tuple[str, ...] = ("sqrt", "log2", "0.5", "0.8")
 
     def __post_init__(self) -> None:
         _expect(min(self.boosting_trials, self.forest_trials) > 0, "a search needs at least one trial")
-        for fewest, most in (self.boosting_trees, self.forest_trees):
-            _expect(0 < fewest <= most, f"not a range of tree counts: {fewest}-{most}")
-
-
-FULL_SEARCH = Search(boosting_trials=100, boosting_trees=(100, 1000), forest_trials=50, forest_trees=(100, 500))
+        _expect(bool(self.max_features), "max_features needs at least one choice")
+        for name, ends in vars(self).items():
+            if isinstance(ends, tuple) and name != "max_features":
+                _expect(len(ends) == 2 and 0 < ends[0] <= ends[1], f"{name} is not a positive range: {ends}")
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from placegauge.settings import DEFAULTS, FULL_SEARCH, Forecast, Grid, Search, Settings, Training
+from placegauge.settings import DEFAULTS, Forecast, Grid, Search, Settings, Training
 
 
 @pytest.mark.parametrize(
@@ -16,6 +16,7 @@ from placegauge.settings import DEFAULTS, FULL_SEARCH, Forecast, Grid, Search, S
         (Grid, {"last_year": 2031}),
         (Training, {"train_end": 2020, "test_start": 2020}),
         (Search, {"forest_trees": (10, 5)}),
+        (Search, {"learning_rate": (0, 0.1)}),
         (Forecast, {"horizon": 0}),
         (Forecast, {"level": 95}),
     ],
@@ -38,6 +39,6 @@ def test_a_misspelt_setting_is_named(tmp_path):
         Settings.from_file(str(path))
 
 
-def test_the_example_file_is_the_defaults_with_a_full_search():
+def test_the_example_file_is_the_defaults():
     example = Settings.from_file(str(Path(__file__).parents[1] / "settings.example.toml"))
-    assert example == Settings(search=FULL_SEARCH) != DEFAULTS
+    assert example == DEFAULTS

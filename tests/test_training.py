@@ -20,7 +20,7 @@ from placegauge.plans.explanation import ATTRIBUTIONS, explain_trained_model
 from placegauge.plans.features import feature_rows
 from placegauge.plans.training_sql import FOLD_AUDIT, TRAINING_MATRIX
 from placegauge.schemas import KEYS
-from placegauge.settings import DEFAULTS, FULL_SEARCH, Search, Settings, Training
+from placegauge.settings import DEFAULTS, Search, Settings, Training
 from placegauge.storage.tables import small_table
 from tests.helpers import assert_matches_sql, assert_same_table, input_folder, query, rows_of, sample_table
 
@@ -66,11 +66,11 @@ def test_boosting_wins_ties_and_a_stack_has_to_be_better():
         assert best_on_test([Row(model="forest", split="train", r2=1.0), *metrics], order)[0] == winner
 
 
-def test_a_full_search_draws_distinct_settings_within_the_ranges():
-    boosting = draw_trials(Boosting, FULL_SEARCH.boosting_trials, FULL_SEARCH.boosting_trees, 42)
-    forests = draw_trials(Forest, FULL_SEARCH.forest_trials, FULL_SEARCH.forest_trees, 42)
+def test_the_default_search_draws_distinct_settings_within_the_ranges():
+    boosting = draw_trials(Boosting, DEFAULTS.search.boosting_trials, DEFAULTS.search, 42)
+    forests = draw_trials(Forest, DEFAULTS.search.forest_trials, DEFAULTS.search, 42)
     assert (len(set(boosting)), len(set(forests))) == (100, 50)
-    assert boosting == draw_trials(Boosting, 100, FULL_SEARCH.boosting_trees, 42)
+    assert boosting == draw_trials(Boosting, 100, Search(), 42)
     assert {trial.max_depth for trial in boosting} == set(range(2, 9))
     assert all(100 <= trial.trees <= 1000 and 0.01 <= trial.learning_rate <= 0.3 for trial in boosting)
     assert all(100 <= trial.trees <= 500 and 3 <= trial.max_depth <= 15 for trial in forests)
@@ -98,7 +98,7 @@ def test_cross_validation_and_tuning_beat_the_mean_and_store_the_best(spark, dat
     assert folds.baseline_rmse[4] == pytest.approx(np.sqrt(np.mean(deviations**2)))
     assert (folds.rmse < folds.baseline_rmse).all() and np.allclose(folds.mean_rmse, folds.rmse.mean())
 
-    settings = Settings(search=Search(boosting_trees=(2, 4), forest_trees=(2, 4)))
+    settings = Settings(search=Search(3, (2, 4), 3, (2, 4)))
     for tune, kind in ((training.tune_boosted_trees, Boosting), (training.tune_random_forest, Forest)):
         trials = tune(spark, data_dir, store.root, settings).orderBy("trial").collect()
         (best,) = [trial for trial in trials if trial.is_best]
