@@ -163,14 +163,18 @@ COLLECTORS: Mapping[Callable[..., DataFrame], Sequence[str]] = {
 }
 
 
+def failed_sources(store: Store) -> list[str]:
+    """The sources that were never collected, or whose last collection failed."""
+    names = {source: collected(source) for source in COLLECTED_SCHEMAS}
+    return [source for source, name in names.items() if not store.has(name) or "error" in store.notes(name)]
+
+
 def collect_sources(store: Store, data_dir: str, settings: Settings, force: bool) -> None:
     """Run the collectors side by side. One that fails leaves empty tables, and is tried again next time."""
-
-    def is_finished(source: str) -> bool:
-        return store.has(collected(source)) and "error" not in store.notes(collected(source))
+    unfinished = set(failed_sources(store))
 
     def attempt(collector: Callable[..., DataFrame], sources: Sequence[str]) -> None:
-        if not force and all(map(is_finished, sources)):
+        if not force and unfinished.isdisjoint(sources):
             return
         try:
             collector(store.spark, data_dir, store.root, settings)
