@@ -43,7 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own parameters as its options."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            import_module(module.name)
+            if not module.name.endswith("_sql"):
+                import_module(module.name)
 
     parser = argparse.ArgumentParser(prog="placegauge", description="Run one job and show or save its rows.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)

@@ -15,11 +15,11 @@ from placegauge.functions.numbers import TOLERANCE, zero_if_null
 from placegauge.functions.templates import as_rows, number, quoted, string
 from placegauge.operators.costs import DEFAULT_PERSONA, EXPENSES, PERSONA_FACTORS, with_budgets
 from placegauge.operators.index import pillar_columns
-from placegauge.operators.lookups import lookup
+from placegauge.operators.lookups import fits_broadcast, lookup
 from placegauge.operators.profiles import ALL_SPOT_TYPES, DEFAULT_READINESS, listed_spots, quick_facts, record
 from placegauge.operators.ranking import latest_snapshot
 from placegauge.operators.scenarios import weighted_mean
-from placegauge.storage.scratch import materialize
+from placegauge.storage.scratch import checkpoint, materialize
 
 SIDES = ("a", "b")
 
@@ -46,6 +46,9 @@ def requested_pairs(requests: DataFrame, *columns: str) -> DataFrame:
 
 def attach_sides(pairs: DataFrame, facts: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a stored table of places twice, as ``<column>_a`` and ``<column>_b``."""
+    if not fits_broadcast(facts):
+        # Salting counts the pairs' places first, which must not deduplicate the log again.
+        pairs = checkpoint(pairs)
     joined = pairs
     for side in SIDES:
         renamed = facts.toDF(*(name if name in also_on else f"{name}_{side}" for name in facts.columns))

@@ -83,18 +83,15 @@ def rejected_rows(source: DataFrame, grid: Grid) -> DataFrame:
     return failing.withColumn("failed_checks", F.array_compact(names))
 
 
-def _infinite_cells(table: DataFrame) -> int:
-    measures, infinity = ", ".join(map(quoted, measure_columns(table))), number(math.inf)
-    return table.selectExpr(f"explode(array({measures})) AS cell").where(f"abs(cell) = {infinity}").count()
-
-
 def check_values(table: DataFrame, indicators: Sequence[str]) -> dict[str, int]:
     """Count a scored table's empty columns, infinite cells, null indicator cells and scores outside 0-100."""
     in_range = F.count_if(F.col("target_score").between(-TOLERANCE, 100 + TOLERANCE)).alias("_in_range")
-    counts = table.agg(F.count("*").alias("_rows"), in_range, *for_each(table.columns, "count({c})")).first()
+    cells = ", ".join(map(quoted, measure_columns(table)))
+    infinite = F.expr(f"sum(size(filter(array({cells}), cell -> abs(cell) = {number(math.inf)}))) AS _infinite")
+    counts = table.agg(F.count("*").alias("_rows"), in_range, infinite, *for_each(table.columns, "count({c})")).first()
     return {
         "empty_columns": sum(counts[name] == 0 for name in table.columns),
-        "infinite_values": _infinite_cells(table),
+        "infinite_values": counts["_infinite"] or 0,
         "null_indicators": sum(counts["_rows"] - counts[name] for name in indicators),
         "score_range": counts["_rows"] - counts["_in_range"],
     }

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegauge.functions.templates import number
+from placegauge.functions.templates import as_rows, number
 from placegauge.operators.lookups import lookup
 from placegauge.storage.scratch import checkpoint, materialize
 
@@ -111,8 +111,14 @@ def latest_change(scores: DataFrame) -> DataFrame:
 def top_bottom(scores: DataFrame, count: int = 10) -> DataFrame:
     """The best and the worst places of every year, with their ``position`` from that end and overall ``rank``.
 
-    Each task passes on only its own first rows per year, so no year is ever shuffled or sorted as a whole.
+    No year is ever sorted in one task. For a short list, each task passes on only its own first rows per year.
+    Spark does that only up to a limit, and so a longer list is cut from the whole ranking.
     """
+    if count > int(scores.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rank_rows(scores, best_first("target_score"), by=["year"], total="_places")
+        ends = as_rows([{"side": "'top'", "position": "rank"}, {"side": "'bottom'", "position": "_places + 1 - rank"}])
+        listed = ranked.select(*scores.columns, ends, "rank").where(F.col("position") <= count)
+        return listed.withColumn("position", F.col("position").cast("int"))
 
     def end(side: str, order: Sequence[Column]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy("year").orderBy(*order))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placegauge.functions.templates import FINITE, for_each
 from placegauge.jobs import job
 from placegauge.operators.comparisons import recommend, requested_pairs
-from placegauge.operators.panel import collapse_duplicates, on_grid
+from placegauge.operators.panel import collapse_duplicates, has_code, in_years, on_grid
 from placegauge.operators.quality import key_violation_counts
 from placegauge.plans.index import SCORES, index_inputs, index_spec, score_table
 from placegauge.plans.requests import stored_fits
@@ -22,7 +22,7 @@ from placegauge.storage.scratch import checkpoint, materialize, materialized
 from placegauge.storage.store import Store
 from placegauge.streaming.batches import drain, keep_current, kept_table
 
-LANDED_PRIMARY = "landed_dev"
+LANDED_PRIMARY = "landed_dev_means"
 VERDICTS = "request_verdicts"
 VERDICT_SCHEMA = """
     request_id bigint, requested_at timestamp, persona string, fit_a double, fit_b double, winner string"""
@@ -79,7 +79,9 @@ def stream_index_refresh(
 ) -> DataFrame:
     """Land arriving primary rows and republish the index after each batch.
 
-    One new extreme rescales the history of every place, so scores are always replaced as a whole.
+    Rows land as running means per place and year, so no batch reads an earlier one's rows. One new extreme
+    rescales the history of every place, so scores are always replaced as a whole; ``Store.superseded`` lists the
+    versions that can go.
     """
     store, spec = Store(spark, out_dir), index_spec(spark, data_dir, settings)
 
@@ -89,13 +91,17 @@ def stream_index_refresh(
         static = {name: read_table(spark, data_dir, name) for name in EXTRACTS if name != PRIMARY}
         return {name: materialize(collapse_duplicates(rows, settings.grid)) for name, rows in static.items()}
 
-    def republish(rows: DataFrame, batch: int) -> None:
-        store.append(LANDED_PRIMARY, rows, part=batch)
+    def republish(changed: DataFrame, _: int) -> None:
+        store.upsert(LANDED_PRIMARY, changed, KEYS)
         extracts = {PRIMARY: store.read(LANDED_PRIMARY), **others()}
         with materialized(index_inputs(extracts, spec, settings.grid)) as panel:
             store.write(SCORES, score_table(panel, spec))
 
-    drain(read_stream(spark, data_dir, PRIMARY, settings.files_per_batch), store, LANDED_PRIMARY, republish)
+    # A row off the grid's years still makes its place one of the panel, so all of them share one key per place.
+    year = F.when(in_years(settings.grid), F.col("year")).otherwise(settings.grid.first_year - 1).alias("year")
+    rows = read_stream(spark, data_dir, PRIMARY, settings.files_per_batch).where(has_code(settings.grid))
+    means = rows.groupBy("geo", year).agg(*for_each(EXTRACTS[PRIMARY], f"avg({FINITE})"))
+    drain(means, store, LANDED_PRIMARY, republish)
     return kept_table(store, SCORES, keyed_schema(spec.score_columns))
 
 
