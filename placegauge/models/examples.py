@@ -130,8 +130,9 @@ class TrainingSet:
             self.rows.unpersist()
 
 
-def training_set(matrix: DataFrame, features: Sequence[str], training: Training) -> TrainingSet:
+def training_set(matrix: DataFrame, training: Training) -> TrainingSet:
     """Prepare the training rows of a stored ``training_matrix`` once, for any number of fits."""
+    features = matrix.drop(*KEYS, "split", "label").columns
     rows_per_year = training_rows_per_year(matrix)
     if not rows_per_year:
         raise QualityError(f"there is no labelled row up to {training.train_end} to train on")

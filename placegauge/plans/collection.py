@@ -18,6 +18,7 @@ from placegauge.operators.summaries import describe_tables
 from placegauge.schemas import (
     DEV_INDICATORS,
     EPI_INDICATORS,
+    EXTRACTS,
     HDI_INDICATORS,
     HEALTH_INDICATORS,
     KEYS,
@@ -25,7 +26,7 @@ from placegauge.schemas import (
     keyed_schema,
 )
 from placegauge.session import side_by_side
-from placegauge.settings import DEFAULTS, Settings
+from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources import pages, workbooks
 from placegauge.sources.inputs import read_catalog, read_or_empty, read_table, series_of
 from placegauge.storage.scratch import checkpoint
@@ -59,15 +60,24 @@ def collect_geo_registry(spark: SparkSession, data_dir: str, settings: Settings
     return pages.read_registry(read_table(spark, data_dir, "api_pages"), settings.grid)
 
 
-def _indicator_records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    series = series_of(read_catalog(spark, data_dir), PRIMARY)
-    return pages.read_indicator_records(read_table(spark, data_dir, "api_pages"), series, settings.grid)
+def _series(spark: SparkSession, data_dir: str, settings: Settings, source: str) -> dict[str, str]:
+    return series_of(read_catalog(spark, data_dir, settings.added_indicators), source)
+
+
+def _indicators(source: str, series: Mapping[str, str]) -> list[str]:
+    """The columns that are collected for a source: those of its extract, then the catalog's further ones."""
+    return list(dict.fromkeys([*EXTRACTS[source], *series.values()]))
+
+
+def _indicator_records(spark: SparkSession, data_dir: str, series: Mapping[str, str], grid: Grid) -> DataFrame:
+    return pages.read_indicator_records(read_table(spark, data_dir, "api_pages"), series, grid)
 
 
 @job
 def parse_indicator_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every record of the landed indicator pages, typed, with the reason if it can't be used."""
-    return _indicator_records(spark, data_dir, settings).drop("fetched_at")
+    series = _series(spark, data_dir, settings, PRIMARY)
+    return _indicator_records(spark, data_dir, series, settings.grid).drop("fetched_at")
 
 
 @job
@@ -84,20 +94,21 @@ def collect_dev_indicators(
 
     A ``scope`` in the settings names the places outright, so that neither registry nor coverage is asked.
     """
-    store = Store(spark, out_dir)
-    records = filter_scope(_indicator_records(spark, data_dir, settings), settings.scope)
+    store, series = Store(spark, out_dir), _series(spark, data_dir, settings, PRIMARY)
+    indicators = _indicators(PRIMARY, series)
+    records = filter_scope(_indicator_records(spark, data_dir, series, settings.grid), settings.scope)
     newest = pages.newest_values(records).withColumnRenamed("versions", "records")
     registered = collect_geo_registry(spark, data_dir, settings)
     values, registry = side_by_side(spark, [partial(checkpoint, newest), partial(checkpoint, registered)])
 
     if settings.scope is None:
-        wide = merge_indicators(values.repartition("geo").join(registry, "geo", "left_semi"), DEV_INDICATORS)
-        wide = filter_coverage(wide, DEV_INDICATORS, settings.min_years)
+        wide = merge_indicators(values.repartition("geo").join(registry, "geo", "left_semi"), indicators)
+        wide = filter_coverage(wide, indicators, settings.min_years)
     else:
-        wide = merge_indicators(values, DEV_INDICATORS)
+        wide = merge_indicators(values, indicators)
     table = store.write(collected("dev"), wide)
     store.write(collected("names"), present_in(registry, table))
-    _report_records(store, "dev", values, DEV_INDICATORS)
+    _report_records(store, "dev", values, indicators)
     return table
 
 
@@ -106,17 +117,17 @@ def collect_health_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the health indicators, with all records of a place and year reduced to their mean."""
-    store = Store(spark, out_dir)
-    series = series_of(read_catalog(spark, data_dir), "health_indicators")
+    store, series = Store(spark, out_dir), _series(spark, data_dir, settings, "health_indicators")
+    indicators = _indicators("health_indicators", series)
     facts = pages.read_health_facts(read_table(spark, data_dir, "api_pages"), series, settings.grid)
     values = checkpoint(
         filter_scope(facts, settings.scope)
         .groupBy(*KEYS, "indicator")
         .agg(F.avg("value").alias("value"), F.count("*").alias("records"))
     )
-    wide = merge_indicators(values, HEALTH_INDICATORS, F.sum("records").alias("record_count"))
+    wide = merge_indicators(values, indicators, F.sum("records").alias("record_count"))
     table = store.write(collected("health"), wide)
-    _report_records(store, "health", values, HEALTH_INDICATORS)
+    _report_records(store, "health", values, indicators)
     return table
 
 

@@ -71,7 +71,7 @@ def upsert_source_revisions(
 
     collect = partial(collect_dev_indicators, spark, data_dir, store.root, settings)
     stored, delivery = side_by_side(spark, [stored_table, collect])
-    store.upsert(REVISED_PRIMARY, revised_rows(stored, delivery), KEYS)
+    store.upsert(REVISED_PRIMARY, revised_rows(stored, delivery.select(*KEYS, *DEV_INDICATORS)), KEYS)
     return store.read(REVISED_PRIMARY)
 
 

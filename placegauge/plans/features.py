@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placegauge.jobs import job
-from placegauge.operators.features import FEATURES, derive_features, dummy_levels, one_hot, pack_indicators
+from placegauge.operators.features import FEATURES, FeatureSpec, derive_features, dummy_levels, one_hot, pack_indicators
+from placegauge.operators.filling import clip_non_negative, fill_gaps
 from placegauge.operators.index import IndexSpec, add_scores, attach_scores
 from placegauge.operators.lookups import attach_names, fits_broadcast
 from placegauge.operators.panel import collapse_duplicates, dense_grid, filter_scope, panel_places, stack
 from placegauge.operators.quality import QualityReport, check_keys, check_values, schema_problems
+from placegauge.plans.collection import collect_dev_indicators
 from placegauge.plans.index import SCORES, index_spec, store_scores
 from placegauge.plans.panel import (
     IMPUTED_PANEL,
@@ -23,7 +25,9 @@ from placegauge.plans.panel import (
     fill_panel_gaps,
     filled_panel,
     harmonize_panel,
+    revised_panel,
     store_imputed_panel,
+    store_raw_panel,
 )
 from placegauge.plans.runs import run_stages
 from placegauge.schemas import INDICATORS, KEYS, PRIMARY
@@ -31,10 +35,12 @@ from placegauge.session import side_by_side
 from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources.csv_files import read_csv, write_csv
 from placegauge.sources.inputs import read_extracts, read_or_empty, read_table
-from placegauge.storage.scratch import materialize
+from placegauge.storage.scratch import materialize, materialized
 from placegauge.storage.store import Store, stored_or
+from placegauge.storage.tables import measure_columns
 
 FEATURE_TABLE = "features"
+FEATURE_LIST = "feature_list"
 FEATURE_EXPORT = "feature_export"
 PLACE_DUMMIES = "place_dummies"
 
@@ -50,25 +56,42 @@ def _fresh_features(spark: SparkSession, data_dir: str, settings: Settings) -> D
     return derive_features(fill_panel_gaps(spark, data_dir, settings))
 
 
+def store_feature_list(store: Store, spec: FeatureSpec) -> None:
+    """Note the indicators and the ordered features of a store's tables."""
+    store.report(FEATURE_LIST, indicators=list(spec.indicators), features=spec.names)
+
+
+def feature_spec(spark: SparkSession, root: str | None) -> FeatureSpec:
+    """The features of the feature table in the store at ``root`` if it has one, else those of the extracts."""
+    if root and (store := Store(spark, root)).has(FEATURE_LIST) and store.has(FEATURE_TABLE):
+        return FeatureSpec.over(store.notes(FEATURE_LIST)["indicators"])
+    return FEATURES
+
+
 def feature_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The keys and all features as plain columns: an earlier run's, else those of the extracts."""
-    fresh = partial(_fresh_features, spark, data_dir, settings)
-    return stored_or(spark, settings.results_dir, FEATURE_TABLE, fresh).selectExpr(*KEYS, *FEATURES.names)
+    rows = stored_or(spark, settings.results_dir, FEATURE_TABLE, partial(_fresh_features, spark, data_dir, settings))
+    return rows.selectExpr(*KEYS, *feature_spec(spark, settings.results_dir).names)
 
 
-def scored_panel(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, IndexSpec]:
-    """The ``current_panel`` with its scores, cheap to read repeatedly, and the index that it was scored by."""
-    spec = index_spec(spark, data_dir, settings)
-    return add_scores(materialize(current_panel(spark, data_dir, settings)), spec), spec
+def scored_panel(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, IndexSpec, FeatureSpec]:
+    """The ``current_panel`` with its scores, cheap to read repeatedly, with its index and its features."""
+    panel = materialize(current_panel(spark, data_dir, settings))
+    spec = index_spec(spark, data_dir, settings, panel.columns)
+    return add_scores(panel, spec), spec, FeatureSpec.over(measure_columns(panel))
 
 
 def store_scored_features(store: Store, panel: DataFrame, data_dir: str, settings: Settings) -> None:
-    """From a stored panel, replace the scored feature table and the score table, which has all years."""
-    spec = index_spec(store.spark, data_dir, settings)
+    """From a stored panel, replace the scored feature table and the score table, which has all years.
+
+    Every indicator of the panel becomes a feature, and enters the index as the catalog says.
+    """
+    spec, derived = index_spec(store.spark, data_dir, settings, panel.columns), FeatureSpec.over(measure_columns(panel))
     scored = add_scores(panel, spec)
-    features = partial(store.write, FEATURE_TABLE, derive_features(scored, keep=spec.score_columns))
+    features = partial(store.write, FEATURE_TABLE, derive_features(scored, derived, spec.score_columns))
     scores = partial(store_scores, store, scored.select(*KEYS, *spec.score_columns))
     side_by_side(store.spark, [features, scores])
+    store_feature_list(store, derived)
 
 
 def _store_from_extracts(store: Store, data_dir: str, settings: Settings) -> None:
@@ -85,8 +108,10 @@ def engineer_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store lags, rates of change, interactions and a trend for every place and year after the warm-up."""
-    features = _fresh_features(spark, data_dir, settings)
-    return pack_indicators(Store(spark, out_dir).write(FEATURE_TABLE, features))
+    store = Store(spark, out_dir)
+    features = store.write(FEATURE_TABLE, _fresh_features(spark, data_dir, settings))
+    store_feature_list(store, FEATURES)
+    return pack_indicators(features)
 
 
 @job
@@ -122,6 +147,24 @@ def build_imputed_index(
     return estimates.join(store.read(SCORES), list(KEYS))
 
 
+@job
+def add_catalog_indicator(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Carry the catalog's new primary indicators from the landed pages into the panel, the features and the index.
+
+    An indicator is added by a row of the catalog or by ``added_indicators``, and by nothing else. Nothing is
+    estimated. Lists the new features beside the extended scores.
+    """
+    store = Store(spark, out_dir)
+    collected = collect_dev_indicators(spark, data_dir, store.root, settings)
+    panel = store_raw_panel(store, revised_panel(read_extracts(spark, data_dir), [collected], settings.grid))
+    indicators = measure_columns(panel)
+    with materialized(clip_non_negative(fill_gaps(panel, indicators), indicators)) as filled:
+        store_scored_features(store, filled, data_dir, settings)
+    return store.read(FEATURE_TABLE).drop(*FEATURES.names)
+
+
 def refresh_features(
     store: Store, extracts: Mapping[str, DataFrame], arrivals: Iterable[DataFrame], grid: Grid
 ) -> DataFrame:
@@ -159,7 +202,8 @@ def feature_store_report(store: Store, settings: Settings, tables: Sequence[str]
         columns = store.read(name).columns if store.has(name) else None
         problems += schema_problems(name, columns, STAGE_COLUMNS[name])
     features = store.read(FEATURE_TABLE)
-    checks = [partial(check_values, features, INDICATORS), partial(check_keys, features)]
+    indicators = feature_spec(store.spark, store.root).indicators
+    checks = [partial(check_values, features, indicators), partial(check_keys, features)]
     rows = [
         (check, observed, observed >= settings.min_places if check == "place_count" else observed == 0)
         for counts in side_by_side(store.spark, checks)
@@ -202,8 +246,8 @@ def export_feature_csv(
 ) -> DataFrame:
     """Export the scored features of all places, or the given ones, as CSV with names; returns the files."""
     store, seen = Store(spark, out_dir), Observation()
-    scored, spec = scored_panel(spark, data_dir, settings)
-    features = derive_features(filter_scope(scored, places), keep=spec.score_columns)
+    scored, spec, derived = scored_panel(spark, data_dir, settings)
+    features = derive_features(filter_scope(scored, places), derived, spec.score_columns)
     named = attach_names(features, read_or_empty(spark, data_dir, "geo_names"))
     export = named.selectExpr("display_name", *features.columns)
     with store.new_version(FEATURE_EXPORT) as folder:

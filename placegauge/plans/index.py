@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +38,11 @@ log = logging.getLogger(__name__)
 SCORES = "scores"
 
 
-def index_spec(spark: SparkSession, data_dir: str, settings: Settings) -> IndexSpec:
-    """The index that the catalog and the settings' weights define."""
-    return IndexSpec.from_catalog(read_catalog(spark, data_dir), settings.weights, INDICATORS)
+def index_spec(
+    spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str] = INDICATORS
+) -> IndexSpec:
+    """The index that the catalog and the settings' weights define, over a panel with these columns."""
+    return IndexSpec.from_catalog(read_catalog(spark, data_dir, settings.added_indicators), settings.weights, columns)
 
 
 def index_inputs(extracts: Mapping[str, DataFrame], spec: IndexSpec, grid: Grid) -> DataFrame:
@@ -116,9 +118,9 @@ def summarize_index_scores(spark: SparkSession, data_dir: str, settings: Setting
 @job
 def index_contributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every score split exactly into the points that each indicator adds, against that indicator's mean."""
-    spec = index_spec(spark, data_dir, settings)
-    panel = current_panel(spark, data_dir, settings).select(*KEYS, *spec.indicators)
-    return indicator_contributions(materialize(panel), spec)
+    panel = current_panel(spark, data_dir, settings)
+    spec = index_spec(spark, data_dir, settings, panel.columns)
+    return indicator_contributions(materialize(panel.select(*KEYS, *spec.indicators)), spec)
 
 
 @job
@@ -143,9 +145,9 @@ def rank_mean_scores(spark: SparkSession, data_dir: str, settings: Settings = DE
 @job
 def rank_within_regions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Places ranked against their regional peers, on an index that is scaled within each region alone."""
-    spec = index_spec(spark, data_dir, settings)
     regions = collect_geo_registry(spark, data_dir, settings).where(F.col("region_id").isNotNull())
     panel = current_panel(spark, data_dir, settings).join(regions, "geo")
+    spec = index_spec(spark, data_dir, settings, panel.columns)
     scored = add_scores(materialize(panel.select(*KEYS, "region_id", *spec.indicators)), spec, "region_id")
     latest = scored.where(F.col("year") == settings.grid.last_year).select("geo", "region_id", "target_score")
     return rank_rows(latest, best_first(settled("target_score")), by=["region_id"], total="ranked_places")

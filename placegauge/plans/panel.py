@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +26,23 @@ RAW_PANEL = "raw_panel"
 IMPUTED_PANEL = "imputed_panel"
 
 
+def _measures(sources: Iterable[DataFrame]) -> list[str]:
+    return list(dict.fromkeys([*INDICATORS, *(name for rows in sources for name in measure_columns(rows))]))
+
+
 def raw_panel(extracts: Mapping[str, DataFrame], grid: Grid, ordered: bool = False) -> DataFrame:
     """The extracts on the grid of the primary one's places: the indicators, then any other measures."""
-    measures = dict.fromkeys([*INDICATORS, *(name for rows in extracts.values() for name in measure_columns(rows))])
-    return harmonize(panel_places(extracts[PRIMARY], grid), extracts.values(), list(measures), grid, ordered=ordered)
+    measures = _measures(extracts.values())
+    return harmonize(panel_places(extracts[PRIMARY], grid), extracts.values(), measures, grid, ordered=ordered)
+
+
+def revised_panel(extracts: Mapping[str, DataFrame], collected: Sequence[DataFrame], grid: Grid) -> DataFrame:
+    """The ordered panel, with newly collected values in place of the extracts' ones.
+
+    The first collected table is the primary one, whose places join the grid. New indicators come last.
+    """
+    places = panel_places(extracts[PRIMARY].select("geo").union(collected[0].select("geo")), grid)
+    return harmonize(places, extracts.values(), _measures(collected), grid, revisions=collected, ordered=True)
 
 
 def filled_panel(extracts: Mapping[str, DataFrame], grid: Grid) -> DataFrame:
@@ -40,13 +53,14 @@ def filled_panel(extracts: Mapping[str, DataFrame], grid: Grid) -> DataFrame:
 def current_panel(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The panel that questions are answered from: an earlier run's imputed one, else the filled one."""
     filled = partial(fill_panel_gaps, spark, data_dir, settings)
-    return stored_or(spark, settings.results_dir, IMPUTED_PANEL, filled).select(*KEYS, *INDICATORS)
+    panel = stored_or(spark, settings.results_dir, IMPUTED_PANEL, filled)
+    return panel.select(*KEYS, *measure_columns(panel))
 
 
 def store_raw_panel(store: Store, panel: DataFrame) -> DataFrame:
     """Replace the stored raw panel and report how much of it is null."""
     stored = store.write(RAW_PANEL, panel)
-    store.report(f"{RAW_PANEL}_report", null_share=null_share(stored, INDICATORS))
+    store.report(f"{RAW_PANEL}_report", null_share=null_share(stored, measure_columns(stored)))
     return stored
 
 
@@ -56,13 +70,14 @@ def store_imputed_panel(store: Store, panel: DataFrame) -> DataFrame:
     ``unobserved_mask`` and ``estimated_mask`` keep each cell's origin: their n-th bits tell whether the n-th
     indicator was missing in the sources, and whether it was still missing after carrying.
     """
-    carried = fill_gaps(panel.withColumn("unobserved_mask", null_mask(INDICATORS)), INDICATORS)
-    with materialized(carried.withColumn("estimated_mask", null_mask(INDICATORS))) as marked:
-        imputed, complete = impute_iterative(marked, INDICATORS)
+    indicators = measure_columns(panel)
+    carried = fill_gaps(panel.withColumn("unobserved_mask", null_mask(indicators)), indicators)
+    with materialized(carried.withColumn("estimated_mask", null_mask(indicators))) as marked:
+        imputed, complete = impute_iterative(marked, indicators)
         # Null, NaN and infinity all survive a sum.
         is_complete = F.expr(f"abs({' + '.join(['0D', *map(quoted, complete)])}) < double('inf')")
         verified = require(imputed, is_complete, "imputation left a cell without a value")
-        return store.write(IMPUTED_PANEL, clip_non_negative(verified, INDICATORS))
+        return store.write(IMPUTED_PANEL, clip_non_negative(verified, indicators))
 
 
 @job

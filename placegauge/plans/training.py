@@ -23,8 +23,8 @@ from placegauge.models.fitted import Model
 from placegauge.models.learners import LEARNERS, Boosting, Forest, Learner, stored_settings
 from placegauge.models.training import fit_stack, record_run, train_and_select
 from placegauge.models.tuning import cross_validate, tune_boosting, tune_forest
-from placegauge.operators.features import FEATURES, derive_features, pack_indicators
-from placegauge.plans.features import FEATURE_TABLE
+from placegauge.operators.features import derive_features, pack_indicators
+from placegauge.plans.features import FEATURE_TABLE, feature_spec
 from placegauge.plans.index import published_scores
 from placegauge.plans.panel import filled_panel
 from placegauge.schemas import KEYS
@@ -52,18 +52,19 @@ def labelled_features(spark: SparkSession, data_dir: str, settings: Settings) ->
 
 def labelled_matrix(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The feature rows that have a published score, as a training matrix."""
-    return training_matrix(labelled_features(spark, data_dir, settings), FEATURES.names, settings.training)
+    names = feature_spec(spark, settings.results_dir).names
+    return training_matrix(labelled_features(spark, data_dir, settings), names, settings.training)
 
 
 def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> TrainingSet:
     with materialized(labelled_matrix(spark, data_dir, settings).where(F.col("split") == "train")) as matrix:
-        return training_set(matrix, FEATURES.names, settings.training)
+        return training_set(matrix, settings.training)
 
 
 def store_selected_model(store: Store, matrix: DataFrame, settings: Settings) -> DataFrame:
     """Train on a stored matrix, replace the selected model, record the run, and return all metrics."""
     learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
-    examples = training_set(matrix, FEATURES.names, settings.training)
+    examples = training_set(matrix, settings.training)
     model, metrics = train_and_select(matrix, examples, learners, settings.training)
     model.save(store, SELECTED_MODEL)
     record_run(store, metrics, learners, settings.training)
@@ -75,7 +76,7 @@ def split_training_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The labelled examples, split by year into training and test sets; stores their features' order."""
-    Store(spark, out_dir).report("feature_list", features=FEATURES.names)
+    Store(spark, out_dir).report("training_features", features=feature_spec(spark, settings.results_dir).names)
     return pack_indicators(labelled_matrix(spark, data_dir, settings))
 
 
@@ -117,9 +118,9 @@ def tune_random_forest(
 def _fit_one(kind: type[Learner], store: Store, data_dir: str, settings: Settings) -> DataFrame:
     """Fit and store one kind of model. Predictions come from the reloaded copy, as users will get it."""
     matrix = materialize(labelled_matrix(store.spark, data_dir, settings))
-    examples = training_set(matrix, FEATURES.names, settings.training)
+    examples = training_set(matrix, settings.training)
     member = stored_settings(store, kind).estimator(examples.seed).fit(examples.rows)
-    Model.single(kind.name, FEATURES.names, member).save(store, f"{kind.name}_model")
+    Model.single(kind.name, examples.features, member).save(store, f"{kind.name}_model")
     predictions = Model.load(store, f"{kind.name}_model").predict(matrix, [*KEYS, "split", "label"])
     return predictions.drop(f"{kind.name}_prediction")
 
@@ -148,7 +149,7 @@ def fit_stacked_ensemble(
     store = Store(spark, out_dir)
     learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
     matrix = materialize(labelled_matrix(spark, data_dir, settings))
-    examples = training_set(matrix, FEATURES.names, settings.training)
+    examples = training_set(matrix, settings.training)
     model, out_of_fold = fit_stack(examples, learners)
     blended = out_of_fold.withColumns({"prediction": model.blend, "role": F.lit("blend")})
     test_rows = matrix.where(F.col("split") == "test").withColumnRenamed("split", "role")

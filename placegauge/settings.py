@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
+from placegauge.schemas import CatalogEntry
+
 # Share of each pillar in the index.
 PILLAR_WEIGHTS = {
     "health": 0.30,
@@ -117,6 +119,7 @@ class Settings:
 
     ``results_dir`` names the store of an earlier run. Jobs that answer questions then take the panel, scores,
     features, model and attributions that it has, instead of going back to the input tables for them.
+    ``added_indicators`` are further entries of the indicator catalog.
     """
 
     grid: Grid = Grid()
@@ -131,6 +134,7 @@ class Settings:
     expected_leaders: tuple[str, ...] = ()
     files_per_batch: int = 1000
     results_dir: str | None = None
+    added_indicators: tuple[CatalogEntry, ...] = ()
 
     def __post_init__(self) -> None:
         total = sum(self.weights.values())
@@ -151,6 +155,8 @@ def _overridden(section: Any, values: Mapping[str, Any]) -> Any:
     for name, value in values.items():
         if is_dataclass(getattr(section, name)):
             changes[name] = _overridden(getattr(section, name), value)
+        elif name == "added_indicators":
+            changes[name] = tuple(CatalogEntry(**entry) for entry in value)
         else:
             changes[name] = tuple(value) if isinstance(value, list) else value
     return replace(section, **changes)

@@ -63,10 +63,14 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str] |
     return spark.read.parquet(table_path(data_dir, name)).columns if has_table(spark, data_dir, name) else None
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> list[CatalogEntry]:
-    """The catalog in column order: which series feeds each indicator, and what it means for the index."""
+def read_catalog(spark: SparkSession, data_dir: str, added: Iterable[CatalogEntry] = ()) -> list[CatalogEntry]:
+    """The catalog in column order: which series feeds each indicator, and what it means for the index.
+
+    ``added`` entries join those of the table, in place of any for the same indicator.
+    """
     rows = fetch_small(read_table(spark, data_dir, "indicator_catalog"), MAX_INDICATORS, "the catalog")
-    return sorted((CatalogEntry(**row) for row in rows.to_pylist()), key=lambda entry: entry.ordinal)
+    entries = {entry.indicator: entry for entry in (*(CatalogEntry(**row) for row in rows.to_pylist()), *added)}
+    return sorted(entries.values(), key=lambda entry: entry.ordinal)
 
 
 def series_of(catalog: Iterable[CatalogEntry], source_table: str) -> dict[str, str]:

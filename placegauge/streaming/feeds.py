@@ -34,7 +34,8 @@ def stream_indicator_pages(
 ) -> DataFrame:
     """Keep the newest value per place, year and indicator as pages land, in whatever order they do."""
     pages = read_stream(spark, data_dir, "api_pages", settings.files_per_batch)
-    records = read_indicator_records(pages, series_of(read_catalog(spark, data_dir), PRIMARY), settings.grid)
+    series = series_of(read_catalog(spark, data_dir, settings.added_indicators), PRIMARY)
+    records = read_indicator_records(pages, series, settings.grid)
     return keep_current(newest_values(records), Store(spark, out_dir), "newest_values", [*KEYS, "indicator"])
 
 

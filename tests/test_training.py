@@ -14,7 +14,6 @@ from placegauge.models.learners import Boosting, Forest, store_settings, stored_
 from placegauge.models.metrics import regression_metrics, release_gates
 from placegauge.models.training import best_on_test
 from placegauge.models.tuning import draw_trials, early_stopped_rmse, stalls_at
-from placegauge.operators.features import FEATURES
 from placegauge.plans import training
 from placegauge.plans.explanation import ATTRIBUTIONS, explain_trained_model
 from placegauge.plans.features import feature_rows
@@ -113,7 +112,7 @@ def test_boosting_stalls_only_after_enough_trees_without_gain():
 
 
 def test_boosting_that_keeps_gaining_is_fitted_to_its_last_tree(spark, data_dir):
-    examples = training_set(training.labelled_matrix(spark, data_dir, DEFAULTS), FEATURES.names, Training())
+    examples = training_set(training.labelled_matrix(spark, data_dir, DEFAULTS), Training())
     learner, fold = Boosting(trees=5, max_depth=2, learning_rate=0.1, row_share=0.8), examples.folds[-1]
     model = learner.estimator(examples.seed).fit(fold.train(examples.rows))
     errors = model.transform(fold.valid(examples.rows)).selectExpr("sqrt(avg(pow(label - prediction, 2)))")
