@@ -35,6 +35,7 @@ OPTIONS = {
     "optional": {"nargs": "+", "help": "further folders, which may be missing"},
     "extract": {"choices": list(EXTRACTS), "help": "which extract was delivered; by default the primary one"},
     "multiline": {"action": "store_true", "help": "allow line breaks within fields"},
+    "place_dummies": {"action": "store_true", "help": "give the models one more input for each place"},
     "strict": {"action": "store_true", "help": "end with an error unless every check passes"},
 }
 

@@ -49,6 +49,11 @@ def tree_attributions(
     return map_features(table, ensemble, explain, keep, outputs)
 
 
+def attributed_features(attributions: DataFrame) -> list[str]:
+    """The features that a table of ``tree_attributions`` has a column for."""
+    return [name.removeprefix(SHAP) for name in attributions.columns if name.startswith(SHAP)]
+
+
 def explained_score(features: Sequence[str]) -> Column:
     """The base value plus a row's attributions."""
     return F.expr(" + ".join(["base_value", *(quoted(SHAP + name) for name in features)]))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from placegauge.functions.templates import number, string
 from placegauge.models.examples import feature_vector
 from placegauge.models.learners import LEARNERS, Boosting, Fitted
+from placegauge.operators.features import with_dummies
 from placegauge.storage.store import Store
 
 # The part of MLlib's saved tree data that describes the nodes.
@@ -57,12 +58,12 @@ class Model:
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of a table of features, with each member's output and ``prediction``."""
-        vectors = table.select(*keep, feature_vector(self.features))
+        vectors = with_dummies(table, self.features).select(*keep, feature_vector(self.features))
         return member_predictions(vectors, self.members).withColumn("prediction", self.blend)
 
-    def save(self, store: Store, name: str) -> None:
+    def save(self, store: Store, name: str, **notes: object) -> None:
         """Replace the model that is stored under this name."""
-        notes = {
+        notes |= {
             "model": self.name,
             "features": list(self.features),
             "shares": dict(self.shares),

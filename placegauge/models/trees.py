@@ -9,15 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from placegauge.functions.arrow import as_matrix
 from placegauge.functions.templates import quoted
 from placegauge.schemas import KEYS
+from placegauge.storage.scratch import checkpoint
 from placegauge.storage.tables import fetch_small
 
-# A model goes to every task, so its size is checked. This many nodes take about 100 MB.
+# Trees go to every task, in groups of at most this many nodes, which take about 100 MB.
 MAX_NODES = 2_000_000
+MAX_TREES = 1_000_000
 
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -101,9 +104,36 @@ class Ensemble:
         return sum(tree.predict(values) for tree in self.trees)
 
 
-def load_ensemble(nodes: DataFrame) -> Ensemble:
-    """The ensemble of a node table, whose size is checked."""
-    return Ensemble.from_nodes(fetch_small(nodes, MAX_NODES, "the model"))
+def _tree_groups(nodes: DataFrame) -> list[DataFrame]:
+    """A node table cut into runs of whole trees with at most ``MAX_NODES`` nodes each."""
+    sizes = fetch_small(nodes.groupBy("tree_no").count(), MAX_TREES, "the list of trees").sort_by("tree_no")
+    runs, room = [], 0
+    for tree, size in zip(*sizes.to_pydict().values(), strict=True):
+        if size > room:
+            runs.append([])
+            room = MAX_NODES
+        runs[-1].append(tree)
+        room -= size
+    return [nodes.where(nodes["tree_no"].between(run[0], run[-1])) for run in runs] or [nodes]
+
+
+def sum_over_trees(
+    table: DataFrame, nodes: DataFrame, step: Callable[..., DataFrame], keep: Sequence[str] = KEYS
+) -> DataFrame:
+    """Apply a model of any size by ``step(table, ensemble, keep=...)``, whose outputs must add up over trees.
+
+    One group of trees is loaded at a time. Between groups, the rows are checkpointed with their running sums.
+    """
+    groups, inputs, sums = _tree_groups(nodes), table.columns, {}
+    for group in groups:
+        carried = keep if group is groups[-1] else inputs
+        table = step(table, Ensemble.from_nodes(fetch_small(group, MAX_NODES, "a tree")), keep=[*carried, *sums])
+        outputs = table.drop(*carried, *sums).columns
+        table = table.withColumns({name: F.expr(f"{quoted(name)} + {total}") for total, name in sums.items()})
+        table, sums = table.drop(*sums), {f"_sum{position}": name for position, name in enumerate(outputs)}
+        if group is not groups[-1]:
+            table = checkpoint(table.toDF(*carried, *sums))
+    return table
 
 
 def map_features(

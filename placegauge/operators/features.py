@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placegauge.functions.templates import for_each, named, quoted
+from placegauge.functions.templates import for_each, named, quoted, string
 from placegauge.operators.filling import SERIES
 from placegauge.operators.ranking import rank_rows
 from placegauge.schemas import INDICATORS, KEYS
+from placegauge.storage.tables import fetch_small
 
 # Indicators whose yearly rate of change is a feature.
 RATE_INDICATORS = (
@@ -30,6 +31,10 @@ INTERACTIONS = {
     "interact_co2_x_epi_air": ("co2_emissions_per_capita", "air_quality_score"),
 }
 
+# MLlib's trees keep a bin for every row and feature, so only so many places can each be a feature.
+MAX_DUMMY_FEATURES = 1000
+DUMMY_PREFIX = "country_"
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -126,7 +131,7 @@ def pack_indicators(table: DataFrame, spec: FeatureSpec = FEATURES, prefix: str
     return table.selectExpr(*columns.values())
 
 
-def dummy_levels(places: DataFrame, prefix: str = "country_") -> DataFrame:
+def dummy_levels(places: DataFrame, prefix: str = DUMMY_PREFIX) -> DataFrame:
     """Number distinct places in code order from 0, as the levels of a one-hot encoding."""
     return rank_rows(places, [F.asc("geo")], total="dummy_count").select(
         "geo",
@@ -136,6 +141,19 @@ def dummy_levels(places: DataFrame, prefix: str = "country_") -> DataFrame:
     )
 
 
+def dummy_features(rows: DataFrame) -> list[str]:
+    """The names of the rows' places as model inputs, in code order. Too many places are an error."""
+    places = fetch_small(rows.select("geo").distinct(), MAX_DUMMY_FEATURES, "the list of places with a dummy")
+    return [DUMMY_PREFIX + code for code in sorted(places["geo"].to_pylist())]
+
+
+def with_dummies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add those of a model's features that are place dummies and that the rows lack. A new place has only zeros."""
+    lacking = [name for name in features if name.startswith(DUMMY_PREFIX) and name not in rows.columns]
+    dummies = {name: f"double(geo = {string(name.removeprefix(DUMMY_PREFIX))})" for name in lacking}
+    return rows.select("*", *named(dummies))
+
+
 def one_hot(levels: DataFrame) -> DataFrame:
     """Each place with its ``dummies`` as a sparse vector, whose size doesn't grow with the levels."""
     vector = "named_struct('size', dummy_count, 'indices', array(dummy_index), 'values', array(1D))"

@@ -79,10 +79,11 @@ def published_years(grid: Grid) -> tuple[int, int]:
 
 def published_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The scores that the dashboard shows: an earlier run's index, else the table ``score_labels``."""
-    if settings.results_dir is None:
-        return read_table(spark, data_dir, "score_labels")
-    scores = Store(spark, settings.results_dir).read(SCORES)
-    return filter_scope(scores, years=published_years(settings.grid)).select(*KEYS, "target_score")
+    if settings.results_dir and (store := Store(spark, settings.results_dir)).has(SCORES):
+        return filter_scope(store.read(SCORES), years=published_years(settings.grid)).select(*KEYS, "target_score")
+    if settings.results_dir:
+        log.warning("%s has no table %s, so score_labels is shown", settings.results_dir, SCORES)
+    return read_table(spark, data_dir, "score_labels")
 
 
 def published_pillars(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -6,6 +6,8 @@ shows that a model describes how a score arises; it is no measure of forecasting
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from placegauge.models.examples import (
 )
 from placegauge.models.fitted import Model
 from placegauge.models.learners import LEARNERS, Boosting, Forest, Learner, stored_settings
-from placegauge.models.training import fit_stack, record_run, train_and_select
-from placegauge.models.tuning import cross_validate, tune_boosting, tune_forest
-from placegauge.operators.features import derive_features, pack_indicators
+from placegauge.models.training import fit_stack, record_run, require_accepted, train_and_select
+from placegauge.models.tuning import cross_validate, tune_boosting, tune_both, tune_forest
+from placegauge.operators.features import derive_features, dummy_features, pack_indicators, with_dummies
 from placegauge.plans.features import FEATURE_TABLE, feature_spec
 from placegauge.plans.index import published_scores
 from placegauge.plans.panel import filled_panel
@@ -35,6 +37,7 @@ from placegauge.storage.store import Store, stored_or
 from placegauge.storage.tables import small_table
 
 SELECTED_MODEL = "model"
+RELEASED_MODEL = "released_model"
 
 
 def labelled_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -62,15 +65,23 @@ def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> Trainin
 
 
 def store_selected_model(store: Store, matrix: DataFrame, settings: Settings) -> DataFrame:
-    """Train on a stored matrix, replace the selected model, record the run, and return all metrics."""
+    """Train on a stored matrix, replace the selected model, record the run, and return all metrics.
+
+    The model notes the ``results_dir`` that its labels came from, with '.' for its own store.
+    """
     learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
-    examples = training_set(matrix, settings.training)
-    model, metrics = train_and_select(matrix, examples, learners, settings.training)
-    model.save(store, SELECTED_MODEL)
+    model, metrics = train_and_select(matrix, training_set(matrix, settings.training), learners, settings.training)
+    model.save(store, SELECTED_MODEL, labels_from="." if settings.results_dir == store.root else settings.results_dir)
     record_run(store, metrics, learners, settings.training)
     return metrics
 
 
+def as_trained(store: Store, settings: Settings) -> Settings:
+    """The settings under which ``labelled_matrix`` has the labels that the store's model was trained on."""
+    source = store.notes(SELECTED_MODEL).get("labels_from")
+    return replace(settings, results_dir=store.root if source == "." else source)
+
+
 @job
 def split_training_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
@@ -163,3 +174,42 @@ def train_and_select_model(
     """Fit both models, and a stack if they are weak; store the best, record the run, and list all metrics."""
     matrix = materialize(labelled_matrix(spark, data_dir, settings))
     return store_selected_model(Store(spark, out_dir), matrix, settings)
+
+
+@job
+def release_tuned_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+    place_dummies: bool = False,
+) -> DataFrame:
+    """Tune, train and select a model, and release it only if it passes the accuracy gate; lists its predictions.
+
+    A model that misses the gate is recorded and leaves the released one in place; with ``strict``, that is an error.
+    """
+    store, matrix = Store(spark, out_dir), materialize(labelled_matrix(spark, data_dir, settings))
+    if place_dummies:
+        matrix = with_dummies(matrix, dummy_features(matrix.where(F.col("split") == "train")))
+    with training_set(matrix, settings.training).cached() as examples:
+        tune_both(examples, settings.search, store)
+    store_selected_model(store, matrix, settings)
+
+    model, outcome = Model.load(store, SELECTED_MODEL), store.notes("model_metrics")
+    if strict:
+        require_accepted(outcome, settings.training)
+    if outcome["accepted"]:
+        model.save(store, RELEASED_MODEL, metrics=outcome)
+    tuned = stored_settings(store, LEARNERS[next(iter(model.members))])
+    return model.predict(matrix, [*KEYS, "split", "label"]).select(
+        *KEYS,
+        "split",
+        "label",
+        "prediction",
+        F.lit(model.name).alias("model"),
+        F.lit(tuned.max_depth).alias("max_depth"),
+        F.lit(tuned.min_leaf_rows).alias("min_leaf_rows"),
+        F.lit(outcome["test_r2"]).cast("double").alias("test_r2"),
+        F.lit(outcome["accepted"]).alias("released"),
+    )
