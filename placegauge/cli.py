@@ -30,6 +30,7 @@ OPTIONS = {
     "force": {"action": "store_true", "help": "collect again even if collected tables exist"},
     "start_at": {"help": "first stage to run"},
     "count": {"type": int, "help": "how many of the first to list"},
+    "year": {"type": int, "help": "the one year to list"},
     "places": {"nargs": "+", "help": "codes of the selected places"},
     "since": {"type": _moment, "help": "ISO date or time, in UTC unless it names an offset"},
     "optional": {"nargs": "+", "help": "further folders, which may be missing"},

@@ -142,29 +142,35 @@ def rescore_pairs(
     return scored.withColumn("leader", higher_side("score_a", "score_b"))
 
 
-def persona_fits(scores: DataFrame, profiles: DataFrame) -> DataFrame:
-    """A stored table of each place's ``fits``: a map from persona to how well the place suits it."""
+def living_conditions(profiles: DataFrame) -> DataFrame:
+    """Each profile's ``budgets`` and its ``readiness`` for a move."""
     readiness = F.expr(
         "(ready.visa_friction + ready.healthcare_access + ready.internet_reliability"
         f" - {number(RISK_WEIGHT)} * (ready.climate_risk + ready.safety_risk)) / 3"
     )
     stated = F.coalesce("move_readiness", record(DEFAULT_READINESS))
-    living = (
+    return (
         with_budgets(profiles)
         .withColumn("ready", F.struct(*(zero_if_null(stated[name]).alias(name) for name in DEFAULT_READINESS)))
         .select("geo", "budgets", readiness.alias("readiness"))
     )
 
-    def fit(persona: str) -> Column:
-        budget = f"nullif(budgets[{string(persona)}], 0D)"
-        boost = f"greatest(({BOOST_ENDS_AT_USD} - {budget}) / {number(BOOST_ENDS_AT_USD / 100)}, 0D)"
-        return F.expr(
-            f"{number(SCORE_SHARE)} * coalesce(target_score, 0D)"
-            f" + {number(READINESS_SHARE)} * coalesce(readiness, 0D) + {number(BOOST_SHARE)} * {boost}"
-        )
 
-    fits = F.map_from_arrays(F.lit(list(PERSONA_FACTORS)), F.array(*map(fit, PERSONA_FACTORS)))
-    return materialize(latest_snapshot(scores).join(living, "geo", "full").select("geo", fits.alias("fits")))
+def persona_fit(persona: str) -> Column:
+    """How well a row with a score and ``living_conditions`` suits a persona; an unknown one is the default."""
+    budget = f"nullif(budgets[{string(persona if persona in PERSONA_FACTORS else DEFAULT_PERSONA)}], 0D)"
+    boost = f"greatest(({BOOST_ENDS_AT_USD} - {budget}) / {number(BOOST_ENDS_AT_USD / 100)}, 0D)"
+    return F.expr(
+        f"{number(SCORE_SHARE)} * coalesce(target_score, 0D)"
+        f" + {number(READINESS_SHARE)} * coalesce(readiness, 0D) + {number(BOOST_SHARE)} * {boost}"
+    )
+
+
+def persona_fits(scores: DataFrame, profiles: DataFrame) -> DataFrame:
+    """A stored table of each place's ``fits``: a map from persona to how well the place suits it."""
+    fits = F.map_from_arrays(F.lit(list(PERSONA_FACTORS)), F.array(*map(persona_fit, PERSONA_FACTORS)))
+    places = latest_snapshot(scores).join(living_conditions(profiles), "geo", "full")
+    return materialize(places.select("geo", fits.alias("fits")))
 
 
 def recommend(pairs: DataFrame, fits: DataFrame) -> DataFrame:

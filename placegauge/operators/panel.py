@@ -112,7 +112,7 @@ def harmonize(
             *(collapse_duplicates(revision.withColumnsRenamed(revised), grid) for revision in revisions),
         ]
     )
-    cells = {name: f"max({quoted(name)})" for name in indicators}
+    cells = {name: f"max({quoted(name)})" if name in layers.columns else "double(NULL)" for name in indicators}
     cells |= {name: f"coalesce(max({quoted(column)}), {cells[name]})" for name, column in revised.items()}
     by_place = layers.repartitionByRange("geo") if ordered else layers.repartition("geo")
     merged = by_place.groupBy(*KEYS).agg(*named(cells), F.max("_on_grid").alias("_on_grid"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegauge.functions.templates import number, string, struct_array
 from placegauge.operators.costs import with_budgets
 from placegauge.operators.routes import route_metrics
+from placegauge.settings import Provenance
 
 # Stand-in sights of a place that lists none: type, entry fee (None is free), title and description.
 DEFAULT_SPOTS = (
@@ -27,25 +30,19 @@ DEFAULT_READINESS = {
     "safety_risk": 52.0,
 }
 
-# The date of the modelled baselines, and what is recorded about data that rests on them.
-BASELINE_DATE = "2026-05-10"
+# What is recorded about a place that states nothing on the quality of its data.
 DEFAULT_DATA_QUALITY = {
     "source": "Published indicators and modelled baselines",
-    "updated_at": BASELINE_DATE,
+    "updated_at": Provenance.updated_at,
     "confidence_score": 0.76,
     "quality_notes": "Not assessed for this place; travel costs are estimates.",
 }
-ROUTE_PROVENANCE = {
-    "visa_friction": "Low",
-    "data_source": "Modelled from mode and duration",
-    "updated_at": BASELINE_DATE,
-}
 
+# Stand-in ways of getting around within a place.
 DEFAULT_TRANSPORT = {
-    "metro_cities": ["The capital"],
-    "intercity_options": ["Air", "Rail", "Coach"],
-    "ride_hailing_apps": ["Local taxi services"],
-    "notes": "General guidance only; check timetables locally.",
+    "metro_cities": ["Capital City"],
+    "intercity_options": ["Domestic flights", "Rail network", "Intercity buses"],
+    "ride_hailing_apps": ["Uber", "Bolt", "Local Taxi Apps"],
 }
 
 ALL_SPOT_TYPES = "All"
@@ -70,12 +67,13 @@ def _default_spots() -> Column:
     )
 
 
-def fill_defaults(profiles: DataFrame) -> DataFrame:
+def fill_defaults(profiles: DataFrame, provenance: Provenance = Provenance()) -> DataFrame:
     """Give absent records their stand-ins, counted in ``defaults_used``. Present ones win, even if empty."""
+    advice = F.format_string("General guidance only; check the timetables of %s locally.", "display_name")
     defaults = {
         "tourist_spots": _default_spots(),
-        "transport_internal": record(DEFAULT_TRANSPORT),
-        "data_quality": record(DEFAULT_DATA_QUALITY),
+        "transport_internal": record(DEFAULT_TRANSPORT | {"notes": advice}),
+        "data_quality": record(DEFAULT_DATA_QUALITY | {"updated_at": provenance.updated_at}),
         "move_readiness": record(DEFAULT_READINESS),
     }
     absent = " + ".join(f"int({name} IS NULL)" for name in defaults)
@@ -83,20 +81,20 @@ def fill_defaults(profiles: DataFrame) -> DataFrame:
     return marked.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
 
 
-def _completed_route(route: Column) -> Column:
+def _completed_route(route: Column, provenance: Provenance) -> Column:
     fields = {
         "from_geo": route["from_geo"],
         **route_metrics(route),
         "notes": route["notes"],
-        **{name: F.lit(value) for name, value in ROUTE_PROVENANCE.items()},
+        **{name: F.lit(value) for name, value in asdict(provenance).items()},
     }
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def complete_profiles(profiles: DataFrame) -> DataFrame:
+def complete_profiles(profiles: DataFrame, provenance: Provenance = Provenance()) -> DataFrame:
     """Profiles with defaults, with metrics and provenance on every route, and with persona ``budgets``."""
-    routes = F.transform(F.coalesce("fastest_routes", F.array()), _completed_route)
-    return with_budgets(fill_defaults(profiles).withColumn("fastest_routes", routes))
+    routes = F.transform(F.coalesce("fastest_routes", F.array()), lambda route: _completed_route(route, provenance))
+    return with_budgets(fill_defaults(profiles, provenance).withColumn("fastest_routes", routes))
 
 
 def describe_profiles(completed: DataFrame) -> DataFrame:
@@ -128,6 +126,22 @@ def quick_facts(profiles: DataFrame) -> DataFrame:
     )
 
 
+def local_transport(profiles: DataFrame) -> DataFrame:
+    """How to get around within each place, ready to show. Only a place without any such record gets stand-ins."""
+
+    def joined(listed: str) -> str:
+        return f"coalesce(nullif(array_join(transport_internal.{listed}, ', '), ''), 'N/A') AS {listed}"
+
+    return fill_defaults(profiles.withColumn("is_default", F.isnull("transport_internal"))).selectExpr(
+        "geo",
+        "is_default",
+        joined("metro_cities"),
+        "coalesce(transport_internal.intercity_options, array()) AS intercity_options",
+        joined("ride_hailing_apps"),
+        "coalesce(transport_internal.notes, 'N/A') AS notes",
+    )
+
+
 def listed_spots(profiles: DataFrame) -> DataFrame:
     """One row per point of interest, with its position ``pos`` in the place's list."""
     spots = profiles.select("geo", F.posexplode("tourist_spots").alias("pos", "spot"))

@@ -92,6 +92,17 @@ def published_pillars(spark: SparkSession, data_dir: str, settings: Settings) ->
     return materialize(filter_scope(scores, years=published_years(settings.grid)))
 
 
+def viewed_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The ``published_scores`` under the settings' view. Its years don't move the medians that fill pillars."""
+    if settings.view.weights is None:
+        scores = published_scores(spark, data_dir, settings)
+    else:
+        completed = complete_pillars(published_pillars(spark, data_dir, settings), settings.weights)
+        rescored = reweight(completed, list(settings.weights), {"view": settings.view.weights})
+        scores = rescored.selectExpr(*KEYS, "score AS target_score")
+    return filter_scope(scores, years=settings.view.years)
+
+
 def standings(scores: DataFrame, grid: Grid) -> DataFrame:
     """Each place's scores in the grid's last year, with ``score_change``, ``rank`` and ``ranked_places``."""
     now = f"max({{c}}) FILTER (WHERE year = {grid.last_year})"

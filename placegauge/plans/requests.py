@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placegauge.jobs import job
 from placegauge.operators import comparisons
+from placegauge.operators.lookups import present_in
 from placegauge.operators.routes import better_route, routes_between
 from placegauge.operators.scenarios import complete_pillars
-from placegauge.operators.trends import forecast_panel, future_rows
-from placegauge.plans.index import index_scores, published_pillars, published_scores, published_years, standings
+from placegauge.plans.forecasting import banded_future
+from placegauge.plans.index import (
+    index_scores,
+    published_pillars,
+    published_scores,
+    published_years,
+    standings,
+    viewed_scores,
+)
 from placegauge.plans.travel import enrich_routes
 from placegauge.settings import DEFAULTS, Settings
 from placegauge.sources.inputs import read_table
+from placegauge.storage.scratch import materialize
 
 
 def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -24,9 +35,9 @@ def _pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def stored_fits(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """How well each place suits each persona, from the published scores and the profiles."""
+    """How well each place suits each persona, from the viewed scores and the profiles."""
     profiles = read_table(spark, data_dir, "geo_profiles")
-    return comparisons.persona_fits(published_scores(spark, data_dir, settings), profiles)
+    return comparisons.persona_fits(viewed_scores(spark, data_dir, settings), profiles)
 
 
 @job
@@ -40,15 +51,16 @@ def compare_places(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def compare_score_histories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both places' published scores in every requested year, and the gap between them."""
     pairs = _pairs(spark, data_dir, "year_from", "year_to")
-    return comparisons.compare_histories(pairs, published_scores(spark, data_dir, settings))
+    return comparisons.compare_histories(pairs, viewed_scores(spark, data_dir, settings))
 
 
 @job
 def compare_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both places' banded forecasts in every future year, and which of them is expected to lead."""
-    scores = published_scores(spark, data_dir, settings)
-    future = future_rows(forecast_panel(scores, settings.forecast), scores)
-    return comparisons.compare_outlooks(_pairs(spark, data_dir), future)
+    pairs = materialize(_pairs(spark, data_dir))
+    requested = partial(present_in, facts=pairs.selectExpr("explode(array(geo_a, geo_b)) AS geo"))
+    future = banded_future(published_scores(spark, data_dir, settings), settings, requested)
+    return comparisons.compare_outlooks(pairs, future)
 
 
 @job

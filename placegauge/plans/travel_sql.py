@@ -43,7 +43,21 @@ FROM (
     SELECT geo, unnest([0, 1, 2]),
         coalesce(name, geo) || ' ' || unnest(['Historic Quarter', 'Nature Reserve', 'City Walk']),
         unnest(['Heritage', 'Nature', 'City']), unnest([NULL, 12, NULL])
-    FROM geo_profiles WHERE tourist_spots IS NULL)
+    FROM geo_profiles WHERE coalesce(len(tourist_spots), 0) = 0)
+"""
+
+LOCAL_TRANSPORT = """
+SELECT geo, false AS is_default,
+    coalesce(nullif(array_to_string(transport_internal.metro_cities, ', '), ''), 'N/A') AS metro_cities,
+    coalesce(transport_internal.intercity_options, []) AS intercity_options,
+    coalesce(nullif(array_to_string(transport_internal.ride_hailing_apps, ', '), ''), 'N/A') AS ride_hailing_apps,
+    coalesce(transport_internal.notes, 'N/A') AS notes
+FROM geo_profiles WHERE transport_internal IS NOT NULL
+UNION ALL
+SELECT geo, true, 'Capital City', ['Domestic flights', 'Rail network', 'Intercity buses'],
+    'Uber, Bolt, Local Taxi Apps',
+    'General guidance only; check the timetables of ' || coalesce(name, geo) || ' locally.'
+FROM geo_profiles WHERE transport_internal IS NULL
 """
 
 PRICED_ROUTES = f"""

@@ -109,6 +109,31 @@ class Forecast:
         _expect(0 < self.level < 1, "level must lie between 0 and 1")
 
 
+@dataclass(frozen=True)
+class View:
+    """How a user of the dashboard looks at the scores. Nothing stored changes by it.
+
+    With ``weights``, of which only the ratios matter, scores are computed anew from the pillars. ``years`` is the
+    range that is shown, with both ends, so that 'latest' means its last year.
+    """
+
+    weights: Mapping[str, float] | None = None
+    years: tuple[int, int] | None = None
+    persona: str = "digital_nomad"
+
+    def __post_init__(self) -> None:
+        _expect(all(weight >= 0 for weight in (self.weights or {}).values()), "weights must not be negative")
+
+
+@dataclass(frozen=True)
+class Provenance:
+    """What is recorded about the routes and the stand-ins that are modelled rather than observed."""
+
+    visa_friction: str = "Not assessed"
+    data_source: str = "Modelled from mode and duration"
+    updated_at: str = "Not dated"
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of a run.
@@ -126,6 +151,8 @@ class Settings:
     training: Training = Training()
     search: Search = Search()
     forecast: Forecast = Forecast()
+    view: View = View()
+    provenance: Provenance = Provenance()
     weights: Mapping[str, float] = field(default_factory=PILLAR_WEIGHTS.copy)
     scenarios: Mapping[str, Mapping[str, float]] = field(default_factory=SCENARIOS.copy)
     scope: tuple[str, ...] | None = None
@@ -140,6 +167,7 @@ class Settings:
         total = sum(self.weights.values())
         _expect(abs(total - 1) < 1e-6, f"pillar weights must sum to 1, got {total:g}")
         _expect(min(self.weights.values()) >= 0, "pillar weights must not be negative")
+        _expect(set(self.view.weights or ()) <= set(self.weights), "the view weighs a pillar that the index lacks")
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
