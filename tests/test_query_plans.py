@@ -5,10 +5,10 @@ import re
 import pytest
 
 from placegauge.operators.trends import forecast_panel
-from placegauge.plans import dashboard, explanation, features, forecasting, training, travel
+from placegauge.plans import dashboard, explanation, features, forecasting, requests, training, travel
 from placegauge.settings import DEFAULTS
 from placegauge.sources.inputs import read_table
-from tests.helpers import as_if_large
+from tests.helpers import as_if_large, assert_same_table
 
 
 @pytest.fixture
@@ -60,6 +60,17 @@ def test_top_lists_are_cut_before_their_shuffle(spark, data_dir, plan_of):
         assert len(re.findall(r"WindowGroupLimit .*Partial", plan_of(job(spark, data_dir)))) == lists
 
 
+def test_a_long_top_list_sorts_no_year_in_one_task(spark, data_dir, plan_of):
+    long_lists = dashboard.top_bottom_places(spark, data_dir, count=2000)
+    assert "year" not in shuffle_keys(plan_of(long_lists)) and "row_number" not in plan_of(long_lists)
+    assert_same_table(long_lists.toArrow(), dashboard.top_bottom_places(spark, data_dir, count=1000).toArrow())
+
+
+def test_salting_does_not_read_the_request_log_again(spark, data_dir, plan_of):
+    with as_if_large(spark):
+        assert "compare_requests" not in plan_of(requests.recommend_by_persona(spark, data_dir))
+
+
 def test_profile_jobs_read_only_their_fields(spark, data_dir, plan_of):
     for job in (travel.enrich_routes, travel.persona_budgets, travel.quote_exchange_rates):
         plan = plan_of(job(spark, data_dir))

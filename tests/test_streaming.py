@@ -20,7 +20,7 @@ STREAMS = {
     feeds.stream_indicator_pages: ("api_pages", "upsert", NEWEST_VALUES),
     feeds.stream_health_means: ("health_indicators", "upsert", feeds_sql.HEALTH_MEANS),
     feeds.stream_weekly_load_checks: ("dev_indicators", "upsert", feeds_sql.WEEKLY_LOAD_CHECKS),
-    feeds.stream_index_refresh: ("dev_indicators", "append", INDEX_SCORES),
+    feeds.stream_index_refresh: ("dev_indicators", "upsert", INDEX_SCORES),
     feeds.stream_request_verdicts: ("compare_requests", "append", feeds_sql.REQUEST_VERDICTS),
 }
 
@@ -61,3 +61,19 @@ def test_shuffled_arrivals_and_a_stop_after_a_write(spark, data_dir, store, tmp_
     assert_matches_sql(final, data_dir, statement)
     assert final.dtypes == before_any.dtypes
     assert not spark.streams.active
+
+
+def test_the_index_stream_keeps_one_row_per_key_and_never_rereads_a_file(spark, data_dir, store, tmp_path):
+    rows = sample_table(data_dir, "dev_indicators")
+    arriving_dir = input_folder(tmp_path / "in", data_dir, dev_indicators=None)
+    folder = Path(arriving_dir, "dev_indicators.parquet")
+    folder.mkdir()
+    landed = []
+    for name in ("first.parquet", "again.parquet"):
+        pq.write_table(rows, folder / name)
+        scores = feeds.stream_index_refresh(spark, arriving_dir, store.root)
+        landed.append(store.read(feeds.LANDED_PRIMARY).count())
+        # Deliberately corrupted, so that reading it again would fail.
+        (folder / name).write_bytes(b"gone")
+    assert landed[0] == landed[1] < rows.num_rows
+    assert_matches_sql(scores, data_dir, INDEX_SCORES)

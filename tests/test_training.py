@@ -5,6 +5,7 @@ from dataclasses import asdict, replace
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Row
 
 from placegauge.models.attribution import explained_score
@@ -14,8 +15,9 @@ from placegauge.models.learners import Boosting, Forest, store_settings, stored_
 from placegauge.models.metrics import regression_metrics, release_gates
 from placegauge.models.training import best_on_test
 from placegauge.models.tuning import draw_trials, early_stopped_rmse, stalls_at
+from placegauge.operators.quality import QualityError
 from placegauge.plans import training
-from placegauge.plans.explanation import ATTRIBUTIONS, explain_trained_model
+from placegauge.plans.explanation import ATTRIBUTIONS, check_model_gates, explain_trained_model, predict_saved_model
 from placegauge.plans.features import feature_rows
 from placegauge.plans.training_sql import FOLD_AUDIT, TRAINING_MATRIX
 from placegauge.schemas import KEYS
@@ -119,6 +121,18 @@ def test_boosting_that_keeps_gaining_is_fitted_to_its_last_tree(spark, data_dir)
     assert early_stopped_rmse(examples, learner, fold, patience=1) == pytest.approx(errors.first()[0])
 
 
+def test_on_many_rows_the_leaf_size_shapes_a_model_and_the_cores_do_not(spark, monkeypatch):
+    noise = [f"double(hash(id, {seed}) % 1000) AS {name}" for seed, name in enumerate(["label", "x", "y", "z"])]
+    matrix = spark.range(40_000).selectExpr("string(id) AS geo", "2010 AS year", "'train' AS split", *noise)
+
+    def forest(min_leaf_rows, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = training_set(matrix.repartition(cores), Training()).rows
+        return Forest(1, 10, min_leaf_rows).estimator(42).fit(rows).toDebugString.partition("\n")[2]
+
+    assert forest(1, cores=2) == forest(1, cores=8) != forest(10, cores=8)
+
+
 @pytest.fixture
 def small_models(store):
     """A store whose tuned settings make quick, weak models."""
@@ -151,6 +165,33 @@ def test_a_stack_is_tried_only_for_weak_models_and_every_run_is_recorded(spark,
         assert store.notes("model_metrics")["test_r2"] == best.r2
     assert store.read("runs").select("run_id").distinct().count() == 2
 
+    # The store holds nothing but the models, and its stack is served as a whole.
+    stack, served = Model.load(store, training.SELECTED_MODEL), Settings(results_dir=store.root)
+    own = stack.predict(feature_rows(spark, data_dir, DEFAULTS), KEYS)
+    assert stack.name == "stack"
+    assert rows_of(predict_saved_model(spark, data_dir, served)) == rows_of(own, *KEYS, "prediction")
+    assert check_model_gates(spark, data_dir, served, strict=True).first().test_r2 == pytest.approx(best.r2)
+    with pytest.raises(QualityError, match="misses the gate"):
+        check_model_gates(spark, data_dir, replace(served, training=Training(accept_from_r2=0.999)), strict=True)
+
+
+def test_only_a_model_that_passes_the_gate_replaces_the_released_one(spark, data_dir, store):
+    search = Search(1, (2, 2), 1, (6, 6), forest_depth=(4, 7), forest_leaf_rows=(12, 20))
+    settings = Settings(search=search, training=Training(folds=1))
+    released = training.release_tuned_model(spark, data_dir, store.root, settings, strict=True, place_dummies=True)
+    assert_matches_sql(released.select(*KEYS, "split", "label"), data_dir, EXAMPLES)
+    rows, path = released.toArrow().to_pandas(), store.path(training.RELEASED_MODEL)
+    assert rows.released.all() and rows.max_depth.between(4, 7).all() and rows.min_leaf_rows.between(12, 20).all()
+    assert rows.test_r2[0] == pytest.approx(r_squared(rows[rows.split == "test"]))
+    dummies = Model.load(store, training.RELEASED_MODEL).features[73:]
+    assert dummies == sorted({f"country_{geo}" for geo in rows.geo[rows.split == "train"]})
+    assert f"shap_{dummies[0]}" in explain_trained_model(spark, data_dir, store.root).columns
+
+    demanding = replace(settings, training=Training(folds=1, accept_from_r2=0.9999))
+    assert not training.release_tuned_model(spark, data_dir, store.root, demanding).first().released
+    assert store.path(training.RELEASED_MODEL) == path
+    assert rows_of(store.read("runs"), "accepted") == [(False,), (True,)]
+
 
 @pytest.mark.parametrize("kinds", [["forest"], ["boosting", "forest"]], ids=["forest", "stack"])
 def test_attributions_add_up_to_the_first_members_own_predictions(spark, data_dir, small_models, kinds):
