@@ -20,7 +20,7 @@ DICTIONARY_BYTES = 1 << 15
 
 # A typical string is this many times as common in its class, with at least this log-likelihood ratio.
 MIN_LIFT = 6
-MIN_STRENGTH = 10
+MIN_STRENGTH = 8
 
 # A segment grows by a byte if this share of its occurrences have it.
 _AGREEMENT = 0.8
