@@ -28,6 +28,8 @@ from placegauge.llm.components import connected_components, follow
 from placegauge.llm.order_minhash import Kmers, Likeness, connect, sketch, skip_commonest
 from placegauge.llm.texts import over_texts, whole_text
 from placegauge.operators.lookups import lookup
+from placegauge.operators.ranking import rank_rows
+from placegauge.session import shuffle_partitions
 from placegauge.storage.scratch import materialize, materialized
 
 # Stores a table until the classes are known.
@@ -97,6 +99,14 @@ def _exhaustive_tiles(members: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
+def _dealt(places: DataFrame, keep: Keep) -> DataFrame:
+    """Add ``task``. Tiles are dealt in turn, the fullest first, where a hash would pile some of them up."""
+    places = keep(places)
+    turns = rank_rows(keep(places.groupBy("group", "tile").count()), [F.desc("count"), F.asc("group"), F.asc("tile")])
+    task = (F.col("rank") % shuffle_partitions(places.sparkSession)).cast("int").alias("task")
+    return places.join(turns.select("group", "tile", task), ["group", "tile"])
+
+
 def _merge_in_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """``node, component`` for the classes that near duplicates within the tiles connect."""
 
@@ -106,7 +116,8 @@ def _merge_in_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
         links = np.array([*connect(kmers, sketches, tile["class"].to_numpy(), likeness)], np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "other": links[:, 1]})
 
-    by_tile = tiles.select("group", "tile", "class", "sketches", "text").groupBy("group", "tile")
+    keys, tasks = ["task", "group", "tile"], shuffle_partitions(tiles.sparkSession)
+    by_tile = tiles.select(*keys, "class", "sketches", "text").repartitionById(tasks, "task").groupBy(*keys)
     return connected_components(by_tile.applyInArrow(settle, "node long, other long"))
 
 
@@ -148,7 +159,7 @@ def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_tex
     candidates = keep(nodes.join(members, "node", "left_semi").select("node", "blob", "sketches", load))
     places = _random_tiles(keep(members.join(candidates.select("node", "load"), "node")), keep)
     contents = docs.select(blob_id(), whole_text().alias("text"))
-    tiles = keep(one_of_each(contents, keep(places.join(candidates, "node")), "blob"))
+    tiles = keep(one_of_each(contents, keep(_dealt(places, keep).join(candidates, "node")), "blob"))
     components = _merge_in_tiles(tiles.withColumn("class", F.col("node")), likeness)
     if (crowded := tiles.where("is_crowded")).isEmpty():
         return components
@@ -157,7 +168,7 @@ def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_tex
     texts = keep(one_of_each(crowded.select("node", "load", "sketches", "text"), unsettled, "node"))
     members = _groups(_rarest_kmers(texts, likeness, keep), _has_several_classes(), keep)
     places = _exhaustive_tiles(keep(members.join(texts.select("node", "class", "load"), "node")), keep)
-    return follow(components, _merge_in_tiles(places.join(texts.drop("class"), "node"), likeness))
+    return follow(components, _merge_in_tiles(_dealt(places, keep).join(texts.drop("class"), "node"), likeness))
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
