@@ -47,9 +47,16 @@ def without_copies(texts: Iterable[bytes]) -> list[bytes]:
 
 
 def _frequencies(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All strings in order, and how many texts have each."""
-    distinct = [np.unique_counts(_strings(text)).values for text in texts]
-    return np.unique_counts(np.concatenate([[-1], *distinct]))
+    """All strings in order, and how many texts have each. They are sorted in place, as they take much room."""
+    strings, filled = np.full(1 + sum(map(len, texts)), -1), 1
+    for text in texts:
+        distinct = np.unique_counts(_strings(text)).values
+        strings[filled : filled + len(distinct)] = distinct
+        filled += len(distinct)
+    strings = strings[:filled]
+    strings.sort()
+    lasts = np.flatnonzero(np.append(strings[:-1] != strings[1:], True))
+    return strings[lasts], np.diff(lasts, prepend=-1)
 
 
 def _find(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -85,7 +92,10 @@ def train_dictionary(own: Sequence[bytes], other: Sequence[bytes]) -> bytes:
     if not own or not other:
         return b""
     prior = len(own) / (len(own) + len(other))
-    (strings, in_own), (other_strings, in_other) = _frequencies(own), _frequencies(other)
+    strings, in_own = _frequencies(own)
+    is_frequent = in_own * -np.log(prior) >= MIN_STRENGTH
+    strings, in_own = strings[is_frequent], in_own[is_frequent]
+    other_strings, in_other = _frequencies(other)
     in_other = np.append(in_other, 0)[_find(strings, other_strings)]
     is_typical = _strength(in_own, in_other, prior) >= MIN_STRENGTH
     if not is_typical.any():
