@@ -89,6 +89,8 @@ class WordCache:
         ids = self._ids.take(slots)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._words, self._ids = words, ids
+        # The allocator would hold on to the outgrown copies of both arrays.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
