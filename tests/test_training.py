@@ -113,6 +113,14 @@ def test_boosting_stalls_only_after_enough_trees_without_gain():
     assert [stalls_at(errors, patience) for patience in (1, 2, 3, 4)] == [1, 1, 4, None]
 
 
+def test_a_fast_learners_short_stretch_ends_where_the_whole_fit_would(spark, data_dir):
+    examples = training_set(training.labelled_matrix(spark, data_dir, DEFAULTS), Training())
+    learner, fold = Boosting(trees=13, max_depth=4, learning_rate=1.0, row_share=0.6), examples.folds[-1]
+    model = learner.estimator(examples.seed).fit(fold.train(examples.rows))
+    errors = list(model.evaluateEachIteration(fold.valid(examples.rows), "squared"))
+    assert early_stopped_rmse(examples, learner, fold, patience=3) == pytest.approx(errors[stalls_at(errors, 3)] ** 0.5)
+
+
 def test_boosting_that_keeps_gaining_is_fitted_to_its_last_tree(spark, data_dir):
     examples = training_set(training.labelled_matrix(spark, data_dir, DEFAULTS), Training())
     learner, fold = Boosting(trees=5, max_depth=2, learning_rate=0.1, row_share=0.8), examples.folds[-1]
