@@ -12,9 +12,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from placegauge.llm.texts import limit_batches, over_texts, per_worker
 from placegauge.llm.tokenizing import CHUNK_BYTES, WordCache
@@ -78,15 +79,16 @@ class Codec:
     """Encodes and decodes Arrow arrays with one vocabulary."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN) -> None:
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        # Engines differ in the Unicode version that tells them what a letter is. This one agrees with ``tiktoken``.
+        self._ranks, self._splitter = ranks, Split(Regex(pattern), "removed", invert=True)
         self._cache = WordCache(lambda words: map(self._encode_word, words))
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []
-        for match in self._pattern.finditer(word):
-            piece = match[0].encode()
+        for match, _ in self._splitter.pre_tokenize_str(word):
+            piece = match.encode()
             ids += [self._ranks[piece]] if piece in self._ranks else merge_bytes(piece, self._ranks)
         return ids
 
