@@ -8,10 +8,13 @@ that it is as near as the query's present k-th neighbour.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from placegauge.llm.texts import run_positions
+
 BLOCK_DIMENSIONS = 16
 
 # Above this share of live pairs, a matrix product over all of them is cheaper than picking the live ones.
@@ -77,6 +80,10 @@ class Vectors:
     originals: np.ndarray
     columns: list[np.ndarray]
 
+    def take(self, positions: np.ndarray) -> Vectors:
+        """The vectors at these positions."""
+        return Vectors(self.ids[positions], self.originals[positions], [part[positions] for part in self.columns])
+
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
@@ -97,6 +104,13 @@ def best_per_query(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, count
     return order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
 
 
+def merge_best(best: Sequence[np.ndarray], hits: Sequence[np.ndarray], count: int) -> list[np.ndarray]:
+    """Each query's ``count`` best of two sets of hits, in order. Their columns begin with query, id and score."""
+    merged = [np.concatenate(pair) for pair in zip(best, hits, strict=True)]
+    kept = best_per_query(*merged[:3], count)
+    return [values[kept] for values in merged]
+
+
 def survivors(
     queries: Vectors, block: Vectors, radii: np.ndarray, shares: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -137,3 +151,27 @@ def scan_block(
         scores += np.multiply(own[query], other[candidate], dtype=np.float64)
     best = best_per_query(query, block.ids[candidate], scores, count)
     return query[best], block.ids[candidate[best]], scores[best]
+
+
+def scan_blocks(
+    queries: Vectors,
+    visits: Iterable[tuple[Vectors, np.ndarray]],
+    floors: np.ndarray,
+    peaks: np.ndarray,
+    shares: np.ndarray,
+    count: int,
+) -> list[np.ndarray]:
+    """``scan_block`` over several blocks, each given with the positions of the queries that probe it.
+
+    ``floors`` are the inner products to beat, and ``peaks`` come from ``Space.place_queries``. A query's floor
+    rises with its hits, so later blocks are abandoned sooner.
+    """
+    best, floors = [np.zeros(0, kind) for kind in (np.int64, np.int64, np.float64)], floors.copy()
+    for block, asking in visits:
+        if len(asking):
+            radii = 2 - 2 * floors[asking] / peaks[asking]
+            query, found, scores = scan_block(queries.take(asking), block, radii, shares, count)
+            query, _, scores = best = merge_best(best, (asking[query], found, scores), count)
+            is_last = run_positions(query) == count - 1
+            np.maximum.at(floors, query[is_last], scores[is_last])
+    return best

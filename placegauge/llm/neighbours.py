@@ -15,19 +15,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegauge.llm.dimension_scan import Space, Vectors, best_per_query, scan_block, squared_distances
-from placegauge.llm.texts import map_batches, offsets_of, run_positions, stretches
+from placegauge.llm.dimension_scan import Space, Vectors, merge_best, scan_blocks, squared_distances
+from placegauge.llm.texts import map_batches, offsets_of
 from placegauge.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
-# However large a list is, a task holds one block of it, and scans that for so many queries at a time.
+# However large a list is, it is scanned one block at a time, for so many queries at once.
 BLOCK_ROWS = 2048
 QUERY_ROWS = 512
 
+# A task holds one segment of consecutive blocks, and a query is sent to it once for all of them. Segments grow to
+# these bounds as soon as there are enough of them to spread the work.
+SEGMENT_BLOCKS = 32
+SEGMENT_VALUES = 1 << 22
+MIN_SEGMENTS = 24
+
 # The numbers, over all its vectors, of a sample that is collected.
 MAX_SAMPLE_VALUES = 1 << 23
 
@@ -40,11 +46,12 @@ _HITS = "query long, query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class Index:
-    """All vectors, as one row ``list, block, ids, originals, columns`` per block of a list."""
+    """All vectors, as one row ``list, block, ids, originals, columns`` per block. Blocks are numbered through."""
 
     space: Space
     centroids: np.ndarray
     blocks_per_list: np.ndarray
+    blocks_per_segment: int
     blocks: DataFrame
 
 
@@ -91,6 +98,10 @@ def _probe_order(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argsort(-points.astype(np.float64) @ centroids.T, axis=1, kind="stable")
 
 
+def _of_list(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})[list]")
+
+
 def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) -> Index:
     """Store every vector in the list of its nearest centroid, in blocks of at most twice a mean list.
 
@@ -120,11 +131,13 @@ def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) ->
         blocks_per_list = np.zeros(len(centroids), np.int64)
         for number, size in stored.groupBy("list").count().collect():
             blocks_per_list[number] = math.ceil(size / block_rows)
-        block = F.expr(f"pmod(xxhash64(serial), array({', '.join(map(str, blocks_per_list))})[list])")
+        block = _of_list(offsets_of(blocks_per_list)) + F.pmod(F.xxhash64("serial"), _of_list(blocks_per_list))
         kind = dict(vectors.dtypes)["embedding"]
         layout = f"list long, block long, ids array<long>, originals {kind}, columns array<binary>"
         blocks = materialize(stored.withColumn("block", block).groupBy("list", "block").applyInArrow(pack, layout))
-    return Index(space, centroids, blocks_per_list, blocks)
+    fitting = SEGMENT_VALUES // (BLOCK_ROWS * dimensions)
+    blocks_per_segment = max(min(SEGMENT_BLOCKS, fitting, int(blocks_per_list.sum()) // MIN_SEGMENTS), 1)
+    return Index(space, centroids, blocks_per_list, blocks_per_segment, blocks)
 
 
 def _unpack(batch: pa.RecordBatch, row: int) -> Vectors:
@@ -134,49 +147,55 @@ def _unpack(batch: pa.RecordBatch, row: int) -> Vectors:
 
 
 def _requests(index: Index, queries: DataFrame, probed: slice) -> DataFrame:
-    """``list, block, queries``: for every block of the probed lists, its queries in bundles of a bounded size."""
-    space, centroids, blocks_per_list = index.space, index.centroids, index.blocks_per_list
+    """``segment, queries, masks``: bundles of a segment's queries, with a bit for each block that they probe."""
+    space, centroids, width = index.space, index.centroids, index.blocks_per_segment
+    blocks_per_list = index.blocks_per_list
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        list_of_block = np.repeat(np.arange(len(centroids)), blocks_per_list)
         for batch in (whole[at : at + QUERY_ROWS] for whole in batches for at in range(0, len(whole), QUERY_ROWS)):
             points, _ = space.place_queries(_matrix(batch["embedding"], space.dimensions))
-            asks = np.zeros((len(centroids), len(batch)), bool)
+            asks, rows = np.zeros((len(centroids), len(batch)), bool), batch.to_struct_array()
             np.put_along_axis(asks, _probe_order(points, centroids)[:, probed].T, True, axis=0)
-            lists = np.repeat(np.arange(len(centroids)), blocks_per_list * asks.any(axis=1))
-            blocks, sizes = run_positions(lists), asks.sum(axis=1)[lists]
-            for part in stretches(sizes * space.dimensions, _BATCH_VALUES):
-                askers = batch.to_struct_array().take(np.nonzero(asks[lists[part]])[1])
-                bundles = pa.ListArray.from_arrays(offsets_of(sizes[part]), askers)
-                yield pa.record_batch({"list": lists[part], "block": blocks[part], "queries": bundles})
+            for segment in np.unique(np.flatnonzero(asks.any(axis=1)[list_of_block]) // width).tolist():
+                lists = list_of_block[segment * width : (segment + 1) * width]
+                masks = (1 << np.arange(len(lists))) @ asks[lists]
+                askers = np.flatnonzero(masks)
+                parts = (pa.ListArray.from_arrays([0, len(askers)], part.take(askers)) for part in (rows, masks))
+                yield pa.record_batch([[segment], *parts], ["segment", "queries", "masks"])
 
-    return queries.mapInArrow(route, f"list long, block long, queries array<{queries.schema.simpleString()}>")
+    layout = f"segment long, queries array<{queries.schema.simpleString()}>, masks array<long>"
+    return queries.mapInArrow(route, layout)
 
 
 def _scan_lists(index: Index, queries: DataFrame, probed: slice, count: int, significance: float) -> DataFrame:
-    """The hits in each query's ``probed`` lists that reach its ``floor``, at most ``count`` per block."""
-    space, shares = index.space, index.space.critical_shares(significance)
+    """The hits in each query's ``probed`` lists that reach its ``floor``, at most ``count`` per segment."""
+    space, shares, width = index.space, index.space.critical_shares(significance), index.blocks_per_segment
 
-    def answer(bundle: pa.StructArray, block: Vectors) -> pa.RecordBatch:
-        originals = _matrix(bundle.field("embedding"), space.dimensions)
-        ids, floors = bundle.field("vec_id").to_numpy(), bundle.field("floor").to_numpy()
+    def answer(bundle: pa.StructArray, masks: np.ndarray, held: dict[int, Vectors]) -> pa.RecordBatch:
+        ids, originals = bundle.field("vec_id").to_numpy(), _matrix(bundle.field("embedding"), space.dimensions)
         points, peaks = space.place_queries(originals)
-        asking = Vectors(ids, originals, np.hsplit(points, space.cuts))
-        query, found, scores = scan_block(asking, block, 2 - 2 * floors / peaks, shares, count)
+        asking, floors = Vectors(ids, originals, np.hsplit(points, space.cuts)), bundle.field("floor").to_numpy()
+        visits = ((block, np.flatnonzero(masks >> bit & 1)) for bit, block in held.items())
+        query, found, scores = scan_blocks(asking, visits, floors, peaks, shares, count)
         serials = bundle.field("query").take(query)
         return pa.record_batch({"query": serials, "query_id": ids[query], "vec_id": found, "score": scores})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = None
+        current, held = None, {}
         for batch in batches:
-            for row, bundle in enumerate(batch["queries"]):
-                if bundle.is_valid:
-                    yield answer(bundle.values, block)
+            for row, segment in enumerate(batch["segment"].to_pylist()):
+                if segment != current:
+                    current, held = segment, {}
+                if (bundle := batch["queries"][row]).is_valid:
+                    yield answer(bundle.values, batch["masks"][row].values.to_numpy(), held)
                 else:
-                    block = _unpack(batch, row)
+                    held[batch["block"][row].as_py() % width] = _unpack(batch, row)
 
-    # Each block is followed by its bundles, which stream past it.
-    rows = index.blocks.unionByName(_requests(index, queries, probed), allowMissingColumns=True)
-    ordered = rows.repartition("list", "block").sortWithinPartitions("list", "block", F.isnotnull("queries"))
+    # A segment's blocks are followed by its bundles, which stream past them.
+    blocks = index.blocks.withColumn("segment", F.expr(f"block div {width}"))
+    rows = blocks.unionByName(_requests(index, queries, probed), allowMissingColumns=True)
+    ordered = rows.repartition("segment").sortWithinPartitions("segment", F.asc_nulls_last("block"))
     return map_batches(ordered, scan, _HITS)
 
 
@@ -202,9 +221,7 @@ def probes_for_recall(index: Index, queries: DataFrame, count: int, recall: floa
                 floors = np.sort(scores, axis=1)[:, [-min(count, len(block.ids))]]
                 query, found = np.nonzero((scores >= floors) & (scores > -np.inf))
                 hits = query, block.ids[found], scores[query, found], np.full(len(query), number)
-                best = [np.concatenate(pair) for pair in zip(best, hits, strict=True)]
-                kept = best_per_query(*best[:3], count)
-                best = [values[kept] for values in best]
+                best = merge_best(best, hits, count)
         yield pa.record_batch(best, ["query", "vec_id", "score", "list"])
 
     truth = _best(map_batches(index.blocks, brute_force, "query long, vec_id long, score double, list long"), count)
