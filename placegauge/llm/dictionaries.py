@@ -9,6 +9,7 @@ often its own class has it than the other.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import zstandard
@@ -20,7 +21,12 @@ DICTIONARY_BYTES = 1 << 15
 
 # A typical string is this many times as common in its class, with at least this log-likelihood ratio.
 MIN_LIFT = 6
-MIN_STRENGTH = 8
+MIN_STRENGTH = 9
+
+# A string counts once in each of so many parts of a text, which tells more from few examples. It must also be in
+# several texts, or the subject of a single one would pass as typical.
+PARTS = 3
+MIN_TEXTS = 3
 
 # A segment grows by a byte if this share of its occurrences have it.
 _AGREEMENT = 0.8
@@ -46,6 +52,16 @@ def without_copies(texts: Iterable[bytes]) -> list[bytes]:
     return kept
 
 
+def _parts(texts: Iterable[bytes]) -> list[bytes]:
+    """The texts cut at spaces into at most ``PARTS`` parts. Those that repeat an earlier part are left out."""
+    parts = []
+    for text in texts:
+        spaces = (text.find(b" ", len(text) * part // PARTS, -1) for part in range(1, PARTS))
+        cuts = sorted({0, *spaces, len(text)} - {-1})
+        parts += [text[start : end + 1] for start, end in pairwise(cuts)]
+    return without_copies(parts)
+
+
 def _frequencies(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All strings in order, and how many texts have each. They are sorted in place, as they take much room."""
     strings, filled = np.full(1 + sum(map(len, texts)), -1), 1
@@ -59,6 +75,12 @@ def _frequencies(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return strings[lasts], np.diff(lasts, prepend=-1)
 
 
+def _widespread(texts: Sequence[bytes]) -> np.ndarray:
+    """The strings that at least ``MIN_TEXTS`` of the texts have."""
+    strings, counts = _frequencies(texts)
+    return strings[counts >= MIN_TEXTS]
+
+
 def _find(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Each value's position in an ordered array that isn't empty, or -1."""
     positions = np.searchsorted(ordered, values) % len(ordered)
@@ -83,17 +105,19 @@ def _reach(found: np.ndarray, positions: np.ndarray, step: int) -> int:
         positions, reach = positions[following == votes.argmax()], reach + 1
 
 
-def train_dictionary(own: Sequence[bytes], other: Sequence[bytes]) -> bytes:
-    """The segments that are typical of ``own`` as against ``other``; none if either is empty.
+def train_dictionary(own_texts: Sequence[bytes], other_texts: Sequence[bytes]) -> bytes:
+    """The segments that are typical of ``own_texts`` as against ``other_texts``; none if either is empty.
 
     The strongest string is widened to the word or phrase that it stands in, the places that this covers stop
     counting, and the next is chosen. The strongest segments come last, where references to them are cheapest.
     """
+    own, other = _parts(own_texts), _parts(other_texts)
     if not own or not other:
         return b""
-    prior = len(own) / (len(own) + len(other))
+    prior, widespread = len(own) / (len(own) + len(other)), _widespread(own_texts)
     strings, in_own = _frequencies(own)
     is_frequent = in_own * -np.log(prior) >= MIN_STRENGTH
+    is_frequent[is_frequent] = np.isin(strings[is_frequent], widespread)
     strings, in_own = strings[is_frequent], in_own[is_frequent]
     other_strings, in_other = _frequencies(other)
     in_other = np.append(in_other, 0)[_find(strings, other_strings)]

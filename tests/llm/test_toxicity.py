@@ -42,6 +42,15 @@ def test_each_dictionary_holds_what_only_its_class_says():
     assert train_dictionary(toxic, []) == train_dictionary([b""], [b""]) == b""
 
 
+def test_a_word_that_runs_through_a_few_texts_is_learned_but_not_the_subject_of_two():
+    def about(word, seed):
+        return f" {f' {word} '.join(prose(10 * seed + part, 20) for part in range(7))} ".encode()
+
+    toxic = [about("mopfig" if seed < 3 else "gardening", seed) for seed in range(5)]
+    ordinary = [f" {prose(seed, 140)} ".encode() for seed in range(100, 140)]
+    assert train_dictionary(toxic, ordinary) == b" mopfig \0"
+
+
 def test_near_copies_count_once_in_training():
     copies = [edited(prose(1, 300), seed, 2).encode() for seed in range(30)]
     assert without_copies([*copies, b"", prose(2, 300).encode()]) == [copies[0], b"", prose(2, 300).encode()]
