@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from placegauge.functions.templates import for_each, named, quoted, string
 from placegauge.operators.filling import SERIES
@@ -155,6 +157,8 @@ def with_dummies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def one_hot(levels: DataFrame) -> DataFrame:
-    """Each place with its ``dummies`` as a sparse vector, whose size doesn't grow with the levels."""
-    vector = "named_struct('size', dummy_count, 'indices', array(dummy_index), 'values', array(1D))"
-    return levels.selectExpr("geo", f"{vector} AS dummies")
+    """Each place with its ``dummies`` as a sparse MLlib vector, whose size doesn't grow with the levels."""
+    # No built-in function makes a sparse vector, but the JSON reader builds one from its stored form.
+    stored = "named_struct('type', 0, 'size', int(dummy_count), 'indices', array(dummy_index), 'values', array(1D))"
+    vectors = F.from_json(F.expr(f"to_json(array({stored}))"), ArrayType(VectorUDT()), {"mode": "FAILFAST"})
+    return levels.select("geo", vectors[0].alias("dummies"))

@@ -7,6 +7,8 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.stat import Summarizer
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -117,6 +119,8 @@ def test_every_fault_of_a_scored_table_is_counted(spark):
 
 def test_each_panel_row_gets_the_dummy_of_its_place(spark, data_dir, store):
     levels = rows_of(features.encode_place_dummies(spark, data_dir, store.root), "geo", "dummy_index")
-    assert rows_of(store.read(features.PLACE_DUMMIES), "geo", "year", "dummies.*") == [
-        (geo, year, len(levels), [index], [1.0]) for geo, index in levels for year in range(2000, 2025)
+    stored = store.read(features.PLACE_DUMMIES)
+    assert rows_of(stored, "geo", "year", "dummies") == [
+        (geo, year, SparseVector(len(levels), [index], [1.0])) for geo, index in levels for year in range(2000, 2025)
     ]
+    assert list(stored.select(Summarizer.sum(stored["dummies"])).first()[0]) == [25] * len(levels)
