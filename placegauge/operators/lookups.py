@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placegauge.functions.templates import quoted
 from placegauge.session import shuffle_partitions
 
 # Keys beyond the most frequent 200 hold under 0.5% of the rows each; adaptive execution deals with those.
@@ -24,6 +25,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def hashable_columns(table: DataFrame) -> list[Column]:
+    """All columns as arguments of a hash. Spark hashes no maps or variants, so columns with any become text."""
+    return [
+        F.expr(f"string({quoted(name)})" if "map<" in kind or "variant" in kind else quoted(name))
+        for name, kind in table.dtypes
+    ]
+
+
 def _salt_count(rows: DataFrame, fingerprint: Column, weight: Column) -> Column:
     """How many salts a key has: the most frequent keys share a fixed number by their rows, others have one."""
     counts = rows.groupBy(fingerprint.alias("key")).agg(F.sum(weight).alias("count"))
@@ -57,9 +66,9 @@ def lookup(
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
     salts = _salt_count(rows if counted is None else counted, fingerprint, F.col(weight) if weight else F.lit(1))
-    # The salt derives from the row's content, so a retried task sends each row where it went before.
-    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
+    # The partition tells equal rows apart. Like a row's content and unlike its position, it is the same in a
+    # retried task, which therefore sends each row where it went before.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(rows)), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
