@@ -7,27 +7,45 @@ and any stretch of it, be it a shard or a batch, has the mixture of the whole.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegauge.llm.blobs import whole_row
+from placegauge.operators.lookups import lookup
 from placegauge.operators.ranking import rank_rows
 from placegauge.session import shuffle_partitions
-from placegauge.storage.scratch import materialized
+from placegauge.storage.scratch import materialize, materialized
 from placegauge.storage.tables import write_parquet
 
+# Equal rows share a hash. So many of them may follow each other within their source; more are shuffled one by one.
+MAX_ADJACENT_COPIES = 100
+
 
 def _unit_interval(hashed: Column) -> Column:
     """A 64-bit hash as a number from 0 to just under 1, in the same order."""
     return F.shiftright(hashed, 11) / 2.0**53 + 0.5
 
 
+def _with_serial(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _redrawn(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The rows, where the n-th one with a draw of ``crowds`` (``draw, count``) has a hash of both instead."""
+    marked = lookup(rows, crowds, ["draw"], counted=crowds, weight="count")
+    with materialized(_with_serial(marked.where("count IS NOT NULL"))) as copies:
+        numbered = rank_rows(copies, [F.asc("serial")], by=["draw"])
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "rank"))
+    return marked.where("count IS NULL").select(*rows.columns).union(redrawn.select(*rows.columns))
+
+
 def _places(keys: DataFrame, shards: int, seed: int) -> DataFrame:
-    """``stratum, draw, place`` for every row of ``stratum, draw``. Both sorts spread over all tasks."""
+    """``stratum, draw, place`` for the stored rows ``stratum, draw, serial``. Both sorts spread over all tasks."""
     # A phase per source keeps the rows of many tiny sources from meeting in the middle.
     phase = _unit_interval(F.xxhash64(F.lit(seed), "stratum"))
-    with materialized(keys.withColumn("serial", F.monotonically_increasing_id())) as stored:
-        ranked = rank_rows(stored, [F.asc("draw"), F.asc("serial")], by=["stratum"], total="rows")
+    ranked = rank_rows(keys, [F.asc("draw"), F.asc("serial")], by=["stratum"], total="rows")
     fractions = ranked.select("stratum", "draw", ((F.col("rank") - 1 + phase) / F.col("rows")).alias("fraction"))
     return (
         rank_rows(fractions, [F.asc("fraction"), F.asc("stratum")], total="rows")
@@ -45,13 +63,20 @@ def interleave(docs: DataFrame, shards: int, seed: int = 0, by: str = "source")
     along, except that the two new ones replace any of their names. No documents give no rows.
 
     Only keys are sorted. The texts are shuffled once, by ranges of the hash, which the fractional rank follows
-    closely: a task's rows belong to few shards, and come out in slot order.
+    closely: a task's rows belong to few shards, and come out in slot order. Rows that come more than
+    ``MAX_ADJACENT_COPIES`` times are numbered first, so that they too spread over all tasks and shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     draw = F.xxhash64(F.lit(seed), by, "doc_id", "text")
     rows = docs.select(whole_row().dropFields("shard", "slot"), F.col(by), draw).toDF("row", "stratum", "draw")
-    places = _places(rows.drop("row"), shards, seed)
+    with ExitStack() as scratch:
+        keys = scratch.enter_context(materialized(_with_serial(rows.drop("row"))))
+        crowds = materialize(keys.groupBy("draw").count().where(F.col("count") > MAX_ADJACENT_COPIES))
+        if not crowds.isEmpty():
+            rows = _redrawn(rows, crowds)
+            keys = scratch.enter_context(materialized(_with_serial(rows.drop("row"))))
+        places = _places(keys, shards, seed)
 
     # The n-th row of a key takes the key's n-th place, which a join would multiply instead.
     cells, key = shuffle_partitions(docs.sparkSession), ["cell", "draw", "stratum"]

@@ -49,6 +49,18 @@ def test_many_tiny_sources_spread_over_all_shards(spark):
     assert len(tiny) == 4 and min(tiny.values()) > 160
 
 
+def test_a_third_of_all_rows_being_equal_spreads_over_tasks_and_shards(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text", "'web' AS source")
+    with as_if_large(spark):
+        placed = interleave(docs, 4).withColumn("task", F.spark_partition_id())
+        rows = rows_of(placed, "shard", "slot", "doc_id", "task")
+    assert [row[:2] for row in rows] == [(shard, slot) for shard in range(4) for slot in range(750)]
+    assert Counter(row[2] for row in rows) == Counter(key if key % 3 else None for key in range(3000))
+    assert max(Counter(shard for shard, _, doc_id, _ in rows if doc_id is None).values()) < 300
+    assert max(Counter(task for *_, task in rows).values()) < 1.2 * 3000 / 8
+    assert rows_of(interleave(docs.repartition(5), 4), "shard", "slot", "doc_id") == [row[:3] for row in rows]
+
+
 def test_odd_rows_are_written_once_each_with_their_columns(spark, tmp_path):
     docs = documents(spark, ODD_ROWS).withColumns({"source": F.expr("if(doc_id < 5, 'a', NULL)"), "slot": F.lit("old")})
     stored = write_shards(docs, str(tmp_path / "shards"), 16)
