@@ -15,7 +15,7 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -99,16 +99,49 @@ def _write_archive(pages: Iterator[dict], folder: str, date: str, level: int) ->
     yield pa.record_batch({"records": [records], "revisits": [revisits]})
 
 
+def _by_id(then: Column | str) -> Column:
+    """The order of a payload's captures: by id, nulls last, and ``then``."""
+    return F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", then)
+
+
+def _originals(captures: DataFrame) -> DataFrame:
+    """``digest, captures, original`` for each repeated payload, which ``is_tied`` if several have its first id."""
+    first, last = (F.min_by("serial", _by_id(order)) for order in (F.col("serial"), -F.col("serial")))
+    return (
+        captures.select("digest", "page_id", "url", F.monotonically_increasing_id().alias("serial"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("captures"), F.min(_by_id("url")).alias("original"), (first != last).alias("is_tied"))
+        .where("captures > 1")
+    )
+
+
+def _with_record_types(captures: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add ``is_shared``, ``original_url`` and ``is_revisit``, which all captures of a repeated payload but one are."""
+    records = (
+        lookup(captures, originals, ["digest"], counted=originals, weight="captures")
+        .withColumns({"is_shared": F.isnotnull("original"), "original_url": F.col("original.url")})
+        .withColumn("is_revisit", F.col("is_shared") & (_by_id("url") != F.col("original")))
+        .drop("original", "captures")
+    )
+    if originals.where("is_tied").isEmpty():
+        return records
+    # Nothing in equal rows can choose among them, so they are stored with serial numbers that do.
+    is_rival = F.col("is_shared") & F.col("is_tied") & ~F.col("is_revisit")
+    rivals = materialize(records.where(is_rival).withColumn("serial", F.monotonically_increasing_id()))
+    chosen = materialize(rivals.groupBy("digest").agg(F.min("serial").alias("chosen")))
+    settled = lookup(rivals, chosen, ["digest"]).withColumn("is_revisit", F.col("serial") != F.col("chosen"))
+    return records.where(~is_rival).unionByName(settled.drop("serial", "chosen"))
+
+
 def write_archives(
     pages: DataFrame, folder: str, date: datetime | None = None, min_bytes: int = MIN_REVISIT_BYTES, level: int = 1
 ) -> dict[str, int]:
     """Write one record with fresh headers per row of ``page_id, url, html`` to a new folder, and count them.
 
     Of the pages with one payload of at least ``min_bytes``, the first by id (nulls last) and URL is the response
-    and the others revisit it. Rows that agree in id, URL and payload are the same capture and are all written
-    alike. ``html`` is text or bytes of any length, and null is the empty payload; a null or empty URL is written
-    as ``about:blank``. Other columns are ignored, and no pages give a folder without archives. ``date`` defaults
-    to now, and ``level`` is that of gzip.
+    and the others revisit it, also those that repeat its row. ``html`` is text or bytes of any length, and null
+    is the empty payload; a null or empty URL is written as ``about:blank``. Other columns are ignored, and no
+    pages give a folder without archives. ``date`` defaults to now, and ``level`` is that of gzip.
     """
     spark = pages.sparkSession
     folder, stamp = claim_folder(spark, folder), f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -117,26 +150,14 @@ def write_archives(
     captures = captures.toDF("page_id", "url", "payload").withColumns(
         {"digest": F.sha2("payload", 256), "size": F.length("payload")}
     )
-    identity = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "url")
-    repeated = (
-        captures.where(F.col("size") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.min(identity).alias("original"), F.count("*").alias("captures"))
-        .where("captures > 1")
-    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in in_chunks(batches, "payload"))
         return _write_archive(rows, folder, stamp, level)
 
-    with materialized(repeated.drop("captures")) as originals:
-        records = (
-            lookup(captures, originals, ["digest"])
-            .withColumns({"is_shared": F.isnotnull("original"), "original_url": F.col("original.url")})
-            .withColumn("is_revisit", F.col("is_shared") & (identity != F.col("original")))
-            .withColumn("payload", F.when(F.col("is_revisit"), F.lit(b"")).otherwise(F.col("payload")))
-            .drop("original")
-        )
+    with materialized(_originals(captures.where(F.col("size") >= min_bytes))) as originals:
+        stored_payload = F.when(F.col("is_revisit"), F.lit(b"")).otherwise(F.col("payload"))
+        records = _with_record_types(captures, originals).drop("is_tied").withColumn("payload", stored_payload)
         counts = map_batches(records, write, "records long, revisits long")
         totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns)).first()
     files.write_json(spark, f"{folder}/{MANIFEST}", totals.asDict())

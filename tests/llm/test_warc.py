@@ -55,9 +55,19 @@ def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path):
 def test_a_payload_that_most_pages_have_is_resolved_without_a_broadcast(spark, tmp_path):
     rows = [(key, f"http://example.com/{key}", SHARED * (1 if key % 3 else key)) for key in range(1, 600)]
     with as_if_large(spark):
-        assert write_archives(pages(spark, [*rows, rows[0]]), str(tmp_path / "hot"))["revisits"] == 399
+        assert write_archives(pages(spark, [*rows, rows[0]]), str(tmp_path / "hot"))["revisits"] == 400
         resolved = resolve_revisits(read_archives(spark, str(tmp_path / "hot")))
-        assert rows_of(resolved.groupBy("refers_to").count()) == [(1, 399), (None, 201)]
+        assert rows_of(resolved.groupBy("refers_to").count()) == [(1, 400), (None, 200)]
+
+
+def test_a_capture_that_is_delivered_again_revisits_itself(spark, tmp_path):
+    rows = [*PAGES[:2], PAGES[1], *[(None, "http://again.example/", "y" * 100)] * 150, PAGES[3], PAGES[3]]
+    with as_if_large(spark):
+        assert write_archives(pages(spark, rows), str(tmp_path / "again")) == {"records": 155, "revisits": 151}
+    resolved = resolve_revisits(read_archives(spark, str(tmp_path / "again")))
+    assert rows_of(resolved.where("record_type = 'response'"), "page_id") == [(3,), (10,), (10,), (None,)]
+    assert rows_of(resolved, "page_id", "payload") == in_order((key, html.encode()) for key, _, html in rows)
+    assert len(set(rows_of(resolved, "record_id"))) == 155
 
 
 def test_archives_of_another_crawler_are_read(spark, tmp_path):
