@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from placegauge.llm.blobs import whole_row
 from placegauge.llm.texts import binary_array, in_chunks, map_batches, run_positions, whole_text
 from placegauge.llm.tokenizing import CHUNK_BYTES, shared_tokenizer
+from placegauge.operators.lookups import hashable_columns
 from placegauge.operators.ranking import rank_rows
 from placegauge.storage.scratch import materialize
 from placegauge.storage.tables import small_table
@@ -111,11 +112,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     mixes the corpus and doesn't depend on partitioning. Repeated rows get a place each. All columns are carried
     along, except that the two new ones replace any of their names. No pieces give no rows.
     """
-    stored = materialize(
-        pieces.select(whole_row(), "length", F.monotonically_increasing_id().alias("serial")).withColumn(
-            "draw", F.xxhash64(*(F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind))
-        )
-    )
+    draw = F.xxhash64(*hashable_columns(pieces)).alias("draw")
+    stored = materialize(pieces.select(whole_row(), "length", draw, F.monotonically_increasing_id().alias("serial")))
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")

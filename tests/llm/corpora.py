@@ -54,7 +54,7 @@ def documents(spark, rows, partitions=3):
     """Rows of ``doc_id, text`` in several partitions, with extra columns whose names clash with the operators'."""
     table = small_table(spark, rows, "doc_id long, text string").repartition(partitions)
     extras = [F.lit("extra").alias(name) for name in CLASHING]
-    return table.select("*", *extras, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
+    return table.select("*", *extras, F.expr("map('k', 1) AS tags"), F.expr("parse_json('[1]') AS details"))
 
 
 def in_order(rows):
