@@ -7,12 +7,14 @@ other third, set aside what it covers, and go on with the rest.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placegauge.storage.store import Store
+
 MAX_RULES = 32
 MAX_CONDITIONS = 4
 
@@ -51,6 +53,15 @@ class DecisionList:
         """``sql`` as a column."""
         return F.expr(self.sql(prefix))
 
+    def save(self, store: Store, name: str = "decision_list") -> None:
+        """Keep the rules as a new version, which ``load`` finds, with their SQL for people to read."""
+        store.report(name, **asdict(self), sql=self.sql())
+
+    @classmethod
+    def load(cls, store: Store, name: str = "decision_list") -> DecisionList:
+        """The rules that were saved last."""
+        return cls(tuple(tuple(Condition(**condition) for condition in rule) for rule in store.notes(name)["rules"]))
+
 
 @dataclass(frozen=True)
 class Examples:

@@ -9,7 +9,7 @@ calibrated on all labelled documents.
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,17 @@ from placegauge.llm.blobs import blob_id, whole_row
 from placegauge.llm.dictionaries import compressor, train_dictionary, without_copies
 from placegauge.llm.examples import sample_examples, verdicts
 from placegauge.llm.texts import binary_array, byte_view, over_texts, run_positions, split_words
-from placegauge.operators.lookups import lookup
+from placegauge.operators.lookups import fits_broadcast, lookup
 from placegauge.storage.scratch import materialize
+from placegauge.storage.store import Store
 
 WINDOW_WORDS = 6
 CUTOFF = 0.3
 
+# By default, a dictionary is trained on at most so many texts and bytes of each class.
+MAX_TEXTS = 4000
+MAX_BYTES = 6 << 20
+
 # The thresholds, in bytes, that calibration chooses from.
 THRESHOLDS = range(6)
 
@@ -60,6 +65,31 @@ class Calibration:
         return 1 / (1 + F.exp(-sum(weight * term for weight, term in zip(self.weights, terms, strict=True))))
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What ``train_toxicity`` learns. It has no calibration if no example was toxic, and then scores 0."""
+
+    dictionaries: Dictionaries
+    calibration: Calibration | None
+
+    def score(self, docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+        """The result of ``score_toxicity`` for any documents, without labels, in one scan without a shuffle."""
+        return _scores(gather_evidence(docs, self.dictionaries), self.calibration, cutoff)
+
+    def save(self, store: Store, name: str = "toxicity_model") -> None:
+        """Keep the model as a new version, which ``load`` finds."""
+        contents = {kind: content.hex() for kind, content in asdict(self.dictionaries).items()}
+        store.report(name, dictionaries=contents, calibration=self.calibration and asdict(self.calibration))
+
+    @classmethod
+    def load(cls, store: Store, name: str = "toxicity_model") -> ToxicityModel:
+        """The model that was saved last."""
+        saved = store.notes(name)
+        dictionaries = Dictionaries(**{kind: bytes.fromhex(digits) for kind, digits in saved["dictionaries"].items()})
+        curve = saved["calibration"]
+        return cls(dictionaries, curve and Calibration(curve["threshold"], tuple(curve["weights"])))
+
+
 def _plain(texts: pa.Array) -> pa.Array:
     """Lower case, with spaces for ASCII punctuation and control characters."""
     data, offsets = byte_view(pc.utf8_lower(texts))
@@ -148,8 +178,27 @@ def calibrate(evidence: DataFrame, known: DataFrame) -> Calibration | None:
     return Calibration(best, tuple(fits[best][1].tolist()))
 
 
+def _scores(evidence: DataFrame, calibration: Calibration | None, cutoff: float) -> DataFrame:
+    scored = evidence.select("doc_id", "blob", (calibration.score() if calibration else F.lit(0.0)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
+
+
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, max_bytes: int = MAX_BYTES
+) -> ToxicityModel:
+    """The model that ``score_toxicity`` would learn from these documents and labels, to score later ones with.
+
+    Unlabelled texts aren't compressed if the labels pass the session's size check for broadcasts.
+    """
+    known = materialize(verdicts(labels, F.col("toxic") == 1))
+    if fits_broadcast(known):
+        docs = docs.join(known, "doc_id", "left_semi")
+    dictionaries = train_dictionaries(docs, known, max_texts, max_bytes)
+    return ToxicityModel(dictionaries, calibrate(gather_evidence(docs, dictionaries), known))
+
+
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, cutoff: float = CUTOFF, max_texts: int = 4000, max_bytes: int = 6 << 20
+    docs: DataFrame, labels: DataFrame, cutoff: float = CUTOFF, max_texts: int = MAX_TEXTS, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """For every row: ``doc_id``, its text's ``blob``, a ``score`` from 0 to 1, and ``predicted``, 1 from ``cutoff``.
 
@@ -163,9 +212,7 @@ def score_toxicity(
     """
     known = materialize(verdicts(labels, F.col("toxic") == 1))
     evidence = materialize(gather_evidence(docs, train_dictionaries(docs, known, max_texts, max_bytes)))
-    calibration = calibrate(evidence, known)
-    scored = evidence.select("doc_id", "blob", (calibration.score() if calibration else F.lit(0.0)).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
+    return _scores(evidence, calibrate(evidence, known), cutoff)
 
 
 def drop_toxic(docs: DataFrame, scores: DataFrame) -> DataFrame:

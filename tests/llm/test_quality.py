@@ -119,3 +119,10 @@ def test_useless_labels_and_empty_tables_leave_only_the_fixed_checks(spark):
     kept = drop_low_quality(docs, DecisionList())
     assert kept.dtypes == docs.dtypes and kept.count() == 6
     assert judge_quality(docs.limit(0), DecisionList()).collect() == []
+
+
+def test_saved_rules_come_back_with_their_exact_thresholds(store):
+    short_junk = Condition("symbols_per_word", True, 0.1 + 0.2), Condition("n_words", False, 40.5)
+    for rules in (DecisionList((short_junk, (Condition("echo_share", True, 1e-9),))), DecisionList()):
+        rules.save(store)
+        assert DecisionList.load(store) == rules

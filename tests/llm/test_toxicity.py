@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from placegauge.llm import queries
 from placegauge.llm.dictionaries import train_dictionary, without_copies
-from placegauge.llm.toxicity import Dictionaries, drop_toxic, score_toxicity, weigh_windows
+from placegauge.llm.toxicity import (
+    Dictionaries,
+    ToxicityModel,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+    weigh_windows,
+)
 from placegauge.storage.tables import small_table
 from tests.helpers import as_if_large, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
@@ -85,6 +92,20 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert score_toxicity(docs.limit(0), labels.limit(0)).collect() == []
 
 
+def test_a_saved_model_scores_later_documents_as_if_they_had_been_there(spark, store):
+    labelled = [(key, prose(key, 80) if key % 5 else insulting(key)) for key in range(100, 400)]
+    labels = small_table(spark, [(key, int(key % 5 == 0)) for key, _ in labelled], "doc_id long, toxic int")
+    later = [(20, insulting(20)), *ODD_ROWS[:6]]
+    train_toxicity(documents(spark, labelled), labels).save(store)
+    scores = ToxicityModel.load(store).score(documents(spark, later))
+    assert rows_of(scores.where("predicted = 1"), "doc_id") == [(20,)]
+    assert rows_of(scores) == rows_of(score_toxicity(documents(spark, labelled + later), labels).where("doc_id < 100"))
+
+    untrained = ToxicityModel(Dictionaries(b"", b""), None)
+    untrained.save(store)
+    assert ToxicityModel.load(store) == untrained
+
+
 def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, larger_data_dir, tmp_path):
     docs, labels = (queries.read_corpus_table(spark, larger_data_dir, name) for name in ("documents", "labels"))
     scores = queries.score_documents(spark, larger_data_dir)
