@@ -58,14 +58,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is a table of the store at ``out_dir``, by default of one that lasts until the application ends.
+    With ``resume``, the inputs are taken to be unchanged, and a stage is skipped if the store has what it made of
+    its predecessor's current result.
     """
     store, docs = Store(spark, out_dir or temporary_path(spark)), read_corpus_table(spark, sf_dir, "documents")
+    source = str(sf_dir)
     for name, stage in STAGES:
-        docs = store.write(name, stage(spark, docs, sf_dir))
+        if not (resume and store.has(name) and store.notes(name).get("source") == source):
+            store.write(name, stage(spark, docs, sf_dir), source=source)
+        docs, source = store.read(name), store.path(name)
     return docs
 
 
@@ -73,5 +78,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data_dir", help="folder of the tables documents and labels")
     parser.add_argument("out_dir", help="root of the store that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="go on at the first stage that a stopped run left undone")
     arguments = parser.parse_args()
-    run(create_session(), arguments.data_dir, arguments.out_dir)
+    run(create_session(), arguments.data_dir, arguments.out_dir, arguments.resume)

@@ -50,6 +50,31 @@ def test_empty_tables_pass_through_all_stages(spark, data_dir, tmp_path):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+def test_a_stopped_run_resumes_without_taking_an_older_run_for_its_own(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def run_with(steps, resume):
+        def adding(name, step):
+            def stage(spark, docs, sf_dir):
+                calls.append(name)
+                if step is None:
+                    raise InterruptedError
+                return docs.selectExpr(f"doc_id + {step} AS doc_id")
+
+            return name, stage
+
+        calls.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(adding, "abc", steps)))
+        return rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path), resume))
+
+    earlier = run_with([0, 0, 0], resume=True)
+    with pytest.raises(InterruptedError):
+        run_with([1, None, 100], resume=False)
+    resumed = run_with([1, 10, 100], resume=True)
+    assert calls == ["b", "c"] and resumed == [(key + 111,) for (key,) in earlier]
+    assert run_with([None] * 3, resume=True) == resumed and calls == []
+
+
 def test_the_command_line_runs_a_query(spark, data_dir, tmp_path):
     main(["archive_pages", data_dir, "--out-dir", str(tmp_path / "warc"), "--save", str(tmp_path / "rows")])
     assert spark.read.parquet(str(tmp_path / "rows")).count() == sample_table(data_dir, "pages").num_rows
