@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegauge.llm.texts import whole_text
-from placegauge.operators.lookups import fits_broadcast
+from placegauge.operators.lookups import fits_broadcast, lookup
+from placegauge.storage.scratch import materialized
+
+# Stores a table for as long as an operator needs it.
+Keep = Callable[[DataFrame], DataFrame]
+
+# A Bloom filter has at most so many words of 64 bits. With four keys to a word, it lets one in 200 others pass.
+MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 4
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Keep]:
+    """A function that computes a table once and keeps it in the shared folder until the block ends."""
+    with ExitStack() as scratch:
+        yield lambda table: scratch.enter_context(materialized(table))
 
 
 def blob_id() -> Column:
@@ -19,12 +37,44 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def with_results(rows: DataFrame, *results: str, without: str | None = None) -> DataFrame:
+    """The columns of ``whole_row`` again, followed by the ``results``, which replace any of their names."""
+    replaced = {name.lower() for name in (*results, without) if name}
+    carried = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
+    return rows.select(*(F.col("row")[name].alias(name) for name in carried), *results)
+
+
+def screen(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key the stored ``table`` may have, and those whose key it hasn't. Neither kind is shuffled.
+
+    They are told apart by a blocked Bloom filter (Putze et al., 2007), which is broadcast. However many keys there
+    are, it stays within ``MAX_FILTER_WORDS``; it then only lets more rows pass.
+    """
+    word = F.pmod("_hash", F.lit(min(table.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >>> {shift} & 63))" for shift in (40, 46, 52, 58)))
+    words = table.select(F.xxhash64(key).alias("_hash")).groupBy(word).agg(F.bit_or(bits)).toDF("_word", "_bits")
+    probed = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def one_of_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Every row of ``wanted``, joined to one of the wide ``rows`` that have its key.
+    """Every row of the stored table ``wanted``, joined to one of the wide ``rows`` that have its key.
 
-    Copies collapse before the shuffle, so a hot key sends one row per task. If ``wanted`` passes the session's
-    size check for broadcasts, the rows that it doesn't ask for aren't shuffled at all.
+    Copies collapse before the shuffle, so a hot key sends one row per task. Of the rows that aren't asked for, none
+    is shuffled if ``wanted`` passes the session's size check for broadcasts, and otherwise few.
     """
     if fits_broadcast(wanted):
         rows = rows.join(wanted.select(key), key, "left_semi")
+    else:
+        rows, _ = screen(rows, wanted, key)
     return rows.dropDuplicates([key]).join(wanted, key)
+
+
+def sparse_lookup(rows: DataFrame, facts: DataFrame, counted: DataFrame, weight: str | None = None) -> DataFrame:
+    """A ``lookup`` of stored facts about a few blobs, in which the wide rows of the other blobs stay where they are."""
+    if fits_broadcast(facts):
+        return rows.join(facts, "blob", "left")
+    concerned, others = screen(rows, facts, "blob")
+    joined = lookup(concerned, facts, ["blob"], counted=counted, weight=weight)
+    return joined.unionByName(others, allowMissingColumns=True)

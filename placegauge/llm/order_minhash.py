@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from placegauge.llm.texts import dense_ids, offsets_of, run_positions, split_words
+from placegauge.llm.texts import dense_ids, mixed, offsets_of, run_positions, split_words
 
 _ALIGNED_ROWS = 128
 _OVERLAP_COLUMNS = 4096
@@ -47,13 +47,6 @@ class Likeness:
         return np.ceil((kmers + other_kmers) * self.similarity / (1 + self.similarity) - _ROUNDING).astype(np.int64)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The finalizer of SplitMix64."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
-
-
 def _multipliers(count: int, seed: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(f"{seed} {number}") | 1 for number in range(count)], np.uint64)
 
@@ -100,7 +93,7 @@ class Kmers:
         repeated = repeated[np.argsort(kinds[repeated], kind="stable")]
         earlier = np.zeros(len(kinds), np.uint64)
         earlier[repeated] = run_positions(kinds[repeated])
-        return _mixed(self.hashes + earlier)
+        return mixed(self.hashes + earlier)
 
 
 def sketch(kmers: Kmers, likeness: Likeness) -> np.ndarray:
@@ -118,7 +111,7 @@ def sketch(kmers: Kmers, likeness: Likeness) -> np.ndarray:
             keys[picked[-1]] = spent
         digest = np.full(len(starts), factor)
         for in_text_order in np.sort(picked, axis=0):
-            digest = _mixed(digest + labelled[in_text_order])
+            digest = mixed(digest + labelled[in_text_order])
         sketches.append(digest)
     return np.stack(sketches, axis=1).view(np.int64)
 

@@ -112,6 +112,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), parts.value_parent_indices().filter(is_word).to_numpy()
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
     """Numbers from 0, in order of first appearance, that are equal exactly where the values are."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
