@@ -15,7 +15,10 @@ QUERIES = (
     queries.judge_documents,
     queries.score_documents,
     queries.group_documents,
+    queries.trim_documents,
     queries.scan_documents,
+    queries.infill_documents,
+    queries.audit_conversations,
     queries.round_trip_documents,
     queries.pack_documents,
     queries.shard_documents,

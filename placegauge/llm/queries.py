@@ -1,8 +1,8 @@
 """Each operator applied to the whole tables of a data folder, with a compact account of what it produced.
 
 The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding). A query that writes files takes a new folder ``out_dir`` for
-them; without one they last until the application ends.
+url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). A query that
+writes files takes a new folder ``out_dir`` for them; without one they last until the application ends.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegauge.llm import bpe, near_duplicates, neighbours, packing, quality, secret_scan, sharding, toxicity, warc
+from placegauge.llm.conversations import repair_conversations, summarize_repairs
+from placegauge.llm.fill_in_middle import fill_in_middle, restored
+from placegauge.llm.substrings import remove_repeats
 from placegauge.llm.task_files import temporary_path
 from placegauge.llm.token_files import read_token_files, write_token_files
 from placegauge.llm.tokenizing import vocabulary_file
@@ -138,3 +141,29 @@ def export_tokens(
     docs, folder = read_corpus_table(spark, data_dir, "documents"), out_dir or temporary_path(spark)
     write_token_files(docs, folder, vocabulary_file(EXPORT_TOKENIZER, tokenizer_dir), EXPORT_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents to fill in their middle; lists digests of each example and its restoration."""
+    examples = fill_in_middle(read_corpus_table(spark, data_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def audit_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, the cheapest edits that mend its structure, and a digest of what they leave."""
+    return summarize_repairs(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def trim_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 35 words or more that comes twice; lists word counts and a digest of the words left."""
+    trimmed = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
