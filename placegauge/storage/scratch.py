@@ -63,3 +63,13 @@ def materialized(table: DataFrame) -> Iterator[DataFrame]:
         yield stored
     finally:
         discard()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder within the shared one, for one block."""
+    folder, discard = files.make_temporary_folder(spark, shared_folder(spark))
+    try:
+        yield folder
+    finally:
+        discard()

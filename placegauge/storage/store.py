@@ -4,6 +4,10 @@ Nothing is changed in place. Each write goes to a new folder ``<root>/<name>/<nu
 its manifest exists, so a stopped job leaves the previous table readable and can simply be repeated, and a
 table can be rewritten from itself. A name has one writer at a time. The store never deletes anything;
 ``Store.superseded`` lists what a retention policy may expire.
+
+Two things keep tables that belong together from being mixed with others. A *run* pins the versions that one job
+read and wrote, and its folder is itself the root of a store that shows just those. And a table may note what it was
+``made_from``, so that it isn't served once any of that has been replaced.
 """
 
 from __future__ import annotations
@@ -19,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placegauge.storage import files
+from placegauge.storage.runs import MANIFEST, RUNS, STARTED, RunRecord
 from placegauge.storage.scratch import shared_folder
 from placegauge.storage.tables import MissingTable, write_parquet
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "_manifest.json"
 FULL = "full"
 CHANGES = "changes"
 
@@ -33,7 +37,19 @@ MAX_PENDING_CHANGES = 8
 
 
 def _kind(version: str) -> str:
-    return version.rpartition("/")[2].partition("-")[2]
+    return version.partition("-")[2]
+
+
+def _number(version: str) -> int:
+    return int(version.rpartition("/")[2].partition("-")[0])
+
+
+def _needed(versions: list[str]) -> list[str]:
+    """The last full version with the changes after it, or the last write of every part."""
+    full = [position for position, version in enumerate(versions) if _kind(version) == FULL]
+    if full:
+        return versions[full[-1] :]
+    return sorted({_kind(version): version for version in versions}.values())
 
 
 def _replaced(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,32 +57,64 @@ def _replaced(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Data
 
 
 class Store:
-    """Named, versioned results under one root. Without a root, a new one in the shared folder is taken."""
+    """Named, versioned results under one root. Without a root, a new one in the shared folder is taken.
+
+    If the root is the folder of a ``run``, the tables lie in that run's ``home`` and are seen as the run saw them.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/placegauge-results-{uuid.uuid4().hex}"
+        self.run = RunRecord.at(spark, self.root)
+        self.home = self.run.home if self.run else self.root
 
     def has(self, name: str) -> bool:
         """Whether a write under this name has finished."""
-        return bool(self._versions(name))
+        return bool(self.versions(name))
+
+    def versions(self, name: str) -> list[str]:
+        """The finished versions that make up a table now; none if it hasn't been written."""
+
+        def newest() -> list[str]:
+            return _needed(self._finished(name))
+
+        return self.run.versions(name, newest) if self.run else newest()
+
+    def number(self, name: str) -> int:
+        """The number of the newest finished version, counted from 1."""
+        return _number(self.path(name))
 
     def path(self, name: str) -> str:
         """The folder of the newest finished version."""
-        return self._current(name)[-1]
+        return self._folders(name)[-1]
 
     def notes(self, name: str) -> dict[str, Any]:
         """What was noted with the newest finished version."""
         return files.read_json(self.spark, f"{self.path(name)}/{MANIFEST}")
 
+    def stamp(self, *names: str) -> dict[str, list[str]]:
+        """The present versions of these tables, to be noted as what another is ``made_from``."""
+        return {name: self.versions(name) for name in names}
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table is there, and nothing that it was made from, directly or not, has changed since."""
+        if not self.has(name):
+            return False
+        sources = self.notes(name).get("made_from", {})
+        return self.stamp(*sources) == sources and all(self.is_current(source) for source in sources if sources[source])
+
     @contextmanager
     def new_version(self, name: str, kind: str = FULL, /, **notes: Any) -> Iterator[str]:
         """A folder to write into. It becomes the newest version if the block ends without an error."""
-        started = files.matching(self.spark, f"{self.root}/{name}/[0-9]*-*")
-        number = int(started[-1].rpartition("/")[2].partition("-")[0]) + 1 if started else 1
-        folder = f"{self.root}/{name}/{number:08d}-{kind}"
+        if self.run and self.run.manifest:
+            raise PermissionError(f"the run {self.run.name} has finished and can't be written to")
+        version = f"{self._next_number(name):08d}-{kind}"
+        earlier = self.versions(name) if self.run and kind != FULL else []
+        folder = f"{self.home}/{name}/{version}"
         yield folder
         files.write_json(self.spark, f"{folder}/{MANIFEST}", notes)
+        if self.run:
+            self.run.pin(name, _needed([*earlier, version]))
         log.info("wrote %s", folder)
 
     def report(self, name: str, /, **notes: Any) -> None:
@@ -92,15 +140,15 @@ class Store:
             return
         with self.new_version(name, CHANGES, schema=changes.schema.jsonValue(), keys=list(keys)) as folder:
             write_parquet(changes, folder)
-        if len(self._current(name)) > 1 + MAX_PENDING_CHANGES:
+        if len(self.versions(name)) > 1 + MAX_PENDING_CHANGES:
             self.write(name, self.read(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A table as its finished writes leave it. Later writes don't affect the returned frame."""
-        current = self._current(name)
+    def read(self, name: str, versions: Sequence[str] = ()) -> DataFrame:
+        """A table as its finished writes leave it, or as earlier ``versions`` did. Later writes don't affect it."""
+        current = self._folders(name, versions)
         notes = files.read_json(self.spark, f"{current[-1]}/{MANIFEST}")
         reader = self.spark.read.schema(StructType.fromJson(notes["schema"]))
-        if _kind(current[-1]) != CHANGES:
+        if not current[-1].endswith(f"-{CHANGES}"):
             return reader.parquet(*current)
         changes = reader.parquet(*current[1:])
         if len(current) > 2:
@@ -109,28 +157,61 @@ class Store:
         return _replaced(reader.parquet(current[0]), changes, notes["keys"])
 
     def superseded(self, name: str) -> list[str]:
-        """The finished versions that ``read`` no longer needs."""
-        return sorted(set(self._versions(name)) - set(self._current(name)))
+        """The finished versions that neither ``read`` nor any run needs. Expiring a run's folder frees its own."""
+        finished = self._finished(name)
+        pinned = (self.open_run(run).run.tables().get(name, []) for run in self._finished(RUNS, STARTED))
+        unneeded = set(finished).difference(_needed(finished), *pinned)
+        return [f"{self.home}/{name}/{version}" for version in sorted(unneeded)]
+
+    def start_run(self, job: str, like: str | None = None) -> Store:
+        """The store of a new run. It begins with the tables of the run named ``like``, if one is."""
+        record = RunRecord(self.spark, self.home, f"{self._next_number(RUNS):08d}-{job}")
+        record.start(self.open_run(like).run.tables() if like else {})
+        return self.open_run(record.name)
+
+    @contextmanager
+    def new_run(self, job: str) -> Iterator[Store]:
+        """``start_run`` for one block. The run counts as finished if the block ends without an error."""
+        started = self.start_run(job)
+        yield started
+        started.run.seal()
+
+    def open_run(self, name: str) -> Store:
+        """The store as the named run saw it. Its ``root`` can be given wherever that of a store is asked for."""
+        return Store(self.spark, f"{self.home}/{RUNS}/{name}")
+
+    def finished_runs(self, job: str | None = None) -> list[str]:
+        """The names of all finished runs, or of one job's, from the oldest to the newest."""
+        return [name for name in self._finished(RUNS) if job in (None, _kind(name))]
 
-    def _versions(self, name: str) -> list[str]:
-        manifests = files.matching(self.spark, f"{self.root}/{name}/*/{MANIFEST}")
-        return [manifest.removesuffix(f"/{MANIFEST}") for manifest in manifests]
+    def _finished(self, name: str, mark: str = MANIFEST) -> list[str]:
+        return [path.split("/")[-2] for path in files.matching(self.spark, f"{self.home}/{name}/*/{mark}")]
 
-    def _current(self, name: str) -> list[str]:
-        """The last full version with the changes after it, or the last write of every part."""
-        versions = self._versions(name)
-        if not versions:
+    def _next_number(self, name: str) -> int:
+        started = files.matching(self.spark, f"{self.home}/{name}/[0-9]*-*")
+        return _number(started[-1]) + 1 if started else 1
+
+    def _folders(self, name: str, versions: Sequence[str] = ()) -> list[str]:
+        if not (versions := versions or self.versions(name)):
             raise MissingTable(f"{name} hasn't been written under {self.root}; run the job that makes it")
-        full = [position for position, version in enumerate(versions) if _kind(version) == FULL]
-        if full:
-            return versions[full[-1] :]
-        return sorted({_kind(version): version for version in versions}.values())
+        return [f"{self.home}/{name}/{version}" for version in versions]
+
+
+def store_with(spark: SparkSession, root: str | None, name: str) -> Store | None:
+    """The store at ``root``, if one is given and the named table in it ``is_current``."""
+    store = Store(spark, root) if root else None
+    return store if store and store.is_current(name) else None
+
+
+def stamp_from(store: Store, root: str | None, *names: str) -> dict[str, list[str]]:
+    """``Store.stamp`` for tables that were looked up at ``root``. Those of any other store count as absent."""
+    return store.stamp(*names) if str(root).rstrip("/") == store.root else {name: [] for name in names}
 
 
 def stored_or(spark: SparkSession, root: str | None, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The table from the store at ``root`` if one is given and has it, else as computed."""
-    if root and Store(spark, root).has(name):
-        return Store(spark, root).read(name)
+    """The table from the store at ``root`` if one is given and has a current one, else as computed."""
+    if store := store_with(spark, root, name):
+        return store.read(name)
     if root:
-        log.warning("%s has no table %s, so it is computed from the inputs", root, name)
+        log.warning("%s has no current table %s, so it is computed", root, name)
     return compute()
