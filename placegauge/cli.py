@@ -37,6 +37,10 @@ OPTIONS = {
     "extract": {"choices": list(EXTRACTS), "help": "which extract was delivered; by default the primary one"},
     "multiline": {"action": "store_true", "help": "allow line breaks within fields"},
     "place_dummies": {"action": "store_true", "help": "give the models one more input for each place"},
+    "responses_dir": {"help": "folder of downloaded responses, one to a file"},
+    "signed": {"nargs": "+", "help": "the indicators that may be negative"},
+    "before": {"help": "name of the earlier run, as in the store's folder _runs"},
+    "after": {"help": "name of the later run"},
     "strict": {"action": "store_true", "help": "end with an error unless every check passes"},
 }
 

@@ -29,6 +29,7 @@ from placegauge.session import side_by_side
 from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources import pages, workbooks
 from placegauge.sources.inputs import read_catalog, read_or_empty, read_table, series_of
+from placegauge.sources.responses import LANDED_PAGES, land_responses, pages_among, read_responses
 from placegauge.storage.scratch import checkpoint
 from placegauge.storage.store import Store
 from placegauge.storage.tables import MissingTable, small_table
@@ -49,6 +50,18 @@ def collected(source: str) -> str:
     return f"collected_{source}"
 
 
+def collected_indicators(store: Store) -> list[DataFrame]:
+    """The four collected tables that hold indicators, the primary one first."""
+    return [store.read(collected(source)) for source in COLLECTED_SCHEMAS if source != "names"]
+
+
+def _pages(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The pages to collect from: the files in the settings' ``responses_dir``, else the table ``api_pages``."""
+    if settings.responses_dir:
+        return pages_among(read_responses(spark, settings.responses_dir))
+    return read_table(spark, data_dir, "api_pages")
+
+
 def _report_records(store: Store, source: str, values: DataFrame, indicators: Sequence[str]) -> None:
     counts = dict(values.groupBy("indicator").sum("records").collect())
     store.report(f"{collected(source)}_records", **{name: counts.get(name, 0) for name in indicators})
@@ -57,7 +70,7 @@ def _report_records(store: Store, source: str, values: DataFrame, indicators: Se
 @job
 def collect_geo_registry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The code, name and region of every place in the landed registry pages, without aggregates."""
-    return pages.read_registry(read_table(spark, data_dir, "api_pages"), settings.grid)
+    return pages.read_registry(_pages(spark, data_dir, settings), settings.grid)
 
 
 def _series(spark: SparkSession, data_dir: str, settings: Settings, source: str) -> dict[str, str]:
@@ -69,37 +82,25 @@ def _indicators(source: str, series: Mapping[str, str]) -> list[str]:
     return list(dict.fromkeys([*EXTRACTS[source], *series.values()]))
 
 
-def _indicator_records(spark: SparkSession, data_dir: str, series: Mapping[str, str], grid: Grid) -> DataFrame:
-    return pages.read_indicator_records(read_table(spark, data_dir, "api_pages"), series, grid)
-
-
 @job
 def parse_indicator_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every record of the landed indicator pages, typed, with the reason if it can't be used."""
     series = _series(spark, data_dir, settings, PRIMARY)
-    return _indicator_records(spark, data_dir, series, settings.grid).drop("fetched_at")
+    return pages.read_indicator_records(_pages(spark, data_dir, settings), series, settings.grid).drop("fetched_at")
 
 
 @job
-def audit_page_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_page_pulls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each paged download: its failed attempts, its missing pages, and the page at which to resume."""
-    return pages.audit_pulls(read_table(spark, data_dir, "api_pages"))
+    return pages.audit_pulls(_pages(spark, data_dir, settings))
 
 
-@job
-def collect_dev_indicators(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Store the newest primary indicators of registered, well-covered places, and those places' names.
-
-    A ``scope`` in the settings names the places outright, so that neither registry nor coverage is asked.
-    """
-    store, series = Store(spark, out_dir), _series(spark, data_dir, settings, PRIMARY)
+def _store_dev(store: Store, landed: DataFrame, series: Mapping[str, str], settings: Settings) -> DataFrame:
     indicators = _indicators(PRIMARY, series)
-    records = filter_scope(_indicator_records(spark, data_dir, series, settings.grid), settings.scope)
+    records = filter_scope(pages.read_indicator_records(landed, series, settings.grid), settings.scope)
     newest = pages.newest_values(records).withColumnRenamed("versions", "records")
-    registered = collect_geo_registry(spark, data_dir, settings)
-    values, registry = side_by_side(spark, [partial(checkpoint, newest), partial(checkpoint, registered)])
+    registered = pages.read_registry(landed, settings.grid)
+    values, registry = side_by_side(store.spark, [partial(checkpoint, newest), partial(checkpoint, registered)])
 
     if settings.scope is None:
         wide = merge_indicators(values.repartition("geo").join(registry, "geo", "left_semi"), indicators)
@@ -113,13 +114,19 @@ def collect_dev_indicators(
 
 
 @job
-def collect_health_indicators(
+def collect_dev_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the health indicators, with all records of a place and year reduced to their mean."""
-    store, series = Store(spark, out_dir), _series(spark, data_dir, settings, "health_indicators")
-    indicators = _indicators("health_indicators", series)
-    facts = pages.read_health_facts(read_table(spark, data_dir, "api_pages"), series, settings.grid)
+    """Store the newest primary indicators of registered, well-covered places, and those places' names.
+
+    A ``scope`` in the settings names the places outright, so that neither registry nor coverage is asked.
+    """
+    series = _series(spark, data_dir, settings, PRIMARY)
+    return _store_dev(Store(spark, out_dir), _pages(spark, data_dir, settings), series, settings)
+
+
+def _store_health(store: Store, landed: DataFrame, series: Mapping[str, str], settings: Settings) -> DataFrame:
+    indicators, facts = _indicators("health_indicators", series), pages.read_health_facts(landed, series, settings.grid)
     values = checkpoint(
         filter_scope(facts, settings.scope)
         .groupBy(*KEYS, "indicator")
@@ -131,6 +138,39 @@ def collect_health_indicators(
     return table
 
 
+@job
+def collect_health_indicators(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the health indicators, with all records of a place and year reduced to their mean."""
+    series = _series(spark, data_dir, settings, "health_indicators")
+    return _store_health(Store(spark, out_dir), _pages(spark, data_dir, settings), series, settings)
+
+
+@job
+def collect_response_folder(
+    spark: SparkSession, data_dir: str, responses_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Land a folder of downloaded responses as a table of pages, and collect the registry and both feeds from it.
+
+    Lists the pages with their numbers of records. Files that aren't pages stay in the table with their problem, and
+    are counted in its report.
+    """
+    store = Store(spark, out_dir)
+    responses = land_responses(store, responses_dir)
+    if problems := dict(responses.where("problem IS NOT NULL").groupBy("problem").count().collect()):
+        log.warning("some files in %s aren't pages: %s", responses_dir, problems)
+    store.report(f"{LANDED_PAGES}_report", problems=problems)
+    landed = pages_among(responses)
+    collectors = [
+        partial(store.write, collected("registry"), pages.read_registry(landed, settings.grid)),
+        partial(_store_dev, store, landed, _series(spark, data_dir, settings, PRIMARY), settings),
+        partial(_store_health, store, landed, _series(spark, data_dir, settings, "health_indicators"), settings),
+    ]
+    side_by_side(spark, collectors)
+    return pages.with_record_counts(landed)
+
+
 def _workbook_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "sheet_rows"), read_or_empty(spark, data_dir, "geo_aliases")
 

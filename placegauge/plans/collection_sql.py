@@ -12,6 +12,11 @@ FROM (
     FROM (SELECT *, if(json_valid(body), body, NULL) AS document FROM api_pages))
 """
 
+COUNTED_PAGES = f"""
+SELECT page_id, pull_id, feed, series_code, page_no, fetched_at, body, coalesce(len(records), 0) AS record_count
+FROM ({_PAGES}) WHERE body <> ''
+"""
+
 _RECORDS = f"""
 SELECT page_id, feed, series_code, fetched_at, unnest(records) AS record,
     generate_subscripts(records, 1) - 1 AS pos

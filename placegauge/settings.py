@@ -5,7 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
-from typing import Any
+from typing import Any, ClassVar
 
 from placegauge.schemas import CatalogEntry
 
@@ -51,7 +51,12 @@ class Grid:
 
 @dataclass(frozen=True)
 class Training:
-    """How examples are split in time, and what a model has to reach."""
+    """How examples are split in time, how models are fitted, and what a model has to reach.
+
+    Boosting with validation years stops after ``patience`` trees without gain. Trees whose learning rates add up to
+    ``stage_rate`` choose their splits in the same passes over the rows; at 0, every tree has its own.
+    ``place_effects`` makes the place an input of every fitted model, shrunk by the ridge ``place_penalty``.
+    """
 
     train_end: int = 2019
     test_start: int = 2020
@@ -60,10 +65,56 @@ class Training:
     accept_from_r2: float = 0.70
     overfit_ratio: float = 1.2
     seed: int = 42
+    patience: int = 50
+    stage_rate: float = 1.0
+    place_effects: bool = False
+    place_penalty: float = 1.0
 
     def __post_init__(self) -> None:
         _expect(self.train_end < self.test_start, "test years must follow the training years")
-        _expect(self.folds > 0, "folds must be positive")
+        _expect(self.folds > 0 and self.patience > 0, "folds and patience must be positive")
+        _expect(self.stage_rate >= 0 and self.place_penalty >= 0, "stage_rate and place_penalty must not be negative")
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of gradient-boosted regression trees.
+
+    A leaf's sum of residuals is moved towards 0 by ``l1_penalty``, and divided by its rows plus ``l2_penalty``.
+    """
+
+    name: ClassVar[str] = "boosting"
+
+    trees: int = 15
+    max_depth: int = 4
+    learning_rate: float = 0.3
+    row_share: float = 1.0
+    feature_share: float = 0.7
+    min_leaf_rows: int = 2
+    l1_penalty: float = 0.0
+    l2_penalty: float = 0.0
+
+    def __post_init__(self) -> None:
+        _expect(min(self.trees, self.max_depth, self.learning_rate) > 0, "trees, depth and rate must be positive")
+        _expect(all(0 < share <= 1 for share in (self.row_share, self.feature_share)), "shares must lie in (0, 1]")
+        _expect(min(self.l1_penalty, self.l2_penalty) >= 0, "penalties must not be negative")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Settings of a random regression forest. A node of fewer than ``min_split_rows`` sampled rows isn't split."""
+
+    name: ClassVar[str] = "forest"
+
+    trees: int = 20
+    max_depth: int = 7
+    min_leaf_rows: int = 2
+    max_features: str = "sqrt"
+    min_split_rows: int = 2
+
+    def __post_init__(self) -> None:
+        _expect(min(self.trees, self.max_depth, self.min_leaf_rows) > 0, "trees, depth and leaf rows must be positive")
+        _expect(self.min_split_rows > 1, "a split needs at least two rows")
 
 
 @dataclass(frozen=True)
@@ -82,10 +133,14 @@ class Search:
     forest_depth: tuple[int, int] = (3, 15)
     forest_leaf_rows: tuple[int, int] = (1, 10)
     max_features: tuple[str, ...] = ("sqrt", "log2", "0.5", "0.8")
+    l1_penalty: tuple[float, float] = (1e-5, 10.0)
+    l2_penalty: tuple[float, float] = (1e-5, 10.0)
+    forest_split_rows: tuple[int, int] = (2, 20)
 
     def __post_init__(self) -> None:
         _expect(min(self.boosting_trials, self.forest_trials) > 0, "a search needs at least one trial")
         _expect(bool(self.max_features), "max_features needs at least one choice")
+        _expect(min(self.forest_split_rows) > 1, "a split needs at least two rows")
         for name, ends in vars(self).items():
             if isinstance(ends, tuple) and name != "max_features":
                 _expect(len(ends) == 2 and 0 < ends[0] <= ends[1], f"{name} is not a positive range: {ends}")
@@ -142,13 +197,17 @@ class Settings:
     collected, and ``min_places`` the size a feature table needs to be trained on. ``expected_leaders`` are
     the places that may lead the index without a warning. ``files_per_batch`` bounds a stream's batches.
 
-    ``results_dir`` names the store of an earlier run. Jobs that answer questions then take the panel, scores,
+    ``results_dir`` names a store, or one run in it. Jobs that answer questions then take the panel, scores,
     features, model and attributions that it has, instead of going back to the input tables for them.
-    ``added_indicators`` are further entries of the indicator catalog.
+    ``responses_dir`` names a folder of downloaded responses to collect from, instead of the table ``api_pages``.
+    ``added_indicators`` are further entries of the indicator catalog. ``boosting`` and ``forest`` are what models
+    are fitted with until they have been tuned.
     """
 
     grid: Grid = Grid()
     training: Training = Training()
+    boosting: Boosting = Boosting()
+    forest: Forest = Forest()
     search: Search = Search()
     forecast: Forecast = Forecast()
     view: View = View()
@@ -161,6 +220,7 @@ class Settings:
     expected_leaders: tuple[str, ...] = ()
     files_per_batch: int = 1000
     results_dir: str | None = None
+    responses_dir: str | None = None
     added_indicators: tuple[CatalogEntry, ...] = ()
 
     def __post_init__(self) -> None:
