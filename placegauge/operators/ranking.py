@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegauge.functions.templates import as_rows, number
+from placegauge.functions.templates import as_rows, number, quoted
 from placegauge.operators.lookups import lookup
 from placegauge.storage.scratch import checkpoint, materialize
+from placegauge.storage.tables import small_table
 
 # Approximate ranks place a score among 2^8 equally filled bands of its year.
 _BAND_BITS = 8
@@ -30,16 +33,42 @@ def rank_rows(
     spreads over as many slices as it needs. Each slice numbers its own rows, and only the sizes of the slices
     are combined. ``total`` names a further column for the size of the row's group.
     """
+    sliced = _sliced(rows, order, by)
+    placed = _offsets_by_group(sliced, by) if by else _offsets(sliced)
+    totals = [F.col("_total").alias(total)] if total else []
+    return placed.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(rank), *totals)
+
+
+def with_previous(
+    rows: DataFrame, order: Sequence[Column], columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``previous``: the ``columns`` of the row before in an order without ties, or null for a group's first.
+
+    This is ``lag`` for groups of any size, the whole table included. As in ``rank_rows`` the rows are
+    range-partitioned. Each slice looks back within itself, and only its last row is passed on to the next.
+    """
+    sliced = _sliced(rows, order, by).withColumn("_own", F.struct(F.struct(*columns).alias("_values"), *by))
+    lasts = sliced.groupBy("_slice").agg(F.max_by("_own", "_serial").alias("_carried"))
+    ends = sorted(lasts.collect(), key=itemgetter(0))
+    passed_on = [(following, last) for (_, last), (following, _) in pairwise(ends)]
+    # At most one row per shuffle partition is broadcast.
+    carried = F.broadcast(small_table(rows.sparkSession, passed_on, lasts.schema))
+    before = F.coalesce(F.lag("_own").over(Window.partitionBy("_slice").orderBy("_serial")), "_carried")
+    by_slice = sliced.repartitionById(ends[-1][0] + 1 if ends else 1, "_slice").join(carried, "_slice", "left")
+    in_group = F.expr(" AND ".join(["true", *(f"_before.{name} <=> {name}" for name in map(quoted, by))]))
+    previous = F.when(in_group, F.col("_before._values")).alias("previous")
+    return by_slice.withColumn("_before", before).select(*rows.columns, previous)
+
+
+def _sliced(rows: DataFrame, order: Sequence[Column], by: Sequence[str]) -> DataFrame:
+    """The rows in sorted ranges, with the number of their ``_slice`` and a rising ``_serial``."""
     keys = [*map(F.col, by), *order]
-    # Range bounds come from a sample. The checkpoint makes both reads below see the same slices.
-    sliced = checkpoint(
+    # Range bounds come from a sample. The checkpoint makes all reads see the same slices.
+    return checkpoint(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    placed = _offsets_by_group(sliced, by) if by else _offsets(sliced)
-    totals = [F.col("_total").alias(total)] if total else []
-    return placed.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(rank), *totals)
 
 
 def _slice_sizes(sliced: DataFrame, *by: str) -> DataFrame:
