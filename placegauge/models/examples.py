@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,9 @@ from placegauge.schemas import KEYS
 from placegauge.settings import Training
 from placegauge.storage.scratch import checkpoint
 
+# The columns of an example that aren't features.
+LABELLED = (*KEYS, "split", "label")
+
 # MLlib trees take no nulls. This stand-in lies below every real value, so a tree can split nulls off, no
 # statistic of other rows leaks in, and a null simply goes left at every split.
 NULL_STAND_IN = -1e300
@@ -59,13 +62,23 @@ class Fold(NamedTuple):
     train_years: Sequence[int]
     valid_years: Sequence[int]
 
+    @property
+    def is_train(self) -> Column:
+        """Whether a row is fitted on."""
+        return F.col("year").isin(*self.train_years)
+
+    @property
+    def is_valid(self) -> Column:
+        """Whether a row is validated on."""
+        return F.col("year").isin(*self.valid_years)
+
     def train(self, rows: DataFrame) -> DataFrame:
         """The rows to fit on."""
-        return rows.where(F.col("year").isin(*self.train_years))
+        return rows.where(self.is_train)
 
     def valid(self, rows: DataFrame) -> DataFrame:
         """The rows to validate on."""
-        return rows.where(F.col("year").isin(*self.valid_years))
+        return rows.where(self.is_valid)
 
     @property
     def shared_years(self) -> int:
@@ -112,7 +125,16 @@ class TrainingSet:
     rows: DataFrame
     features: Sequence[str]
     folds: Sequence[Fold]
-    seed: int
+    training: Training
+
+    def before(self, fold: Fold) -> TrainingSet:
+        """The examples that a fold trains on."""
+        return replace(self, rows=fold.train(self.rows), folds=())
+
+    def as_columns(self, rows: DataFrame) -> DataFrame:
+        """Some of the rows with one column per feature, as node tables take them. A null's stand-in goes left too."""
+        columns = (f"features[{position}] AS {quoted(name)}" for position, name in enumerate(self.features))
+        return rows.withColumn("features", vector_to_array("features")).selectExpr(*KEYS, "label", *columns)
 
     def require_folds(self) -> Sequence[Fold]:
         """The folds, for steps that can't do without them."""
@@ -132,7 +154,7 @@ class TrainingSet:
 
 def training_set(matrix: DataFrame, training: Training) -> TrainingSet:
     """Prepare the training rows of a stored ``training_matrix`` once, for any number of fits."""
-    features = matrix.drop(*KEYS, "split", "label").columns
+    features = matrix.drop(*LABELLED).columns
     rows_per_year = training_rows_per_year(matrix)
     if not rows_per_year:
         raise QualityError(f"there is no labelled row up to {training.train_end} to train on")
@@ -150,4 +172,4 @@ def training_set(matrix: DataFrame, training: Training) -> TrainingSet:
         .sortWithinPartitions(*KEYS)
         .select(*KEYS, "label", feature_vector(features))
     )
-    return TrainingSet(rows, features, folds, training.seed)
+    return TrainingSet(rows, features, folds, training)

@@ -1,65 +1,102 @@
-"""A fitted model with its ordered features: predicting with it, saving it and loading it."""
+"""A fitted model with its ordered features: predicting and explaining with it, saving it and loading it."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegauge.functions.templates import number, string
-from placegauge.models.examples import feature_vector
-from placegauge.models.learners import LEARNERS, Boosting, Fitted
-from placegauge.operators.features import with_dummies
+from placegauge.functions.templates import number
+from placegauge.models.attribution import SHAP, tree_attributions
+from placegauge.models.trees import predict_scores, sum_over_trees
+from placegauge.schemas import KEYS, SCHEMAS
+from placegauge.storage.scratch import materialize
 from placegauge.storage.store import Store
+from placegauge.storage.tables import write_parquet
 
-# The part of MLlib's saved tree data that describes the nodes.
-_SAVED_NODES = """
-    treeID int,
-    nodeData struct<
-        id: int, prediction: double, impurityStats: array<double>, leftChild: int, rightChild: int,
-        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+# The name of the input that place effects are attributed to.
+PLACE = "place"
 
+_EFFECTS = "place_effects"
+_EFFECTS_SCHEMA = "geo string, place_rows int, place_effect double"
 
-def member_predictions(vectors: DataFrame, members: Mapping[str, Fitted]) -> DataFrame:
-    """Replace the ``features`` vector by one ``<member>_prediction`` per fitted member."""
-    for name, member in members.items():
-        vectors = member.transform(vectors).withColumnRenamed("prediction", f"{name}_prediction")
-    return vectors.drop("features")
 
-
-def _tree_weights(name: str, member: Fitted) -> list[float]:
-    """What each tree's leaf counts for: boosting adds its trees up, a forest averages them."""
-    weights = member.treeWeights
-    return weights if name == Boosting.name else [1 / len(weights)] * len(weights)
+def member_predictions(table: DataFrame, members: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of a table of features, and one ``<member>_prediction`` per node table."""
+    outputs = [f"{name}_prediction" for name in members]
+    for output, nodes in zip(outputs, members.values(), strict=True):
+        carried = [*keep, *outputs[:-1]] if output == outputs[-1] else table.columns
+        table = sum_over_trees(table, nodes, predict_scores, carried).withColumnRenamed("predicted_score", output)
+    return table
 
 
 @dataclass(frozen=True)
 class Model:
-    """An intercept plus shares of fitted members: one member at full share, or a stack of several."""
+    """An intercept plus shares of tree models, given as node tables: one at full share, or a stack of several.
+
+    ``effects``, if it has any, add one number per place. They are a table too, so there may be any number of places.
+    """
 
     name: str
     features: Sequence[str]
-    members: Mapping[str, Fitted]
+    members: Mapping[str, DataFrame]
     shares: Mapping[str, float]
     intercept: float = 0.0
+    effects: DataFrame | None = None
 
     @classmethod
-    def single(cls, name: str, features: Sequence[str], member: Fitted) -> Model:
-        """The model that is just this member."""
-        return cls(name, features, {name: member}, {name: 1.0})
+    def single(cls, name: str, features: Sequence[str], nodes: DataFrame) -> Model:
+        """The model that is just these trees."""
+        return cls(name, features, {name: nodes}, {name: 1.0})
 
     @property
     def blend(self) -> Column:
-        """The model's output, given the columns of ``member_predictions``."""
+        """The output of the model's trees, given the columns of ``member_predictions``."""
         parts = (f"{number(share)} * {name}_prediction" for name, share in self.shares.items())
         return F.expr(" + ".join([number(self.intercept), *parts]))
 
-    def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of a table of features, with each member's output and ``prediction``."""
-        vectors = with_dummies(table, self.features).select(*keep, feature_vector(self.features))
-        return member_predictions(vectors, self.members).withColumn("prediction", self.blend)
+    def with_effects(self, outputs: DataFrame, penalty: float) -> Model:
+        """The model with the place as a further input, from ``member_predictions`` of its labelled training rows.
+
+        This is a ridge regression of the residuals on one dummy per place. As no row has two places, each
+        coefficient is found on its own: the sum of the place's residuals over its rows plus the penalty.
+        """
+        effect = F.sum(F.col("label") - self.blend) / (F.count("*") + penalty)
+        effects = outputs.groupBy("geo").agg(F.count("*").cast("int").alias("place_rows"), effect.alias("place_effect"))
+        return replace(self, effects=materialize(effects))
+
+    def _effects_of(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.effects, "geo", "left").fillna({"place_rows": 0, "place_effect": 0.0})
+
+    def complete(self, outputs: DataFrame) -> DataFrame:
+        """Add ``prediction`` to ``member_predictions``, and any effects. A place that wasn't trained on has none."""
+        if self.effects is None:
+            return outputs.withColumn("prediction", self.blend)
+        return self._effects_of(outputs).withColumn("prediction", self.blend + F.col("place_effect"))
+
+    def predict(self, table: DataFrame, keep: Sequence[str] = KEYS) -> DataFrame:
+        """The ``keep`` columns of a table of features, ``geo`` among them, with what ``complete`` gives."""
+        return self.complete(member_predictions(table, self.members, keep))
+
+    def explain(self, table: DataFrame, keep: Sequence[str] = KEYS) -> DataFrame:
+        """``tree_attributions`` for a table of features. A stack is explained through its first, boosted member.
+
+        A place's effect is its own attribution, to the input ``PLACE``: it is what knowing the place adds.
+        """
+        explain = partial(tree_attributions, features=self.features)
+        explained = sum_over_trees(table, next(iter(self.members.values())), explain, keep)
+        if self.effects is None:
+            return explained
+        added = {SHAP + PLACE: F.col("place_effect"), "predicted_score": F.expr("predicted_score + place_effect")}
+        return self._effects_of(explained).withColumns(added).drop("place_rows", "place_effect")
+
+    def fingerprint(self) -> str:
+        """A text that is the same for every copy of this model, and differs for any other."""
+        tables = [*self.members.values(), *([] if self.effects is None else [self.effects])]
+        return " ".join(str(table.agg(F.expr("bit_xor(xxhash64(*))")).first()[0]) for table in tables)
 
     def save(self, store: Store, name: str, **notes: object) -> None:
         """Replace the model that is stored under this name."""
@@ -68,39 +105,24 @@ class Model:
             "features": list(self.features),
             "shares": dict(self.shares),
             "intercept": self.intercept,
-            "tree_weights": {kind: _tree_weights(kind, member) for kind, member in self.members.items()},
+            _EFFECTS: self.effects is not None,
         }
         with store.new_version(name, **notes) as folder:
-            for kind, member in self.members.items():
-                member.save(f"{folder}/{kind}")
+            for member, nodes in self.members.items():
+                write_parquet(nodes, f"{folder}/{member}")
+            if self.effects is not None:
+                write_parquet(self.effects, f"{folder}/{_EFFECTS}")
 
     @classmethod
     def load(cls, store: Store, name: str) -> Model:
         """The model that is stored under this name."""
         notes, folder = store.notes(name), store.path(name)
-        members = {kind: LEARNERS[kind].model_type.load(f"{folder}/{kind}") for kind in notes["shares"]}
-        return cls(notes["model"], notes["features"], members, notes["shares"], notes["intercept"])
+        if _EFFECTS not in notes:
+            raise ValueError(f"{folder} holds no node tables; train the model again")
 
+        def table(part: str, schema: str) -> DataFrame:
+            return store.spark.read.schema(schema).parquet(f"{folder}/{part}")
 
-def stored_nodes(store: Store, name: str) -> DataFrame:
-    """A stored model's trees as a node table whose reached leaves add up to its output.
-
-    Of a stack, these are the trees of its first member, the boosted one.
-    """
-    notes = store.notes(name)
-    kind, weights = next(iter(notes["tree_weights"].items()))
-    feature = f"array({', '.join(map(string, notes['features']))})[split.featureIndex]"
-    weight = f"array({', '.join(map(number, weights))})[treeID]"
-    saved = store.spark.read.schema(_SAVED_NODES).parquet(f"{store.path(name)}/{kind}/data")
-    return saved.selectExpr("treeID", "nodeData.*", "nodeData.leftChild < 0 AS is_leaf").selectExpr(
-        "id AS node_id",
-        "treeID AS tree_no",
-        "is_leaf",
-        f"if(is_leaf, '', {feature}) AS feature",
-        "if(is_leaf, 0D, split.leftCategoriesOrThreshold[0]) AS threshold",
-        "true AS null_left",
-        "if(is_leaf, id, leftChild) AS left_id",
-        "if(is_leaf, id, rightChild) AS right_id",
-        f"if(is_leaf, prediction * {weight}, 0D) AS leaf_value",
-        "impurityStats[0] AS cover",
-    )
+        members = {member: table(member, SCHEMAS["model_nodes"]) for member in notes["shares"]}
+        effects = table(_EFFECTS, _EFFECTS_SCHEMA) if notes[_EFFECTS] else None
+        return cls(notes["model"], notes["features"], members, notes["shares"], notes["intercept"], effects)

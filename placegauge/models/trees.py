@@ -22,6 +22,9 @@ from placegauge.storage.tables import fetch_small
 MAX_NODES = 2_000_000
 MAX_TREES = 1_000_000
 
+# In the node tables that are made here, the bits of an id from this one on are the number of its tree.
+TREE_BITS = 32
+
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ _CARRIED = f"""coalesce(
     last({{c}}, true) OVER ({SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
     first({{c}}, true) OVER ({SERIES} RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))"""
 
-MAX_MASK_COLUMNS = 63
+# The bits that are used of each word of a mask.
+_WORD_BITS = 63
 
 
 def _rewritten(panel: DataFrame, columns: Sequence[str], template: str) -> DataFrame:
@@ -34,18 +35,28 @@ def fill_gaps(panel: DataFrame, indicators: Sequence[str]) -> DataFrame:
     return _rewritten(panel, indicators, _CARRIED)
 
 
-def clip_non_negative(panel: DataFrame, indicators: Sequence[str]) -> DataFrame:
-    """Raise impossible negative values to 0; null stays null."""
-    floored = [name for name in indicators if name not in SIGNED_INDICATORS]
-    return _rewritten(panel, floored, "if({c} < 0, 0D, {c})")
+def clip_non_negative(
+    panel: DataFrame, indicators: Sequence[str], signed: Collection[str] = SIGNED_INDICATORS
+) -> DataFrame:
+    """Raise impossible negative values to 0, except in the ``signed`` indicators; null stays null."""
+    return _rewritten(panel, [name for name in indicators if name not in signed], "if({c} < 0, 0D, {c})")
 
 
 def null_mask(indicators: Sequence[str]) -> Column:
-    """A number whose n-th bit is set if the row's n-th indicator is null."""
-    if len(indicators) > MAX_MASK_COLUMNS:
-        raise ValueError(f"a mask covers at most {MAX_MASK_COLUMNS} indicators, got {len(indicators)}")
-    bits = (f"if({quoted(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(indicators))
-    return F.expr(" | ".join(bits))
+    """The row's null indicators as a bit set, of as many words as it takes."""
+    bits = [f"if({quoted(name)} IS NULL, {1 << bit % _WORD_BITS}L, 0L)" for bit, name in enumerate(indicators)]
+    words = (" | ".join(bits[first : first + _WORD_BITS]) for first in range(0, len(bits), _WORD_BITS))
+    return F.expr(f"array({', '.join(words)})")
+
+
+def is_marked(mask: str, position: str | int) -> str:
+    """SQL for whether a ``null_mask`` has the indicator at a position, counted from 0."""
+    return f"getbit({mask}[{position} div {_WORD_BITS}], {position} % {_WORD_BITS}) = 1"
+
+
+def count_marked(mask: str) -> str:
+    """SQL for the number of indicators in a ``null_mask``."""
+    return f"aggregate({mask}, 0, (marked, word) -> marked + bit_count(word))"
 
 
 def null_profile(panel: DataFrame, indicators: Sequence[str]) -> DataFrame:

@@ -64,18 +64,21 @@ class IndexSpec:
         return [entry for entry in self.members if entry.pillar == pillar]
 
 
-def with_bounds(panel: DataFrame, indicators: Sequence[str], scope: str | None = None) -> DataFrame:
+def with_bounds(
+    panel: DataFrame, indicators: Sequence[str], scope: str | None = None, among: DataFrame | None = None
+) -> DataFrame:
     """Add ``<indicator>_low`` and ``_high``: its extremes in the panel, or among rows of the same ``scope``.
 
     The panel is read for the bounds right away and again by the result, so pass a stored one. Filters on the
-    result don't move the bounds.
+    result don't move the bounds. ``among`` names another panel to take them from.
     """
+    among = panel if among is None else among
     extremes = [*for_each(indicators, "min({c})", "{}_low"), *for_each(indicators, "max({c})", "{}_high")]
     if not extremes:
         return panel
     if scope:
-        return lookup(panel, materialize(panel.groupBy(scope).agg(*extremes)), [scope])
-    bounds = panel.agg(*extremes).first().asDict()
+        return lookup(panel, materialize(among.groupBy(scope).agg(*extremes)), [scope])
+    bounds = among.agg(*extremes).first().asDict()
     if empty := [name for name in indicators if bounds[f"{name}_low"] is None]:
         log.warning("skipped in the index, since they have no value: %s", ", ".join(empty))
     return panel.select("*", *named({name: number(value) for name, value in bounds.items()}))

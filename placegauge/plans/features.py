@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 
 from placegauge.jobs import job
 from placegauge.operators.features import FEATURES, FeatureSpec, derive_features, dummy_levels, one_hot, pack_indicators
-from placegauge.operators.filling import clip_non_negative, fill_gaps
+from placegauge.operators.filling import count_marked
 from placegauge.operators.index import IndexSpec, add_scores, attach_scores
 from placegauge.operators.lookups import attach_names, fits_broadcast
 from placegauge.operators.panel import collapse_duplicates, dense_grid, filter_scope, panel_places, stack
 from placegauge.operators.quality import QualityReport, check_keys, check_values, schema_problems
 from placegauge.plans.collection import collect_dev_indicators
-from placegauge.plans.index import SCORES, index_spec, store_scores
+from placegauge.plans.index import current_spec, store_scores
 from placegauge.plans.panel import (
+    FILLED_PANEL,
     IMPUTED_PANEL,
     RAW_PANEL,
+    SCORES,
     current_panel,
     fill_panel_gaps,
+    filled,
     filled_panel,
     harmonize_panel,
     revised_panel,
     store_imputed_panel,
     store_raw_panel,
+    stored_panel,
 )
 from placegauge.plans.runs import run_stages
 from placegauge.schemas import INDICATORS, KEYS, PRIMARY
@@ -35,8 +39,8 @@ from placegauge.session import side_by_side
 from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources.csv_files import read_csv, write_csv
 from placegauge.sources.inputs import read_extracts, read_or_empty, read_table
-from placegauge.storage.scratch import materialize, materialized
-from placegauge.storage.store import Store, stored_or
+from placegauge.storage.scratch import materialize
+from placegauge.storage.store import Store, store_with, stored_or
 from placegauge.storage.tables import measure_columns
 
 FEATURE_TABLE = "features"
@@ -52,55 +56,61 @@ STAGE_COLUMNS = {
 }
 
 
-def _fresh_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return derive_features(fill_panel_gaps(spark, data_dir, settings))
-
-
 def store_feature_list(store: Store, spec: FeatureSpec) -> None:
     """Note the indicators and the ordered features of a store's tables."""
     store.report(FEATURE_LIST, indicators=list(spec.indicators), features=spec.names)
 
 
+def stored_feature_spec(store: Store) -> FeatureSpec:
+    """The features of a store's feature table."""
+    return FeatureSpec.over(store.notes(FEATURE_LIST)["indicators"]) if store.has(FEATURE_LIST) else FEATURES
+
+
 def feature_spec(spark: SparkSession, root: str | None) -> FeatureSpec:
-    """The features of the feature table in the store at ``root`` if it has one, else those of the extracts."""
-    if root and (store := Store(spark, root)).has(FEATURE_LIST) and store.has(FEATURE_TABLE):
-        return FeatureSpec.over(store.notes(FEATURE_LIST)["indicators"])
-    return FEATURES
+    """The features of ``feature_rows`` with the store at ``root``."""
+    if store := store_with(spark, root, FEATURE_TABLE):
+        return stored_feature_spec(store)
+    panel = stored_panel(spark, root)
+    return FEATURES if panel is None else FeatureSpec.over(measure_columns(panel))
 
 
 def feature_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The keys and all features as plain columns: an earlier run's, else those of the extracts."""
-    rows = stored_or(spark, settings.results_dir, FEATURE_TABLE, partial(_fresh_features, spark, data_dir, settings))
-    return rows.selectExpr(*KEYS, *feature_spec(spark, settings.results_dir).names)
+    """The keys and all features as plain columns: the stored ones if they are current, else the ``current_panel``'s."""
+    spec = feature_spec(spark, settings.results_dir)
+
+    def derived() -> DataFrame:
+        return derive_features(current_panel(spark, data_dir, settings), spec)
+
+    return stored_or(spark, settings.results_dir, FEATURE_TABLE, derived).selectExpr(*KEYS, *spec.names)
 
 
 def scored_panel(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, IndexSpec, FeatureSpec]:
     """The ``current_panel`` with its scores, cheap to read repeatedly, with its index and its features."""
-    panel = materialize(current_panel(spark, data_dir, settings))
-    spec = index_spec(spark, data_dir, settings, panel.columns)
+    panel = stored_panel(spark, settings.results_dir) or materialize(current_panel(spark, data_dir, settings))
+    spec = current_spec(spark, data_dir, settings, panel.columns)
     return add_scores(panel, spec), spec, FeatureSpec.over(measure_columns(panel))
 
 
-def store_scored_features(store: Store, panel: DataFrame, data_dir: str, settings: Settings) -> None:
-    """From a stored panel, replace the scored feature table and the score table, which has all years.
+def store_scored_features(store: Store, panel_name: str, data_dir: str, settings: Settings) -> None:
+    """From a stored panel, replace the score table, which has all years, and the scored feature table.
 
     Every indicator of the panel becomes a feature, and enters the index as the catalog says.
     """
-    spec, derived = index_spec(store.spark, data_dir, settings, panel.columns), FeatureSpec.over(measure_columns(panel))
-    scored = add_scores(panel, spec)
-    features = partial(store.write, FEATURE_TABLE, derive_features(scored, derived, spec.score_columns))
-    scores = partial(store_scores, store, scored.select(*KEYS, *spec.score_columns))
-    side_by_side(store.spark, [features, scores])
+    scored, spec = store_scores(store, panel_name, data_dir, settings)
+    derived = FeatureSpec.over(measure_columns(store.read(panel_name)))
     store_feature_list(store, derived)
+    store.write(FEATURE_TABLE, derive_features(scored, derived, spec.score_columns), made_from=store.stamp(SCORES))
 
 
 def _store_from_extracts(store: Store, data_dir: str, settings: Settings) -> None:
-    store_scored_features(store, materialize(fill_panel_gaps(store.spark, data_dir, settings)), data_dir, settings)
+    store.write(FILLED_PANEL, fill_panel_gaps(store.spark, data_dir, settings))
+    store_scored_features(store, FILLED_PANEL, data_dir, settings)
 
 
 def rescore_features(store: Store) -> DataFrame:
     """Merge the stored scores into the stored feature table, in place of any that it has."""
-    return store.write(FEATURE_TABLE, attach_scores(store.read(FEATURE_TABLE), store.read(SCORES)))
+    rescored = attach_scores(store.read(FEATURE_TABLE), store.read(SCORES))
+    return store.write(FEATURE_TABLE, rescored, made_from=store.stamp(SCORES))
 
 
 @job
@@ -109,7 +119,7 @@ def engineer_features(
 ) -> DataFrame:
     """Store lags, rates of change, interactions and a trend for every place and year after the warm-up."""
     store = Store(spark, out_dir)
-    features = store.write(FEATURE_TABLE, _fresh_features(spark, data_dir, settings))
+    features = store.write(FEATURE_TABLE, derive_features(fill_panel_gaps(spark, data_dir, settings)))
     store_feature_list(store, FEATURES)
     return pack_indicators(features)
 
@@ -119,9 +129,9 @@ def build_feature_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the scored feature table and the score table, and merge the stored scores in so both agree."""
-    store = Store(spark, out_dir)
-    _store_from_extracts(store, data_dir, settings)
-    return pack_indicators(rescore_features(store))
+    with Store(spark, out_dir).new_run("build_feature_store") as run:
+        _store_from_extracts(run, data_dir, settings)
+        return pack_indicators(rescore_features(run))
 
 
 @job
@@ -136,15 +146,14 @@ def build_imputed_index(
 
     Each stage reads the stored one before it, so ``start_at`` can rerun from 'impute' or 'score'.
     """
-    store = Store(spark, out_dir)
     stages = {
-        "harmonize": lambda: harmonize_panel(spark, data_dir, store.root, settings),
-        "impute": lambda: store_imputed_panel(store, store.read(RAW_PANEL)),
-        "score": lambda: store_scored_features(store, store.read(IMPUTED_PANEL), data_dir, settings),
+        "harmonize": lambda run: harmonize_panel(spark, data_dir, run.root, settings),
+        "impute": lambda run: store_imputed_panel(run, run.read(RAW_PANEL)),
+        "score": lambda run: store_scored_features(run, IMPUTED_PANEL, data_dir, settings),
     }
-    run_stages(store, "build_imputed_index", stages, (data_dir, settings), start_at)
-    estimates = store.read(IMPUTED_PANEL).selectExpr(*KEYS, "bit_count(estimated_mask) AS estimated_cells")
-    return estimates.join(store.read(SCORES), list(KEYS))
+    run = run_stages(Store(spark, out_dir), "build_imputed_index", stages, (data_dir, settings), start_at)
+    estimates = run.read(IMPUTED_PANEL).selectExpr(*KEYS, f"{count_marked('estimated_mask')} AS estimated_cells")
+    return estimates.join(run.read(SCORES), list(KEYS))
 
 
 @job
@@ -156,13 +165,12 @@ def add_catalog_indicator(
     An indicator is added by a row of the catalog or by ``added_indicators``, and by nothing else. Nothing is
     estimated. Lists the new features beside the extended scores.
     """
-    store = Store(spark, out_dir)
-    collected = collect_dev_indicators(spark, data_dir, store.root, settings)
-    panel = store_raw_panel(store, revised_panel(read_extracts(spark, data_dir), [collected], settings.grid))
-    indicators = measure_columns(panel)
-    with materialized(clip_non_negative(fill_gaps(panel, indicators), indicators)) as filled:
-        store_scored_features(store, filled, data_dir, settings)
-    return store.read(FEATURE_TABLE).drop(*FEATURES.names)
+    with Store(spark, out_dir).new_run("add_catalog_indicator") as run:
+        collected = collect_dev_indicators(spark, data_dir, run.root, settings)
+        panel = store_raw_panel(run, revised_panel(read_extracts(spark, data_dir), [collected], settings.grid))
+        run.write(FILLED_PANEL, filled(panel))
+        store_scored_features(run, FILLED_PANEL, data_dir, settings)
+    return run.read(FEATURE_TABLE).drop(*FEATURES.names)
 
 
 def refresh_features(
@@ -202,7 +210,7 @@ def feature_store_report(store: Store, settings: Settings, tables: Sequence[str]
         columns = store.read(name).columns if store.has(name) else None
         problems += schema_problems(name, columns, STAGE_COLUMNS[name])
     features = store.read(FEATURE_TABLE)
-    indicators = feature_spec(store.spark, store.root).indicators
+    indicators = stored_feature_spec(store).indicators
     checks = [partial(check_values, features, indicators), partial(check_keys, features)]
     rows = [
         (check, observed, observed >= settings.min_places if check == "place_count" else observed == 0)

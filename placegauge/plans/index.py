@@ -26,17 +26,15 @@ from placegauge.operators.scenarios import (
 )
 from placegauge.operators.summaries import score_summary
 from placegauge.plans.collection import collect_geo_registry
-from placegauge.plans.panel import current_panel, filled_panel
-from placegauge.schemas import INDICATORS, KEYS
+from placegauge.plans.panel import FILLED_PANEL, SCORES, current_panel, fill_panel_gaps, filled_panel
+from placegauge.schemas import INDICATORS, KEYS, CatalogEntry
 from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources.inputs import read_catalog, read_extracts, read_or_empty, read_table
 from placegauge.storage.scratch import materialize
-from placegauge.storage.store import Store, stored_or
+from placegauge.storage.store import Store, store_with, stored_or
 
 log = logging.getLogger(__name__)
 
-SCORES = "scores"
-
 
 def index_spec(
     spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str] = INDICATORS
@@ -45,6 +43,20 @@ def index_spec(
     return IndexSpec.from_catalog(read_catalog(spark, data_dir, settings.added_indicators), settings.weights, columns)
 
 
+def stored_spec(store: Store) -> IndexSpec | None:
+    """The index that a store's scores were computed by, if they say so."""
+    notes = store.notes(SCORES)
+    if "catalog" not in notes:
+        return None
+    return IndexSpec(notes["weights"], [CatalogEntry(**entry) for entry in notes["catalog"]])
+
+
+def current_spec(spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str]) -> IndexSpec:
+    """The index that goes with the ``current_panel``: that of the stored scores, else ``index_spec``."""
+    store = store_with(spark, settings.results_dir, SCORES)
+    return (store and stored_spec(store)) or index_spec(spark, data_dir, settings, columns)
+
+
 def index_inputs(extracts: Mapping[str, DataFrame], spec: IndexSpec, grid: Grid) -> DataFrame:
     """The columns of the filled panel that the index needs."""
     return filled_panel(extracts, grid).select(*KEYS, *spec.indicators)
@@ -65,11 +77,32 @@ def index_scores(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     return stored_or(spark, settings.results_dir, SCORES, partial(_fresh_scores, spark, data_dir, settings))
 
 
-def store_scores(store: Store, scores: DataFrame) -> DataFrame:
-    """Replace the stored score table and report its range and mean."""
-    stored = store.write(SCORES, scores)
+def store_scores(store: Store, panel_name: str, data_dir: str, settings: Settings) -> tuple[DataFrame, IndexSpec]:
+    """Score a stored panel, replace the score table and report its range and mean; returns the scored panel.
+
+    The table notes its panel's version, its weights and its catalog entries. Every view that needs more than the
+    scores goes back to those, whatever has been stored or configured since.
+    """
+    panel = store.read(panel_name)
+    spec = index_spec(store.spark, data_dir, settings, panel.columns)
+    scored, catalog = add_scores(panel, spec), [entry._asdict() for entry in spec.members]
+    notes = {"panel": store.stamp(panel_name), "weights": dict(spec.weights), "catalog": catalog}
+    stored = store.write(SCORES, scored.select(*KEYS, *spec.score_columns), **notes)
     store.report(f"{SCORES}_report", **score_summary(stored).first().asDict())
-    return stored
+    return scored, spec
+
+
+def store_index(store: Store, panel: DataFrame, data_dir: str, settings: Settings) -> None:
+    """Store a filled panel, and then its scores."""
+    store.write(FILLED_PANEL, panel)
+    store_scores(store, FILLED_PANEL, data_dir, settings)
+
+
+def record_index_run(store: Store, data_dir: str, settings: Settings) -> Store:
+    """Score the extracts in a run of their own, and return it."""
+    with store.new_run("build_index_scores") as run:
+        store_index(run, fill_panel_gaps(store.spark, data_dir, settings), data_dir, settings)
+    return run
 
 
 def published_years(grid: Grid) -> tuple[int, int]:
@@ -117,8 +150,8 @@ def standings(scores: DataFrame, grid: Grid) -> DataFrame:
 def build_index_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the weighted 0-100 index and its pillars for every place and year."""
-    return store_scores(Store(spark, out_dir), _fresh_scores(spark, data_dir, settings))
+    """Store the weighted 0-100 index and its pillars for every place and year, with the panel behind them."""
+    return record_index_run(Store(spark, out_dir), data_dir, settings).read(SCORES)
 
 
 @job
@@ -131,7 +164,7 @@ def summarize_index_scores(spark: SparkSession, data_dir: str, settings: Setting
 def index_contributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every score split exactly into the points that each indicator adds, against that indicator's mean."""
     panel = current_panel(spark, data_dir, settings)
-    spec = index_spec(spark, data_dir, settings, panel.columns)
+    spec = current_spec(spark, data_dir, settings, panel.columns)
     return indicator_contributions(materialize(panel.select(*KEYS, *spec.indicators)), spec)
 
 
@@ -159,7 +192,7 @@ def rank_within_regions(spark: SparkSession, data_dir: str, settings: Settings =
     """Places ranked against their regional peers, on an index that is scaled within each region alone."""
     regions = collect_geo_registry(spark, data_dir, settings).where(F.col("region_id").isNotNull())
     panel = current_panel(spark, data_dir, settings).join(regions, "geo")
-    spec = index_spec(spark, data_dir, settings, panel.columns)
+    spec = current_spec(spark, data_dir, settings, panel.columns)
     scored = add_scores(materialize(panel.select(*KEYS, "region_id", *spec.indicators)), spec, "region_id")
     latest = scored.where(F.col("year") == settings.grid.last_year).select("geo", "region_id", "target_score")
     return rank_rows(latest, best_first(settled("target_score")), by=["region_id"], total="ranked_places")

@@ -11,12 +11,12 @@ PILLAR_NAMES = "[" + each(PILLARS, "'{0}'") + "]"
 PILLAR_COLUMNS = each(PILLARS, "pillar_{0}")
 
 
-def _scoring(scoped_cells: str) -> str:
-    """Common table expressions that score panel cells within their ``scope``."""
+def scoring(scoped_cells: str, bounds: str = "value") -> str:
+    """Common table expressions that score panel cells by the extremes of ``bounds`` within their ``scope``."""
     return f"""
     WITH weights AS (SELECT unnest({PILLAR_NAMES}) AS pillar, unnest({DEFAULT_WEIGHTS}) AS weight),
     bounded AS (
-        SELECT *, min(value) OVER peers AS low, max(value) OVER peers AS high
+        SELECT *, min({bounds}) OVER peers AS low, max({bounds}) OVER peers AS high
         FROM ({scoped_cells}) JOIN indicator_catalog USING (indicator) JOIN weights USING (pillar)
         WINDOW peers AS (PARTITION BY scope, indicator)),
     entries AS (
@@ -33,7 +33,7 @@ def _scoring(scoped_cells: str) -> str:
     """
 
 
-_OVERALL = _scoring(f"SELECT *, 'all' AS scope FROM ({FILLED_CELLS})")
+_OVERALL = scoring(f"SELECT *, 'all' AS scope FROM ({FILLED_CELLS})")
 
 INDEX_SCORES = f"{_OVERALL} SELECT * EXCLUDE (scope) FROM scores"
 
@@ -80,7 +80,7 @@ FROM ({INDEX_SCORES}) GROUP BY geo
 """
 
 REGIONAL_RANKS = f"""
-{_scoring(f"SELECT *, region_id AS scope FROM ({FILLED_CELLS}) JOIN ({REGISTRY}) USING (geo)")}
+{scoring(f"SELECT *, region_id AS scope FROM ({FILLED_CELLS}) JOIN ({REGISTRY}) USING (geo)")}
 SELECT geo, scope AS region_id, target_score, {ranking("round(target_score, 6)", "scope")} AS rank,
     count(*) OVER (PARTITION BY scope) AS ranked_places
 FROM scores WHERE year = 2024 AND scope IS NOT NULL

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placegauge.functions.templates import quoted, string
+from placegauge.functions.templates import FINITE, for_each, quoted, string
 from placegauge.jobs import job
-from placegauge.operators.filling import clip_non_negative, fill_gaps, null_mask, null_profile
+from placegauge.operators.filling import (
+    SIGNED_INDICATORS,
+    clip_non_negative,
+    fill_gaps,
+    is_marked,
+    null_mask,
+    null_profile,
+)
 from placegauge.operators.imputation import impute_iterative
 from placegauge.operators.panel import harmonize, panel_places
 from placegauge.operators.quality import require
@@ -19,11 +25,13 @@ from placegauge.schemas import INDICATORS, KEYS, PRIMARY
 from placegauge.settings import DEFAULTS, Grid, Settings
 from placegauge.sources.inputs import read_extracts
 from placegauge.storage.scratch import materialized
-from placegauge.storage.store import Store, stored_or
+from placegauge.storage.store import Store, store_with
 from placegauge.storage.tables import measure_columns
 
 RAW_PANEL = "raw_panel"
+FILLED_PANEL = "filled_panel"
 IMPUTED_PANEL = "imputed_panel"
+SCORES = "scores"
 
 
 def _measures(sources: Iterable[DataFrame]) -> list[str]:
@@ -45,16 +53,31 @@ def revised_panel(extracts: Mapping[str, DataFrame], collected: Sequence[DataFra
     return harmonize(places, extracts.values(), _measures(collected), grid, revisions=collected, ordered=True)
 
 
+def filled(panel: DataFrame, indicators: Sequence[str] = ()) -> DataFrame:
+    """A raw panel with these indicators, or all, carried through time and floored. An empty series stays null."""
+    indicators = indicators or measure_columns(panel)
+    return clip_non_negative(fill_gaps(panel, indicators), indicators)
+
+
 def filled_panel(extracts: Mapping[str, DataFrame], grid: Grid) -> DataFrame:
-    """``raw_panel`` with values carried through time and floored; series without any value stay null."""
-    return clip_non_negative(fill_gaps(raw_panel(extracts, grid), INDICATORS), INDICATORS)
+    """The ``raw_panel``, with the extracts' indicators ``filled``."""
+    return filled(raw_panel(extracts, grid), INDICATORS)
+
+
+def stored_panel(spark: SparkSession, root: str | None) -> DataFrame | None:
+    """The very panel that the scores at ``root`` were computed from; failing that, its imputed one, if any."""
+    if (store := store_with(spark, root, SCORES)) and (source := store.notes(SCORES).get("panel")):
+        panel = store.read(*source.popitem())
+    elif store := store_with(spark, root, IMPUTED_PANEL):
+        panel = store.read(IMPUTED_PANEL)
+    else:
+        return None
+    return panel.select(*KEYS, *measure_columns(panel))
 
 
 def current_panel(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The panel that questions are answered from: an earlier run's imputed one, else the filled one."""
-    filled = partial(fill_panel_gaps, spark, data_dir, settings)
-    panel = stored_or(spark, settings.results_dir, IMPUTED_PANEL, filled)
-    return panel.select(*KEYS, *measure_columns(panel))
+    """The panel that questions are answered from: the ``stored_panel``, else the filled one of the extracts."""
+    return stored_panel(spark, settings.results_dir) or fill_panel_gaps(spark, data_dir, settings)
 
 
 def store_raw_panel(store: Store, panel: DataFrame) -> DataFrame:
@@ -64,7 +87,7 @@ def store_raw_panel(store: Store, panel: DataFrame) -> DataFrame:
     return stored
 
 
-def store_imputed_panel(store: Store, panel: DataFrame) -> DataFrame:
+def store_imputed_panel(store: Store, panel: DataFrame, signed: Collection[str] = SIGNED_INDICATORS) -> DataFrame:
     """Complete a raw panel and replace the stored imputed one.
 
     ``unobserved_mask`` and ``estimated_mask`` keep each cell's origin: their n-th bits tell whether the n-th
@@ -74,10 +97,30 @@ def store_imputed_panel(store: Store, panel: DataFrame) -> DataFrame:
     carried = fill_gaps(panel.withColumn("unobserved_mask", null_mask(indicators)), indicators)
     with materialized(carried.withColumn("estimated_mask", null_mask(indicators))) as marked:
         imputed, complete = impute_iterative(marked, indicators)
-        # Null, NaN and infinity all survive a sum.
-        is_complete = F.expr(f"abs({' + '.join(['0D', *map(quoted, complete)])}) < double('inf')")
+        # Null counts as infinity, and Spark sorts NaN above that.
+        sizes = ", ".join(["0D", *(f"coalesce(abs({quoted(name)}), double('inf'))" for name in complete)])
+        is_complete = F.expr(f"array_max(array({sizes})) < double('inf')")
         verified = require(imputed, is_complete, "imputation left a cell without a value")
-        return store.write(IMPUTED_PANEL, clip_non_negative(verified, indicators))
+        return store.write(IMPUTED_PANEL, clip_non_negative(verified, indicators, signed))
+
+
+def complete_panel(store: Store, panel: DataFrame, signed: Collection[str] = SIGNED_INDICATORS) -> DataFrame:
+    """``store_imputed_panel`` for any table of ``geo``, ``year`` and indicators, which are all its other columns.
+
+    What isn't a finite number counts as missing, repeated keys are averaged, and rows without a key are left out.
+    Returns the keys, the ``known_values`` and the ``imputed_values`` in column order, and the ``estimated_cells``.
+    """
+    if not (indicators := panel.drop(*KEYS).columns):
+        raise ValueError("the panel has no column besides its keys")
+    numbers = panel.select(*KEYS, *for_each(indicators, "try_cast({c} AS double)")).dropna(subset=KEYS)
+    imputed = store_imputed_panel(store, numbers.groupBy(*KEYS).agg(*for_each(indicators, f"avg({FINITE})")), signed)
+    values = f"array({', '.join(map(quoted, indicators))}) AS imputed_values"
+    known = f"transform(imputed_values, (value, at) -> if({is_marked('estimated_mask', 'at')}, NULL, value))"
+    return (
+        imputed.selectExpr(*KEYS, "estimated_mask", values)
+        .selectExpr(*KEYS, f"{known} AS known_values", "imputed_values")
+        .selectExpr("*", "size(array_compact(imputed_values)) - size(array_compact(known_values)) AS estimated_cells")
+    )
 
 
 @job
@@ -109,7 +152,7 @@ def impute_panel(
     panel = raw_panel(read_extracts(spark, data_dir), settings.grid)
     imputed = store_imputed_panel(Store(spark, out_dir), panel)
     cells = imputed.select("*", F.posexplode(F.array(*INDICATORS)).alias("bit", "value"))
-    estimated, unobserved = "getbit(estimated_mask, bit) = 1", "getbit(unobserved_mask, bit) = 1"
+    estimated, unobserved = is_marked("estimated_mask", "bit"), is_marked("unobserved_mask", "bit")
     return cells.selectExpr(
         *KEYS,
         f"array({', '.join(map(string, INDICATORS))})[bit] AS indicator",
@@ -117,3 +160,11 @@ def impute_panel(
         f"if({estimated}, NULL, value) AS known_value",
         "value",
     )
+
+
+@job
+def impute_any_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, signed: Sequence[str] = SIGNED_INDICATORS
+) -> DataFrame:
+    """Complete the Parquet panel at ``data_dir``, with any number of indicators and without a catalog."""
+    return complete_panel(Store(spark, out_dir), spark.read.parquet(data_dir), signed)

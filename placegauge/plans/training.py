@@ -7,13 +7,16 @@ shows that a model describes how a score arises; it is no measure of forecasting
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegauge.jobs import job
+from placegauge.models.boosting import boost
 from placegauge.models.examples import (
     FOLD_AUDIT_SCHEMA,
+    LABELLED,
     TrainingSet,
     audit_folds,
     expanding_folds,
@@ -22,35 +25,40 @@ from placegauge.models.examples import (
     training_set,
 )
 from placegauge.models.fitted import Model
-from placegauge.models.learners import LEARNERS, Boosting, Forest, Learner, stored_settings
-from placegauge.models.training import fit_stack, record_run, require_accepted, train_and_select
-from placegauge.models.tuning import cross_validate, tune_boosting, tune_both, tune_forest
-from placegauge.operators.features import derive_features, dummy_features, pack_indicators, with_dummies
-from placegauge.plans.features import FEATURE_TABLE, feature_spec
+from placegauge.models.forests import fit_forest
+from placegauge.models.learners import Learner, fit_trees, stored_learners, stored_settings
+from placegauge.models.metrics import pooled_direction_accuracy
+from placegauge.models.releases import SELECTED_MODEL, record_model
+from placegauge.models.training import fit_stack, train_and_select, with_place_input
+from placegauge.models.tuning import cross_validate, tune_boosting, tune_forest
+from placegauge.operators.features import derive_features, pack_indicators
+from placegauge.operators.panel import stack
+from placegauge.plans.features import FEATURE_TABLE, feature_rows, feature_spec
 from placegauge.plans.index import published_scores
 from placegauge.plans.panel import filled_panel
 from placegauge.schemas import KEYS
+from placegauge.session import side_by_side
 from placegauge.settings import DEFAULTS, Settings
 from placegauge.sources.inputs import read_extracts
 from placegauge.storage.scratch import materialize, materialized
-from placegauge.storage.store import Store, stored_or
+from placegauge.storage.store import Store, store_with
 from placegauge.storage.tables import small_table
 
-SELECTED_MODEL = "model"
-RELEASED_MODEL = "released_model"
-
 
 def labelled_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Every feature row with its published ``target_score``, or null.
 
-    The labels enter the panel like one more source. Joining them later would shuffle the wide rows again.
+    Where the panel is made from the extracts, the labels enter it like one more source. Joining them later would
+    shuffle the wide rows again.
     """
-
-    def from_inputs() -> DataFrame:
-        sources = {**read_extracts(spark, data_dir), "labels": published_scores(spark, data_dir, settings)}
-        return derive_features(filled_panel(sources, settings.grid), keep=["target_score"])
-
-    return stored_or(spark, settings.results_dir, FEATURE_TABLE, from_inputs)
+    store = store_with(spark, settings.results_dir, FEATURE_TABLE)
+    if store and "target_score" in (stored := store.read(FEATURE_TABLE)).columns:
+        return stored
+    labels = published_scores(spark, data_dir, settings)
+    if settings.results_dir:
+        return feature_rows(spark, data_dir, settings).join(labels, list(KEYS), "left")
+    sources = {**read_extracts(spark, data_dir), "labels": labels}
+    return derive_features(filled_panel(sources, settings.grid), keep=["target_score"])
 
 
 def labelled_matrix(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -64,22 +72,26 @@ def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> Trainin
         return training_set(matrix, settings.training)
 
 
-def store_selected_model(store: Store, matrix: DataFrame, settings: Settings) -> DataFrame:
-    """Train on a stored matrix, replace the selected model, record the run, and return all metrics.
+def label_source(store: Store, settings: Settings) -> dict[str, str | None]:
+    """The note on a model that tells the ``results_dir`` of its labels, with '.' for the store that it lies in."""
+    source = settings.results_dir
+    is_own = source and f"{source}/".startswith(f"{store.home}/")
+    return {"labels_from": "." + source.removeprefix(store.home) if is_own else source}
 
-    The model notes the ``results_dir`` that its labels came from, with '.' for its own store.
-    """
-    learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
-    model, metrics = train_and_select(matrix, training_set(matrix, settings.training), learners, settings.training)
-    model.save(store, SELECTED_MODEL, labels_from="." if settings.results_dir == store.root else settings.results_dir)
-    record_run(store, metrics, learners, settings.training)
-    return metrics
+
+def as_trained(store: Store, name: str, settings: Settings) -> Settings:
+    """The settings under which ``labelled_matrix`` has the labels that a stored model was trained on."""
+    source = store.notes(name).get("labels_from")
+    is_own = source and source.partition("/")[0] == "."
+    return replace(settings, results_dir=store.home + source[1:] if is_own else source)
 
 
-def as_trained(store: Store, settings: Settings) -> Settings:
-    """The settings under which ``labelled_matrix`` has the labels that the store's model was trained on."""
-    source = store.notes(SELECTED_MODEL).get("labels_from")
-    return replace(settings, results_dir=store.root if source == "." else source)
+def store_selected_model(store: Store, matrix: DataFrame, settings: Settings) -> DataFrame:
+    """Train on a stored matrix, replace the selected model, record the run, and return all metrics."""
+    learners, notes = stored_learners(store, settings), label_source(store, settings)
+    model, metrics = train_and_select(matrix, training_set(matrix, settings.training), learners)
+    record_model(store, SELECTED_MODEL, model, metrics.where("selected"), settings.training, learners, **notes)
+    return metrics
 
 
 @job
@@ -105,35 +117,48 @@ def cross_validate_forest(
 ) -> DataFrame:
     """A forest's error on later years, from a new fit on each fold, beside that of predicting the mean."""
     examples = _examples(spark, data_dir, settings)
-    return cross_validate(examples, stored_settings(Store(spark, out_dir), Forest))
+    return cross_validate(examples, stored_settings(Store(spark, out_dir), settings.forest))
 
 
 @job
 def tune_boosted_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Search the settings of boosted trees on the last fold, store the best, and list the trials."""
+    """Search the settings of boosted trees on the last fold, store the best, and list the trials.
+
+    The stored table ``boosting_trials`` also has each trial's two penalties, and the tree at which it stopped.
+    """
     with _examples(spark, data_dir, settings).cached() as examples:
-        return tune_boosting(examples, settings.search, Store(spark, out_dir))
+        trials = tune_boosting(examples, settings.search, Store(spark, out_dir))
+    return trials.drop("l1_penalty", "l2_penalty", "best_tree", "last_tree")
 
 
 @job
 def tune_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Search the forest's settings over all folds, store the best, and list the trials."""
+    """Search the forest's settings over all folds, store the best, and list the trials.
+
+    The stored table ``forest_trials`` also has the split size that each trial did best with.
+    """
     with _examples(spark, data_dir, settings).cached() as examples:
-        return tune_forest(examples, settings.search, Store(spark, out_dir))
+        return tune_forest(examples, settings.search, Store(spark, out_dir)).drop("min_split_rows")
 
 
-def _fit_one(kind: type[Learner], store: Store, data_dir: str, settings: Settings) -> DataFrame:
+def _fit_and_predict(store: Store, matrix: DataFrame, examples: TrainingSet, learner: Learner) -> DataFrame:
     """Fit and store one kind of model. Predictions come from the reloaded copy, as users will get it."""
+    model = Model.single(learner.name, examples.features, fit_trees(examples, learner))
+    if examples.training.place_effects:
+        model = with_place_input(model, model.predict(matrix, LABELLED), examples.training)
+    model.save(store, f"{learner.name}_model")
+    predictions = Model.load(store, f"{learner.name}_model").predict(matrix, LABELLED)
+    return predictions.withColumnRenamed(f"{learner.name}_prediction", "tree_prediction")
+
+
+def _fit_one(untuned: Learner, store: Store, data_dir: str, settings: Settings) -> DataFrame:
     matrix = materialize(labelled_matrix(store.spark, data_dir, settings))
     examples = training_set(matrix, settings.training)
-    member = stored_settings(store, kind).estimator(examples.seed).fit(examples.rows)
-    Model.single(kind.name, examples.features, member).save(store, f"{kind.name}_model")
-    predictions = Model.load(store, f"{kind.name}_model").predict(matrix, [*KEYS, "split", "label"])
-    return predictions.drop(f"{kind.name}_prediction")
+    return _fit_and_predict(store, matrix, examples, stored_settings(store, untuned)).select(*LABELLED, "prediction")
 
 
 @job
@@ -141,7 +166,7 @@ def fit_boosted_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and store gradient-boosted trees on the training years, and predict every labelled row."""
-    return _fit_one(Boosting, Store(spark, out_dir), data_dir, settings)
+    return _fit_one(settings.boosting, Store(spark, out_dir), data_dir, settings)
 
 
 @job
@@ -149,7 +174,7 @@ def fit_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and store a random forest on the training years, and predict every labelled row."""
-    return _fit_one(Forest, Store(spark, out_dir), data_dir, settings)
+    return _fit_one(settings.forest, Store(spark, out_dir), data_dir, settings)
 
 
 @job
@@ -157,8 +182,7 @@ def fit_stacked_ensemble(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Blend both models by a ridge regression on out-of-fold predictions; lists those and the test rows."""
-    store = Store(spark, out_dir)
-    learners = [stored_settings(store, kind) for kind in LEARNERS.values()]
+    learners = stored_learners(Store(spark, out_dir), settings)
     matrix = materialize(labelled_matrix(spark, data_dir, settings))
     examples = training_set(matrix, settings.training)
     model, out_of_fold = fit_stack(examples, learners)
@@ -177,39 +201,50 @@ def train_and_select_model(
 
 
 @job
-def release_tuned_model(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    strict: bool = False,
-    place_dummies: bool = False,
+def train_with_place_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Tune, train and select a model, and release it only if it passes the accuracy gate; lists its predictions.
+    """Fit and store both models with the place as an input, and split every prediction into trees and place.
 
-    A model that misses the gate is recorded and leaves the released one in place; with ``strict``, that is an error.
+    ``direction_accuracy`` is that of the row's model and split, between neighbours in the order of year and place.
     """
     store, matrix = Store(spark, out_dir), materialize(labelled_matrix(spark, data_dir, settings))
-    if place_dummies:
-        matrix = with_dummies(matrix, dummy_features(matrix.where(F.col("split") == "train")))
-    with training_set(matrix, settings.training).cached() as examples:
-        tune_both(examples, settings.search, store)
-    store_selected_model(store, matrix, settings)
-
-    model, outcome = Model.load(store, SELECTED_MODEL), store.notes("model_metrics")
-    if strict:
-        require_accepted(outcome, settings.training)
-    if outcome["accepted"]:
-        model.save(store, RELEASED_MODEL, metrics=outcome)
-    tuned = stored_settings(store, LEARNERS[next(iter(model.members))])
-    return model.predict(matrix, [*KEYS, "split", "label"]).select(
-        *KEYS,
-        "split",
-        "label",
-        "prediction",
-        F.lit(model.name).alias("model"),
-        F.lit(tuned.max_depth).alias("max_depth"),
-        F.lit(tuned.min_leaf_rows).alias("min_leaf_rows"),
-        F.lit(outcome["test_r2"]).cast("double").alias("test_r2"),
-        F.lit(outcome["accepted"]).alias("released"),
-    )
+    examples = training_set(matrix, replace(settings.training, place_effects=True))
+    parts = "place_rows", "tree_prediction", "place_effect", "prediction"
+
+    def fitted(learner: Learner) -> DataFrame:
+        predictions = _fit_and_predict(store, matrix, examples, learner)
+        return predictions.select(F.lit(learner.name).alias("model"), *LABELLED, *parts)
+
+    fits = (partial(fitted, learner) for learner in stored_learners(store, settings))
+    rows = materialize(stack(side_by_side(spark, fits)))
+    # There is one accuracy per model and split, so four at most.
+    accuracies = F.broadcast(materialize(pooled_direction_accuracy(rows, ["model", "split"])))
+    return rows.join(accuracies, ["model", "split"]).select(*rows.columns, "direction_accuracy")
+
+
+@job
+def export_regularised_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit penalized, early-stopped boosting and a pruned forest on the last fold, and list both as node tables.
+
+    They take the settings' ``boosting`` and ``forest``. Boosting's trees come with the validation error after each,
+    and are ``kept`` up to the least. The kept trees are stored as ``boosting_model`` and ``forest_model``.
+    """
+    store = Store(spark, out_dir)
+    with _examples(spark, data_dir, settings).cached() as examples:
+        fold = examples.require_folds()[-1]
+        boosting = partial(boost, examples, settings.boosting, fold)
+        fit, forest = side_by_side(spark, [boosting, partial(fit_forest, examples.before(fold), settings.forest)])
+
+    nodes, rate = fit.nodes(spark), float(settings.boosting.learning_rate)
+    course = [(tree, rate, error, tree <= fit.best_tree) for tree, error in enumerate(fit.errors)]
+    course = small_table(spark, course, "tree_no int, learning_rate double, valid_rmse double, kept boolean")
+    listed = {
+        "boosting": nodes.join(course, "tree_no").select(*nodes.columns, *course.columns[1:]),
+        "forest": forest.withColumn("kept", F.lit(True)),
+    }
+    for name, rows in listed.items():
+        Model.single(name, examples.features, rows.where("kept").select(*nodes.columns)).save(store, f"{name}_model")
+    return stack(rows.select(F.lit(name).alias("model"), "*") for name, rows in listed.items())

@@ -12,7 +12,8 @@ from placegauge.jobs import job
 from placegauge.operators.comparisons import recommend, requested_pairs
 from placegauge.operators.panel import collapse_duplicates, has_code, in_years, on_grid
 from placegauge.operators.quality import key_violation_counts
-from placegauge.plans.index import SCORES, index_inputs, index_spec, score_table
+from placegauge.plans.index import index_inputs, index_spec, score_table
+from placegauge.plans.panel import SCORES
 from placegauge.plans.requests import stored_fits
 from placegauge.schemas import EXTRACTS, HEALTH_INDICATORS, KEYS, PRIMARY, keyed_schema
 from placegauge.settings import DEFAULTS, Settings

@@ -1,10 +1,12 @@
 """Chained equations on Gram matrices give what the textbook procedure gives on the rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from placegauge.operators import imputation
 from placegauge.operators.imputation import impute_iterative
-from placegauge.plans.panel import impute_panel
+from placegauge.plans.panel import impute_any_panel, impute_panel
 from placegauge.plans.panel_sql import CELL_ORIGINS, FILLED_PANEL
 from placegauge.schemas import INDICATORS
 from placegauge.storage.tables import small_table
@@ -62,11 +64,31 @@ def test_estimates_equal_those_made_on_the_rows(spark, scales):
     np.testing.assert_array_equal(result[~np.isnan(values)], values[~np.isnan(values)])
 
 
-def test_matrices_that_stay_in_spark_give_the_same_estimates(spark, monkeypatch):
-    monkeypatch.setattr("placegauge.operators.imputation._PATTERNS_PER_TASK", 3)
+@pytest.mark.parametrize(("max_bytes", "patterns"), [(0, 2), (800, 4)])
+def test_blocks_of_bounded_matrices_give_the_same_estimates(spark, monkeypatch, max_bytes, patterns):
+    held, sweep = [], imputation._Grams.sweep
+    monkeypatch.setattr(imputation._Grams, "sweep", lambda grams: held.append(len(grams.matrices)) or sweep(grams))
     values = correlated((1, 1, 1, 1))
-    result, _ = imputed(spark, values, max_sweeps=3, max_local_bytes=0)
+    result, _ = imputed(spark, values, max_sweeps=3, max_bytes=max_bytes)
     np.testing.assert_allclose(result, chained_on_rows(values, 3), rtol=1e-7)
+    assert max(held) == patterns
+
+
+def test_a_hundred_and_more_indicators_equal_chained_equations_on_the_rows(spark, store, tmp_path):
+    random = np.random.default_rng(3)
+    values = random.normal(size=(600, 3)) @ random.normal(size=(3, 104)) + random.normal(0, 0.3, (600, 104))
+    values[:, 0] += 2000
+    values[random.random(values.shape) < 0.04] = np.nan
+    panel = pd.DataFrame(values).add_prefix("x.").assign(geo=np.arange(600), year=2000, unknown="n/a")
+    panel.to_parquet(tmp_path / "panel")
+
+    rows = impute_any_panel(spark, str(tmp_path / "panel"), store.root, signed=["x.70"]).orderBy("geo").toPandas()
+    floors = np.where(np.arange(104) == 70, -np.inf, 0)
+    known, completed = np.stack(rows.known_values), np.stack(rows.imputed_values)
+    np.testing.assert_array_equal(known[:, :-1].astype(float), values.clip(floors))
+    np.testing.assert_allclose(completed[:, :-1].astype(float), chained_on_rows(values, 10).clip(floors), atol=1e-6)
+    np.testing.assert_array_equal(rows.estimated_cells, np.isnan(values).sum(axis=1))
+    assert pd.isna(completed[:, -1]).all() and set(panel) <= set(store.read("imputed_panel").columns)
 
 
 def test_constant_collinear_and_unknown_indicators(spark, caplog):

@@ -11,19 +11,28 @@ from pyspark.sql import Row
 from placegauge.models.attribution import explained_score
 from placegauge.models.examples import expanding_folds, training_set
 from placegauge.models.fitted import Model
-from placegauge.models.learners import Boosting, Forest, store_settings, stored_settings
-from placegauge.models.metrics import regression_metrics, release_gates
+from placegauge.models.learners import fit_trees, store_settings, stored_settings
+from placegauge.models.metrics import pooled_direction_accuracy, regression_metrics, release_gates
 from placegauge.models.training import best_on_test
-from placegauge.models.tuning import draw_trials, early_stopped_rmse, stalls_at
+from placegauge.models.tuning import draw_boosting, draw_forest, draw_trials
 from placegauge.operators.quality import QualityError
 from placegauge.plans import training
 from placegauge.plans.explanation import ATTRIBUTIONS, check_model_gates, explain_trained_model, predict_saved_model
 from placegauge.plans.features import feature_rows
 from placegauge.plans.training_sql import FOLD_AUDIT, TRAINING_MATRIX
 from placegauge.schemas import KEYS
-from placegauge.settings import DEFAULTS, Search, Settings, Training
+from placegauge.settings import DEFAULTS, Boosting, Forest, Search, Settings, Training
 from placegauge.storage.tables import small_table
-from tests.helpers import assert_matches_sql, assert_same_table, input_folder, query, rows_of, sample_table
+from tests.helpers import (
+    as_if_large,
+    assert_matches_sql,
+    assert_same_table,
+    input_folder,
+    input_table,
+    query,
+    rows_of,
+    sample_table,
+)
 
 EXAMPLES = f"SELECT geo, year, split, label FROM ({TRAINING_MATRIX})"
 
@@ -68,14 +77,16 @@ def test_boosting_wins_ties_and_a_stack_has_to_be_better():
 
 
 def test_the_default_search_draws_distinct_settings_within_the_ranges():
-    boosting = draw_trials(Boosting, DEFAULTS.search.boosting_trials, DEFAULTS.search, 42)
-    forests = draw_trials(Forest, DEFAULTS.search.forest_trials, DEFAULTS.search, 42)
+    boosting = draw_trials(draw_boosting, DEFAULTS.search.boosting_trials, DEFAULTS.search, 42)
+    forests = draw_trials(draw_forest, DEFAULTS.search.forest_trials, DEFAULTS.search, 42)
     assert (len(set(boosting)), len(set(forests))) == (100, 50)
-    assert boosting == draw_trials(Boosting, 100, Search(), 42)
+    assert boosting == draw_trials(draw_boosting, 100, Search(), 42)
     assert {trial.max_depth for trial in boosting} == set(range(2, 9))
     assert all(100 <= trial.trees <= 1000 and 0.01 <= trial.learning_rate <= 0.3 for trial in boosting)
     assert all(100 <= trial.trees <= 500 and 3 <= trial.max_depth <= 15 for trial in forests)
     assert {trial.max_features for trial in forests} == {"sqrt", "log2", "0.5", "0.8"}
+    for penalties in np.log10([(trial.l1_penalty, trial.l2_penalty) for trial in boosting]).T:
+        assert set(np.floor(penalties)) == set(range(-5, 1))
 
 
 @pytest.mark.parametrize("fit", [training.fit_boosted_trees, training.fit_random_forest])
@@ -105,28 +116,49 @@ def test_cross_validation_and_tuning_beat_the_mean_and_store_the_best(spark, dat
         (best,) = [trial for trial in trials if trial.is_best]
         assert [trial.trial for trial in trials] == [0, 1, 2]
         assert best.rmse == min(trial.rmse for trial in trials) < folds.baseline_rmse.min()
-        assert asdict(stored_settings(store, kind)).items() <= best.asDict().items()
-
-
-def test_boosting_stalls_only_after_enough_trees_without_gain():
-    errors = [5, 4, 4.5, 4, 3, 3.1, 3.2, 3.3, 1]
-    assert [stalls_at(errors, patience) for patience in (1, 2, 3, 4)] == [1, 1, 4, None]
-
-
-def test_a_fast_learners_short_stretch_ends_where_the_whole_fit_would(spark, data_dir):
-    examples = training_set(training.labelled_matrix(spark, data_dir, DEFAULTS), Training())
-    learner, fold = Boosting(trees=13, max_depth=4, learning_rate=1.0, row_share=0.6), examples.folds[-1]
-    model = learner.estimator(examples.seed).fit(fold.train(examples.rows))
-    errors = list(model.evaluateEachIteration(fold.valid(examples.rows), "squared"))
-    assert early_stopped_rmse(examples, learner, fold, patience=3) == pytest.approx(errors[stalls_at(errors, 3)] ** 0.5)
-
-
-def test_boosting_that_keeps_gaining_is_fitted_to_its_last_tree(spark, data_dir):
-    examples = training_set(training.labelled_matrix(spark, data_dir, DEFAULTS), Training())
-    learner, fold = Boosting(trees=5, max_depth=2, learning_rate=0.1, row_share=0.8), examples.folds[-1]
-    model = learner.estimator(examples.seed).fit(fold.train(examples.rows))
-    errors = model.transform(fold.valid(examples.rows)).selectExpr("sqrt(avg(pow(label - prediction, 2)))")
-    assert early_stopped_rmse(examples, learner, fold, patience=1) == pytest.approx(errors.first()[0])
+        in_full = store.read(f"{kind.name}_trials").where("is_best").first().asDict().items()
+        assert asdict(stored_settings(store, kind())).items() <= in_full and best.asDict().items() <= in_full
+
+
+def direction_accuracy(rows):
+    steps = np.diff(rows.sort_values(["year", "geo"])[["label", "prediction"]], axis=0)
+    return np.mean(np.equal(*np.where(np.abs(steps) < 1e-9, 0, np.sign(steps)).T))
+
+
+@pytest.mark.parametrize("by", [[], ["split"]])
+def test_pooled_directions_equal_a_plain_difference_although_no_task_has_all_rows(spark, by, capsys):
+    split = "CASE WHEN id = 7 THEN 'alone' WHEN id % 3 > 0 THEN 'most' END AS split"
+    values = [f"double(hash(id, {seed}) % 3) AS {name}" for seed, name in enumerate(["label", "prediction"])]
+    rows = spark.range(500).selectExpr("string(id div 5) AS geo", "int(id % 5) AS year", split, *values)
+    with as_if_large(spark):
+        accuracies = pooled_direction_accuracy(rows, by)
+        accuracies.explain()
+        found = [row[-1] for row in rows_of(accuracies)]
+    table = rows.toPandas()
+    groups = [table[table.split == "most"], table[table.split.isna()]] if by else [table]
+    assert found == [None] * len(by) + [pytest.approx(direction_accuracy(group), abs=1e-12) for group in groups]
+    assert "windowspecdefinition(_slice" in capsys.readouterr().out
+    assert rows_of(pooled_direction_accuracy(rows.limit(0), by)) == [(None,)] * (not by)
+
+
+def test_place_effects_are_the_ridge_fit_of_dummies_for_any_number_of_places(spark, store):
+    leaf = {"node_id": 0, "tree_no": 0, "is_leaf": True, "left_id": 0, "right_id": 0, "leaf_value": 50, "cover": 1}
+    flat = Model.single("flat", [], input_table(spark, "model_nodes", [leaf]))
+    rows = spark.range(60_000).selectExpr("int(sqrt(id * 150)) AS place", "int(id) AS year")
+    rows = rows.selectExpr("string(place) AS geo", "year", "50 + place % 7 + hash(year) / 2D / 2147483648 AS label")
+    flat.with_effects(flat.predict(rows, rows.columns), penalty=1.0).save(store, "model")
+    model = Model.load(store, "model")
+    effects = model.effects.toPandas()
+    assert len(effects) > 2900 and np.corrcoef(effects.geo.astype(int) % 7, effects.place_effect)[0, 1] > 0.97
+
+    few = rows.where("year < 300").toPandas()
+    few = few[few.geo != few.geo.iloc[-1]]
+    dummies = few.geo.to_numpy()[:, None] == few.geo.unique().astype(object)
+    scatter = 1.0 * dummies.T @ dummies + np.eye(dummies.shape[1])
+    fitted = dummies @ np.linalg.solve(scatter, dummies.T @ (few.label.to_numpy() - 50))
+    asked = small_table(spark, [*zip(few.geo, few.year, strict=True), ("new", 999)], "geo string, year int")
+    np.testing.assert_allclose(model.predict(asked).orderBy("year").toPandas().prediction - 50, [*fitted, 0], atol=1e-9)
+    np.testing.assert_allclose(model.explain(asked).orderBy("year").toPandas().shap_place, [*fitted, 0], atol=1e-9)
 
 
 def test_on_many_rows_the_leaf_size_shapes_a_model_and_the_cores_do_not(spark, monkeypatch):
@@ -135,8 +167,7 @@ def test_on_many_rows_the_leaf_size_shapes_a_model_and_the_cores_do_not(spark, m
 
     def forest(min_leaf_rows, cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        rows = training_set(matrix.repartition(cores), Training()).rows
-        return Forest(1, 10, min_leaf_rows).estimator(42).fit(rows).toDebugString.partition("\n")[2]
+        return rows_of(fit_trees(training_set(matrix.repartition(cores), Training()), Forest(1, 10, min_leaf_rows)))
 
     assert forest(1, cores=2) == forest(1, cores=8) != forest(10, cores=8)
 
@@ -183,22 +214,17 @@ def test_a_stack_is_tried_only_for_weak_models_and_every_run_is_recorded(spark,
         check_model_gates(spark, data_dir, replace(served, training=Training(accept_from_r2=0.999)), strict=True)
 
 
-def test_only_a_model_that_passes_the_gate_replaces_the_released_one(spark, data_dir, store):
-    search = Search(1, (2, 2), 1, (6, 6), forest_depth=(4, 7), forest_leaf_rows=(12, 20))
-    settings = Settings(search=search, training=Training(folds=1))
-    released = training.release_tuned_model(spark, data_dir, store.root, settings, strict=True, place_dummies=True)
-    assert_matches_sql(released.select(*KEYS, "split", "label"), data_dir, EXAMPLES)
-    rows, path = released.toArrow().to_pandas(), store.path(training.RELEASED_MODEL)
-    assert rows.released.all() and rows.max_depth.between(4, 7).all() and rows.min_leaf_rows.between(12, 20).all()
-    assert rows.test_r2[0] == pytest.approx(r_squared(rows[rows.split == "test"]))
-    dummies = Model.load(store, training.RELEASED_MODEL).features[73:]
-    assert dummies == sorted({f"country_{geo}" for geo in rows.geo[rows.split == "train"]})
-    assert f"shap_{dummies[0]}" in explain_trained_model(spark, data_dir, store.root).columns
-
-    demanding = replace(settings, training=Training(folds=1, accept_from_r2=0.9999))
-    assert not training.release_tuned_model(spark, data_dir, store.root, demanding).first().released
-    assert store.path(training.RELEASED_MODEL) == path
-    assert rows_of(store.read("runs"), "accepted") == [(False,), (True,)]
+def test_both_models_take_the_place_as_an_input(spark, data_dir, small_models):
+    listed = training.train_with_place_effects(spark, data_dir, small_models.root)
+    assert_matches_sql(listed.select(*KEYS, "split", "label"), data_dir, f"{EXAMPLES} UNION ALL {EXAMPLES}")
+    for _, rows in listed.toPandas().groupby("model"):
+        residuals = (rows.label - rows.tree_prediction).where(rows.split == "train").groupby(rows.geo)
+        np.testing.assert_array_equal(rows.place_rows, residuals.transform("count"))
+        np.testing.assert_allclose(rows.place_effect, residuals.transform("sum") / (rows.place_rows + 1), atol=1e-9)
+        np.testing.assert_array_equal(rows.prediction, rows.tree_prediction + rows.place_effect)
+        for _, part in rows.groupby("split"):
+            np.testing.assert_allclose(part.direction_accuracy, direction_accuracy(part))
+            assert r_squared(part) >= 0.70
 
 
 @pytest.mark.parametrize("kinds", [["forest"], ["boosting", "forest"]], ids=["forest", "stack"])

@@ -17,6 +17,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pytest import approx
 
+from placegauge.models import fitted
 from placegauge.plans import dashboard, explanation, extracts, features, forecasting, index, panel, requests, travel
 from placegauge.schemas import CatalogEntry
 from placegauge.settings import Settings, View
@@ -318,8 +319,8 @@ def test_a_waterfall_walks_from_the_base_value_to_the_prediction(spark, world):
 
 def test_dependence_explains_rows_once_or_reads_stored_attributions(spark, world, store, monkeypatch):
     explanation.explain_saved_model(spark, world, store.root)
-    passes, explain = [], explanation.tree_attributions
-    monkeypatch.setattr(explanation, "tree_attributions", lambda *a, **k: passes.append(1) or explain(*a, **k))
+    passes, explain = [], fitted.tree_attributions
+    monkeypatch.setattr(fitted, "tree_attributions", lambda *a, **k: passes.append(1) or explain(*a, **k))
     expected = [(CO2, A, 2, 0, 2), (CO2, D, 2, None, -2), (LIFE, A, 1, 50, -10), (LIFE, D, 1, 60, -10)]
     for settings in (Settings(), Settings(results_dir=store.root)):
         pairs = explanation.attribution_dependence(spark, world, settings, count=2)
