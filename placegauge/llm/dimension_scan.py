@@ -29,7 +29,8 @@ class Space:
     """Puts vectors on a rotated unit sphere, where the largest inner product is the smallest distance.
 
     Stored vectors are divided by the greatest norm and filled up to length 1 in a further dimension, in which
-    queries are 0 (Neyshabur and Srebro, 2015).
+    queries are 0 (Neyshabur and Srebro, 2015). A much longer vector crowds all others around the pole of that
+    dimension, where no partial distance tells them apart. So each block is placed by its own greatest norm.
     """
 
     rotation: np.ndarray
@@ -51,16 +52,16 @@ class Space:
         """The dimensions at which the second and later column blocks begin."""
         return np.arange(BLOCK_DIMENSIONS, self.dimensions, BLOCK_DIMENSIONS)
 
-    def place_stored(self, vectors: np.ndarray) -> np.ndarray:
-        """The points of stored vectors."""
-        scaled = vectors.astype(np.float64) / self.max_norm
+    def place_stored(self, vectors: np.ndarray, max_norm: float | None = None) -> np.ndarray:
+        """The points of stored vectors, by the space's greatest norm or by another that none of them exceeds."""
+        scaled = vectors.astype(np.float64) / (max_norm or self.max_norm)
         rest = np.sqrt((1 - squared_norms(scaled)).clip(0))
         return (np.column_stack([scaled, rest]) @ self.rotation).astype(np.float32)
 
     def place_queries(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The points of queries, and for each the inner product that a distance of 0 stands for."""
+        """The points of queries, and their norms."""
         norms = np.sqrt(squared_norms(vectors.astype(np.float64)))
-        return (vectors / norms[:, None] @ self.rotation[:-1]).astype(np.float32), norms * self.max_norm
+        return (vectors / norms[:, None] @ self.rotation[:-1]).astype(np.float32), norms
 
     def critical_shares(self, significance: float) -> np.ndarray:
         """After each column block, the share of a squared distance that is exceeded with this probability."""
@@ -74,15 +75,17 @@ class Space:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Vectors with their ids, and their points cut into column blocks."""
+    """Vectors with their ids, their points cut into column blocks, and the norm that those were placed by."""
 
     ids: np.ndarray
     originals: np.ndarray
     columns: list[np.ndarray]
+    max_norm: float = 1.0
 
     def take(self, positions: np.ndarray) -> Vectors:
         """The vectors at these positions."""
-        return Vectors(self.ids[positions], self.originals[positions], [part[positions] for part in self.columns])
+        columns = [part[positions] for part in self.columns]
+        return Vectors(self.ids[positions], self.originals[positions], columns, self.max_norm)
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
@@ -157,19 +160,20 @@ def scan_blocks(
     queries: Vectors,
     visits: Iterable[tuple[Vectors, np.ndarray]],
     floors: np.ndarray,
-    peaks: np.ndarray,
+    norms: np.ndarray,
     shares: np.ndarray,
     count: int,
 ) -> list[np.ndarray]:
     """``scan_block`` over several blocks, each given with the positions of the queries that probe it.
 
-    ``floors`` are the inner products to beat, and ``peaks`` come from ``Space.place_queries``. A query's floor
-    rises with its hits, so later blocks are abandoned sooner.
+    ``floors`` are the inner products to beat, and ``norms`` those of the queries. A query's floor rises with
+    its hits, so later blocks are abandoned sooner. One whose vectors are all too short to reach it is skipped.
     """
     best, floors = [np.zeros(0, kind) for kind in (np.int64, np.int64, np.float64)], floors.copy()
     for block, asking in visits:
+        radii = 2 - 2 * floors[asking] / (norms[asking] * block.max_norm)
+        asking, radii = asking[radii >= -_SLACK], radii[radii >= -_SLACK]
         if len(asking):
-            radii = 2 - 2 * floors[asking] / peaks[asking]
             query, found, scores = scan_block(queries.take(asking), block, radii, shares, count)
             query, _, scores = best = merge_best(best, (asking[query], found, scores), count)
             is_last = run_positions(query) == count - 1

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product: inverted lists, scanned by ``dimension_scan``.
 
 Vectors are rows ``vec_id, embedding``. A row takes no part, neither stored nor as a query, if its id or vector
-is null, if the vector is zero or has a null or non-finite component, or if its length isn't that of most stored
-vectors. Rows that share an id are all stored, and none is a neighbour of a query with that id. Other columns
-are ignored, and no vectors or no queries give no rows.
+is null, or if the vector is zero or has a null or non-finite component. Only vectors of the same length have an inner
+product, so each length is searched by itself. Rows that share an id are all stored, and none is a neighbour of a
+query with that id. Other columns are ignored, and no vectors or no queries give no rows.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegauge.llm.dimension_scan import Space, Vectors, merge_best, scan_blocks, squared_distances
+from placegauge.llm.dimension_scan import Space, Vectors, merge_best, scan_blocks, squared_distances, squared_norms
 from placegauge.llm.texts import map_batches, offsets_of
+from placegauge.operators.panel import stack
 from placegauge.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -34,9 +35,6 @@ SEGMENT_BLOCKS = 32
 SEGMENT_VALUES = 1 << 22
 MIN_SEGMENTS = 24
 
-# The numbers, over all its vectors, of a sample that is collected.
-MAX_SAMPLE_VALUES = 1 << 23
-
 # Each wave probes this many times the lists of all before it, against the radii that those left.
 WAVE_GROWTH = 8
 
@@ -46,7 +44,7 @@ _HITS = "query long, query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class Index:
-    """All vectors, as one row ``list, block, ids, originals, columns`` per block. Blocks are numbered through."""
+    """All vectors, as one row ``list, block, ids, originals, columns, max_norm`` per block, numbered through."""
 
     space: Space
     centroids: np.ndarray
@@ -71,7 +69,6 @@ def _matrix(lists: pa.ListArray, dimensions: int) -> np.ndarray:
 
 def _sample(vectors: DataFrame, rows: int, wanted: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the vectors of at most ``wanted`` of ``rows`` rows, chosen by a hash."""
-    wanted = max(min(wanted, MAX_SAMPLE_VALUES // dimensions), 1)
     draw = F.xxhash64("vec_id", "embedding")
     chosen = vectors.where(draw / 2.0**64 + 0.5 <= 2 * wanted / max(rows, 1)).orderBy(draw).limit(wanted).toArrow()
     return chosen["vec_id"].to_numpy(), _matrix(chosen["embedding"].combine_chunks(), dimensions)
@@ -102,15 +99,19 @@ def _of_list(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})[list]")
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) -> Index:
-    """Store every vector in the list of its nearest centroid, in blocks of at most twice a mean list.
+def build_index(vectors: DataFrame, sample_bytes: int = 32 << 20, seed: int = 0) -> Index:
+    """Store vectors of one length, each in the list of its nearest centroid, in blocks of at most twice a mean list.
 
-    There are about √n lists. Their centroids are fitted on at most ``sample_rows`` vectors, of which each list
-    gets 16 at least; that bounds what is collected and what is sent to every task.
+    There are about √n lists. Their centroids are fitted on 64 vectors a list, as far as ``sample_bytes`` hold them at
+    four bytes a component. Each list gets 16 at least, so that bounds both what is collected and the number of lists.
     """
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n"), F.max("norm"))
-    dimensions, rows, max_norm = lengths.orderBy(F.desc("n"), "length").first() or (1, 0, 1.0)
+    lengths = _usable(vectors).groupBy(F.size("embedding")).agg(F.count("*"), F.max("norm")).take(2)
+    if len(lengths) > 1:
+        raise ValueError("an index holds vectors of one length")
+    dimensions, rows, max_norm = lengths[0] if lengths else (1, 0, 1.0)
     vectors, space = _of_length(vectors, dimensions), Space.random(dimensions, max_norm, seed)
+    if (sample_rows := max(sample_bytes // (4 * dimensions), 1)) < 16 * math.isqrt(rows):
+        log.warning("a sample of %d bytes allows only %d lists", sample_bytes, max(sample_rows // 16, 1))
     sample = space.place_stored(_sample(vectors, rows, min(sample_rows, 64 * math.isqrt(rows)), dimensions)[1])
     centroids = _fit_centroids(sample, max(min(math.isqrt(rows), len(sample) // 16), 1))
 
@@ -120,9 +121,10 @@ def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) ->
 
     def pack(members: pa.Table) -> pa.Table:
         originals = _matrix(members["embedding"].combine_chunks(), dimensions)
-        columns = [part.tobytes() for part in np.hsplit(space.place_stored(originals), space.cuts)]
+        longest = math.sqrt(squared_norms(originals.astype(np.float64)).max())
+        columns = [part.tobytes() for part in np.hsplit(space.place_stored(originals, longest), space.cuts)]
         packed = {"ids": members["vec_id"].to_numpy(), "originals": originals.ravel(), "columns": columns}
-        keys = {name: members[name][:1] for name in ("list", "block")}
+        keys = {name: members[name][:1] for name in ("list", "block")} | {"max_norm": [longest]}
         return pa.table(keys | {name: [values] for name, values in packed.items()})
 
     listed = vectors.withColumns({"list": nearest_list("embedding"), "serial": F.monotonically_increasing_id()})
@@ -133,7 +135,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) ->
             blocks_per_list[number] = math.ceil(size / block_rows)
         block = _of_list(offsets_of(blocks_per_list)) + F.pmod(F.xxhash64("serial"), _of_list(blocks_per_list))
         kind = dict(vectors.dtypes)["embedding"]
-        layout = f"list long, block long, ids array<long>, originals {kind}, columns array<binary>"
+        layout = f"list long, block long, ids array<long>, originals {kind}, columns array<binary>, max_norm double"
         blocks = materialize(stored.withColumn("block", block).groupBy("list", "block").applyInArrow(pack, layout))
     fitting = SEGMENT_VALUES // (BLOCK_ROWS * dimensions)
     blocks_per_segment = max(min(SEGMENT_BLOCKS, fitting, int(blocks_per_list.sum()) // MIN_SEGMENTS), 1)
@@ -143,7 +145,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 65_536, seed: int = 0) ->
 def _unpack(batch: pa.RecordBatch, row: int) -> Vectors:
     ids = batch["ids"][row].values.to_numpy()
     columns = [np.frombuffer(part.as_buffer(), np.float32).reshape(len(ids), -1) for part in batch["columns"][row]]
-    return Vectors(ids, batch["originals"][row].values.to_numpy().reshape(len(ids), -1), columns)
+    originals = batch["originals"][row].values.to_numpy().reshape(len(ids), -1)
+    return Vectors(ids, originals, columns, batch["max_norm"][row].as_py())
 
 
 def _requests(index: Index, queries: DataFrame, probed: slice) -> DataFrame:
@@ -174,10 +177,10 @@ def _scan_lists(index: Index, queries: DataFrame, probed: slice, count: int, sig
 
     def answer(bundle: pa.StructArray, masks: np.ndarray, held: dict[int, Vectors]) -> pa.RecordBatch:
         ids, originals = bundle.field("vec_id").to_numpy(), _matrix(bundle.field("embedding"), space.dimensions)
-        points, peaks = space.place_queries(originals)
+        points, norms = space.place_queries(originals)
         asking, floors = Vectors(ids, originals, np.hsplit(points, space.cuts)), bundle.field("floor").to_numpy()
         visits = ((block, np.flatnonzero(masks >> bit & 1)) for bit, block in held.items())
-        query, found, scores = scan_blocks(asking, visits, floors, peaks, shares, count)
+        query, found, scores = scan_blocks(asking, visits, floors, norms, shares, count)
         serials = bundle.field("query").take(query)
         return pa.record_batch({"query": serials, "query_id": ids[query], "vec_id": found, "score": scores})
 
@@ -240,7 +243,8 @@ def search(index: Index, queries: DataFrame, count: int, probes: int, significan
 
     ``score`` is the exact inner product, and ties go to the smaller id. ``significance`` bounds the chance that
     a test abandons a true neighbour. A query that has found too few goes on to further lists, so it gets fewer
-    than ``count`` rows only if there are no more candidates. Every query row is answered, also a repeated one.
+    than ``count`` rows only if there are no more candidates. Every query row of the index's length is answered, also
+    a repeated one.
     """
     queries = _of_length(queries, index.space.dimensions).withColumn("query", F.monotonically_increasing_id())
     queries, lists = materialize(queries), len(index.centroids)
@@ -265,6 +269,12 @@ def search(index: Index, queries: DataFrame, count: int, probes: int, significan
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, recall: float = 0.96) -> DataFrame:
-    """Index the vectors, and ``search`` as many lists as it takes to reach ``recall`` on these queries."""
-    index = build_index(vectors)
-    return search(index, queries, count, probes_for_recall(index, queries, count, recall))
+    """For each length of the queries: index those vectors, and ``search`` as many lists as ``recall`` takes."""
+    # There are no more lengths than the longest vector has components.
+    lengths = [length for (length,) in _usable(queries).select(F.size("embedding")).distinct().collect()]
+    found = []
+    for length in sorted(lengths) or [1]:
+        stored, asking = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
+        index = build_index(stored)
+        found.append(search(index, asking, count, probes_for_recall(index, asking, count, recall)))
+    return stack(found)
