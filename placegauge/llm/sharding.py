@@ -19,9 +19,6 @@ from placegauge.session import shuffle_partitions
 from placegauge.storage.scratch import materialize, materialized
 from placegauge.storage.tables import write_parquet
 
-# Equal rows share a hash. So many of them may follow each other within their source; more are shuffled one by one.
-MAX_ADJACENT_COPIES = 100
-
 
 def _unit_interval(hashed: Column) -> Column:
     """A 64-bit hash as a number from 0 to just under 1, in the same order."""
@@ -63,8 +60,8 @@ def interleave(docs: DataFrame, shards: int, seed: int = 0, by: str = "source")
     along, except that the two new ones replace any of their names. No documents give no rows.
 
     Only keys are sorted. The texts are shuffled once, by ranges of the hash, which the fractional rank follows
-    closely: a task's rows belong to few shards, and come out in slot order. Rows that come more than
-    ``MAX_ADJACENT_COPIES`` times are numbered first, so that they too spread over all tasks and shards.
+    closely: a task's rows belong to few shards, and come out in slot order. Repeated rows are numbered first,
+    so that each has a draw of its own, and they too spread over all tasks and shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -72,7 +69,7 @@ def interleave(docs: DataFrame, shards: int, seed: int = 0, by: str = "source")
     rows = docs.select(whole_row().dropFields("shard", "slot"), F.col(by), draw).toDF("row", "stratum", "draw")
     with ExitStack() as scratch:
         keys = scratch.enter_context(materialized(_with_serial(rows.drop("row"))))
-        crowds = materialize(keys.groupBy("draw").count().where(F.col("count") > MAX_ADJACENT_COPIES))
+        crowds = materialize(keys.groupBy("draw").count().where("count > 1"))
         if not crowds.isEmpty():
             rows = _redrawn(rows, crowds)
             keys = scratch.enter_context(materialized(_with_serial(rows.drop("row"))))

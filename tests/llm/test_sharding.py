@@ -33,6 +33,21 @@ def test_every_stretch_of_the_order_has_the_mixture_of_the_corpus(spark):
         assert np.abs(np.cumsum(sources == source) - np.arange(1, 2004) * rows / 2003).max() < 2
 
 
+def test_places_equal_a_plain_sort_by_fractional_rank_and_two_copies_part_ways(spark):
+    docs = skewed(spark).union(skewed(spark).where("doc_id % 100 = 0"))
+    draw = "xxhash64(3, source, doc_id, text)"
+    copies = "OVER (PARTITION BY doc_id ORDER BY text)"
+    own_draw = f"if(count(*) {copies} > 1, xxhash64({draw}, bigint(row_number() {copies})), {draw})"
+    drawn = rows_of(docs.selectExpr(own_draw, "source", "xxhash64(3, source)", "doc_id"))
+    sizes, ranks, fractions = Counter(row[1] for row in drawn), Counter(), []
+    for _, source, phase, doc_id in drawn:
+        fractions.append(((ranks[source] + phase / 2**64 + 0.5) / sizes[source], doc_id))
+        ranks[source] += 1
+    expected = [(rank * 7 // len(drawn), doc_id) for rank, (_, doc_id) in enumerate(sorted(fractions))]
+    assert [row[::2] for row in rows_of(interleave(docs, 7, seed=3), "shard", "slot", "doc_id")] == expected
+    assert len(set(expected)) > 2003 + 10
+
+
 def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     def order(docs, seed):
         return [row[2] for row in rows_of(interleave(docs, 4, seed), "shard", "slot", "doc_id")]
