@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from placegauge.storage.store import Store
 
-MAX_RULES = 32
-MAX_CONDITIONS = 4
-
 
 @dataclass(frozen=True)
 class Condition:
@@ -115,7 +112,7 @@ def _best_condition(examples: Examples) -> Condition | None:
 def grow_rule(examples: Examples) -> Rule:
     """Add the best condition until the rule covers flagged examples only, or nothing gains."""
     rule = ()
-    while len(rule) < MAX_CONDITIONS and (condition := _best_condition(examples)):
+    while condition := _best_condition(examples):
         rule += (condition,)
         examples = examples[examples.meet(rule)]
     return rule
@@ -139,7 +136,7 @@ def learn_decision_list(examples: Examples, min_precision: float = 0.7, min_supp
     """
     examples = examples[np.lexsort([*examples.features.values(), examples.flagged])]
     rules = []
-    while len(rules) < MAX_RULES and examples.flagged.sum() >= max(min_support, 2):
+    while examples.flagged.sum() >= max(min_support, 2):
         is_unseen = np.arange(len(examples.flagged)) % 3 == 2
         rule = prune_rule(grow_rule(examples[~is_unseen]), examples[is_unseen])
         met = examples.meet(rule)

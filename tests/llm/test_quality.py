@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placegauge.llm import queries
-from placegauge.llm.decision_lists import Condition, DecisionList, Examples, learn_decision_list, prune_rule
+from placegauge.llm.decision_lists import Condition, DecisionList, Examples, grow_rule, learn_decision_list, prune_rule
 from placegauge.llm.examples import sample_examples, verdicts
-from placegauge.llm.quality import COUNTS, count_statistics, drop_low_quality, judge_quality, learn_rules
+from placegauge.llm.quality import COUNTS, RATIOS, count_statistics, drop_low_quality, judge_quality, learn_rules
 from placegauge.storage.tables import small_table
 from tests.helpers import rows_of, sample_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
@@ -76,6 +76,25 @@ def test_covering_recovers_a_threshold_and_a_conjunction_despite_wrong_labels():
     assert learned == learn_decision_list(planted(1)[0][np.arange(3000)[::-1]])
 
 
+def test_the_first_condition_has_the_greatest_gain_of_all_thresholds():
+    examples = planted(4, 200)[0]
+
+    def gain(condition):
+        met = examples.flagged[examples.meet((condition,))]
+        return met.sum() * np.log(met.mean() / examples.flagged.mean()) if met.any() else 0
+
+    every = (Condition(name, up, x) for name, xs in examples.features.items() for x in xs for up in (True, False))
+    assert np.isclose(gain(grow_rule(examples)[0]), max(map(gain, every)))
+
+
+def test_only_support_and_precision_end_the_rules_and_their_conditions():
+    kinds = np.arange(800) // 10
+    one_each = Examples({f"x{kind}": 1.0 * (kinds == kind) for kind in range(40)}, kinds < 40, np.ones(800))
+    all_bits = Examples({f"x{bit}": 1.0 * (kinds >> bit & 1) for bit in range(6)}, kinds == 63, np.ones(800))
+    assert [len(rule) for rule in learn_decision_list(one_each).rules] == [1] * 40
+    assert [len(rule) for rule in learn_decision_list(all_bits).rules] == [6]
+
+
 def test_pruning_drops_a_condition_that_only_fits_the_growing_examples():
     rule = (Condition("x", True, 0.8), Condition("noise", True, 0.5))
     assert prune_rule(rule, planted(3)[0]) == rule[:1]
@@ -97,9 +116,18 @@ def test_rules_learned_on_half_of_the_labels_hold_for_the_other_half(spark, larg
 
 
 def test_the_query_reports_every_sample_document(spark, data_dir):
+    rules = learn_rules(*(queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))).rules
+
+    def judged(text):
+        counts = dict(zip(COUNTS, plain_counts(text), strict=True))
+        values = counts | {name: counts[part] / (counts[whole] or np.inf) for name, (part, whole) in RATIOS.items()}
+        met = (all((values[test.feature] > test.threshold) == test.above for test in rule) for rule in rules)
+        passes = counts["n_words"] >= 20 and 100 * counts["n_repeat_words"] <= 30 * counts["n_words"]
+        return *counts.values(), passes and not any(met)
+
     docs = sample_table(data_dir, "documents").to_pylist()
-    expected = in_order((doc["doc_id"], *plain_counts(doc["text"])) for doc in docs)
-    assert rows_of(queries.judge_documents(spark, data_dir), "doc_id", *COUNTS) == expected
+    expected = in_order((doc["doc_id"], *judged(doc["text"])) for doc in docs)
+    assert rules and rows_of(queries.judge_documents(spark, data_dir), "doc_id", *COUNTS, "kept") == expected
 
 
 def test_a_sample_is_bounded_per_class_and_counts_copies_once(spark):
