@@ -140,7 +140,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def build_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
     """One row per sequence: its ``ids``, padded to the capacity, and the ``doc_ids`` and ``lengths`` of its pieces.
 
-    The lengths are what a trainer needs to keep attention within each piece.
+    The lengths are what a trainer needs to keep attention within each piece. Every piece of ``place_pieces`` is in
+    one sequence, also one with a null or repeated id. Other columns are ignored, and no pieces give no rows.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, ids: F.concat(earlier, ids))

@@ -52,6 +52,18 @@ def test_a_plan_places_every_piece_once_in_few_patterns(histogram):
     assert sum(pattern.count for pattern in patterns if pattern.used <= 16) <= 1
 
 
+def test_places_equal_those_of_packing_one_piece_at_a_time(spark):
+    lengths, sequences = np.random.default_rng(0).integers(1, 41, 400).tolist(), []
+    for length, left in sorted(Counter(lengths).items(), reverse=True):
+        while left and sequences and sum(emptiest := min(sequences, key=sum)) + length <= 40:
+            emptiest.append(length)
+            left -= 1
+        sequences += [[length] * min(40 // length, rest) for rest in range(left, 0, -(40 // length))]
+    expected = [(number, sum(own[:at]), own[at]) for number, own in enumerate(sequences) for at in range(len(own))]
+    placed = place_pieces(spark.createDataFrame(zip(lengths), "length long"), 40)
+    assert rows_of(placed, "sequence_id", "offset", "length") == expected
+
+
 def test_odd_rows_come_back_out_of_the_sequences(spark):
     pieces = cut_pieces(documents(spark, ODD_ROWS), vocabulary_file(queries.PACKING_TOKENIZER), 2, 256)
     placed, expected = place_pieces(pieces, 256), in_order(expected_pieces(ODD_ROWS, 256))
@@ -74,7 +86,8 @@ def test_a_hot_length_fills_sequences_whatever_the_partitioning(spark):
 
 
 def test_no_documents_give_no_pieces_and_an_overlong_piece_is_refused(spark):
-    assert place_pieces(cut_pieces(documents(spark, []), vocabulary_file(queries.PACKING_TOKENIZER), 2)).count() == 0
+    placed = place_pieces(cut_pieces(documents(spark, []), vocabulary_file(queries.PACKING_TOKENIZER), 2))
+    assert placed.count() == build_sequences(placed, 0).count() == 0
     with pytest.raises(ValueError, match="length from 1 to 8"):
         place_pieces(spark.sql("SELECT 9 AS length"), 8)
 

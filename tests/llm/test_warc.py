@@ -1,6 +1,7 @@
 """Round trips through deduplicated archives. The pages, and the damaged archive, are made up."""
 
 import gzip
+import hashlib
 import io
 from datetime import UTC, datetime
 
@@ -108,3 +109,15 @@ def test_the_query_equals_its_statement(spark, data_dir, tmp_path):
     sample.union(pages(spark, PAGES).select(*sample.columns)).write.parquet(str(tmp_path / "pages.parquet"))
     statement = f"WITH pages AS (FROM '{tmp_path}/pages.parquet/*.parquet') FROM ({ARCHIVED_PAGES})"
     assert_matches_sql(queries.archive_pages(spark, str(tmp_path)), tmp_path, statement)
+
+
+def test_the_query_equals_a_plain_pass_over_the_pages_in_order(spark, tmp_path):
+    rows = [(key, f"https://example.org/{key}", "é" * (45 + key % 9) if key % 10 else None) for key in range(60, 0, -1)]
+    small_table(spark, rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    responses, expected = {}, []
+    for key, _, html in sorted(rows):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, key) if len(payload) >= 100 else key
+        record = ("response", None) if first == key else ("revisit", first)
+        expected.append((key, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    assert rows_of(queries.archive_pages(spark, str(tmp_path))) == expected
