@@ -15,7 +15,8 @@ from placegauge.storage.scratch import materialized
 # Stores a table for as long as an operator needs it.
 Keep = Callable[[DataFrame], DataFrame]
 
-# A Bloom filter has at most so many words of 64 bits. With four keys to a word, it lets one in 200 others pass.
+# The 64-bit words of a Bloom filter. With four keys to a word, it lets one in 200 other keys pass.
+MIN_FILTER_WORDS = 1 << 14
 MAX_FILTER_WORDS = 1 << 20
 _KEYS_PER_WORD = 4
 
@@ -44,18 +45,29 @@ def with_results(rows: DataFrame, *results: str, without: str | None = None) ->
     return rows.select(*(F.col("row")[name].alias(name) for name in carried), *results)
 
 
-def screen(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key the stored ``table`` may have, and those whose key it hasn't. Neither kind is shuffled.
+def bloom_filter(table: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds ``_maybe`` to rows: whether their value in a column may be a key of the stored table.
 
-    They are told apart by a blocked Bloom filter (Putze et al., 2007), which is broadcast. However many keys there
-    are, it stays within ``MAX_FILTER_WORDS``; it then only lets more rows pass.
+    The blocked Bloom filter (Putze et al., 2007) is broadcast, so no row is shuffled. However many keys there are,
+    it stays within ``MAX_FILTER_WORDS``; it then only says yes more often.
     """
-    word = F.pmod("_hash", F.lit(min(table.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    size = min(max(table.count() // _KEYS_PER_WORD, MIN_FILTER_WORDS), MAX_FILTER_WORDS)
+    word = F.pmod("_hash", F.lit(size))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >>> {shift} & 63))" for shift in (40, 46, 52, 58)))
     words = table.select(F.xxhash64(key).alias("_hash")).groupBy(word).agg(F.bit_or(bits)).toDF("_word", "_bits")
-    probed = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+    def probe(rows: DataFrame, column: str) -> DataFrame:
+        probed = rows.withColumn("_hash", F.xxhash64(column)).join(F.broadcast(words), word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.withColumn("_maybe", passes).drop("_hash", "_word", "_bits")
+
+    return probe
+
+
+def screen(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """By a ``bloom_filter``: the rows whose key the stored table may have, and those whose key it hasn't."""
+    probed = bloom_filter(table, key)(rows, key)
+    return probed.where("_maybe").drop("_maybe"), probed.where("NOT _maybe").drop("_maybe")
 
 
 def one_of_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

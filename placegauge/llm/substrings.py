@@ -11,7 +11,6 @@ task's memory (Mansour et al., 2011), and their deep nodes are the repeats.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placegauge.llm.blobs import Keep, blob_id, one_of_each, scratch_tables, sparse_lookup, whole_row, with_results
+from placegauge.llm.blobs import (
+    Keep,
+    blob_id,
+    bloom_filter,
+    one_of_each,
+    scratch_tables,
+    sparse_lookup,
+    whole_row,
+    with_results,
+)
 from placegauge.llm.suffix_trees import (
     EDGE,
     Subtrees,
@@ -39,7 +47,9 @@ WINDOW = 35
 
 # The mean number of suffixes in a group, which take some 50 MB to build. No prefix has over an eighth of that.
 GROUP_SUFFIXES = 1 << 18
+MIN_GROUP_SUFFIXES = 1 << 12
 PREFIXES_PER_GROUP = 8
+_SAMPLES_PER_PREFIX = 64
 
 _RUNS = "array<struct<anchor: long, start: int, count: int>>"
 _BORDERS = "text_no long, word int, is_end boolean"
@@ -79,15 +89,19 @@ def _promising_suffixes(docs: DataFrame, texts: DataFrame, window: int, keep: Ke
 
 
 def partition_by_prefix(leaves: DataFrame, window: int, limit: int, keep: Keep) -> DataFrame:
-    """Add ``prefix``: the label of each suffix's shortest prefix that at most ``limit`` have, or null if none is."""
+    """Add ``prefix``: the label of each suffix's shortest prefix that isn't crowded, or null if all of them are.
+
+    Any choice of prefixes gives the same repeats. So a sample tells which are crowded, with a margin that leaves the
+    others at most ``limit`` suffixes, and a Bloom filter takes the answer to the suffixes.
+    """
+    labels, stride = list(map(label, prefix_depths(window))), max(limit // _SAMPLES_PER_PREFIX, 1)
+    sample = leaves.where(F.xxhash64("text_no", "start") % stride == 0)
+    counts = sample.select(F.explode(F.array(*labels)).alias("prefix")).groupBy("prefix").count()
+    crowded = bloom_filter(keep(counts.where(2 * stride * F.col("count") > limit)), "prefix")
     placed = leaves.withColumn("prefix", F.lit(None).cast("long"))
-    for name in map(label, prefix_depths(window)):
-        crowded = keep(placed.where("prefix IS NULL").groupBy(name).count().where(F.col("count") > limit))
-        if crowded.isEmpty():
-            return placed.withColumn("prefix", F.coalesce("prefix", name))
-        marked = lookup(placed, crowded, [name], counted=crowded, weight="count")
-        placed = marked.withColumn("prefix", F.expr(f"coalesce(prefix, if(count IS NULL, {name}, NULL))")).drop("count")
-    return placed
+    for name in labels:
+        placed = crowded(placed, name).withColumn("prefix", F.expr(f"coalesce(prefix, if(_maybe, NULL, {name}))"))
+    return placed.drop("_maybe")
 
 
 def _borders_in_subtrees(placed: DataFrame, window: int, groups: int) -> DataFrame:
@@ -107,16 +121,18 @@ def _borders_in_subtrees(placed: DataFrame, window: int, groups: int) -> DataFra
 
 
 def _borders_of_crowded_nodes(leaves: DataFrame, window: int, keep: Keep) -> DataFrame:
-    """``repeat_borders`` for prefixes that are deep nodes themselves and fit no task: by counting their branches."""
+    """``repeat_borders`` for stored leaves whose whole window is crowded. Their branches are counted, not sorted."""
     sides = leaves.selectExpr(
         "text_no",
         f"{label(window)} AS node",
         f"stack(2, false, start, before, true, start + {window}, {label(window + 1)}) AS (is_end, word, branch)",
     )
     on = ["node", "is_end", "branch"]
-    shared = keep(sides.where(F.col("branch") != EDGE).groupBy(*on).count().where("count > 1"))
-    marked = lookup(sides, shared, on)
-    return marked.where("count IS NULL").select("text_no", "word", "is_end")
+    branches = keep(sides.groupBy(*on).count())
+    shared = keep(branches.where((F.col("count") > 1) & (F.col("branch") != EDGE)))
+    nodes = keep(branches.where("is_end").groupBy("node").agg(F.sum("count").alias("leaves")).where("leaves > 1"))
+    alone = lookup(sides, shared, on, counted=branches, weight="count").where("count IS NULL")
+    return lookup(alone, nodes, ["node"], "inner", counted=nodes, weight="leaves").select("text_no", "word", "is_end")
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
@@ -132,10 +148,12 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GR
     with scratch_tables() as keep:
         texts = keep(_distinct_texts(docs, window))
         leaves = keep(_promising_suffixes(docs, texts, window, keep))
-        placed = partition_by_prefix(leaves, window, group_suffixes // PREFIXES_PER_GROUP, keep)
-        groups = max(math.ceil(leaves.count() / group_suffixes), shuffle_partitions(docs.sparkSession))
-        borders = _borders_in_subtrees(placed.where("prefix IS NOT NULL"), window, groups)
-        borders = borders.union(_borders_of_crowded_nodes(placed.where("prefix IS NULL"), window, keep))
+        total = leaves.count()
+        size = min(max(total // shuffle_partitions(docs.sparkSession), MIN_GROUP_SUFFIXES), group_suffixes)
+        placed = partition_by_prefix(leaves, window, size // PREFIXES_PER_GROUP, keep)
+        borders = _borders_in_subtrees(placed.where("prefix IS NOT NULL"), window, max(round(total / size), 1))
+        if not (crowded := keep(placed.where("prefix IS NULL"))).isEmpty():
+            borders = borders.union(_borders_of_crowded_nodes(crowded, window, keep))
 
         # Within a text, the n-th repeat to begin is the n-th to end.
         starts, ends = (f"sort_array(collect_list(word) FILTER (WHERE {side}))" for side in ("NOT is_end", "is_end"))
