@@ -1,6 +1,6 @@
 """Classes of near-duplicate documents: Order MinHash proposes pairs, and banded alignment verifies them.
 
-Two texts are linked if they share a sketch and align well enough, and a class is a connected component of
+Two texts are linked if they are candidates and align well enough, and a class is a connected component of
 those links. No list of pairs is ever made, and no link is lost to the way that the work is split:
 
 1. Exact copies collapse into one node.
@@ -14,26 +14,20 @@ those links. No list of pairs is ever made, and no link is lost to the way that
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegauge.functions.arrow import as_lists
-from placegauge.llm.blobs import blob_id, one_of_each, whole_row
+from placegauge.llm.blobs import Keep, blob_id, one_of_each, scratch_tables, screen, whole_row
 from placegauge.llm.components import connected_components, follow
 from placegauge.llm.order_minhash import Kmers, Likeness, connect, sketch, skip_commonest
 from placegauge.llm.texts import over_texts, whole_text
 from placegauge.operators.lookups import lookup
 from placegauge.operators.ranking import rank_rows
 from placegauge.session import shuffle_partitions
-from placegauge.storage.scratch import materialize, materialized
-
-# Stores a table until the classes are known.
-Keep = Callable[[DataFrame], DataFrame]
+from placegauge.storage.scratch import materialize
 
 # A block holds about this many texts or k-mers, whichever is less, and a tile two blocks.
 BLOCK_TEXTS = 128
@@ -111,9 +105,9 @@ def _merge_in_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """``node, component`` for the classes that near duplicates within the tiles connect."""
 
     def settle(tile: pa.Table) -> pa.Table:
-        kmers = Kmers.of(tile["text"].combine_chunks(), likeness.words)
+        texts = tile["text"].combine_chunks()
         sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1)
-        links = np.array([*connect(kmers, sketches, tile["class"].to_numpy(), likeness)], np.int64).reshape(-1, 2)
+        links = np.array([*connect(texts, sketches, tile["class"].to_numpy(), likeness)], np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "other": links[:, 1]})
 
     keys, tasks = ["task", "group", "tile"], shuffle_partitions(tiles.sparkSession)
@@ -132,14 +126,14 @@ def _unsettled(crowded: DataFrame, components: DataFrame, keep: Keep) -> DataFra
 def _rarest_kmers(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """``bucket, node, class``, where near duplicates among the texts are sure to share a bucket.
 
-    This is prefix filtering (Chaudhuri et al., 2006). A text shares at least ``similarity`` of its k-mers with a
-    near duplicate, so it can skip one fewer than that of its commonest. Tasks skip the hottest k-mers at once,
+    This is prefix filtering (Chaudhuri et al., 2006). A text shares the ``least_overlap`` of its k-mers with a
+    candidate, so it can skip one fewer than that of its commonest. Tasks skip the hottest k-mers at once,
     and only the others are shuffled to be ranked.
     """
 
     def unskipped(hottest: pa.Array) -> DataFrame:
         def kernel(chunk: pa.Array) -> pa.StructArray:
-            return skip_commonest(Kmers.of(chunk, likeness.words), hottest, likeness.similarity)
+            return skip_commonest(Kmers.of(chunk, likeness.words), hottest, likeness)
 
         rest = texts.select("node", "class", over_texts(texts, kernel, "kmers array<long>, spare long").alias("rest"))
         return rest.select("node", "class", "rest.*").withColumn("kmer", F.explode("kmers")).drop("kmers")
@@ -182,11 +176,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block
     """
     rows = materialize(_sketched(docs, likeness))
     order = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "blob", "serial")
-    with ExitStack() as scratch:
-
-        def keep(table: DataFrame) -> DataFrame:
-            return scratch.enter_context(materialized(table))
-
+    with scratch_tables() as keep:
         facts = [F.first(name).alias(name) for name in ("kmers", "sketches")]
         nodes = rows.groupBy("blob").agg(F.min(order).alias("first"), F.count("*").alias("copies"), *facts)
         nodes = keep(nodes.withColumn("node", F.col("first.serial")))
@@ -209,11 +199,14 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The one row of each class that ``find_near_duplicates`` keeps, with all its columns unchanged.
 
-    Of rows that agree in id and text, any one stays.
+    Of rows that agree in id and text, any one stays. Few of the rows that are alone in their class are shuffled.
     """
 
     def key(blob: Column) -> Column:
         return F.concat(blob, F.concat_ws("", "doc_id").cast("binary")).alias("key")
 
-    kept = materialize(classes.where("kept").select(key(F.col("blob"))))
-    return one_of_each(docs.select(key(blob_id()), whole_row()), kept, "key").select("row.*")
+    grouped = materialize(classes.where("class_size > 1").select(key(F.col("blob")), "kept"))
+    concerned, alone = screen(docs.select(key(blob_id()), whole_row()), grouped, "key")
+    verdicts = grouped.groupBy("key").agg(F.max("kept").alias("kept"))
+    staying = concerned.dropDuplicates(["key"]).join(verdicts, "key", "left").where("kept IS NOT FALSE")
+    return alone.select("row.*").union(staying.select("row.*"))

@@ -1,14 +1,12 @@
-"""Order MinHash (Marçais et al., 2019) and banded alignment, on the word k-mers of Arrow arrays of texts.
+"""Order MinHash (Marçais et al., 2019) on the word k-mers of Arrow arrays of texts, and banded alignment of words.
 
-A text is the sequence of its overlapping k-mers of lower-case words. The similarity of two texts is
-``m / (a + b - m)``, where ``a`` and ``b`` count their k-mers and ``m`` those that the best alignment matches:
-the share of the alignment's columns that are no edit. It equals the k-mers' Jaccard similarity as long as
-passages keep their order, and is lower if they don't.
+A text is the sequence of its lower-case words. The similarity of two texts is ``m / (a + b - m)``, where ``a`` and
+``b`` count their words and ``m`` those that the best alignment matches. Overlapping k-mers of words only serve to
+find the pairs that are worth aligning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,24 +25,35 @@ _ROUNDING = 1e-9
 class Likeness:
     """What counts as a near duplicate, and how candidates are sampled.
 
-    A sketch holds the ``picks`` smallest k-mers under one hash function, in the order of the text. Two texts
-    share it with a probability of about ``similarity ** picks``. At the defaults, a pair right at the threshold
-    shares none of its ``sketches`` three times in 100,000.
+    A ``similarity`` of 0.8 allows one word in nine to be replaced, or one in five to be cut. A sketch holds the
+    ``picks`` smallest k-mers of so many ``words`` under one hash function, in the order of the text. Candidates share
+    one of their ``sketches``, and have the ``least_overlap`` and no gap beyond the ``longest_gap``. At the defaults,
+    scattered edits to 5% of the words leave no shared sketch once in 10,000 times, and to 10% once in 12.
     """
 
     words: int = 5
     similarity: float = 0.8
-    picks: int = 4
-    sketches: int = 20
+    picks: int = 3
+    sketches: int = 32
     seed: int = 0
 
     def __post_init__(self) -> None:
         if min(self.words, self.picks, self.sketches) < 1 or not 0 < self.similarity <= 1:
             raise ValueError("counts must be positive, and the similarity above 0 and at most 1")
 
-    def needed_matches(self, kmers: np.ndarray, other_kmers: np.ndarray) -> np.ndarray:
-        """How many k-mers an alignment of texts of these lengths must match."""
-        return np.ceil((kmers + other_kmers) * self.similarity / (1 + self.similarity) - _ROUNDING).astype(np.int64)
+    @property
+    def least_overlap(self) -> float:
+        """The share of its k-mers that a text has in common with a candidate: just less than random edits leave."""
+        return 0.9 * (2 * self.similarity / (1 + self.similarity)) ** self.words
+
+    @property
+    def longest_gap(self) -> float:
+        """The share of a text, read as a ring, that may go by without a candidate's k-mer: more than may differ."""
+        return 1.15 - self.similarity
+
+    def needed_matches(self, words: np.ndarray, other_words: np.ndarray) -> np.ndarray:
+        """How many words an alignment of texts of these lengths must match."""
+        return np.ceil((words + other_words) * self.similarity / (1 + self.similarity) - _ROUNDING).astype(np.int64)
 
 
 def _multipliers(count: int, seed: int) -> np.ndarray:
@@ -116,16 +125,28 @@ def sketch(kmers: Kmers, likeness: Likeness) -> np.ndarray:
     return np.stack(sketches, axis=1).view(np.int64)
 
 
-def skip_commonest(kmers: Kmers, commonest: pa.Array, similarity: float) -> pa.StructArray:
+def _longest_run(flags: np.ndarray) -> int:
+    """The most successive flags that are set, where the last one is followed by the first."""
+    breaks = np.flatnonzero(~flags)
+    return int(np.diff(breaks, append=breaks[0] + len(flags)).max()) - 1 if len(breaks) else len(flags)
+
+
+def skip_commonest(kmers: Kmers, commonest: pa.Array, likeness: Likeness) -> pa.StructArray:
     """Each text's labelled ``kmers`` without the first of ``commonest``, and how many more it could ``spare``.
 
-    A text can spare one fewer than it must share with a near duplicate.
+    A text can spare one fewer than it must share with a candidate. It can also spare all of the commonest, if it has
+    a stretch without them that is too long to be a gap.
     """
     labelled, owner = kmers.labelled().view(np.int64), kmers.owner
     ranks = pc.index_in(labelled, value_set=commonest).fill_null(len(commonest)).to_numpy()
-    order = np.lexsort((ranks, owner))
-    spare = np.ceil(kmers.lengths * similarity - _ROUNDING).astype(np.int64) - 1
-    is_skipped = (ranks[order] < len(commonest)) & (run_positions(owner) < spare[owner])
+    order, is_rare = np.lexsort((ranks, owner)), ranks == len(commonest)
+    spare = np.ceil(kmers.lengths * likeness.least_overlap).astype(np.int64) - 1
+    common = np.bincount(owner[~is_rare], minlength=len(spare))
+    for text in np.flatnonzero(common > spare):
+        own = is_rare[kmers.offsets[text] : kmers.offsets[text + 1]]
+        if _longest_run(own) > likeness.longest_gap * len(own):
+            spare[text] = common[text]
+    is_skipped = ~is_rare[order] & (run_positions(owner) < spare[owner])
     skipped = np.bincount(owner[is_skipped], minlength=len(spare))
     rest = pa.ListArray.from_arrays(offsets_of(kmers.lengths - skipped), labelled[order][~is_skipped])
     return pa.StructArray.from_arrays([rest, spare - skipped], ["kmers", "spare"])
@@ -165,8 +186,8 @@ def aligns(rows: np.ndarray, columns: np.ndarray, needed: int) -> bool:
 
 
 def _overlaps(kmers: Kmers) -> np.ndarray:
-    """How many labelled k-mers each two different texts share. No alignment matches more."""
-    kinds, owner = dense_ids(kmers.labelled()), kmers.owner
+    """How many of their labelled k-mers each two different texts share. No alignment matches more."""
+    kinds, owner = dense_ids(kmers.hashes), kmers.owner
     shared = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
     shared = shared[np.argsort(kinds[shared])]
     kinds, owner = dense_ids(kinds[shared]), owner[shared]
@@ -179,18 +200,29 @@ def _overlaps(kmers: Kmers) -> np.ndarray:
     return total
 
 
-def connect(kmers: Kmers, sketches: np.ndarray, classes: np.ndarray, likeness: Likeness) -> Iterator[tuple[int, int]]:
+def connect(texts: pa.Array, sketches: np.ndarray, classes: np.ndarray, likeness: Likeness) -> set[tuple[int, int]]:
     """Link each of the texts' ``classes`` to the least one that a chain of near duplicates among them reaches.
 
-    Two texts are aligned if they share a sketch and enough k-mers, unless their classes are connected already.
-    So a group of near copies takes about one alignment per text.
+    Two candidates are aligned if they share enough words, unless their classes are connected already. So a group of
+    near copies takes about one alignment per text.
     """
-    needed = likeness.needed_matches(kmers.lengths[:, None], kmers.lengths)
-    is_candidate = (_overlaps(kmers) >= needed) & (sketches[:, None] == sketches).any(axis=2)
+    words, kmers = Kmers.of(texts, 1), Kmers.of(texts, likeness.words)
+    labelled = Kmers(kmers.labelled(), kmers.offsets)
+    needed = likeness.needed_matches(words.lengths[:, None], words.lengths)
+    is_candidate = _overlaps(labelled) >= likeness.least_overlap * np.maximum.outer(kmers.lengths, kmers.lengths)
+    is_candidate &= (sketches[:, None] == sketches).any(axis=2)
+    if np.count_nonzero(np.tril(is_candidate, -1)) > len(texts):
+        is_candidate &= _overlaps(Kmers(words.labelled(), words.offsets)) >= needed
+
+    def are_near(one: int, other: int) -> bool:
+        sides = (np.isin(labelled[a], labelled[b], assume_unique=True) for a, b in ((one, other), (other, one)))
+        gapless = (_longest_run(~is_shared) <= likeness.longest_gap * len(is_shared) for is_shared in sides)
+        return aligns(words[one], words[other], int(needed[one, other])) and all(gapless)
+
     merged = classes.copy()
     for text in range(len(classes)):
         for other in np.flatnonzero(is_candidate[text, :text] & (merged[:text] != merged[text])):
-            if merged[text] != merged[other] and aligns(kmers[text], kmers[other], int(needed[text, other])):
+            if merged[text] != merged[other] and are_near(text, other):
                 low, high = sorted(merged[[text, other]])
                 merged[merged == high] = low
-    return iter({(own, least) for own, least in zip(classes.tolist(), merged.tolist(), strict=True) if own != least})
+    return {(own, least) for own, least in zip(classes.tolist(), merged.tolist(), strict=True) if own != least}

@@ -26,16 +26,34 @@ def common_subsequence(first, second):
     return row[-1]
 
 
-def plain_classes(texts):
-    """Each text's least connected position, from all pairs."""
-    words = [text.lower().split() for text in texts]
-    kmers = [[hash(tuple(own[at : at + 5])) for at in range(max(len(own) - 4, 1))] for own in words]
-    sets, classes = list(map(set, kmers)), np.arange(len(texts))
+def are_similar(words, others):
+    matches = common_subsequence([*map(hash, words)], [*map(hash, others)])
+    return 5 * matches >= 4 * (len(words) + len(others) - matches)
+
+
+def are_candidates(texts, likeness=Likeness()):
+    """Whether two texts share a sketch, and their k-mers are shared often and evenly enough."""
+    labelled = []
+    for words in (text.lower().split() for text in texts):
+        kmers = [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))]
+        labelled.append([(kmer, kmers[:at].count(kmer)) for at, kmer in enumerate(kmers)])
+    shared = set(labelled[0]) & set(labelled[1])
+    marks = ["".join("+" if kmer in shared else "-" for kmer in own) for own in labelled]
+    return np.equal(*sketch(Kmers.of(pa.array(texts), 5), likeness)).any() and all(
+        own.count("+") >= likeness.least_overlap * len(own)
+        and max(map(len, (own * 2).split("+"))) <= likeness.longest_gap * len(own)
+        for own in marks
+    )
+
+
+def plain_classes(texts, may_link=lambda pair: True):
+    """Each text's least connected position, from aligning the words of all pairs that share a k-mer."""
+    words, classes = [text.lower().split() for text in texts], np.arange(len(texts))
+    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for own in words]
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and not sets[a].isdisjoint(sets[b]):
-            matches = common_subsequence(kmers[a], kmers[b])
-            if 5 * matches >= 4 * (len(kmers[a]) + len(kmers[b]) - matches):
-                classes[classes == max(classes[[a, b]])] = min(classes[[a, b]])
+        is_open = classes[a] != classes[b] and not sets[a].isdisjoint(sets[b])
+        if is_open and are_similar(words[a], words[b]) and may_link([texts[a], texts[b]]):
+            classes[classes == max(classes[[a, b]])] = min(classes[[a, b]])
     return list(enumerate(classes.tolist()))
 
 
@@ -52,7 +70,7 @@ def test_the_band_decides_like_the_full_table(seed, length, shift, symbols):
 
 def test_sketches_notice_edits_order_and_repetition():
     def agreement(first, second):
-        sketches = sketch(Kmers.of(pa.array([first, "", second]), 5), Likeness(sketches=400))
+        sketches = sketch(Kmers.of(pa.array([first, "", second]), 5), Likeness(picks=4, sketches=400))
         return np.mean(sketches[0] == sketches[2])
 
     passages = [prose(seed, 300) for seed in range(8)]
@@ -67,9 +85,9 @@ def hard_corpus():
     """Families on both sides of the threshold, a chain, a common passage, and a text with its halves swapped."""
     base, passage, chain = prose(1, 120), prose(2, 80), [prose(3, 150)]
     for step in range(12):
-        chain.append(edited(chain[-1], 900 + step, 2))
+        chain.append(edited(chain[-1], 900 + step, 10))
     texts = [
-        *(edited(base, seed, 1 + seed % 3) for seed in range(70)),
+        *(edited(base, seed, 1 + seed % 24) for seed in range(70)),
         *(f"{prose(100 + seed, 2 + seed)} {passage}" for seed in range(50)),
         *(edited(f"{prose(100 + seed, 2 + seed)} {passage}", seed, 1) for seed in range(30, 50)),
         *chain,
@@ -88,7 +106,19 @@ def test_classes_equal_those_of_all_pairs_however_groups_are_split(spark, monkey
     monkeypatch.setattr(near_duplicates, "HOT_KMERS", 150)
     with as_if_large(spark):
         found = find_near_duplicates(documents(spark, enumerate(texts)), block_texts=block_texts)
-        assert rows_of(found, "doc_id", "class_id") == plain_classes(texts)
+        assert rows_of(found, "doc_id", "class_id") == plain_classes(texts, are_candidates)
+
+
+def test_copies_with_up_to_a_tenth_of_their_words_edited_are_found_and_no_others(spark):
+    pairs = [(percent, prose(seed, 60 + seed % 400)) for seed, percent in enumerate([3, 5, 10, 30] * 200)]
+    pairs = [(percent, text, edited(text, len(text), len(text.split()) * percent // 100)) for percent, text in pairs]
+    texts = [text for _, *pair in pairs for text in pair]
+    classes = np.array(rows_of(find_near_duplicates(documents(spark, enumerate(texts))), "doc_id", "class_id"))[:, 1]
+    is_found = classes[::2] == classes[1::2]
+    is_near = np.array([are_similar(text.split(), copy.split()) for _, text, copy in pairs])
+    recalls = [is_found[kind::4][is_near[kind::4]].mean() for kind in range(3)]
+    assert (classes // 2 == np.arange(len(texts)) // 2).all() and is_near[is_found].all()
+    assert recalls[0] == 1 and recalls[1] >= 0.99 and recalls[2] >= 0.9, recalls
 
 
 def test_a_large_family_and_a_common_passage_take_linear_work(spark, monkeypatch):
