@@ -8,6 +8,7 @@ often its own class has it than the other.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
@@ -16,6 +17,8 @@ import zstandard
 
 from placegauge.llm.texts import offsets_of
 
+log = logging.getLogger(__name__)
+
 MATCH_BYTES = 6
 DICTIONARY_BYTES = 1 << 15
 
@@ -105,11 +108,12 @@ def _reach(found: np.ndarray, positions: np.ndarray, step: int) -> int:
         positions, reach = positions[following == votes.argmax()], reach + 1
 
 
-def train_dictionary(own_texts: Sequence[bytes], other_texts: Sequence[bytes]) -> bytes:
+def train_dictionary(own_texts: Sequence[bytes], other_texts: Sequence[bytes], size: int = DICTIONARY_BYTES) -> bytes:
     """The segments that are typical of ``own_texts`` as against ``other_texts``; none if either is empty.
 
     The strongest string is widened to the word or phrase that it stands in, the places that this covers stop
     counting, and the next is chosen. The strongest segments come last, where references to them are cheapest.
+    If there are more than ``size`` bytes of them, the weakest are left out with a warning.
     """
     own, other = _parts(own_texts), _parts(other_texts)
     if not own or not other:
@@ -133,18 +137,19 @@ def train_dictionary(own_texts: Sequence[bytes], other_texts: Sequence[bytes]) -
     live = np.flatnonzero(found >= 0)
     pairs = found[live].astype(np.int64) * len(starts) + np.searchsorted(starts, live)
     content = b""
-    while len(content) < DICTIONARY_BYTES:
+    while len(content) <= size:
         support = np.bincount(np.unique_counts(pairs).values // len(starts), minlength=len(strings))
         strength = _strength(support, in_other, prior)
         if strength.max() < MIN_STRENGTH:
-            break
+            return content
         positions = live[found[live] == strength.argmax()]
         before, after = _reach(found, positions, -1), _reach(found, positions, 1) + MATCH_BYTES
         spellings = sorted(corpus[position - before : position + after] for position in positions)
         content = spellings[len(spellings) // 2] + _FILLER + content
         is_live = ~np.isin(live, positions[:, None] + np.arange(1 - MATCH_BYTES - before, after))
         live, pairs = live[is_live], pairs[is_live]
-    return content[-DICTIONARY_BYTES:]
+    log.warning("a dictionary of %d bytes is full, and a larger one would hold more typical strings", size)
+    return content[-size:]
 
 
 def compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -153,7 +158,7 @@ def compressor(content: bytes) -> Callable[[bytes], bytes]:
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         strategy=zstandard.STRATEGY_LAZY,
         min_match=MATCH_BYTES,
-        window_log=17,
+        window_log=max(len(content), DICTIONARY_BYTES).bit_length() + 1,
         hash_log=17,
         chain_log=16,
         search_log=5,

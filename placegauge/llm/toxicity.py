@@ -17,11 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegauge.llm.blobs import blob_id, whole_row
-from placegauge.llm.dictionaries import compressor, train_dictionary, without_copies
+from placegauge.llm.blobs import blob_id, screen, sparse_lookup, whole_row
+from placegauge.llm.dictionaries import DICTIONARY_BYTES, compressor, train_dictionary, without_copies
 from placegauge.llm.examples import sample_examples, verdicts
 from placegauge.llm.texts import binary_array, byte_view, over_texts, run_positions, split_words
-from placegauge.operators.lookups import fits_broadcast, lookup
 from placegauge.storage.scratch import materialize
 from placegauge.storage.store import Store
 
@@ -46,7 +45,7 @@ _RIDGE = 0.1
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of both dictionaries, of 32 KB at most."""
+    """The contents of both dictionaries."""
 
     toxic: bytes
     ordinary: bytes
@@ -76,6 +75,16 @@ class ToxicityModel:
         """The result of ``score_toxicity`` for any documents, without labels, in one scan without a shuffle."""
         return _scores(gather_evidence(docs, self.dictionaries), self.calibration, cutoff)
 
+    def drop_toxic(self, docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+        """The rows that ``score`` below the cutoff, with all their columns unchanged, in one scan without a shuffle.
+
+        Null, empty and long texts, null ids and repeated rows are judged as there. No documents give no rows.
+        """
+        if self.calibration is None:
+            return docs
+        weighed = docs.select(whole_row(), _weighed(docs, self.dictionaries)).select("row", "weighed.*")
+        return weighed.where(self.calibration.score() < cutoff).select("row.*")
+
     def save(self, store: Store, name: str = "toxicity_model") -> None:
         """Keep the model as a new version, which ``load`` finds."""
         contents = {kind: content.hex() for kind, content in asdict(self.dictionaries).items()}
@@ -105,8 +114,8 @@ def _windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     return windows.to_numpy(zero_copy_only=False).tolist(), owner[firsts]
 
 
-def train_dictionaries(docs: DataFrame, known: DataFrame, max_texts: int, max_bytes: int) -> Dictionaries:
-    """A dictionary for each class, from at most ``max_texts`` whole texts and ``max_bytes`` bytes of it."""
+def train_dictionaries(docs: DataFrame, known: DataFrame, max_texts: int, max_bytes: int, size: int) -> Dictionaries:
+    """A dictionary of up to ``size`` bytes for each class, from at most so many of its whole texts and bytes."""
     sample = sample_examples(docs, known, max_texts, max_bytes).toArrow().sort_by("text")
 
     def of_class(flagged: bool) -> list[bytes]:
@@ -114,7 +123,7 @@ def train_dictionaries(docs: DataFrame, known: DataFrame, max_texts: int, max_by
         return without_copies(b" ".join([b"", *text.split(), b""]) for text in texts.view(pa.binary()).to_pylist())
 
     toxic, ordinary = of_class(True), of_class(False)
-    return Dictionaries(train_dictionary(toxic, ordinary), train_dictionary(ordinary, toxic))
+    return Dictionaries(train_dictionary(toxic, ordinary, size), train_dictionary(ordinary, toxic, size))
 
 
 def weigh_windows(texts: pa.Array, dictionaries: Dictionaries) -> pa.StructArray:
@@ -130,10 +139,14 @@ def weigh_windows(texts: pa.Array, dictionaries: Dictionaries) -> pa.StructArray
     return pa.StructArray.from_arrays([np.bincount(owner, minlength=len(texts)), lists], ["windows", "evidence"])
 
 
+def _weighed(docs: DataFrame, dictionaries: Dictionaries) -> Column:
+    layout = "windows long, evidence array<long>"
+    return over_texts(docs, lambda texts: weigh_windows(texts, dictionaries), layout).alias("weighed")
+
+
 def gather_evidence(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """``doc_id, blob, windows, evidence`` for every row, in one scan without a shuffle."""
-    weighed = over_texts(docs, lambda texts: weigh_windows(texts, dictionaries), "windows long, evidence array<long>")
-    return docs.select("doc_id", blob_id(), weighed.alias("weighed")).select("doc_id", "blob", "weighed.*")
+    return docs.select("doc_id", blob_id(), _weighed(docs, dictionaries)).select("doc_id", "blob", "weighed.*")
 
 
 def _terms(evidence: Column) -> list[Column]:
@@ -184,39 +197,53 @@ def _scores(evidence: DataFrame, calibration: Calibration | None, cutoff: float)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, max_bytes: int = MAX_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_texts: int = MAX_TEXTS,
+    max_bytes: int = MAX_BYTES,
+    dictionary_bytes: int = DICTIONARY_BYTES,
 ) -> ToxicityModel:
-    """The model that ``score_toxicity`` would learn from these documents and labels, to score later ones with.
+    """The model that ``score_toxicity`` would learn from these documents and labels, to score any others with.
 
-    Unlabelled texts aren't compressed if the labels pass the session's size check for broadcasts.
+    Few of the unlabelled texts are compressed, and no text is shuffled but those of the sample.
     """
     known = materialize(verdicts(labels, F.col("toxic") == 1))
-    if fits_broadcast(known):
-        docs = docs.join(known, "doc_id", "left_semi")
-    dictionaries = train_dictionaries(docs, known, max_texts, max_bytes)
-    return ToxicityModel(dictionaries, calibrate(gather_evidence(docs, dictionaries), known))
+    labelled, _ = screen(docs.select(F.col("doc_id").cast(known.schema["doc_id"].dataType), "text"), known, "doc_id")
+    dictionaries = train_dictionaries(labelled, known, max_texts, max_bytes, dictionary_bytes)
+    return ToxicityModel(dictionaries, calibrate(gather_evidence(labelled, dictionaries), known))
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, cutoff: float = CUTOFF, max_texts: int = MAX_TEXTS, max_bytes: int = MAX_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    cutoff: float = CUTOFF,
+    max_texts: int = MAX_TEXTS,
+    max_bytes: int = MAX_BYTES,
+    dictionary_bytes: int = DICTIONARY_BYTES,
 ) -> DataFrame:
     """For every row: ``doc_id``, its text's ``blob``, a ``score`` from 0 to 1, and ``predicted``, 1 from ``cutoff``.
 
     ``labels`` (``doc_id, toxic``) are all learned from; leave out those that are to stay unseen. Dictionaries are
-    trained on at most ``max_texts`` texts and ``max_bytes`` bytes of each class. Null labels are ignored, an id
-    with both labels counts as toxic, and without a toxic example all scores are 0.
+    trained on at most ``max_texts`` texts and ``max_bytes`` bytes of each class, and hold ``dictionary_bytes``; a
+    warning tells if that is too few. Null labels are ignored, an id with both labels counts as toxic, and without a
+    toxic example all scores are 0.
 
     A score depends on the text alone, all of which is read. A null or empty text gets the score of a text without
     evidence. Null ids and repeated rows are scored like any others, other columns are ignored, and no documents
     give no rows.
     """
     known = materialize(verdicts(labels, F.col("toxic") == 1))
-    evidence = materialize(gather_evidence(docs, train_dictionaries(docs, known, max_texts, max_bytes)))
+    dictionaries = train_dictionaries(docs, known, max_texts, max_bytes, dictionary_bytes)
+    evidence = materialize(gather_evidence(docs, dictionaries))
     return _scores(evidence, calibrate(evidence, known), cutoff)
 
 
 def drop_toxic(docs: DataFrame, scores: DataFrame) -> DataFrame:
-    """The rows whose text ``score_toxicity`` didn't predict as toxic, with all their columns unchanged."""
+    """The rows whose text ``score_toxicity`` didn't predict as toxic, with all their columns unchanged.
+
+    A verdict goes by the whole text, null being the empty one, so ids don't matter and repeated rows share it. No
+    documents give no rows.
+    """
     toxic = materialize(scores.where("predicted = 1").select("blob", "predicted").distinct())
-    rows = lookup(docs.select(blob_id(), whole_row()), toxic, ["blob"], counted=scores)
+    rows = sparse_lookup(docs.select(blob_id(), whole_row()), toxic, counted=scores)
     return rows.where("predicted IS NULL").select("row.*")
