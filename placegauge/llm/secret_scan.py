@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegauge.llm.blobs import blob_id, one_of_each, whole_row
+from placegauge.llm.blobs import blob_id, one_of_each, scratch_tables, screen, sparse_lookup, whole_row, with_results
 from placegauge.llm.texts import in_chunks, map_batches, whole_text
-from placegauge.operators.lookups import lookup
-from placegauge.storage.scratch import materialize, materialized
+from placegauge.storage.scratch import materialize
 from placegauge.storage.store import Store
 
 LEDGER = "secret_ledger"
@@ -93,10 +92,10 @@ def _versions(rules: Sequence[Rule]) -> Column:
 def _unseen(blobs: DataFrame, store: Store, rules: Sequence[Rule]) -> DataFrame:
     """Each blob with the ``rules`` that it hasn't been scanned with. It has one ledger row per rule at most."""
     if not store.has(LEDGER):
-        return blobs.distinct().withColumn("rules", _versions(rules))
+        return blobs.withColumn("rules", _versions(rules))
     seen = store.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
     lacking = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
-    return blobs.distinct().join(seen, "blob", "left").select("blob", lacking.alias("rules")).where("size(rules) > 0")
+    return blobs.join(seen, "blob", "left").select(*blobs.columns, lacking.alias("rules"))
 
 
 def _findings(store: Store, rules: Sequence[Rule]) -> DataFrame:
@@ -122,12 +121,17 @@ def _with_findings(versions: DataFrame, row: Column, store: Store, rules: Sequen
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_scan(batch, rules) for batch in in_chunks(batches, "text"))
 
-    with materialized(versions.select(blob_id())) as blobs, materialized(_unseen(blobs, store, rules)) as unseen:
-        if not (store.has(LEDGER) and unseen.isEmpty()):
-            texts = one_of_each(versions.select(blob_id(), whole_text().alias("text")), unseen, "blob")
+    with scratch_tables() as keep:
+        blobs = keep(_unseen(versions.groupBy(blob_id()).count(), store, rules))
+        if not (store.has(LEDGER) and blobs.where("size(rules) > 0").isEmpty()):
+            # A text that comes once and is new to all rules is scanned where it lies.
+            special = keep(blobs.where(f"count > 1 OR size(rules) < {len(rules)}"))
+            concerned, plain = screen(versions.select(blob_id(), whole_text().alias("text")), special, "blob")
+            wanted, _ = screen(blobs.where("size(rules) > 0").drop("count"), special, "blob")
+            texts = one_of_each(concerned, keep(wanted), "blob").union(plain.withColumn("rules", _versions(rules)))
             store.append(LEDGER, map_batches(texts, scan, _SCANS), uuid.uuid4().hex)
         rows = versions.select(blob_id(), row.alias("row"))
-        joined = lookup(rows, materialize(_findings(store, rules)), ["blob"], counted=blobs)
+        joined = sparse_lookup(rows, materialize(_findings(store, rules)), counted=blobs, weight="count")
     return joined.select("row", F.coalesce("findings", F.array()).alias("findings"))
 
 
@@ -139,8 +143,8 @@ def find_secrets(versions: DataFrame, store: Store, rules: Sequence[Rule] = RULE
     rows and rows with null keys each get theirs, an earlier ``findings`` column is replaced, and no versions
     give no rows. The ledger is the table ``LEDGER`` of the store; a stopped run adds nothing to it.
     """
-    paths = whole_row().dropFields("text", "findings")
-    return _with_findings(versions, paths, store, rules).select("row.*", "findings")
+    paths = whole_row().withField("text", F.lit(False))
+    return with_results(_with_findings(versions, paths, store, rules), "findings", without="text")
 
 
 def _redact(text: str | None, findings: list[dict], marker: str) -> str | None:

@@ -86,6 +86,11 @@ def test_redaction_merges_overlaps_and_leaves_everything_else(spark, store):
     assert rows_of(redacted, "doc_id", "text") == expected and redacted.dtypes == docs.dtypes
 
 
+def test_a_table_of_nothing_but_texts_gives_their_findings(spark, store):
+    texts = small_table(spark, [("token=madeup123",), (None,)], "text string")
+    assert rows_of(find_secrets(texts, store)) == [([],), ([("assign", 0, 15)],)]
+
+
 def test_no_versions_give_no_rows(spark, store):
     assert find_secrets(documents(spark, []), store).collect() == []
 
@@ -94,9 +99,12 @@ def test_the_query_equals_a_plain_scan_of_the_sample(spark, larger_data_dir):
     def summary(text):
         found = plain_findings(text)
         counts = (sum(kind == finding[0] for finding in found) for kind, *_ in PLAIN)
-        return *counts, hashlib.sha256(",".join("{}:{}:{}".format(*finding) for finding in found).encode()).hexdigest()
+        added = [(rule.kind, *match.span()) for rule in RULES[3:] for match in re.finditer(rule.pattern, text, re.A)]
+        spans = (sorted(some, key=lambda finding: finding[1]) for some in (found, found + added))
+        base, every = (",".join("{}:{}:{}".format(*finding) for finding in some) for some in spans)
+        return *counts, hashlib.sha256(base.encode()).hexdigest(), every
 
     docs = sample_table(larger_data_dir, "documents").to_pylist()
     expected = in_order((doc["doc_id"], *summary(doc["text"])) for doc in docs)
-    assert rows_of(queries.scan_documents(spark, larger_data_dir).drop("spans")) == expected
+    assert rows_of(queries.scan_documents(spark, larger_data_dir)) == expected
     assert any(row[1] for row in expected)
