@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUT_DIR``.
 
-Each stage takes all documents that the one before it kept. Its result is written as Parquet and read again.
+Each stage takes all documents that the one before it kept. Its result is written as Parquet and read again. No stage
+needs ids to be present or unique, all but the last carry any further columns along, and no documents give no rows.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,33 +20,52 @@ from placegauge.llm.tokenizing import vocabulary_file
 from placegauge.session import create_session
 from placegauge.storage.store import Store
 
+SEQUENCES = "sequences"
+PAD_ID = 0
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that compression distance doesn't find toxic."""
+    """The documents that compression distance doesn't find toxic.
+
+    Null and empty texts have no evidence against them, long ones are read whole, and repeated rows share a verdict.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
-    return toxicity.drop_toxic(docs, toxicity.score_toxicity(docs, labels))
+    return toxicity.train_toxicity(docs, labels).drop_toxic(docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the fixed checks and the learned quality rules."""
+    """The documents that pass the fixed checks and the learned quality rules.
+
+    Null and empty texts are too short and go, long ones are counted whole, and repeated rows share a verdict.
+    """
     return quality.drop_low_quality(docs, quality.learn_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of exact and near copies."""
+    """One document of each class of exact and near copies: that with the smallest id, null being the largest.
+
+    All texts without a word form one class, long ones are aligned whole, and of repeated rows one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs, near_duplicates.find_near_duplicates(docs))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a marker in place of each secret, and ``n_chars`` counted anew if they have it."""
-    redacted = secret_scan.redact_secrets(docs, Store(spark, temporary_path(spark)))
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: Store | None = None) -> DataFrame:
+    """All documents, with a marker in place of each secret, and ``n_chars`` counted anew if they have it.
+
+    Null and empty texts stay as they are, long ones are scanned whole, and repeated rows are each redacted. Texts
+    that the ``ledger`` knows from an earlier run aren't scanned again.
+    """
+    redacted = secret_scan.redact_secrets(docs, ledger or Store(spark, temporary_path(spark)))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids, and the sequence and offset at which each lies."""
+    """The documents' pieces with their token ids, and the sequence and offset at which each lies.
+
+    A null or empty text is the end id alone, a long one takes several pieces, and repeated rows are each packed.
+    """
     pieces = packing.cut_pieces(docs, vocabulary_file(PACKING_TOKENIZER), PACKING_END_ID)
     placed = packing.place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
@@ -63,14 +85,22 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bo
 
     Each result is a table of the store at ``out_dir``, by default of one that lasts until the application ends.
     With ``resume``, the inputs are taken to be unchanged, and a stage is skipped if the store has what it made of
-    its predecessor's current result.
+    its predecessor's current result. The store also keeps the ledger of secret scans from run to run, and with an
+    ``out_dir`` it gets the padded ``sequences`` that a trainer reads.
     """
     store, docs = Store(spark, out_dir or temporary_path(spark)), read_corpus_table(spark, sf_dir, "documents")
     source = str(sf_dir)
-    for name, stage in STAGES:
+
+    def stored(name: str, make: Callable[[], DataFrame]) -> DataFrame:
         if not (resume and store.has(name) and store.notes(name).get("source") == source):
-            store.write(name, stage(spark, docs, sf_dir), source=source)
-        docs, source = store.read(name), store.path(name)
+            store.write(name, make(), source=source)
+        return store.read(name)
+
+    for name, stage in STAGES:
+        extras = {"ledger": store} if stage is redact_secrets else {}
+        docs, source = stored(name, partial(stage, spark, docs, sf_dir, **extras)), store.path(name)
+        if stage is pack and out_dir:
+            stored(SEQUENCES, partial(packing.build_sequences, docs, PAD_ID))
     return docs
 
 
