@@ -1,5 +1,6 @@
 """The stages in a row, and the command line."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,9 +8,10 @@ import pytest
 import corpus_pipeline
 from placegauge.llm.__main__ import main
 from placegauge.llm.queries import PACKING_TOKENIZER
+from placegauge.llm.secret_scan import LEDGER
 from placegauge.storage.store import Store
 from tests.helpers import rows_of, sample_table
-from tests.llm.corpora import ODD_ROWS, edited, in_order, library_ids, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, library_ids, prose
 
 
 def corpus_folder(folder, docs, labels):
@@ -43,6 +45,38 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, larger_data_dir, tm
     assert (5005, redacted, len(redacted)) in cleaned and len(cleaned) > 0.6 * sample.num_rows
     tokens = [(key, len(library_ids(PACKING_TOKENIZER, text)) + 1) for key, text, _ in cleaned]
     assert rows_of(pieces.groupBy("doc_id", "doc_tokens").sum("length").drop("doc_tokens")) == in_order(tokens)
+    unpacked = []
+    for _, ids, doc_ids, lengths in store.read(corpus_pipeline.SEQUENCES).collect():
+        unpacked += zip(doc_ids, map(bytes, np.split(np.frombuffer(ids, "<u4"), np.cumsum(lengths))))
+    assert in_order(unpacked) == rows_of(pieces, "doc_id", "ids")
+    assert (5005, np.array([*library_ids(PACKING_TOKENIZER, redacted), 2], "<u4").tobytes()) in unpacked
+
+    scanned = store.versions(LEDGER)
+    again = corpus_pipeline.redact_secrets(spark, stages[-2], folder, store)
+    assert rows_of(again, "doc_id", "text", "n_chars") == cleaned and store.versions(LEDGER) == scanned != []
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("toxicity", []),
+        ("quality_rules", [0, 1, 2, 3, 9, 10, 12, 13]),
+        ("near_duplicates", [1, 2, 5, 7, 9]),
+        ("secret_scans", []),
+        ("packing", []),
+    ],
+)
+def test_each_stage_alone_has_a_result_for_every_odd_row(spark, tmp_path, name, dropped):
+    pq.write_table(pa.table({"doc_id": [5, 6], "quality": [1, None], "toxic": [None, 0]}), tmp_path / "labels.parquet")
+    docs, staying = documents(spark, ODD_ROWS), [row for at, row in enumerate(ODD_ROWS) if at not in dropped]
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "secret_scans":
+        # A long run of one letter from a to f looks like a key in hexadecimal.
+        staying[12] = 9, "[REDACTED]"
+    if name == "packing":
+        assert rows_of(result.where("start = 0"), "doc_id") == in_order(row[:1] for row in staying)
+    else:
+        assert rows_of(result, "doc_id", "text") == in_order(staying) and result.dtypes == docs.dtypes
 
 
 def test_empty_tables_pass_through_all_stages(spark, data_dir, tmp_path):
