@@ -31,7 +31,7 @@ def sliced(doc_id, text, rules=Infilling()):
 
 
 # Made up to trip a pattern or a replacement: sentinels, their fragments, references and rare line ends.
-TRICKY = ["a <M> b", "< P> <S <", "M> x <P", "$1 \\1 %s \\", "a b \x85 c\n", " lead and trail \r\n", "🙂 🙂🙂 é"]
+TRICKY = ["a <M> b", "< P> <S <", "M> x <P", "$1 \\1 %s \\", "a\u2028b \x85 c\n", " lead and trail \r\n", "🙂 🙂🙂 é"]
 
 
 @pytest.mark.parametrize(
