@@ -24,7 +24,7 @@ from placegauge.llm.blobs import Keep, blob_id, one_of_each, scratch_tables, scr
 from placegauge.llm.components import connected_components, follow
 from placegauge.llm.order_minhash import Kmers, Likeness, connect, sketch, skip_commonest
 from placegauge.llm.texts import over_texts, whole_text
-from placegauge.operators.lookups import lookup
+from placegauge.operators.lookups import MIN_HOT_ROWS, lookup
 from placegauge.operators.ranking import rank_rows
 from placegauge.session import shuffle_partitions
 from placegauge.storage.scratch import materialize
@@ -33,8 +33,9 @@ from placegauge.storage.scratch import materialize
 BLOCK_TEXTS = 128
 BLOCK_KMERS = 1 << 19
 
-# So many of the most frequent k-mers are sent to every task. The number has no bearing on the result.
+# So many of the most frequent k-mers and sketches are sent to every task. The numbers have no bearing on the result.
 HOT_KMERS = 10_000
+HOT_SKETCHES = 1000
 
 
 def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -47,12 +48,34 @@ def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return rows.select("doc_id", "blob", "sampled.*", F.monotonically_increasing_id().alias("serial"))
 
 
-def _groups(entries: DataFrame, is_open: Column, keep: Keep) -> DataFrame:
-    """``group, node`` from ``bucket, node``, for the buckets in which the aggregate ``is_open`` finds work."""
+def _open_buckets(entries: DataFrame, is_open: Column) -> DataFrame:
+    """``bucket, group, size`` from ``bucket, node``, for the buckets in which the aggregate ``is_open`` finds work."""
     facts = F.min("node").alias("group"), F.count("*").alias("size"), is_open.alias("is_open")
-    buckets = keep(entries.groupBy("bucket").agg(*facts).where("is_open").drop("is_open"))
+    return entries.groupBy("bucket").agg(*facts).where("is_open").drop("is_open")
+
+
+def _members(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``group, node`` for every entry of the stored buckets."""
     members = lookup(entries.select("bucket", "node"), buckets, ["bucket"], "inner", counted=buckets, weight="size")
-    return members.select("group", "node").distinct()
+    return members.select("group", "node")
+
+
+def _sketch_groups(nodes: DataFrame, keep: Keep) -> DataFrame:
+    """``group, node`` for the texts that share a sketch.
+
+    Nearly all sketches of a text in a large family lead to the same group. So the hottest are looked up within the
+    row, where they collapse into that group, and only the others are shuffled.
+    """
+    entries = nodes.select(F.explode("sketches").alias("bucket"), "node")
+    buckets = keep(_open_buckets(entries, F.count("*") > 1))
+    crowded = buckets.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size"), "bucket")
+    if not (hot := dict(crowded.select("bucket", "group").take(HOT_SKETCHES))):
+        return _members(entries, buckets).distinct()
+    is_hot = f"bucket IN ({', '.join(f'{bucket}L' for bucket in hot)})"
+    group_of = f"map({', '.join(f'{bucket}L, {group}L' for bucket, group in hot.items())})"
+    groups = f"array_distinct(transform(filter(sketches, bucket -> {is_hot}), bucket -> {group_of}[bucket]))"
+    others = _members(entries.where(f"NOT {is_hot}"), buckets.where(f"NOT {is_hot}"))
+    return nodes.selectExpr(f"explode({groups}) AS group", "node").union(others).distinct()
 
 
 def _has_several_classes() -> Column:
@@ -149,7 +172,7 @@ def _rarest_kmers(texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame
 def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_texts: int, keep: Keep) -> DataFrame:
     """``node, component`` for the distinct texts that have a near duplicate."""
     load = F.greatest(F.lit(1 / block_texts), F.col("kmers") / BLOCK_KMERS).alias("load")
-    members = keep(_groups(nodes.select(F.explode("sketches").alias("bucket"), "node"), F.count("*") > 1, keep))
+    members = keep(_sketch_groups(nodes, keep))
     candidates = keep(nodes.join(members, "node", "left_semi").select("node", "blob", "sketches", load))
     places = _random_tiles(keep(members.join(candidates.select("node", "load"), "node")), keep)
     contents = docs.select(blob_id(), whole_text().alias("text"))
@@ -160,7 +183,8 @@ def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, block_tex
 
     unsettled = keep(_unsettled(crowded, components, keep))
     texts = keep(one_of_each(crowded.select("node", "load", "sketches", "text"), unsettled, "node"))
-    members = _groups(_rarest_kmers(texts, likeness, keep), _has_several_classes(), keep)
+    entries = _rarest_kmers(texts, likeness, keep)
+    members = _members(entries, keep(_open_buckets(entries, _has_several_classes()))).distinct()
     places = _exhaustive_tiles(keep(members.join(texts.select("node", "class", "load"), "node")), keep)
     return follow(components, _merge_in_tiles(_dealt(places, keep).join(texts.drop("class"), "node"), likeness))
 
