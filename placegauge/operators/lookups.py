@@ -33,6 +33,14 @@ def hashable_columns(table: DataFrame) -> list[Column]:
     ]
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """The name, lengthened until none of the tables has such a column in any case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _salt_count(rows: DataFrame, fingerprint: Column, weight: Column) -> Column:
     """How many salts a key has: the most frequent keys share a fixed number by their rows, others have one."""
     counts = rows.groupBy(fingerprint.alias("key")).agg(F.sum(weight).alias("count"))
@@ -66,11 +74,12 @@ def lookup(
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
     salts = _salt_count(rows if counted is None else counted, fingerprint, F.col(weight) if weight else F.lit(1))
+    salt = unused_name("_salt", rows, table)
     # The partition tells equal rows apart. Like a row's content and unlike its position, it is the same in a
     # retried task, which therefore sends each row where it went before.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(rows)), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(rows)), salts))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def attach_names(rows: DataFrame, names: DataFrame) -> DataFrame:
