@@ -229,7 +229,8 @@ def resolve_revisits(records: DataFrame, inherited: tuple[str, ...] = ("payload"
 
     ``refers_to`` is that response's ``page_id``, and null for responses. Of several responses the first by
     ``page_id`` and ``record_id`` counts; where there is none, the inherited columns are null. Responses pass
-    through without a shuffle, and a much revisited digest is salted.
+    through without a shuffle, and a much revisited digest is salted. Every record keeps its other columns, except
+    that an earlier ``refers_to`` is replaced, and no records give no rows.
     """
     records = materialize(records.drop("refers_to"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")

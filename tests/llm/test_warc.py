@@ -121,3 +121,12 @@ def test_the_query_equals_a_plain_pass_over_the_pages_in_order(spark, tmp_path):
         record = ("response", None) if first == key else ("revisit", first)
         expected.append((key, len(payload), hashlib.sha256(payload).hexdigest(), *record))
     assert rows_of(queries.archive_pages(spark, str(tmp_path))) == expected
+
+
+def test_resolved_records_keep_their_other_columns(spark, tmp_path):
+    write_archives(pages(spark, PAGES[:4]), str(tmp_path / "archives"))
+    extras = dict.fromkeys(("_salt", "original", "refers_to"), -F.col("page_id"))
+    with as_if_large(spark):
+        resolved = resolve_revisits(read_archives(spark, str(tmp_path / "archives")).withColumns(extras))
+        found = rows_of(resolved, "page_id", *extras)
+    assert found == [(3, -3, -3, None), (7, -7, -7, 3), (9, -9, -9, 3), (10, -10, -10, None)]
