@@ -6,7 +6,9 @@ Both directions are one scan without a shuffle. Each worker merges a word once,
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +27,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _UNRANKED = 1 << 24
 
+# Lists are faster, but typed arrays take a quarter of their memory. Pieces from this length on get those.
+_LONG_PIECE = 1024
+
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The tokens that remain when the neighbours of lowest rank, the leftmost of equals, merge until none can.
@@ -35,8 +40,10 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """
     size, rank_of = len(piece), ranks.get
     no_pair = _UNRANKED * size
-    tree = [no_pair] * (2 * size)
-    tree[size:-1] = [rank_of(piece[at : at + 2], _UNRANKED) * size + at for at in range(size - 1)]
+    numbers = list if size < _LONG_PIECE else partial(array, "q")
+    tree = numbers([no_pair]) * (2 * size)
+    for at in range(size - 1):
+        tree[size + at] = rank_of(piece[at : at + 2], _UNRANKED) * size + at
     for node in range(size - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
@@ -44,11 +51,11 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         node, least = size + position, rank * size + position
         while node and tree[node] != least:
             tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
+            if (sibling := tree[node ^ 1]) < least:
+                least = sibling
             node >>= 1
 
-    after, before = list(range(1, size + 1)), list(range(-1, size))
+    after, before = numbers(range(1, size + 1)), numbers(range(-1, size))
     while tree[1] < no_pair:
         start = tree[1] % size
         absorbed = after[start]
