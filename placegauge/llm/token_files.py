@@ -31,6 +31,9 @@ from placegauge.llm.tokenizing import CHUNK_BYTES, largest_id, shared_tokenizer
 from placegauge.storage import files
 from placegauge.storage.scratch import materialized
 
+# One task reads one file, so a file ends with the block that takes it to this size.
+FILE_BYTES = 128 << 20
+
 _HEADER = "<IQQ"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("tokens", "<u4")])
 _BLOCK_BYTES = 1 << 19
@@ -103,21 +106,27 @@ def _ids_by_frequency(tokens: DataFrame, kind: np.dtype, vocabulary: int) -> lis
     return uses.toArrow().sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_pylist()
 
 
-def _write_in_order(tokens: DataFrame, folder: str, kind: np.dtype, rank_of: np.ndarray) -> list[dict[str, Any]]:
-    """Write one file per range of ids, and list the files in order."""
+def _write_in_order(
+    tokens: DataFrame, folder: str, kind: np.dtype, rank_of: np.ndarray, file_bytes: int
+) -> list[dict[str, Any]]:
+    """Write a run of files per range of ids, and list the files in order."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = in_chunks(batches, "ids", _BLOCK_BYTES)
-        if (first := next(blocks, None)) is None:
-            return
-        name, documents, total = partition_file(".tokens"), 0, 0
+    def fill_file(name: str, blocks: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        documents = total = 0
         with create_file(folder, name) as stream:
-            for block in chain([first], blocks):
+            for block in blocks:
                 data, offsets = byte_view(block["ids"])
                 ranks = rank_of.take(data.view(kind))
                 stream.write(_encode_block(block["doc_id"], np.diff(offsets) // kind.itemsize, ranks))
                 documents, total = documents + block.num_rows, total + len(ranks)
-        yield pa.record_batch({"name": [name], "documents": [documents], "tokens": [total]})
+                if stream.tell() >= file_bytes:
+                    break
+        return pa.record_batch({"name": [name], "documents": [documents], "tokens": [total]})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = in_chunks(batches, "ids", min(_BLOCK_BYTES, file_bytes))
+        for number, first in enumerate(blocks):
+            yield fill_file(partition_file(f"-{number:08d}.tokens"), chain([first], blocks))
 
     order = [F.asc_nulls_last("doc_id"), F.asc("tie"), F.asc("serial")]
     ranges = tokens.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
@@ -125,14 +134,19 @@ def _write_in_order(tokens: DataFrame, folder: str, kind: np.dtype, rank_of: np.
     return written.append_column("start", pa.array(offsets_of(written["tokens"].to_numpy())[:-1])).to_pylist()
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_bytes: int = FILE_BYTES
+) -> None:
     """Write the ids of all documents, each followed by ``end_id``, to a new folder in ascending ``doc_id`` order.
 
     Frequencies are counted over all documents, and equal ones rank by id. A null or empty text is the end id
     alone, and long texts are written whole. Null ids come last; rows that share an id are all written, ordered
     by a hash of their text. Other columns are ignored, and no documents give a folder without token files.
-    Only one count per vocabulary entry and one row per file leave the executors.
+    A new file begins once one has ``file_bytes``, but never within a document. Only one count per vocabulary entry
+    and one row per file leave the executors.
     """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be positive")
     spark = docs.sparkSession
     folder, vocabulary = claim_folder(spark, folder), max(largest_id(tokenizer_path), end_id) + 1
     kind = np.min_scalar_type(vocabulary - 1)
@@ -140,7 +154,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         ids_by_rank = _ids_by_frequency(tokens, kind, vocabulary)
         rank_of = np.zeros(vocabulary, np.uint32)
         rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
-        written = _write_in_order(tokens, folder, kind, rank_of)
+        written = _write_in_order(tokens, folder, kind, rank_of, file_bytes)
     files.write_json(spark, f"{folder}/{MANIFEST}", {"end_id": end_id, "files": written, "ids_by_rank": ids_by_rank})
 
 

@@ -21,8 +21,8 @@ def ids_of(text):
     return np.array([*library_ids(queries.EXPORT_TOKENIZER, text), 0], "<u4")
 
 
-def write(spark, rows, folder):
-    write_token_files(documents(spark, rows), str(folder), vocabulary_file(queries.EXPORT_TOKENIZER), 0)
+def write(spark, rows, folder, **options):
+    write_token_files(documents(spark, rows), str(folder), vocabulary_file(queries.EXPORT_TOKENIZER), 0, **options)
     return read_token_files(spark, str(folder))
 
 
@@ -51,6 +51,16 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, tmp_path):
     assert len(sizes) > 1 and sum(sizes) < 1.4 * uses.total()
 
 
+def test_a_full_file_is_followed_by_a_new_one(spark, tmp_path):
+    rows = [(number, f"entry {number} " * (1 + number % 40)) for number in range(400)]
+    stored = write(spark, rows[::-1], tmp_path / "tokens", file_bytes=1500).collect()
+    starts = np.cumsum([0, *(len(ids_of(text)) for _, text in rows)]).tolist()
+    expected = [(number, starts[number], ids_of(text).tobytes()) for number, text in rows]
+    assert sorted((row.doc_id, row.start, bytes(row.ids)) for row in stored) == expected
+    sizes = [path.stat().st_size for path in tmp_path.glob("tokens/*.tokens")]
+    assert len(sizes) > 8 and max(sizes) < 3 * 1500
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     assert write(spark, [], tmp_path / "tokens").collect() == []
 
