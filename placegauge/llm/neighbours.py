@@ -4,6 +4,9 @@ Vectors are rows ``vec_id, embedding``. A row takes no part, neither stored nor
 is null, or if the vector is zero or has a null or non-finite component. Only vectors of the same length have an inner
 product, so each length is searched by itself. Rows that share an id are all stored, and none is a neighbour of a
 query with that id. Other columns are ignored, and no vectors or no queries give no rows.
+
+The vectors are shuffled once, into a folder per segment of the index. A search moves only the queries: the task that
+receives those of a segment reads it from there, and a segment that no query probes isn't read.
 """
 
 from __future__ import annotations
@@ -15,13 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placegauge.llm.dimension_scan import Space, Vectors, merge_best, scan_blocks, squared_distances, squared_norms
+from placegauge.llm.task_files import MANIFEST, claim_folder, full_address, read_parquet, temporary_path
 from placegauge.llm.texts import map_batches, offsets_of
 from placegauge.operators.panel import stack
+from placegauge.session import shuffle_partitions
+from placegauge.storage import files
 from placegauge.storage.scratch import materialize, materialized
+from placegauge.storage.tables import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -39,18 +46,40 @@ MIN_SEGMENTS = 24
 WAVE_GROWTH = 8
 
 _BATCH_VALUES = 1 << 21
+_BLOCKS = (
+    "list long, block long, ids array<long>, originals {vector}, columns array<binary>, max_norm double, segment int"
+)
 _HITS = "query long, query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class Index:
-    """All vectors, as one row ``list, block, ids, originals, columns, max_norm`` per block, numbered through."""
+    """All vectors, as one row ``list, block, ids, originals, columns, max_norm, segment`` per block.
+
+    The blocks are numbered through, and lie in ``<folder>/blocks/segment=<n>``. The manifest holds the rest.
+    """
 
     space: Space
     centroids: np.ndarray
     blocks_per_list: np.ndarray
     blocks_per_segment: int
     blocks: DataFrame
+    folder: str
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Index:
+        """The index that ``build_index`` wrote to a folder. One that it didn't finish is an error."""
+        if not files.exists(spark, f"{folder}/{MANIFEST}"):
+            raise FileNotFoundError(f"{folder} holds no complete index")
+        manifest, folder = files.read_json(spark, f"{folder}/{MANIFEST}"), full_address(spark, folder)
+        return cls(
+            Space(np.array(manifest["rotation"]), manifest["max_norm"]),
+            np.array(manifest["centroids"], np.float32),
+            np.array(manifest["blocks_per_list"], np.int64),
+            manifest["blocks_per_segment"],
+            spark.read.schema(manifest["layout"]).parquet(f"{folder}/blocks"),
+            folder,
+        )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -99,15 +128,25 @@ def _of_list(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})[list]")
 
 
-def build_index(vectors: DataFrame, sample_bytes: int = 32 << 20, seed: int = 0) -> Index:
+def _by_segment(rows: DataFrame, blocks_per_list: np.ndarray, blocks_per_segment: int) -> DataFrame:
+    """Segments are dealt to the tasks in turn, as it is their number and not the bytes of the rows that is work."""
+    segments = max(math.ceil(blocks_per_list.sum() / blocks_per_segment), 1)
+    return rows.repartitionById(min(segments, shuffle_partitions(rows.sparkSession)), "segment")
+
+
+def build_index(vectors: DataFrame, sample_bytes: int = 32 << 20, seed: int = 0, folder: str | None = None) -> Index:
     """Store vectors of one length, each in the list of its nearest centroid, in blocks of at most twice a mean list.
 
     There are about √n lists. Their centroids are fitted on 64 vectors a list, as far as ``sample_bytes`` hold them at
     four bytes a component. Each list gets 16 at least, so that bounds both what is collected and the number of lists.
+
+    An index in a new ``folder`` can be loaded by later applications. Without one, it lasts until this one ends.
     """
+    spark = vectors.sparkSession
     lengths = _usable(vectors).groupBy(F.size("embedding")).agg(F.count("*"), F.max("norm")).take(2)
     if len(lengths) > 1:
         raise ValueError("an index holds vectors of one length")
+    folder = claim_folder(spark, folder or temporary_path(spark))
     dimensions, rows, max_norm = lengths[0] if lengths else (1, 0, 1.0)
     vectors, space = _of_length(vectors, dimensions), Space.random(dimensions, max_norm, seed)
     if (sample_rows := max(sample_bytes // (4 * dimensions), 1)) < 16 * math.isqrt(rows):
@@ -124,7 +163,7 @@ def build_index(vectors: DataFrame, sample_bytes: int = 32 << 20, seed: int = 0)
         longest = math.sqrt(squared_norms(originals.astype(np.float64)).max())
         columns = [part.tobytes() for part in np.hsplit(space.place_stored(originals, longest), space.cuts)]
         packed = {"ids": members["vec_id"].to_numpy(), "originals": originals.ravel(), "columns": columns}
-        keys = {name: members[name][:1] for name in ("list", "block")} | {"max_norm": [longest]}
+        keys = {name: members[name][:1] for name in ("list", "block", "segment")} | {"max_norm": [longest]}
         return pa.table(keys | {name: [values] for name, values in packed.items()})
 
     listed = vectors.withColumns({"list": nearest_list("embedding"), "serial": F.monotonically_increasing_id()})
@@ -133,13 +172,23 @@ def build_index(vectors: DataFrame, sample_bytes: int = 32 << 20, seed: int = 0)
         blocks_per_list = np.zeros(len(centroids), np.int64)
         for number, size in stored.groupBy("list").count().collect():
             blocks_per_list[number] = math.ceil(size / block_rows)
+        fitting = SEGMENT_VALUES // (BLOCK_ROWS * dimensions)
+        width = max(min(SEGMENT_BLOCKS, fitting, int(blocks_per_list.sum()) // MIN_SEGMENTS), 1)
         block = _of_list(offsets_of(blocks_per_list)) + F.pmod(F.xxhash64("serial"), _of_list(blocks_per_list))
-        kind = dict(vectors.dtypes)["embedding"]
-        layout = f"list long, block long, ids array<long>, originals {kind}, columns array<binary>, max_norm double"
-        blocks = materialize(stored.withColumn("block", block).groupBy("list", "block").applyInArrow(pack, layout))
-    fitting = SEGMENT_VALUES // (BLOCK_ROWS * dimensions)
-    blocks_per_segment = max(min(SEGMENT_BLOCKS, fitting, int(blocks_per_list.sum()) // MIN_SEGMENTS), 1)
-    return Index(space, centroids, blocks_per_list, blocks_per_segment, blocks)
+        placed = stored.withColumn("block", block).withColumn("segment", F.expr(f"int(block div {width})"))
+        layout = _BLOCKS.format(vector=dict(vectors.dtypes)["embedding"])
+        members = _by_segment(placed.drop("serial"), blocks_per_list, width).groupBy("segment", "list", "block")
+        write_parquet(members.applyInArrow(pack, layout), f"{folder}/blocks", ["segment"])
+    manifest = {
+        "layout": layout,
+        "blocks_per_segment": width,
+        "blocks_per_list": blocks_per_list.tolist(),
+        "max_norm": space.max_norm,
+        "rotation": space.rotation.tolist(),
+        "centroids": centroids.tolist(),
+    }
+    files.write_json(spark, f"{folder}/{MANIFEST}", manifest)
+    return Index.load(spark, folder)
 
 
 def _unpack(batch: pa.RecordBatch, row: int) -> Vectors:
@@ -149,6 +198,15 @@ def _unpack(batch: pa.RecordBatch, row: int) -> Vectors:
     return Vectors(ids, originals, columns, batch["max_norm"][row].as_py())
 
 
+def _read_segment(folder: str, segment: int) -> dict[int, Vectors]:
+    """A segment's blocks by their numbers."""
+    return {
+        block: _unpack(batch, row)
+        for batch in read_parquet(f"{folder}/blocks/segment={segment}").to_batches()
+        for row, block in enumerate(batch["block"].to_pylist())
+    }
+
+
 def _requests(index: Index, queries: DataFrame, probed: slice) -> DataFrame:
     """``segment, queries, masks``: bundles of a segment's queries, with a bit for each block that they probe."""
     space, centroids, width = index.space, index.centroids, index.blocks_per_segment
@@ -165,21 +223,22 @@ def _requests(index: Index, queries: DataFrame, probed: slice) -> DataFrame:
                 masks = (1 << np.arange(len(lists))) @ asks[lists]
                 askers = np.flatnonzero(masks)
                 parts = (pa.ListArray.from_arrays([0, len(askers)], part.take(askers)) for part in (rows, masks))
-                yield pa.record_batch([[segment], *parts], ["segment", "queries", "masks"])
+                yield pa.record_batch([np.int32([segment]), *parts], ["segment", "queries", "masks"])
 
-    layout = f"segment long, queries array<{queries.schema.simpleString()}>, masks array<long>"
+    layout = f"segment int, queries array<{queries.schema.simpleString()}>, masks array<long>"
     return queries.mapInArrow(route, layout)
 
 
 def _scan_lists(index: Index, queries: DataFrame, probed: slice, count: int, significance: float) -> DataFrame:
     """The hits in each query's ``probed`` lists that reach its ``floor``, at most ``count`` per segment."""
     space, shares, width = index.space, index.space.critical_shares(significance), index.blocks_per_segment
+    folder = index.folder
 
     def answer(bundle: pa.StructArray, masks: np.ndarray, held: dict[int, Vectors]) -> pa.RecordBatch:
         ids, originals = bundle.field("vec_id").to_numpy(), _matrix(bundle.field("embedding"), space.dimensions)
         points, norms = space.place_queries(originals)
         asking, floors = Vectors(ids, originals, np.hsplit(points, space.cuts)), bundle.field("floor").to_numpy()
-        visits = ((block, np.flatnonzero(masks >> bit & 1)) for bit, block in held.items())
+        visits = ((block, np.flatnonzero(masks >> (number % width) & 1)) for number, block in held.items())
         query, found, scores = scan_blocks(asking, visits, floors, norms, shares, count)
         serials = bundle.field("query").take(query)
         return pa.record_batch({"query": serials, "query_id": ids[query], "vec_id": found, "score": scores})
@@ -189,17 +248,12 @@ def _scan_lists(index: Index, queries: DataFrame, probed: slice, count: int, sig
         for batch in batches:
             for row, segment in enumerate(batch["segment"].to_pylist()):
                 if segment != current:
-                    current, held = segment, {}
-                if (bundle := batch["queries"][row]).is_valid:
-                    yield answer(bundle.values, batch["masks"][row].values.to_numpy(), held)
-                else:
-                    held[batch["block"][row].as_py() % width] = _unpack(batch, row)
-
-    # A segment's blocks are followed by its bundles, which stream past them.
-    blocks = index.blocks.withColumn("segment", F.expr(f"block div {width}"))
-    rows = blocks.unionByName(_requests(index, queries, probed), allowMissingColumns=True)
-    ordered = rows.repartition("segment").sortWithinPartitions("segment", F.asc_nulls_last("block"))
-    return map_batches(ordered, scan, _HITS)
+                    current, held = segment, _read_segment(folder, segment)
+                yield answer(batch["queries"][row].values, batch["masks"][row].values.to_numpy(), held)
+
+    # A task holds one segment at a time, and its bundles stream past it.
+    requests = _by_segment(_requests(index, queries, probed), index.blocks_per_list, width)
+    return map_batches(requests.sortWithinPartitions("segment"), scan, _HITS)
 
 
 def _best(hits: DataFrame, count: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Files in formats that Spark has no source for, written and read as streams by the tasks themselves.
+"""Files that tasks write and read themselves: formats that Spark has no source for, and the parts of an index.
 
 A folder must be one that all executors reach and that Arrow can open: a shared mount, HDFS or an object store.
 """
@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -70,3 +71,9 @@ def open_file(address: str) -> io.BufferedReader:
     """A buffered stream of a file's bytes."""
     system, path = _locate(address)
     return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+
+
+def read_parquet(folder: str) -> pa.Table:
+    """All rows of a folder of Parquet files whose writer has bounded their size."""
+    system, path = _locate(folder)
+    return pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
