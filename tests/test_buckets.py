@@ -1,10 +1,12 @@
 """Tables that are stored in buckets by place aren't shuffled again."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from placegauge.plans import features
 from placegauge.plans.features import FEATURE_TABLE
-from placegauge.plans.features_sql import FEATURE_STORE
+from placegauge.plans.features_sql import FEATURE_STORE, PACKED_FEATURES
 from placegauge.schemas import KEYS
 from placegauge.storage.buckets import join_by_place
 from placegauge.storage.store import Store
@@ -54,3 +56,11 @@ def test_a_join_of_buckets_equals_a_plain_join_on_null_and_repeated_keys(spark,
 def test_features_are_derived_and_rescored_where_the_panel_lies(spark, data_dir, store, written):
     assert_matches_sql(features.build_feature_store(spark, data_dir, store.root), data_dir, FEATURE_STORE)
     assert written[FEATURE_TABLE] == [0, 0]
+
+
+def test_reading_a_refreshed_table_shuffles_only_the_affected_places(spark, data_dir, store, shuffles):
+    features.engineer_features(spark, data_dir, store.root)
+    refreshed = features.refresh_features_since(spark, data_dir, store.root, datetime(2025, 12, 1, tzinfo=UTC))
+    assert shuffles(refreshed) == 1
+    assert_matches_sql(refreshed.drop("refreshed"), data_dir, PACKED_FEATURES)
+    assert refreshed.where("refreshed").count() == spark.read.parquet(store.path(FEATURE_TABLE)).count() > 0
