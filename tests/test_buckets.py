@@ -6,7 +6,7 @@ import pytest
 
 from placegauge.plans import features
 from placegauge.plans.features import FEATURE_TABLE
-from placegauge.plans.features_sql import FEATURE_STORE, PACKED_FEATURES
+from placegauge.plans.features_sql import FEATURE_STORE, NAMED_FEATURE_STORE, PACKED_FEATURES
 from placegauge.schemas import KEYS
 from placegauge.storage.buckets import join_by_place
 from placegauge.storage.store import Store
@@ -64,3 +64,10 @@ def test_reading_a_refreshed_table_shuffles_only_the_affected_places(spark, data
     assert shuffles(refreshed) == 1
     assert_matches_sql(refreshed.drop("refreshed"), data_dir, PACKED_FEATURES)
     assert refreshed.where("refreshed").count() == spark.read.parquet(store.path(FEATURE_TABLE)).count() > 0
+
+
+def test_an_export_shuffles_only_the_names(spark, data_dir, store, shuffles, monkeypatch):
+    counts, write = [], features.write_csv
+    monkeypatch.setattr(features, "write_csv", lambda rows, path: counts.append(shuffles(rows)) or write(rows, path))
+    assert_matches_sql(features.export_feature_csv(spark, data_dir, store.root), data_dir, NAMED_FEATURE_STORE)
+    assert counts == [1]
