@@ -4,9 +4,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from placegauge.plans import features
+from placegauge.operators.revisions import revised_cells
+from placegauge.plans import features, revisions
 from placegauge.plans.features import FEATURE_TABLE
 from placegauge.plans.features_sql import FEATURE_STORE, NAMED_FEATURE_STORE, PACKED_FEATURES
+from placegauge.plans.panel import stored_panel
+from placegauge.plans.revisions_sql import REVISIONS
 from placegauge.schemas import KEYS
 from placegauge.storage.buckets import join_by_place
 from placegauge.storage.store import Store
@@ -71,3 +74,10 @@ def test_an_export_shuffles_only_the_names(spark, data_dir, store, shuffles, mon
     monkeypatch.setattr(features, "write_csv", lambda rows, path: counts.append(shuffles(rows)) or write(rows, path))
     assert_matches_sql(features.export_feature_csv(spark, data_dir, store.root), data_dir, NAMED_FEATURE_STORE)
     assert counts == [1]
+
+
+def test_two_runs_are_compared_where_they_lie(spark, data_dir, store, shuffles):
+    assert_matches_sql(revisions.compare_index_runs(spark, data_dir, store.root), data_dir, REVISIONS)
+    before, after = store.finished_runs()
+    panels = (stored_panel(spark, store.open_run(name).root, by_place=True) for name in (before, after))
+    assert shuffles(revised_cells(*panels)) == 0
