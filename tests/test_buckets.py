@@ -81,3 +81,9 @@ def test_two_runs_are_compared_where_they_lie(spark, data_dir, store, shuffles):
     before, after = store.finished_runs()
     panels = (stored_panel(spark, store.open_run(name).root, by_place=True) for name in (before, after))
     assert shuffles(revised_cells(*panels)) == 0
+
+
+def test_nothing_is_shuffled_after_imputation(spark, data_dir, store, shuffles, written):
+    scores = features.build_imputed_index(spark, data_dir, store.root)
+    assert shuffles(scores) == 0 and written[FEATURE_TABLE] == [0]
+    assert rows_of(scores, *KEYS) == rows_of(store.read("raw_panel"), *KEYS)
