@@ -9,7 +9,7 @@ from placegauge.plans import features, revisions
 from placegauge.plans.features import FEATURE_TABLE
 from placegauge.plans.features_sql import FEATURE_STORE, NAMED_FEATURE_STORE, PACKED_FEATURES
 from placegauge.plans.panel import stored_panel
-from placegauge.plans.revisions_sql import REVISIONS
+from placegauge.plans.revisions_sql import REVISION_CAUSES, REVISIONS
 from placegauge.schemas import KEYS
 from placegauge.storage.buckets import join_by_place
 from placegauge.storage.store import Store
@@ -81,6 +81,9 @@ def test_two_runs_are_compared_where_they_lie(spark, data_dir, store, shuffles):
     before, after = store.finished_runs()
     panels = (stored_panel(spark, store.open_run(name).root, by_place=True) for name in (before, after))
     assert shuffles(revised_cells(*panels)) == 0
+    causes = revisions.explain_score_revisions(spark, data_dir, store.root, before=before, after=after)
+    assert shuffles(causes) == 0
+    assert_matches_sql(causes, data_dir, REVISION_CAUSES)
 
 
 def test_nothing_is_shuffled_after_imputation(spark, data_dir, store, shuffles, written):
