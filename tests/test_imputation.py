@@ -74,6 +74,16 @@ def test_blocks_of_bounded_matrices_give_the_same_estimates(spark, monkeypatch,
     assert max(held) == patterns
 
 
+def test_a_pass_over_a_wide_panel_repeats_no_earlier_sweep(spark, monkeypatch):
+    replayed, grams = [], imputation._pattern_grams
+    monkeypatch.setattr(imputation, "_pattern_grams", lambda *given: replayed.append(len(given[2])) or grams(*given))
+    monkeypatch.setattr(imputation, "SWEEPS_PER_CHECKPOINT", 2)
+    values = correlated((1, 1, 1, 1))
+    result, _ = imputed(spark, values, max_sweeps=3, max_bytes=0)
+    np.testing.assert_allclose(result, chained_on_rows(values, 3), rtol=1e-7)
+    assert replayed == [0, 1, 2] * 3
+
+
 def test_a_hundred_and_more_indicators_equal_chained_equations_on_the_rows(spark, store, tmp_path):
     random = np.random.default_rng(3)
     values = random.normal(size=(600, 3)) @ random.normal(size=(3, 104)) + random.normal(0, 0.3, (600, 104))
