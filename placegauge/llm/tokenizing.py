@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
@@ -43,8 +44,9 @@ def _letter_endings() -> np.ndarray:
 class WordCache:
     """Encodes texts word by word, and remembers the ids of up to ``max_bytes`` of words.
 
-    A word ends between a letter and an ASCII character that is none. The split patterns of byte-level and
-    word-level BPE never match across such a place. An encoder that does, as a probe shows, gets whole texts.
+    A word ends between a letter and an ASCII character that is none, and between an ASCII sign or digit and a space,
+    so it isn't a new one after each kind of punctuation. The split patterns of byte-level and word-level BPE never
+    match across such a place. An encoder that does, as a probe shows, gets whole texts.
     """
 
     def __init__(
@@ -53,8 +55,9 @@ class WordCache:
         self._encode_all, self._max_bytes = encode_all, max_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
         self._ends_in_letter = _letter_endings()
+        self._is_sign = np.isin(np.arange(256), list(f"{string.punctuation}{string.digits}".encode()))
         if self.encode(pa.array([_PROBE]))[0].tolist() != list(*encode_all([_PROBE])):
-            self._ends_in_letter[:] = False
+            self._ends_in_letter[:] = self._is_sign[:] = False
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the offsets of the texts among them."""
@@ -71,7 +74,9 @@ class WordCache:
         is_letter = (data | 0x20) - ord("a") < 26
         breaks = np.flatnonzero((data < 0x80) & ~is_letter)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[breaks] = self._ends_in_letter[data.take(breaks - 2, mode="clip"), data.take(breaks - 1, mode="clip")]
+        last = data.take(breaks - 1, mode="clip")
+        after_sign = self._is_sign.take(last) & (data.take(breaks) == ord(" "))
+        is_cut[breaks] = after_sign | self._ends_in_letter[data.take(breaks - 2, mode="clip"), last]
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
