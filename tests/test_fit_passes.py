@@ -7,10 +7,10 @@ from pyspark import StorageLevel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from placegauge.models import forests, tuning
+from placegauge.models import boosting, forests, tuning
 from placegauge.models.examples import training_set
 from placegauge.models.fit_input import read_once
-from placegauge.settings import Forest, Search, Training
+from placegauge.settings import Boosting, Forest, Search, Training
 
 ROWS = 600
 
@@ -57,3 +57,10 @@ def test_a_search_fits_fold_by_fold_and_averages_trial_by_trial(examples, store,
     trials = tuning.tune_forest(examples, Search(forest_trials=3), store).collect()
     assert fitted == [4, 4, 4, 2, 2, 2]
     assert [trial.rmse - trial.trees for trial in trials] == [5] * 3
+
+
+def test_a_boosting_stage_chooses_its_splits_from_one_scan(counted):
+    examples, reads = counted
+    rows = examples.rows.selectExpr("features", "year > 3 AS is_valid", "label AS residual")
+    _, described = boosting._placed_in_new_trees(rows, Boosting(), 3, 42, StorageLevel.DISK_ONLY)
+    assert len(described) == 3 and reads.value == ROWS * 4 // 6
