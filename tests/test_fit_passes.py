@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import StorageLevel
 from pyspark.ml.regression import RandomForestRegressor
@@ -64,3 +65,23 @@ def test_a_boosting_stage_chooses_its_splits_from_one_scan(counted):
     rows = examples.rows.selectExpr("features", "year > 3 AS is_valid", "label AS residual")
     _, described = boosting._placed_in_new_trees(rows, Boosting(), 3, 42, StorageLevel.DISK_ONLY)
     assert len(described) == 3 and reads.value == ROWS * 4 // 6
+
+
+def test_a_long_stage_counts_its_pairs_of_leaves_without_listing_them(examples, monkeypatch):
+    def watched(placed, bounds):
+        pairs = leaf_pairs(placed, bounds)
+        made.append(pairs.count())
+        return pairs
+
+    made, leaf_pairs = [], boosting._leaf_pairs
+    monkeypatch.setattr(boosting, "_leaf_pairs", watched)
+    learner = Boosting(trees=20, max_depth=2, learning_rate=0.1, row_share=0.6, l1_penalty=1.0, l2_penalty=2.0)
+    fit = boosting.boost(examples, learner, examples.folds[-1])
+    monkeypatch.setattr(boosting, "MAX_LISTED_TREES", 10)
+    listed = boosting.boost(examples, learner, examples.folds[-1])
+
+    assert max(made[:2]) <= 2 * 55 * 4 * 4 and made[2:] == [55 * ROWS] * 2
+    np.testing.assert_allclose(fit.errors, listed.errors, rtol=1e-12)
+    for stage, wanted in zip(fit.stages, listed.stages, strict=True):
+        np.testing.assert_array_equal(stage.covers, wanted.covers)
+        np.testing.assert_allclose(stage.values, wanted.values, rtol=1e-12)
