@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from placegauge.models import boosting, forests, tuning
 from placegauge.models.examples import training_set
 from placegauge.models.fit_input import read_once
+from placegauge.models.trees import Ensemble, Tree
 from placegauge.settings import Boosting, Forest, Search, Training
 
 ROWS = 600
@@ -85,3 +86,15 @@ def test_a_long_stage_counts_its_pairs_of_leaves_without_listing_them(examples,
     for stage, wanted in zip(fit.stages, listed.stages, strict=True):
         np.testing.assert_array_equal(stage.covers, wanted.covers)
         np.testing.assert_allclose(stage.values, wanted.values, rtol=1e-12)
+
+
+def test_a_rows_leaf_alone_gives_exactly_the_prediction_of_every_pruned_forest(examples, monkeypatch):
+    sizes, descents, leaves = [2, 15, 90, 10_000], [], Tree.leaves
+    with forests.grown_forest(examples, Forest(3, 9, 1)) as nodes:
+        grown = Ensemble.from_nodes(nodes.toArrow())
+        pruned = [Ensemble.from_nodes(forests.prune(nodes, size).toArrow()) for size in sizes]
+    values = np.random.default_rng(0).choice([np.nan, *range(-100, 100, 5)], (2, 200))
+    expected = [model.predict(values[[grown.features.index(name) for name in model.features]]) for model in pruned]
+    monkeypatch.setattr(Tree, "leaves", lambda *given: descents.append(given) or leaves(*given))
+    np.testing.assert_array_equal(forests.pruned_predictions(grown, values, sizes), expected)
+    assert len(descents) == 3
