@@ -3,15 +3,17 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import StorageLevel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from placegauge.functions.arrow import from_lists
 from placegauge.models import boosting, forests, tuning
-from placegauge.models.examples import training_set
+from placegauge.models.examples import TrainingSet, training_set
 from placegauge.models.fit_input import read_once
-from placegauge.models.trees import Ensemble, Tree
+from placegauge.models.trees import VALUES, Ensemble, Tree, map_features
 from placegauge.settings import Boosting, Forest, Search, Training
 
 ROWS = 600
@@ -98,3 +100,24 @@ def test_a_rows_leaf_alone_gives_exactly_the_prediction_of_every_pruned_forest(e
     monkeypatch.setattr(Tree, "leaves", lambda *given: descents.append(given) or leaves(*given))
     np.testing.assert_array_equal(forests.pruned_predictions(grown, values, sizes), expected)
     assert len(descents) == 3
+
+
+@pytest.mark.parametrize("features", [["whole", "odd name", "gap"], []], ids=["three", "none"])
+def test_features_reach_python_as_one_column(spark, features):
+    def echo(batches):
+        for batch in batches:
+            values, columns = from_lists(batch[VALUES], len(features)), np.full(len(batch), float(batch.num_columns))
+            yield pa.record_batch([batch["id"], columns, *values], names=["id", "columns", *features])
+
+    cells = "if(id = 1, NULL, id / 4) AS gap", "float(id / 2) AS `odd name`", "int(id) AS whole", "'x' AS unused"
+    table = spark.range(0, 5, 1, 1).selectExpr("id", *cells)
+    echoed = map_features(table, features, echo, ["id"], ["columns", *features]).toPandas()
+    assert echoed["columns"].tolist() == [2] * 5
+    np.testing.assert_array_equal(echoed[features], table.toPandas()[features])
+
+
+def test_a_forest_is_validated_on_whole_vectors_also_in_groups_of_trees(examples, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "as_columns")
+    errors = forests.rmse_by_split_size(examples, Forest(2, 2), examples.folds[-1], [2, 300])
+    monkeypatch.setattr("placegauge.models.trees.MAX_NODES", 7)
+    np.testing.assert_allclose(forests.rmse_by_split_size(examples, Forest(2, 2), examples.folds[-1], [2, 300]), errors)
