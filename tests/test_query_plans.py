@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark import StorageLevel
 
+from placegauge.models import boosting
+from placegauge.models.examples import feature_vector
+from placegauge.models.metrics import regression_metrics
 from placegauge.operators.trends import forecast_panel
 from placegauge.plans import dashboard, explanation, features, forecasting, requests, training, travel
-from placegauge.settings import DEFAULTS
+from placegauge.settings import DEFAULTS, Boosting
 from placegauge.sources.inputs import read_table
 from tests.helpers import as_if_large, assert_same_table
 
@@ -81,3 +85,16 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, data_dir, plan_of):
     with as_if_large(spark):
         for job in (dashboard.place_scorecards, dashboard.approx_yearly_ranks, forecasting.rank_forecasts):
             assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(job(spark, data_dir)))
+
+
+def test_metrics_sort_by_place_first(spark, plan_of):
+    rows = spark.range(6).selectExpr("id % 2 split", "string(id % 3) geo", "id year", "id label", "1 prediction")
+    assert re.findall(r"Sort \[(\w+)#", plan_of(regression_metrics(rows, ["split"]))) == ["geo"]
+
+
+def test_a_boosting_stage_converts_no_vector_of_leaves(spark, plan_of):
+    rows = spark.range(0, 20, 1, 1).selectExpr("double(id) AS x", "false AS is_valid", "double(id) AS residual")
+    rows = rows.select(feature_vector(["x"]), "is_valid", "residual")
+    placed, _ = boosting._placed_in_new_trees(rows, Boosting(max_depth=1), 2, 42, StorageLevel.DISK_ONLY)
+    assert [row.leaves for row in placed.collect()] == [[0, 2]] * 10 + [[1, 3]] * 10
+    assert "unwrap_udt(UDF(" in plan_of(placed)
